@@ -1,0 +1,66 @@
+"""Catalogs: which entries are loaded, under which names and within which dates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.dates import parse_day, period_end, period_start
+from tidemark.functions.payloads import non_empty
+from tidemark.sources.sdmx import SERVICE_URLS
+
+
+def judge_sdmx_catalog(sdmx_catalog: DataFrame, fred_catalog: DataFrame) -> DataFrame:
+    """Add `accepted` and the first `reject_reason` that applies.
+
+    SDMX data only supplements a panel's FRED series, so a panel without any is not loaded.
+    """
+    fred_panels = fred_catalog.select("panel_id", F.lit(True).alias("has_fred")).distinct()
+    reason = (
+        F.when(F.isnull("has_fred"), "no_fred_series")
+        .when(F.isnull(non_empty("provider")), "missing_provider")
+        .when(F.isnull(non_empty("flow")), "missing_flow")
+        .when(F.isnull(non_empty("request_key")), "missing_key")
+        .when(~F.upper("provider").isin(*SERVICE_URLS), "unknown_provider")
+    )
+    judged = sdmx_catalog.join(fred_panels.hint("rebalance"), "panel_id", "left")
+    return judged.select(
+        *sdmx_catalog.columns, F.isnull(reason).alias("accepted"), reason.alias("reject_reason")
+    )
+
+
+def fred_entries(fred_catalog: DataFrame) -> DataFrame:
+    """Each series with its bounds as dates and the `log` names of its loads."""
+    return fred_catalog.select(
+        "panel_id",
+        "series_id",
+        parse_day(F.col("start_date")).alias("catalog_start"),
+        parse_day(F.col("end_date")).alias("catalog_end"),
+        F.struct(
+            "panel_id",
+            F.lit("FRED").alias("provider"),
+            F.col("series_id").alias("entry_key"),
+            F.col("series_id").alias("dataset"),
+        ).alias("log"),
+    )
+
+
+def sdmx_entries(judged_catalog: DataFrame) -> DataFrame:
+    """Each accepted request with its bounds as dates and the `log` names of its loads."""
+    dataset = F.coalesce(non_empty("dataset_name"), F.concat_ws("_", "provider", "flow"))
+    return judged_catalog.where("accepted").select(
+        "entry_id",
+        F.upper("provider").alias("provider"),
+        "flow",
+        "request_key",
+        "start_period",
+        "end_period",
+        period_start(F.col("start_period")).alias("catalog_start"),
+        period_end(F.col("end_period")).alias("catalog_end"),
+        F.struct(
+            "panel_id",
+            "provider",
+            F.col("entry_id").cast("string").alias("entry_key"),
+            dataset.alias("dataset"),
+        ).alias("log"),
+    )

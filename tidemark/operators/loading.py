@@ -1,0 +1,111 @@
+"""The steps of a load that are the same for every provider."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.dates import next_start_date, within_bounds
+from tidemark.functions.numbers import is_finite
+from tidemark.operators.windows import latest_rows
+from tidemark.sources.connections import OK
+
+# Of two fetched values for one date, the one that is greater in these columns wins.
+ARRIVAL_ORDER = ("response_id", "obs_position", "obs_value")
+
+
+def high_water_marks(history: DataFrame, series_key: Sequence[str]) -> DataFrame:
+    """Each series' `last_date`."""
+    return history.groupBy(*series_key).agg(F.max("obs_date").alias("last_date"))
+
+
+def plan_full_load(entries: DataFrame) -> DataFrame:
+    """Request every entry over the whole range that its catalog row allows."""
+    return entries.withColumns(
+        {"request_start": F.col("catalog_start"), "request_end": F.col("catalog_end")}
+    )
+
+
+def plan_increment(
+    entries: DataFrame, marks: DataFrame, entry_key: Sequence[str], lookback_days: int = 0
+) -> DataFrame:
+    """Request every entry from the day after its `last_date`, less the look-back.
+
+    An entry of several series resumes from the one that is furthest behind, and an entry
+    without history starts where the catalog says.
+    """
+    behind = marks.groupBy(*entry_key).agg(F.min("last_date").alias("last_date"))
+    start = F.coalesce(next_start_date("last_date", lookback_days), "catalog_start")
+    return entries.join(behind, list(entry_key), "left").withColumns(
+        {"request_start": start, "request_end": F.col("catalog_end")}
+    )
+
+
+def is_due() -> Column:
+    """Whether a planned request covers any day at all."""
+    return F.coalesce(F.col("request_start") <= F.col("request_end"), F.lit(True))
+
+
+def latest_full_responses(responses: DataFrame, entry_key: Sequence[str]) -> DataFrame:
+    """Each entry's last successful answer to a request for its whole history."""
+    full = responses.where((F.col("load_kind") == "full") & (F.col("http_status") == OK))
+    return latest_rows(full, entry_key, "response_id", 1).drop("recency")
+
+
+def filter_date_range(decoded: DataFrame, plan: DataFrame, entry_key: Sequence[str]) -> DataFrame:
+    """The decoded rows that the plan asked for, each with its entry's columns."""
+    requested = within_bounds("obs_date", "request_start", "request_end")
+    return decoded.join(plan, list(entry_key)).where(requested)
+
+
+def merge_repeats(fetched: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last fetched value of each key, and the number of `copies` that were fetched."""
+    merged = fetched.groupBy(*key).agg(
+        F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.count("*").alias("copies")
+    )
+    return merged.select(*key, "last.*", "copies")
+
+
+def changes_to(stored: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that `fetched` would change, with the `outcome` 'inserted' or 'revised'."""
+    key = list(key)
+    matched = stored.join(fetched, key, "left_semi").select(*key, F.col("obs_value").alias("before"))
+    outcome = F.when(F.isnull("before"), "inserted").otherwise("revised")
+    changed = fetched.join(matched, key, "left").where("not obs_value <=> before")
+    return changed.select(*key, outcome.alias("outcome"))
+
+
+def ingest_counts(
+    plan: DataFrame, fetched: DataFrame, bronze: DataFrame, entry_key: Sequence[str]
+) -> DataFrame:
+    """Each entry's log names with its `rows_fetched` before merging and `rows_stored` after."""
+    key = list(entry_key)
+    fetched_counts = fetched.groupBy(*key).agg(F.sum("copies").alias("rows_fetched"))
+    stored_counts = bronze.groupBy(*key).agg(F.count("*").alias("rows_stored"))
+    counted = plan.join(fetched_counts, key, "left").join(stored_counts, key, "left")
+    return counted.select("log.*", "rows_fetched", "rows_stored").fillna(0)
+
+
+def reconcile(log: DataFrame, observations: DataFrame) -> DataFrame:
+    """Compare each FRED series' last logged size with the number of dates it has stored."""
+    size = F.coalesce("rows_total", "rows_loaded")
+    latest_sized = F.max(F.when(size.isNotNull(), F.struct("ts_utc", size.alias("size"))))
+    logged = (
+        log.where(F.col("provider") == "FRED")
+        .groupBy("panel_id", F.col("dataset").alias("series_id"))
+        .agg(F.max("ts_utc").alias("last_logged_at"), latest_sized["size"].alias("logged_rows"))
+    )
+    stored = observations.groupBy("panel_id", "series_id").agg(
+        F.count_distinct(F.when(is_finite("obs_value"), F.col("obs_date"))).alias("stored_rows")
+    )
+    surplus = F.col("stored_rows") - F.col("logged_rows")
+    status = (
+        F.when(F.isnull("logged_rows"), "unlogged")
+        .when(surplus == 0, "ok")
+        .when(surplus > 0, "log_behind")
+        .otherwise("rows_missing")
+    )
+    both = logged.join(stored, ["panel_id", "series_id"], "full").fillna({"stored_rows": 0})
+    return both.withColumn("status", status)
