@@ -29,7 +29,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def write_inputs(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:

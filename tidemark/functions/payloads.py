@@ -5,24 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of payload"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def decode_object(payload: Column | str, schema: str) -> Column:
     """Read text that is exactly one complete JSON object as the struct `schema`, else null.
 
-    A member or element that does not fit the schema becomes null on its own. Spark's parsers
-    stop after the first value and ignore what follows, so the payload is parsed inside an
-    array, ahead of a mark that is only reached if nothing trails the object.
+    Spark's parsers stop after the first value and ignore what follows, so the payload is parsed
+    inside an envelope whose end is only reached if nothing trails the object. `from_json` is
+    fast, but gives up a whole list for one element of the wrong type. Such payloads are parsed
+    again as variants, where a part that does not fit becomes null on its own.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    fields = f"parts:array<{schema}>,complete:boolean"
+    envelope = F.concat(F.lit('{"parts":['), payload, F.lit(',null],"complete":true}'))
+    quick = F.from_json(envelope, f"struct<{fields},misfit:string>", _STRICT)
 
-    def unwrap(document: Column) -> Column:
-        complete = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(document, "$[0]", schema))
+    def repaired(parsed: Column) -> Column:
+        careful = F.try_variant_get(F.try_parse_json(parsed["misfit"]), "$", f"struct<{fields}>")
+        return F.nvl2(parsed["misfit"], careful, parsed.dropFields("misfit"))
 
-    # Passing the document to a lambda parses it once although it is used twice.
-    return F.transform(F.array(wrapped), unwrap)[0]
+    def opened(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        return F.when(parsed["complete"] & (F.size(parts) == 2), F.get(parts, 0))
+
+    # Passing a value through a lambda computes it once however often it is used.
+    return F.transform(F.transform(F.array(quick), repaired), opened)[0]
 
 
 def is_json_object(payload: Column | str) -> Column:

@@ -45,9 +45,8 @@ BEST_PATH = Semiring(np.maximum, np.add, np.subtract, zero=-np.inf, one=0.0)
 class Chain:
     """The pairwise products of each lane's `steps`. All results lack a common factor."""
 
-    def __init__(self, ring: Semiring, steps: np.ndarray, valid: np.ndarray):
+    def __init__(self, ring: Semiring, steps: np.ndarray):
         identity = ring.identity(len(steps))
-        np.copyto(steps, identity, where=~valid)
         self._ring, self._pairs, self._peaks = ring, [], []
         while steps.shape[-1] > 1:
             if steps.shape[-1] % 2:

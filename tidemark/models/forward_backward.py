@@ -1,7 +1,7 @@
-"""What a task computes for blocks under a hidden Markov model (Rabiner, 1989).
+"""Sums over all paths of states through blocks of rows, and training on them (Rabiner, 1989).
 
-A block of a split panel also has boundary columns that stand for the rest of its panel:
-`entering` and `leaving` for probabilities, `best_entering` and `best_leaving` for the best path.
+A block of a split panel has the columns `entering` and `leaving`, which stand for the rows
+before and after it.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from tidemark.models import em
-from tidemark.models.chains import ALL_PATHS, BEST_PATH, Chain, Semiring
+from tidemark.models.chains import ALL_PATHS, Chain, Semiring
 from tidemark.models.lanes import Arrays, Lanes
 from tidemark.models.regimes import STATES
 
@@ -18,15 +18,11 @@ MIN_VARIANCE = 1e-2
 # Training can drive a transition to zero. Counting it as this keeps every product above zero.
 _MIN_TRANSITION = 1e-140
 
-# Path scores are rounded to multiples of this, so they add up exactly in any order, and the
-# best path does not depend on where blocks are cut.
-_SCORE_UNIT = 2.0**-36
-
 _K_MEANS_ITERATIONS = 10
 _START_STICKINESS = 0.8
 
 
-def _log_emissions(lanes: Lanes) -> np.ndarray:
+def log_emissions(lanes: Lanes) -> np.ndarray:
     """States x lanes x positions. A panel's first row includes the start probabilities."""
     means, variances = lanes["means"].T[..., None], lanes["variances"].T[..., None]
     result = np.empty((STATES, *lanes.valid.shape))
@@ -42,12 +38,13 @@ def _log_emissions(lanes: Lanes) -> np.ndarray:
     return result
 
 
-def _steps(ring: Semiring, lanes: Lanes, moves: np.ndarray, emissions: np.ndarray) -> np.ndarray:
+def steps_of(ring: Semiring, lanes: Lanes, moves: np.ndarray, emissions: np.ndarray) -> np.ndarray:
     """Per row, the weight of moving between two states and emitting the row from the second."""
     steps = np.empty((STATES, *emissions.shape))
     ring.times(moves.transpose(1, 2, 0)[..., None], emissions, out=steps)
     opens = lanes["block"] == 0
     steps[:, :, opens, 0] = emissions[:, opens, 0]
+    np.copyto(steps, ring.identity(STATES), where=~lanes.valid)
     return steps
 
 
@@ -55,14 +52,13 @@ class _ForwardBackward:
     """Sums over all state paths."""
 
     def __init__(self, lanes: Lanes):
-        log_emissions = _log_emissions(lanes)
-        peaks = log_emissions.max(axis=0)
-        log_emissions -= peaks
+        scores = log_emissions(lanes)
+        peaks = scores.max(axis=0)
+        scores -= peaks
         self.lanes = lanes
         self.moves = np.maximum(lanes["transitions"], _MIN_TRANSITION)
-        self.emissions = np.exp(log_emissions, out=log_emissions)
-        steps = _steps(ALL_PATHS, lanes, self.moves, self.emissions)
-        self.chain = Chain(ALL_PATHS, steps, lanes.valid)
+        self.emissions = np.exp(scores, out=scores)
+        self.chain = Chain(ALL_PATHS, steps_of(ALL_PATHS, lanes, self.moves, self.emissions))
         self.log_factor = self.chain.log_factor() + (peaks * lanes.valid).sum(axis=1)
 
     def messages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,94 +87,22 @@ def posteriors(lanes: Lanes) -> Arrays:
     }
 
 
-def _summary(product: np.ndarray, log_factor: np.ndarray | float = 0.0) -> Arrays:
-    cells = product.reshape(STATES * STATES, -1).T
-    return {"log_factor": log_factor + np.zeros(len(cells)), "product": cells}
-
-
-def summarize_all_paths(lanes: Lanes) -> Arrays:
+def summarize(lanes: Lanes) -> Arrays:
     """Each block as one step: the likelihood of its rows between any two states."""
     sums = _ForwardBackward(lanes)
-    return _summary(sums.chain.product, sums.log_factor)
-
+    return {"log_factor": sums.log_factor, "product": sums.chain.product.transpose(2, 0, 1)}
 
-def _chain_of_blocks(ring: Semiring, summaries: Lanes) -> Chain:
-    cells = summaries.values[:, 1:].swapaxes(0, 1)
-    return Chain(ring, cells.reshape(STATES, STATES, *summaries.valid.shape), summaries.valid)
 
-
-def boundaries(ring: Semiring, summaries: Lanes) -> Arrays:
-    """What enters each block from all earlier ones, and what leaves it for all later ones."""
-    chain = _chain_of_blocks(ring, summaries)
+def link(blocks: Arrays) -> Arrays:
+    """What enters each block of a panel from all earlier ones, and leaves it for all later ones."""
+    products = blocks["product"]
+    chain = Chain(ALL_PATHS, products.transpose(1, 2, 0)[:, :, None])
     return {
-        "entering": chain.before().transpose(1, 2, 0),
-        "leaving": chain.after().transpose(1, 2, 0),
+        "entering": chain.before()[:, 0, : len(products)].T,
+        "leaving": chain.after()[:, 0, : len(products)].T,
     }
 
 
-def _score(chain: Chain, log_factor: np.ndarray) -> Arrays:
-    last = chain.product[0].T
-    likelihood = log_factor + np.log(last.sum(axis=1))
-    return {"log_likelihood": likelihood, "last_probs": _normalized(last)}
-
-
-def score_rows(lanes: Lanes) -> Arrays:
-    """A whole panel's `log_likelihood`, and the state probabilities of its last row."""
-    sums = _ForwardBackward(lanes)
-    return _score(sums.chain, sums.log_factor)
-
-
-def score_summaries(summaries: Lanes) -> Arrays:
-    """The same for a split panel, from the summaries of its blocks."""
-    chain = _chain_of_blocks(ALL_PATHS, summaries)
-    within_blocks = (summaries.values[:, 0] * summaries.valid).sum(axis=1)
-    return _score(chain, chain.log_factor() + within_blocks)
-
-
-def _score_steps(lanes: Lanes) -> np.ndarray:
-    moves, emissions = (
-        np.round(scores / _SCORE_UNIT) * _SCORE_UNIT
-        for scores in (np.log(lanes["transitions"]), _relative(_log_emissions(lanes)))
-    )
-    return _steps(BEST_PATH, lanes, moves, emissions)
-
-
-def _relative(scores: np.ndarray) -> np.ndarray:
-    return scores - scores.max(axis=0)
-
-
-def summarize_best_paths(lanes: Lanes) -> Arrays:
-    """Each block as one step: the score of its best path between any two states."""
-    return _summary(Chain(BEST_PATH, _score_steps(lanes), lanes.valid).product)
-
-
-def _back_pointers(lanes: Lanes) -> Chain:
-    """Per row, the 0/1 matrix that leads from a state to its best predecessor, lowest on ties.
-
-    One more matrix after the panel's last row leads from anywhere to the best final state.
-    """
-    steps = _score_steps(lanes)
-    chain = Chain(BEST_PATH, steps, lanes.valid)
-    scores = chain.before(lanes.columns.get("best_entering"))[:, None] + steps
-    state = np.arange(STATES)[:, None]
-    closes = lanes["block"] == lanes["n_blocks"] - 1
-    final = np.where(closes, scores[..., -1].max(axis=0).argmax(axis=0), state)
-    pointers = np.concatenate([scores.argmax(axis=0), final[..., None]], axis=-1)
-    valid = np.pad(lanes.valid, ((0, 0), (0, 1)), constant_values=True)
-    return Chain(ALL_PATHS, (pointers == state[..., None, None]).astype(float), valid)
-
-
-def summarize_back_pointers(lanes: Lanes) -> Arrays:
-    """Each block as one back pointer: from its last state to the last state before it."""
-    return _summary(_back_pointers(lanes).product)
-
-
-def best_path(lanes: Lanes) -> Arrays:
-    """Each row's `raw_state` on the likeliest path."""
-    on_path = _back_pointers(lanes).after(lanes.columns.get("best_leaving"))
-    return {"raw_state": on_path.argmax(axis=0)[:, : lanes.valid.shape[1]].astype(np.int32)}
-
-
 def start(lanes: Lanes) -> Arrays:
     """Starting parameters: cluster centres as means, and seeded transitions that tend to stay."""
     means, _ = em.cluster(lanes, _K_MEANS_ITERATIONS)
@@ -205,7 +129,8 @@ def expect(lanes: Lanes) -> np.ndarray:
 
     entering = _normalized(previous[..., 0])
     carried = (entering * sums.chain.product.sum(axis=1).T).sum(axis=1)
-    parts = (
+    return em.as_statistics(
+        lanes,
         sums.log_factor + np.log(carried),
         occupancy[..., 0] * opens[:, None],
         sums.moves * (previous @ evidence.mT),
@@ -213,14 +138,13 @@ def expect(lanes: Lanes) -> np.ndarray:
         occupancy @ lanes.values.mT,
         occupancy @ np.square(lanes.values).mT,
     )
-    return np.concatenate([part.reshape(len(lanes), -1) for part in parts], axis=1)
 
 
 def maximize(models: Arrays) -> Arrays:
     """The likeliest parameters given the summed results of `expect`."""
     shape = models["means"].shape
-    bounds = np.cumsum([1, STATES, STATES * STATES, STATES, STATES * shape[2]])
-    _, starts, moves, visits, sums, squares = np.split(models["statistics"], bounds, axis=1)
+    bounds = np.cumsum([STATES, STATES * STATES, STATES, STATES * shape[2]])
+    starts, moves, visits, sums, squares = np.split(models["statistics"], bounds, axis=1)
     moves, visits = moves.reshape(-1, STATES, STATES), visits[..., None]
     departures = moves.sum(axis=2, keepdims=True)
     left, visited = departures >= em.MIN_EXPECTED_COUNT, visits >= em.MIN_EXPECTED_COUNT

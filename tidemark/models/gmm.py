@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +42,21 @@ def fit(sequences: Sequences, seed: int = SEED) -> DataFrame:
     return em.fit(_FAMILY, sequences, [seed]).drop("model_id")
 
 
+def fit_pooled(pool: Sequences, seed: int = SEED) -> DataFrame:
+    """The one mixture of pooled rows. No other fit keeps the cluster busy, so all tasks share it."""
+    return em.fit(replace(_FAMILY, slices_per_task=0), pool, [seed]).drop("model_id")
+
+
 def refit(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Continue each panel's mixture from its parameters."""
-    return em.refit(_FAMILY, sequences, models.withColumn("model_id", F.lit(0))).drop("model_id")
+    numbered = models.withColumn("model_id", F.col("panel_id"))
+    return em.refit(_FAMILY, sequences, numbered).drop("model_id")
 
 
 def predict(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Each row with its components' `probs` and the likeliest of them as `raw_state`."""
     results = {"raw_state": "int", "probs": VECTOR}
-    return map_rows(em.pair(sequences.blocks, models), _predict, results, ["panel_id"])
+    return map_rows(sequences.pair(models), _predict, results, ["panel_id"])
 
 
 def _offsets(values: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -79,10 +87,10 @@ def _predict(lanes: Lanes) -> Arrays:
     return {"raw_state": probs.argmax(axis=1).astype(np.int32), "probs": probs.mT}
 
 
-def _statistics(likelihood: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _moments(weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Moments are taken about the current means, which keeps their differences accurate."""
     weighted = offsets * weights[:, :, None]
-    parts = likelihood, weights.sum(axis=2), weighted.sum(axis=3), weighted @ offsets.mT
+    parts = weights.sum(axis=2), weighted.sum(axis=3), weighted @ offsets.mT
     return np.concatenate([part.reshape(len(weights), -1) for part in parts], axis=1)
 
 
@@ -90,12 +98,11 @@ def _expect(lanes: Lanes) -> np.ndarray:
     offsets = _offsets(lanes.values, lanes["means"])
     probs, log_density = _responsibilities(lanes, offsets)
     likelihood = (log_density * lanes.valid).sum(axis=1)
-    return _statistics(likelihood, probs * lanes.valid[:, None], offsets)
+    return em.as_statistics(lanes, likelihood, _moments(probs * lanes.valid[:, None], offsets))
 
 
 def _maximize(models: Arrays) -> Arrays:
-    bounds = np.cumsum([1, STATES, STATES * _SIZE])
-    _, counts, sums, products = np.split(models["statistics"], bounds, axis=1)
+    counts, sums, products = np.split(models["statistics"], [STATES, STATES * (1 + _SIZE)], axis=1)
     used = (counts >= em.MIN_EXPECTED_COUNT)[..., None]
     divisor = np.where(used, counts[..., None], np.inf)
     shifts = sums.reshape(-1, STATES, _SIZE) / divisor
@@ -103,7 +110,7 @@ def _maximize(models: Arrays) -> Arrays:
     scatter = (scatter + scatter.mT) / 2 - shifts[..., None] * shifts[..., None, :]
     covariances = np.where(np.eye(_SIZE), np.maximum(scatter, 0) + RIDGE, scatter)
     return {
-        "weights": counts / models["n_rows"][:, None],
+        "weights": counts / counts.sum(axis=1, keepdims=True),
         "means": models["means"] + shifts,
         "covariances": np.where(used[..., None], covariances, models["covariances"]),
     }
@@ -111,15 +118,14 @@ def _maximize(models: Arrays) -> Arrays:
 
 def _start(lanes: Lanes) -> Arrays:
     centres, members = em.cluster(lanes, _K_MEANS_ITERATIONS)
-    statistics = _statistics(np.zeros(len(lanes)), members, _offsets(lanes.values, centres))
-    clusters = {"statistics": statistics, "means": centres, "covariances": np.eye(_SIZE)}
-    return _maximize(lanes.columns | clusters)
+    moments = _moments(members, _offsets(lanes.values, centres))
+    return _maximize({"statistics": moments, "means": centres, "covariances": np.eye(_SIZE)})
 
 
 _FAMILY = em.Family(
     parameters=GMM_PARAMETERS,
-    statistics_size=1 + STATES * (1 + _SIZE + _SIZE**2),
     max_rounds=MAX_ROUNDS,
+    slices_per_task=16,
     start=_start,
     expect=_expect,
     maximize=_maximize,

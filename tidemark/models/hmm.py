@@ -1,27 +1,24 @@
 """Three-state hidden Markov models with diagonal Gaussian emissions.
 
-A whole panel is handled in one pass over its block. A split panel takes two: every block is first
-reduced to a 3 x 3 summary, the panel's summaries give each block its boundary values, and with
-those the blocks are independent. The results are those of an unbroken sequence.
+Any block of rows acts on the hidden state like a single step, a 3 x 3 matrix. A panel's score
+is the product of those summaries. They also tell each block of a split panel what precedes and
+follows it, and then the blocks are independent. The results are those of an unbroken sequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import is_finite
-from tidemark.models import em, hmm_blocks
-from tidemark.models.chains import ALL_PATHS, BEST_PATH, Semiring
+from tidemark.models import em, forward_backward, viterbi
 from tidemark.models.checks import FINITE, POSITIVE, all_hold, distribution, each_of
-from tidemark.models.lanes import Arrays, Lanes, map_blocks, map_rows
-from tidemark.models.regimes import STATES, spread
+from tidemark.models.lanes import MODEL_KEY, Arrays, Lanes, map_blocks, map_models, map_rows
+from tidemark.models.regimes import STATES
 from tidemark.models.sequences import Sequences
-from tidemark.session import materialize
-from tidemark.sources.schemas import HMM_FEATURES, HMM_MODELS, HMM_PARAMETERS, VECTOR
+from tidemark.sources.schemas import HMM_FEATURES, HMM_MODELS, HMM_PARAMETERS, MATRIX, VECTOR
 
 # Training settings: the seeds of the restarts, when to stop, and what is added to every
 # transition afterwards.
@@ -31,10 +28,10 @@ MAX_ROUNDS = 500
 SMOOTHING = 1e-3
 
 _SIZE = len(HMM_FEATURES)
-_BLOCK_KEY = ["panel_id", "block"]
-_SCORES = {"log_likelihood": "double", "last_probs": VECTOR}
-_PATH = {"raw_state": "int"}
-_PROBABILITIES = {"probs": VECTOR, "probs_so_far": VECTOR}
+_SUMMARY = {"log_factor": "double", "product": MATRIX}
+_PATH_SUMMARY = {"best_scores": MATRIX, "tie_ranks": MATRIX}
+_BOUNDARIES = {"entering": VECTOR, "leaving": VECTOR}
+_PATH_BOUNDARIES = {"path_entering": VECTOR, "path_leaving": VECTOR}
 
 
 def usable_models(models: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def usable_models(models: DataFrame) -> DataFrame:
 def smooth_transitions(models: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Add `smoothing` to every transition and rescale each row, so that no move is impossible."""
 
-    def smooth(line):
+    def smooth(line: Column) -> Column:
         total = F.aggregate(line, F.lit(0.0), lambda total, p: total + (p + smoothing))
         return F.transform(line, lambda p: (p + smoothing) / total)
 
@@ -61,15 +58,42 @@ def smooth_transitions(models: DataFrame, smoothing: float = SMOOTHING) -> DataF
 
 
 def score(sequences: Sequences, models: DataFrame) -> DataFrame:
-    """Add to each model its panel's `n_rows`, their `log_likelihood`, and the `last_probs`."""
-    if not sequences.any_split:
-        scored = map_blocks(em.pair(sequences.whole(), models), hmm_blocks.score_rows, _SCORES)
-        return scored.drop("block", "n_blocks")
-    models = materialize(models, "models")
-    whole = map_blocks(em.pair(sequences.whole(), models), hmm_blocks.score_rows, _SCORES)
-    summaries = _summaries(em.pair(sequences.split(), models), hmm_blocks.summarize_all_paths)
-    split = map_blocks(summaries, hmm_blocks.score_summaries, _SCORES)
-    return whole.drop("block").unionByName(split).drop("n_blocks")
+    """Add to each model its panel's `n_rows` and their `log_likelihood`.
+
+    `last_probs` are the state probabilities of the panel's last row, which is at `last_time`.
+    """
+    extent = {"n_rows": F.size("rows"), "last_time": F.element_at("rows", -1)[sequences.time]}
+    paired = sequences.pair(models).withColumns(extent)
+    per_model = (
+        map_blocks(paired, forward_backward.summarize, _SUMMARY)
+        .groupBy(*MODEL_KEY)
+        .agg(
+            F.first(F.struct(*models.columns)).alias("model"),
+            F.sum("n_rows").alias("n_rows"),
+            F.max("last_time").alias("last_time"),
+            F.sort_array(F.collect_list(F.struct("block", *_SUMMARY))).alias("summaries"),
+        )
+    )
+    return per_model.select("model.*", "n_rows", "last_time", F.inline(F.array(_forward_pass())))
+
+
+def _forward_pass() -> Column:
+    """Multiply the `summaries` in order, moving the size of the product into its logarithm."""
+    states = range(STATES)
+    total = f"({' + '.join(f'so_far.weights[{state}]' for state in states)})"
+    weights = ", ".join(
+        " + ".join(f"so_far.weights[{state}] / {total} * step.product[{state}][{to}]" for state in states)
+        for to in states
+    )
+    return F.expr(f"""aggregate(
+        summaries,
+        named_struct('weights', array_repeat(1D / {STATES}, {STATES}), 'log_factor', 0D),
+        (so_far, step) -> named_struct(
+            'weights', array({weights}),
+            'log_factor', so_far.log_factor + ln({total}) + step.log_factor),
+        so_far -> named_struct(
+            'log_likelihood', so_far.log_factor + ln({total}),
+            'last_probs', transform(so_far.weights, weight -> weight / {total})))""")
 
 
 def mark_best(scored: DataFrame, tolerance: float = 0.0) -> DataFrame:
@@ -78,14 +102,12 @@ def mark_best(scored: DataFrame, tolerance: float = 0.0) -> DataFrame:
     Scores within the relative `tolerance` of the highest are tied, and the lowest id wins a tie.
     """
     panel, likelihood = Window.partitionBy("panel_id"), F.col("log_likelihood")
-    highest = F.col("highest")
-    tied = highest - likelihood <= F.abs(highest) * tolerance
+    totals = {"highest": F.max(likelihood).over(panel), "n_candidates": F.count("*").over(panel)}
+    tied_id = F.expr(f"if(highest - log_likelihood <= abs(highest) * {tolerance}D, model_id, null)")
     return (
         scored.where(is_finite(likelihood))
-        .withColumns(
-            {"highest": F.max(likelihood).over(panel), "n_candidates": F.count("*").over(panel)}
-        )
-        .withColumn("is_best", F.col("model_id") == F.min(F.when(tied, F.col("model_id"))).over(panel))
+        .withColumns(totals)
+        .withColumn("is_best", F.col("model_id") == F.min(tied_id).over(panel))
         .drop("highest")
     )
 
@@ -93,13 +115,12 @@ def mark_best(scored: DataFrame, tolerance: float = 0.0) -> DataFrame:
 def fit_restarts(sequences: Sequences, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Fit each panel once per seed, then smooth and score the fits and mark the best."""
     fits = smooth_transitions(em.fit(_FAMILY, sequences, seeds))
-    return mark_best(score(sequences, fits)).drop("last_probs", "n_candidates")
+    return mark_best(score(sequences, fits)).drop("n_candidates")
 
 
 def refit(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Continue each model from its parameters, then smooth and score it."""
-    fits = smooth_transitions(em.refit(_FAMILY, sequences, models))
-    return score(sequences, fits).drop("last_probs")
+    return score(sequences, smooth_transitions(em.refit(_FAMILY, sequences, models)))
 
 
 def decode(
@@ -110,80 +131,49 @@ def decode(
     With `path`, `raw_state` is the row's state on the likeliest path. With `probabilities`,
     `probs` are its state probabilities given all rows and `probs_so_far` given those up to it.
     """
-    results = (_PATH if path else {}) | (_PROBABILITIES if probabilities else {})
+    results = {"raw_state": "int"} if path else {}
+    results |= {"probs": VECTOR, "probs_so_far": VECTOR} if probabilities else {}
 
     def label(lanes: Lanes) -> Arrays:
-        on_path = hmm_blocks.best_path(lanes) if path else {}
-        return on_path | (hmm_blocks.posteriors(lanes) if probabilities else {})
+        on_path = viterbi.best_path(lanes) if path else {}
+        return on_path | (forward_backward.posteriors(lanes) if probabilities else {})
 
     models = models.select(*HMM_MODELS)
-    if not sequences.any_split:
-        return map_rows(em.pair(sequences.whole(), models), label, results, em.MODEL_KEY)
-
-    models, blocks = materialize(models, "models"), sequences.split()
-    paired = em.pair(blocks, models)
-    bounds = paired.drop("rows")
-    if probabilities:
-        sums = _boundaries(paired, hmm_blocks.summarize_all_paths, ALL_PATHS)
-        bounds = bounds.join(sums.select(*_BLOCK_KEY, "entering", "leaving"), _BLOCK_KEY)
-    if path:
-        bounds = bounds.join(_best_path_boundaries(blocks, paired), _BLOCK_KEY)
-    whole = map_rows(em.pair(sequences.whole(), models), label, results, em.MODEL_KEY)
-    split = _attach(blocks, materialize(bounds, "boundaries"))
-    return whole.unionByName(map_rows(split, label, results, em.MODEL_KEY))
-
-
-def _summaries(paired: DataFrame, summarize: Callable[[Lanes], Arrays]) -> DataFrame:
-    """One row per model, whose `rows` are the summaries of its panel's blocks in order."""
-    per_block = map_blocks(paired, summarize, {"log_factor": "double", "product": VECTOR})
-    summary = F.struct("block", "log_factor", *spread("product", "cell_", STATES * STATES))
-    per_model = [name for name in paired.columns if name not in ("block", "rows", "best_entering")]
-    return per_block.groupBy(*per_model).agg(F.sort_array(F.collect_list(summary)).alias("rows"))
-
-
-def _boundaries(
-    paired: DataFrame, summarize: Callable[[Lanes], Arrays], ring: Semiring
-) -> DataFrame:
-    """One row per model and block, with what is `entering` and `leaving` the block."""
-    summaries = _summaries(paired, summarize)
-    results = {"entering": VECTOR, "leaving": VECTOR}
-    per_model = summaries.drop("rows").columns
-    return map_rows(summaries, partial(hmm_blocks.boundaries, ring), results, per_model)
+    labelled = map_rows(sequences.up_to(1).pair(models), label, results, MODEL_KEY)
+    if split := sequences.longer_than(1):
+        bounded = _pair_with_boundaries(split, models, path)
+        return labelled.unionByName(map_rows(bounded, label, results, MODEL_KEY))
+    return labelled
 
 
-def _attach(blocks: DataFrame, boundaries: DataFrame) -> DataFrame:
-    return blocks.select(*_BLOCK_KEY, "rows").join(boundaries, _BLOCK_KEY)
+def _pair_with_boundaries(split: Sequences, models: DataFrame, path: bool = False) -> DataFrame:
+    """Each block with each model of its panel, and with what the other blocks mean for it."""
+    summary = _SUMMARY | (_PATH_SUMMARY if path else {})
+    boundaries = _BOUNDARIES | (_PATH_BOUNDARIES if path else {})
 
+    def summarize(lanes: Lanes) -> Arrays:
+        return forward_backward.summarize(lanes) | (viterbi.summarize(lanes) if path else {})
 
-def _best_path_boundaries(blocks: DataFrame, paired: DataFrame) -> DataFrame:
-    """Scores are carried forward across the blocks, and then the chosen state is traced back."""
-    forward = _boundaries(paired, hmm_blocks.summarize_best_paths, BEST_PATH)
-    forward = forward.withColumnRenamed("entering", "best_entering").drop("leaving")
-    forward = materialize(forward, "boundaries")
-    backward = _boundaries(_attach(blocks, forward), hmm_blocks.summarize_back_pointers, ALL_PATHS)
-    return forward.select(*_BLOCK_KEY, "best_entering").join(
-        backward.select(*_BLOCK_KEY, F.col("leaving").alias("best_leaving")), _BLOCK_KEY
-    )
-
+    def link(blocks: Arrays) -> Arrays:
+        return forward_backward.link(blocks) | (viterbi.link(blocks) if path else {})
 
-def _pair_split(blocks: DataFrame, models: DataFrame) -> DataFrame:
-    paired = em.pair(blocks, models)
-    return _attach(blocks, _boundaries(paired, hmm_blocks.summarize_all_paths, ALL_PATHS))
+    summaries = map_blocks(split.pair(models), summarize, summary)
+    return split.attach(map_models(summaries, link, boundaries).drop(*summary))
 
 
 def _loosen(models: DataFrame) -> DataFrame:
-    """Training never revives a probability of zero, so a preview must not hand any on."""
+    """Training never revives a probability of zero, so a warm-up fit must not hand any on."""
     return smooth_transitions(models).withColumn("start_probs", F.lit([1 / STATES] * STATES))
 
 
 _FAMILY = em.Family(
     parameters=HMM_PARAMETERS,
-    statistics_size=1 + STATES * (2 + STATES + 2 * _SIZE),
     max_rounds=MAX_ROUNDS,
-    start=hmm_blocks.start,
-    expect=hmm_blocks.expect,
-    maximize=hmm_blocks.maximize,
+    slices_per_task=64,
+    start=forward_backward.start,
+    expect=forward_backward.expect,
+    maximize=forward_backward.maximize,
     converged=lambda gain, n_rows: gain < TOLERANCE,
-    pair_split=_pair_split,
+    pair=_pair_with_boundaries,
     loosen=_loosen,
 )

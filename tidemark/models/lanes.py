@@ -21,6 +21,8 @@ from tidemark.sources.schemas import Schema, ddl
 
 Arrays = dict[str, np.ndarray]
 
+MODEL_KEY = ("panel_id", "model_id")
+
 # Rows stacked at once: enough to hide the cost of a call, few enough to stay in cache.
 _ROWS_PER_STACK = 2**15
 
@@ -55,9 +57,7 @@ class Lanes:
         return Lanes(self.values[chosen], self.valid[chosen], _only(self.columns, chosen))
 
 
-def map_blocks(
-    blocks: DataFrame, kernel: Callable[[Lanes], Arrays], results: Schema
-) -> DataFrame:
+def map_blocks(blocks: DataFrame, kernel: Callable[[Lanes], Arrays], results: Schema) -> DataFrame:
     """Replace each block's `rows` by the kernel's results, which have an entry per lane."""
     kept = [name for name in blocks.columns if name != "rows" and name not in results]
 
@@ -88,15 +88,23 @@ def map_rows(
     return blocks.mapInArrow(run, _output_schema(blocks.selectExpr(*kept, "inline(rows)"), results))
 
 
-def map_models(models: DataFrame, kernel: Callable[[Arrays], Arrays], results: Schema) -> DataFrame:
-    """Add or replace columns of a table without `rows`."""
-    kept = [name for name in models.columns if name not in results]
+def map_models(
+    summaries: DataFrame, kernel: Callable[[Arrays], Arrays], results: Schema
+) -> DataFrame:
+    """Bring together each model's block summaries, in order, and add the kernel's results.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _extended(batch.select(kept), kernel(_columns(batch)), results)
+    The results have an entry per block, or a single one for the model.
+    """
+    kept = [name for name in summaries.columns if name not in results]
+
+    def run(blocks: pa.Table) -> pa.Table:
+        (batch,) = blocks.sort_by("block").combine_chunks().to_batches()
+        arrays = kernel(_columns(batch))
+        rows = batch.select(kept).slice(length=len(arrays[next(iter(results))]))
+        return pa.table(_extended(rows, arrays, results))
 
-    return models.mapInArrow(run, _output_schema(models.select(*kept), results))
+    schema = _output_schema(summaries.select(*kept), results)
+    return summaries.groupBy(*MODEL_KEY).applyInArrow(run, schema)
 
 
 def _output_schema(kept: DataFrame, results: Schema) -> StructType:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 REGIME_LABELS = ("expansivo", "neutral", "contractivo")
 STATES = len(REGIME_LABELS)
 
+_ROW_LABELS = [f"from_{label}" for label in REGIME_LABELS]
+
 
 def rank_states(decoded: DataFrame) -> DataFrame:
     """One row per panel with `ranking`, its states in regime order.
@@ -43,13 +45,15 @@ def regime_counts(rankings: DataFrame) -> DataFrame:
 
 
 def relabel_states(decoded: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Add each row's `regime`, and its probabilities in regime order as `regime_probs`."""
+    """Add each row's `regime`, and its panel's `states` in regime order."""
     states = rankings.select("panel_id", F.col("ranking.raw_state").alias("states"))
-    return decoded.join(states, "panel_id").selectExpr(
-        *decoded.columns,
-        "int(array_position(states, raw_state) - 1) as regime",
-        f"array({','.join(f'probs[states[{k}]]' for k in range(STATES))}) as regime_probs",
-    )
+    regime = F.expr("int(array_position(states, raw_state) - 1)")
+    return decoded.join(states, "panel_id").withColumn("regime", regime)
+
+
+def in_regime_order(probabilities: str, prefix: str) -> list[Column]:
+    """A relabelled row's array of state probabilities as `<prefix><regime>` columns."""
+    return [F.expr(f"{probabilities}[states[{k}]] as {prefix}{k}") for k in range(STATES)]
 
 
 def spread(array: str, prefix: str, count: int = STATES) -> list[Column]:
@@ -65,10 +69,9 @@ def transition_matrix(models: DataFrame, rankings: DataFrame) -> DataFrame:
         "ranking.raw_state as states",
         "posexplode(ranking.raw_state) as (regime, state)",
     )
-    origins = F.lit([f"from_{label}" for label in REGIME_LABELS])
     return rows.select(
         "panel_id",
-        origins[F.col("regime")].alias("from_regime"),
+        F.lit(_ROW_LABELS)[F.col("regime")].alias("from_regime"),
         *(
             F.expr(f"transitions[state][states[{regime}]] as to_{label}")
             for regime, label in enumerate(REGIME_LABELS)
@@ -78,8 +81,7 @@ def transition_matrix(models: DataFrame, rankings: DataFrame) -> DataFrame:
 
 def transition_row_order() -> Column:
     """Sorts the rows of `transition_matrix` by regime."""
-    origins = F.lit([f"from_{label}" for label in REGIME_LABELS])
-    return F.array_position(origins, F.col("from_regime"))
+    return F.array_position(F.lit(_ROW_LABELS), F.col("from_regime"))
 
 
 def cross_tabulate(gmm: DataFrame, hmm: DataFrame, time: str) -> DataFrame:

@@ -7,27 +7,17 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.models.scaling import complete_cases
-from tidemark.operators.slices import TimeSlices, number_rows
+from tidemark.operators.slices import SLICE, SLICE_COUNT, Slices, slice_rows
 from tidemark.session import materialize
 
-MAX_BLOCK_ROWS_SETTING = "spark.tidemark.maxBlockRows"
-POOLED_PANEL = 0
+BLOCK_KEY = ["panel_id", "block"]
 
-_DEFAULT_MAX_BLOCK_ROWS = 2**19
-_SPLIT_BLOCKS_PER_MAX = 8
-_ROWS_PER_TASK = 1_000_000
-
-
-def _max_block_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_BLOCK_ROWS_SETTING, str(_DEFAULT_MAX_BLOCK_ROWS)))
-
-
-def _split_block_rows(spark: SparkSession) -> int:
-    return max(1, _max_block_rows(spark) // _SPLIT_BLOCKS_PER_MAX)
+_POOLED_PANEL = 0
+_ROWS_PER_FITTING_TASK = 250_000
 
 
 def _pack(rows: DataFrame, grouping: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -36,56 +26,50 @@ def _pack(rows: DataFrame, grouping: Sequence[str], columns: Sequence[str]) -> D
     return rows.repartition(*grouping).groupBy(*grouping).agg(in_order.alias("rows"))
 
 
-def _pack_whole(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _pack(rows, ["panel_id"], columns).selectExpr(
-        "panel_id", "0L as block", "1L as n_blocks", "bigint(size(rows)) as n_rows", "rows"
-    )
-
-
-def _pack_split(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _pack(rows, ["panel_id", "block", "n_blocks", "n_rows"], columns)
+def _as_whole(panels: DataFrame) -> DataFrame:
+    return panels.selectExpr("panel_id", "0 as block", "1 as n_blocks", "rows")
 
 
 @dataclass(frozen=True)
 class Sequences:
     """A table of blocks, and what is known about it.
 
-    `blocks` has `panel_id`, `block` from 0, the panel's `n_blocks` and `n_rows`, and `rows`, an
-    array of the time and the features. A panel within `spark.tidemark.maxBlockRows` is *whole*,
-    a single block. A longer one is *split*, and no task ever holds it.
+    `blocks` has `panel_id`, `block` from 0, the panel's `n_blocks`, and `rows`, an array of the
+    time and the features. A short panel is *whole*, a single block. A longer one is *split* into
+    blocks of about `block_rows` rows, and is listed in `split_panels`.
     """
 
     blocks: DataFrame
     time: str
     features: tuple[str, ...]
     total_rows: int
-    any_split: bool
+    block_rows: int
+    most_blocks: int = 1
+    split_panels: DataFrame | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, time: str, features: Sequence[str], min_rows: int = 1
     ) -> Sequences:
         """Pack the complete rows of the panels that have at least `min_rows` of them."""
-        spark, columns = rows.sparkSession, [time, *features]
-        complete = complete_cases(rows, time, features)
-        sizes = complete.groupBy("panel_id").agg(F.count("*").alias("n_rows"))
-        too_long = F.col("n_rows") > _max_block_rows(spark)
-        total_rows, any_split = sizes.agg(F.sum("n_rows"), F.bool_or(too_long)).first()
-        if any_split:
-            long_panels = materialize(sizes.where(too_long), "long-panels")
-            long_rows = complete.join(long_panels, "panel_id")
-            slices = TimeSlices.balanced(long_rows, time)
-            # The square root keeps a panel's number of blocks as small as the blocks themselves.
-            length = f"greatest({_split_block_rows(spark)}, ceil(sqrt(n_rows)))"
-            cut = number_rows(long_rows, ["panel_id"], slices, "row_no").selectExpr(
-                "*", f"(row_no - 1) div {length} as block", f"(n_rows - 1) div {length} + 1 as n_blocks"
-            )
-            short_rows = complete.join(long_panels, "panel_id", "left_anti")
-            blocks = _pack_whole(short_rows, columns).unionByName(_pack_split(cut, columns))
+        complete, columns = complete_cases(rows, time, features), [time, *features]
+        slices = Slices.of(complete, ["panel_id"], time)
+        names = {SLICE: "block", SLICE_COUNT: "n_blocks"}
+        if slices.cuts is None:
+            blocks, split_panels = _as_whole(_pack(complete, ["panel_id"], columns)), None
         else:
-            blocks = _pack_whole(complete, columns)
-        blocks = blocks.where(F.col("n_rows") >= min_rows)
-        return cls(blocks, time, tuple(features), total_rows or 0, bool(any_split))
+            placed = slices.assign(complete).withColumnsRenamed(names)
+            blocks = _pack(placed, [*BLOCK_KEY, "n_blocks"], columns)
+            split_panels = slices.cuts.select("panel_id", SLICE_COUNT).withColumnsRenamed(names)
+        return cls(
+            blocks.where(f"n_blocks > 1 or size(rows) >= {min_rows}"),
+            time,
+            tuple(features),
+            slices.total_rows,
+            slices.length,
+            slices.most_slices,
+            split_panels,
+        )
 
     @classmethod
     def pooled(
@@ -97,56 +81,80 @@ class Sequences:
         """
         spark, complete = rows.sparkSession, complete_cases(rows, time, features)
         total_rows = complete.count()
-        n_blocks = max(
-            2, spark.sparkContext.defaultParallelism, total_rows // _split_block_rows(spark)
-        )
-        spread = complete.selectExpr(
+        longest_block = max(slice_rows(spark), math.isqrt(total_rows))
+        n_blocks = max(2, spark.sparkContext.defaultParallelism, total_rows // longest_block)
+        spread = complete.where(F.lit(total_rows >= min_rows)).selectExpr(
             f"struct(panel_id, {time}) as origin",
             *features,
-            f"{POOLED_PANEL}L as panel_id",
-            f"pmod(xxhash64(panel_id, {time}), {n_blocks}) as block",
-            f"{n_blocks}L as n_blocks",
-            f"{total_rows}L as n_rows",
-        ).where(F.col("n_rows") >= min_rows)
-        blocks = _pack_split(spread, ["origin", *features])
-        return cls(blocks, "origin", tuple(features), total_rows, any_split=True)
+            f"int(pmod(xxhash64(panel_id, {time}), {n_blocks})) as block",
+        )
+        blocks = _pack(spread, ["block"], ["origin", *features]).selectExpr(
+            f"{_POOLED_PANEL}L as panel_id", "block", f"{n_blocks} as n_blocks", "rows"
+        )
+        return cls(blocks, "origin", tuple(features), total_rows, total_rows // n_blocks, n_blocks)
 
     def stored(self) -> Sequences:
         """The same blocks, computed once, for work that passes over them several times."""
         return replace(self, blocks=materialize(self.blocks, "sequences"))
 
+    @contextmanager
+    def cached(self) -> Iterator[Sequences]:
+        """The same blocks in memory, partitioned so that iterations never shuffle them."""
+        partitions = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = self.blocks.repartition(partitions, *BLOCK_KEY).persist()
+        try:
+            yield replace(self, blocks=blocks)
+        finally:
+            blocks.unpersist()
+
     def rows(self) -> DataFrame:
         """The rows again, one by one."""
         return self.blocks.select("panel_id", F.inline("rows"))
 
-    def whole(self) -> DataFrame:
-        """The blocks that hold an entire panel."""
-        return self.blocks.where("n_blocks = 1") if self.any_split else self.blocks
+    def pair(self, models: DataFrame) -> DataFrame:
+        """Each block with each model of its panel.
 
-    def split(self) -> DataFrame:
-        """The blocks that hold a part of a panel."""
-        return self.blocks.where("n_blocks > 1")
-
-    def tasks(self, models_per_panel: int = 1) -> int:
-        """How many tasks to spread an iterative fit over; its cost is in rows, not in bytes."""
+        A split panel's models are copied to its blocks, so the join has no hot key.
+        """
+        if self.split_panels is None:
+            return self.blocks.join(models, "panel_id")
+        copies = models.join(self.split_panels, "panel_id", "left").selectExpr(
+            *models.columns, "explode(sequence(0, ifnull(n_blocks, 1) - 1)) as block"
+        )
+        return self.attach(copies)
+
+    def attach(self, per_block: DataFrame) -> DataFrame:
+        """Each block with the rows of `per_block` that name it."""
+        return self.blocks.join(per_block.drop("n_blocks").hint("shuffle_hash"), BLOCK_KEY)
+
+    def up_to(self, n_blocks: int) -> Sequences:
+        """The panels of at most `n_blocks` blocks, each joined into a whole one."""
+        if self.most_blocks == 1:
+            return self
+        blocks = self.blocks.where(F.col("n_blocks") <= n_blocks)
+        return self._whole(blocks if n_blocks == 1 else self._joined(blocks))
+
+    def longer_than(self, n_blocks: int) -> Sequences | None:
+        """The other panels, if there are any."""
+        if self.most_blocks <= n_blocks:
+            return None
+        return replace(self, blocks=self.blocks.where(F.col("n_blocks") > n_blocks))
+
+    def thinned(self, n_rows: int) -> Sequences:
+        """About `n_rows` evenly spaced rows of each panel, as a whole one."""
+        stride = f"greatest(1, ceil(n_blocks * {self.block_rows / n_rows}D))"
+        every_so_often = F.expr(f"filter(rows, (row, place) -> place % {stride} = 0)")
+        return self._whole(self._joined(self.blocks.withColumn("rows", every_so_often)))
+
+    def fitting_tasks(self, models_per_panel: int) -> int:
+        """How many tasks to spread iterative fits over; their cost is in rows, not in bytes."""
         cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        return max(cores, math.ceil(self.total_rows * models_per_panel / _ROWS_PER_TASK))
+        return max(cores, self.total_rows * models_per_panel // _ROWS_PER_FITTING_TASK)
 
-    @contextmanager
-    def split_in_memory(self) -> Iterator[DataFrame]:
-        """The split blocks, cached and partitioned so that iterations never shuffle them."""
-        blocks = self.split().repartition(self.tasks(), "panel_id", "block").persist()
-        try:
-            yield blocks
-        finally:
-            blocks.unpersist()
+    def _whole(self, blocks: DataFrame) -> Sequences:
+        return replace(self, blocks=blocks, most_blocks=1, split_panels=None)
 
-    def previews(self) -> DataFrame:
-        """One small block per split panel, drawn evenly from it, to choose a fit's starting point."""
-        wanted = _split_block_rows(self.blocks.sparkSession) // _SPLIT_BLOCKS_PER_MAX
-        drawn = (
-            self.split()
-            .select("panel_id", "n_rows", F.inline("rows"))
-            .where(f"pmod(xxhash64({self.time}), n_rows) < {max(wanted, 500)}")
-        )
-        return _pack_whole(drawn, [self.time, *self.features])
+    @staticmethod
+    def _joined(blocks: DataFrame) -> DataFrame:
+        panels = _pack(blocks, ["panel_id"], ["block", "rows"])
+        return _as_whole(panels.withColumn("rows", F.flatten("rows.rows")))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import usable
-from tidemark.operators.joins import join_summary
-from tidemark.operators.slices import TimeSlices, fill_across_slices
+from tidemark.operators.joins import join_summary, splittable
+from tidemark.operators.slices import Slices, fill_across_slices
 from tidemark.operators.windows import forward_fill, ordered
 
 
@@ -48,7 +48,7 @@ def align_asof(
     series: Mapping[str, str],
     order: str = "obs_date",
     arrival: str = "obs_id",
-    slices: TimeSlices | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Like `align_outer`, but each series carries its latest value forward.
 
@@ -56,7 +56,7 @@ def align_asof(
     """
     aligned, columns = align_outer(rows, keys, series, order, arrival), list(series)
     if slices:
-        filled = fill_across_slices(aligned, keys, slices, columns)
+        filled = fill_across_slices(aligned, slices, columns)
     else:
         filled = forward_fill(aligned, keys, order, columns)
     return filled.dropna(subset=columns)
@@ -93,7 +93,7 @@ def align_on_panel_calendar(history: DataFrame) -> DataFrame:
     day = F.col("day")
     return (
         spans.withColumn("month", F.explode(months_spanned))
-        .join(months.hint("rebalance"), ["panel_id", "month"])
+        .join(splittable(months), ["panel_id", "month"])
         .withColumn("day", F.explode("days"))
         .where(day.between(F.col("obs_date"), F.col("valid_to")))
         .select(

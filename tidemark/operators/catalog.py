@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day, period_end, period_start
 from tidemark.functions.payloads import non_empty
+from tidemark.operators.joins import splittable
 from tidemark.sources.sdmx import SERVICE_URLS
 
 
@@ -23,7 +24,7 @@ def judge_sdmx_catalog(sdmx_catalog: DataFrame, fred_catalog: DataFrame) -> Data
         .when(F.isnull(non_empty("request_key")), "missing_key")
         .when(~F.upper("provider").isin(*SERVICE_URLS), "unknown_provider")
     )
-    judged = sdmx_catalog.join(fred_panels.hint("rebalance"), "panel_id", "left")
+    judged = sdmx_catalog.join(splittable(fred_panels), "panel_id", "left")
     return judged.select(
         *sdmx_catalog.columns, F.isnull(reason).alias("accepted"), reason.alias("reject_reason")
     )

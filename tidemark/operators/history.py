@@ -20,33 +20,40 @@ def usable(rows: DataFrame, time: str = "obs_date") -> DataFrame:
     return rows.where(F.isnotnull(time) & is_finite("obs_value"))
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """One row per key: the one whose `arrival` columns are greatest.
+def keep_last(rows: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
+    """One row per key: the one with the greatest `arrival`. Rows that tie must be copies.
 
     This is an aggregation and not a window, so each task reduces its own rows before the
     shuffle, and a key that was reloaded a billion times costs no more than any other.
     """
-    others = [name for name in rows.columns if name not in (*key, *arrival)]
-    groups = rows.groupBy(*key)
-    if len(arrival) == 1:
-        # Separate fixed-width results keep this a hash aggregation; a struct needs a sort.
-        winners = groups.agg(*(F.max_by(name, *arrival).alias(name) for name in [*arrival, *others]))
-    else:
-        winners = groups.agg(F.max(F.struct(*arrival, *others)).alias("last")).select(*key, "last.*")
-    return winners.select(*rows.columns)
+    columns = rows.columns
+    # Separate fixed-width results keep this a hash aggregation; a struct would need a sort.
+    last = [F.expr(f"max_by(`{name}`, {arrival}) as `{name}`") for name in columns if name not in key]
+    return rows.groupBy(*key).agg(*last).select(*columns)
 
 
 def fred_history(arrivals: DataFrame) -> DataFrame:
     """The last usable value of each panel, series and date."""
-    return keep_last(usable(arrivals), FRED_KEY, ["obs_id"]).select(*FRED_KEY, "obs_value")
+    return keep_last(usable(arrivals), FRED_KEY, "obs_id").select(*FRED_KEY, "obs_value")
 
 
 def quote_history(arrivals: DataFrame) -> DataFrame:
     """The last usable quote of each series and instant."""
-    quotes = keep_last(usable(arrivals, "quoted_at"), QUOTE_KEY, ["quote_id"])
+    quotes = keep_last(usable(arrivals, "quoted_at"), QUOTE_KEY, "quote_id")
     return quotes.select(*QUOTE_KEY, "obs_value")
 
 
+def count_dates(rows: DataFrame, series_key: Sequence[str], per: Sequence[str]) -> DataFrame:
+    """As `n_dates`, the distinct dates of each series, summed `per` a part of the series key.
+
+    Dates are shuffled as bit masks of 64 days, not one by one.
+    """
+    masks = rows.groupBy(*series_key, F.expr("shiftright(unix_date(obs_date), 6)")).agg(
+        F.expr("bit_or(shiftleft(1L, pmod(unix_date(obs_date), 64))) as days")
+    )
+    return masks.groupBy(*per).agg(F.expr("ifnull(sum(bit_count(days)), 0) as n_dates"))
+
+
 def compact_arrivals(arrivals: DataFrame) -> DataFrame:
     """The last usable arrival of each key, and how many `versions` of it there have been.
 
@@ -94,7 +101,7 @@ def type_sdmx_arrivals(arrivals: DataFrame) -> DataFrame:
 def sdmx_history(arrivals: DataFrame) -> DataFrame:
     """The last readable value of each entry, series and date, from rows stored as text."""
     readable = type_sdmx_arrivals(arrivals).where(F.isnull("failed_field"))
-    return keep_last(readable, SDMX_KEY, ["obs_id"]).select(*SDMX_KEY, "obs_value")
+    return keep_last(readable, SDMX_KEY, "obs_id").select(*SDMX_KEY, "obs_value")
 
 
 def unreadable_sdmx_arrivals(arrivals: DataFrame) -> DataFrame:

@@ -1,20 +1,50 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Lookups that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner-join `rows` to a table that has one row per key.
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join so that a hot key on the other side gets split.
+
+    Adaptive execution only splits keys when both sides come straight from a shuffle, and not
+    when the join reads the output of an aggregation or another join in place.
+    """
+    return lookup.hint("rebalance")
+
+
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a table that has at most one row per key, null where it has none."""
+    if keys:
+        return rows.join(summary, list(keys), "left")
+    return rows.withColumns({name: summary.select(name).scalar() for name in summary.columns})
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `look_up`, for a summary that was aggregated from the rows themselves.
 
     The summary grows with the number of keys, so it is stored first and its real size decides
     the plan. A small one is broadcast and the rows stay where they are. A large one is joined
-    across two plain shuffles, the one shape in which adaptive execution splits hot keys; it
-    cannot do so when a join reads an aggregation's output in place.
+    across two plain shuffles, where adaptive execution splits hot keys.
+    """
+    return look_up(rows, materialize(summary, "summary"), keys)
+
+
+def search_sorted(
+    rows: DataFrame, name: str, array: str, comparison: str, value: str, max_size: int
+) -> DataFrame:
+    """Add `name`: how many elements of the ascending `array` are `<` or `<=` the `value`.
+
+    This is a binary search with one projection per step, so it stays inside generated code.
     """
-    return rows.join(materialize(summary, "summary"), list(key))
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**power for power in reversed(range(max_size.bit_length()))):
+        passed = f"get({array}, {name} + {step - 1}) {comparison} {value}"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {step}, 0)"))
+    return rows

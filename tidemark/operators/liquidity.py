@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import euros_to_usd, yen_to_usd
 from tidemark.functions.numbers import finite, signed_sum
 from tidemark.operators.align import align_asof
+from tidemark.operators.joins import look_up
 from tidemark.operators.windows import DAY_ROWS, WEEK_ROWS, row_diff, with_changes
 
 PANEL = ("panel_id",)
@@ -60,7 +61,7 @@ def with_balance_multipliers(
         .groupBy(*keys)
         .agg(*(pick.alias(name) for name, pick in picks.items()))
     )
-    return aligned.join(multipliers, list(keys) or F.lit(True), "left").fillna(1.0, list(picks))
+    return look_up(aligned, multipliers, keys).fillna(1.0, list(picks))
 
 
 def net_balance() -> Column:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import next_start_date, within_bounds
 from tidemark.functions.numbers import is_finite
+from tidemark.operators.history import count_dates, keep_last
+from tidemark.operators.joins import splittable
 from tidemark.operators.windows import latest_rows
 from tidemark.sources.connections import OK
 
 # Of two fetched values for one date, the one that is greater in these columns wins.
-ARRIVAL_ORDER = ("response_id", "obs_position", "obs_value")
+_ARRIVAL_ORDER = ("response_id", "obs_position", "obs_value")
+_BEFORE_ALL_RESPONSES = -(2**63)
 
 
 def high_water_marks(history: DataFrame, series_key: Sequence[str]) -> DataFrame:
@@ -54,52 +57,62 @@ def latest_full_responses(responses: DataFrame, entry_key: Sequence[str]) -> Dat
     return latest_rows(full, entry_key, "response_id", 1).drop("recency")
 
 
-def filter_date_range(decoded: DataFrame, plan: DataFrame, entry_key: Sequence[str]) -> DataFrame:
-    """The decoded rows that the plan asked for, each with its entry's columns."""
-    requested = within_bounds("obs_date", "request_start", "request_end")
-    return decoded.join(plan, list(entry_key)).where(requested)
+def merge_repeats(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last decoded value of each key with its `response_id`, and the number of `copies`."""
+    merged = decoded.groupBy(*key).agg(
+        F.max(F.struct(*_ARRIVAL_ORDER)).alias("last"), F.count("*").alias("copies")
+    )
+    return merged.select(*key, "last.obs_value", "last.response_id", "copies")
 
 
-def merge_repeats(fetched: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The last fetched value of each key, and the number of `copies` that were fetched."""
-    merged = fetched.groupBy(*key).agg(
-        F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.count("*").alias("copies")
-    )
-    return merged.select(*key, "last.*", "copies")
+def without_response(history: DataFrame) -> DataFrame:
+    """Ready rows from elsewhere for bronze, where any fetched value will supersede them."""
+    return history.withColumn("response_id", F.lit(_BEFORE_ALL_RESPONSES))
+
+
+def filter_date_range(rows: DataFrame, plan: DataFrame, entry_key: Sequence[str]) -> DataFrame:
+    """The rows that the plan asked for, each with its entry's columns."""
+    requested = within_bounds("obs_date", "request_start", "request_end")
+    return rows.join(splittable(plan), list(entry_key)).where(requested)
 
 
-def changes_to(stored: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that `fetched` would change, with the `outcome` 'inserted' or 'revised'."""
+def changes_to(versions: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose value `fetched` would change, with the `outcome` 'inserted' or 'revised'."""
     key = list(key)
-    matched = stored.join(fetched, key, "left_semi").select(*key, F.col("obs_value").alias("before"))
-    outcome = F.when(F.isnull("before"), "inserted").otherwise("revised")
-    changed = fetched.join(matched, key, "left").where("not obs_value <=> before")
-    return changed.select(*key, outcome.alias("outcome"))
+    stored = keep_last(versions.join(fetched, key, "left_semi"), key, "response_id").select(
+        *key, F.struct("obs_value", "response_id").alias("stored")
+    )
+    supersedes = F.expr("response_id > stored.response_id and obs_value != stored.obs_value")
+    outcome = F.when(F.isnull("stored"), "inserted").when(supersedes, "revised")
+    return fetched.join(stored, key, "left").select(*key, outcome.alias("outcome")).dropna()
 
 
 def ingest_counts(
-    plan: DataFrame, fetched: DataFrame, bronze: DataFrame, entry_key: Sequence[str]
+    entries: DataFrame,
+    fetched: DataFrame,
+    versions: DataFrame,
+    series_key: Sequence[str],
+    entry_key: Sequence[str],
 ) -> DataFrame:
     """Each entry's log names with its `rows_fetched` before merging and `rows_stored` after."""
     key = list(entry_key)
     fetched_counts = fetched.groupBy(*key).agg(F.sum("copies").alias("rows_fetched"))
-    stored_counts = bronze.groupBy(*key).agg(F.count("*").alias("rows_stored"))
-    counted = plan.join(fetched_counts, key, "left").join(stored_counts, key, "left")
-    return counted.select("log.*", "rows_fetched", "rows_stored").fillna(0)
+    stored_counts = count_dates(versions, series_key, key)
+    counted = entries.join(fetched_counts, key, "left").join(stored_counts, key, "left")
+    return counted.select("log.*", "rows_fetched", F.col("n_dates").alias("rows_stored")).fillna(0)
 
 
 def reconcile(log: DataFrame, observations: DataFrame) -> DataFrame:
     """Compare each FRED series' last logged size with the number of dates it has stored."""
-    size = F.coalesce("rows_total", "rows_loaded")
+    key, size = ["panel_id", "series_id"], F.coalesce("rows_total", "rows_loaded")
     latest_sized = F.max(F.when(size.isNotNull(), F.struct("ts_utc", size.alias("size"))))
     logged = (
         log.where(F.col("provider") == "FRED")
         .groupBy("panel_id", F.col("dataset").alias("series_id"))
         .agg(F.max("ts_utc").alias("last_logged_at"), latest_sized["size"].alias("logged_rows"))
     )
-    stored = observations.groupBy("panel_id", "series_id").agg(
-        F.count_distinct(F.when(is_finite("obs_value"), F.col("obs_date"))).alias("stored_rows")
-    )
+    valued = observations.withColumn("obs_date", F.when(is_finite("obs_value"), F.col("obs_date")))
+    stored = count_dates(valued, key, key).withColumnRenamed("n_dates", "stored_rows")
     surplus = F.col("stored_rows") - F.col("logged_rows")
     status = (
         F.when(F.isnull("logged_rows"), "unlogged")
@@ -107,5 +120,4 @@ def reconcile(log: DataFrame, observations: DataFrame) -> DataFrame:
         .when(surplus > 0, "log_behind")
         .otherwise("rows_missing")
     )
-    both = logged.join(stored, ["panel_id", "series_id"], "full").fillna({"stored_rows": 0})
-    return both.withColumn("status", status)
+    return logged.join(stored, key, "full").fillna({"stored_rows": 0}).withColumn("status", status)

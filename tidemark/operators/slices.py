@@ -1,8 +1,8 @@
 """Ordered work on series that are too long for one task.
 
-Time is cut into slices that hold about equally many rows, wherever those rows are dense. Work
-is done per key and slice, and the little that crosses a cut is put right from a few rows per
-slice. The cuts only spread the work: results are the same for any choice of them.
+Each long series is cut into slices of about equally many rows, wherever those rows are dense.
+Work is done per key and slice, and the little that crosses a cut is put right from a few rows
+per slice. The cuts only spread the work: results are the same for any choice of them.
 """
 
 from __future__ import annotations
@@ -11,82 +11,108 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import epoch_seconds
+from tidemark.operators.joins import look_up, search_sorted
 from tidemark.operators.windows import forward_fill, ordered
+from tidemark.session import materialize_measuring
 
-SLICE = "_slice"
+SLICE = "slice_no"
+SLICE_COUNT = "n_slices"
+SLICE_ROWS_SETTING = "spark.tidemark.sliceRows"
 
-_SEAM_ROWS_PER_SLICE = 500
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 50
+_DEFAULT_SLICE_ROWS = 8192
+_SAMPLES_PER_SLICE = 16
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The usual length of a slice. A series of less than twice as many rows is not cut."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
 @dataclass(frozen=True)
-class TimeSlices:
-    """Cuts of the date or timestamp column `order`, in seconds since 1970."""
+class Slices:
+    """Where the rows of each key are cut along the column `order`.
+
+    `cuts` has a row for each key that is long enough to be cut, and is absent if none is.
+    """
 
+    keys: tuple[str, ...]
     order: str
-    cuts: tuple[float, ...]
+    total_rows: int
+    length: int
+    cuts: DataFrame | None = None
+    most_slices: int = 1
 
     @classmethod
-    def balanced(cls, rows: DataFrame, order: str) -> TimeSlices:
-        """Cut at the quantiles of `order`.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str, seam_rows: int = 1) -> Slices:
+        """Cut at evenly spaced members of a sample of each key's distinct times.
 
-        More slices make each one smaller but give a key more seams. The square root keeps the
-        largest slice and the seams of the longest key about the same size.
+        Afterwards `seam_rows` rows of each of a key's slices meet in one task. For huge keys the
+        slices therefore grow with the square root, which keeps slices and seams equally small.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        total = rows.count()
-        count = min(math.isqrt(total // _SEAM_ROWS_PER_SLICE), _SLICES_PER_PARTITION * partitions)
-        if count < 2:
-            return cls(order, ())
-        sample = rows.select(order).sample(min(1.0, _SAMPLES_PER_SLICE * count / total), seed=0)
-        times = sample.select(epoch_seconds(F.col(order)).alias("seconds"))
-        cuts = times.approxQuantile("seconds", [k / count for k in range(1, count)], 0.1 / count)
-        return cls(order, tuple(sorted(set(cuts))))
+        sizes = rows.groupBy(*keys).count()
+        total_rows, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        balanced = math.isqrt(longest * seam_rows)
+        length = max(slice_rows(rows.sparkSession), balanced, _SAMPLES_PER_SLICE)
+        if longest <= length:
+            return cls(tuple(keys), order, total_rows, length)
+        every = _SAMPLES_PER_SLICE
+        cuts = (
+            rows.where(f"{order} is not null and pmod(xxhash64({order}), {length // every}) = 0")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set(order)).alias("sample"))
+            .where(f"size(sample) >= {2 * every}")
+            .selectExpr(*keys, f"filter(sample, (time, i) -> (i + 1) % {every} = 0) as _cuts")
+            .withColumn(SLICE_COUNT, F.size("_cuts") + 1)
+        )
+        cuts, most = materialize_measuring(cuts, "cuts", F.max(SLICE_COUNT))
+        return cls(tuple(keys), order, total_rows, length, cuts if most else None, most or 1)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number as the column `SLICE`."""
-        splits = [-math.inf, *(self.cuts or [0.0]), math.inf]
-        buckets = Bucketizer(splits=splits, inputCol="_seconds", outputCol="_bucket")
-        bucketed = buckets.transform(rows.withColumn("_seconds", epoch_seconds(F.col(self.order))))
-        return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(SLICE))
+        """Add each row's `SLICE`, from 0, and its key's `SLICE_COUNT`."""
+        if self.cuts is None:
+            return rows.withColumns({SLICE: F.lit(0), SLICE_COUNT: F.lit(1)})
+        with_cuts = look_up(rows, self.cuts, self.keys)
+        placed = search_sorted(with_cuts, SLICE, "_cuts", "<=", self.order, self.most_slices - 1)
+        return placed.select(*rows.columns, SLICE, SLICE_COUNT).fillna({SLICE_COUNT: 1})
 
 
 def look_back(
     rows: DataFrame,
-    keys: Sequence[str],
-    slices: TimeSlices,
+    slices: Slices,
     reach: int,
     operator: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     """Apply `operator(rows, keys)`, which adds columns that depend on `reach` earlier rows.
 
-    All but the first `reach` rows of a slice have their past within it. Those first rows are
-    computed from the seams, the first and last `reach` rows of each slice, which include
-    everything that they look back on.
+    Only the first `reach` rows after a cut have a past outside their slice. They are computed
+    from the seams, the `reach` rows on either side of every cut.
     """
-    in_slice = ordered([*keys, SLICE], slices.order)
-    marked = slices.assign(rows).withColumn("_opens", F.row_number().over(in_slice) <= reach)
-    closes = F.isnull(F.lead(slices.order, reach).over(in_slice))
-    seams = marked.withColumn("_closes", closes).where("_opens or _closes").drop("_closes")
-    interior = operator(marked, [*keys, SLICE]).where("not _opens")
-    return interior.unionByName(operator(seams, keys).where("_opens")).drop(SLICE, "_opens")
-
-
-def fill_across_slices(
-    rows: DataFrame, keys: Sequence[str], slices: TimeSlices, columns: Sequence[str]
-) -> DataFrame:
+    keys = slices.keys
+    if slices.cuts is None:
+        return operator(rows, keys)
+    in_slice = ordered([SLICE, *keys], slices.order)
+    follows_cut = (F.row_number().over(in_slice) <= reach) & F.expr(f"{SLICE} > 0")
+    near_end = F.isnull(F.lead(slices.order, reach).over(in_slice))
+    marked = slices.assign(rows).drop(SLICE_COUNT).withColumn("_follows_cut", follows_cut)
+    seams = marked.withColumn("_near_end", near_end).where("_follows_cut or _near_end")
+    inside = operator(marked, [SLICE, *keys]).where("not _follows_cut")
+    across = operator(seams.drop("_near_end"), keys).where("_follows_cut")
+    return inside.unionByName(across).drop(SLICE, "_follows_cut")
+
+
+def fill_across_slices(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
     """Forward-fill `columns` without limit. Every row must have a time.
 
     Each slice is opened by one timeless row per column, which sorts first and holds the last
     value of that column in the slices before.
     """
-    order, sliced = slices.order, slices.assign(rows)
+    keys, order = slices.keys, slices.order
+    if slices.cuts is None:
+        return forward_fill(rows, keys, order, columns)
+    sliced = slices.assign(rows).drop(SLICE_COUNT)
     closing = sliced.groupBy(*keys, SLICE).agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in columns)
     )
@@ -100,66 +126,56 @@ def fill_across_slices(
         ),
     )
     opened = sliced.unionByName(opening, allowMissingColumns=True)
-    filled = forward_fill(opened, [*keys, SLICE], order, columns)
+    filled = forward_fill(opened, [SLICE, *keys], order, columns)
     return filled.where(F.isnotnull(order)).drop(SLICE)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], slices: TimeSlices, name: str) -> DataFrame:
-    """Add the column `name`: each row's place in its key's order, from 1."""
-    sliced = slices.assign(rows)
-    before = ordered(keys, SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(*keys, SLICE).agg(F.count("*").alias("_size"))
-    offsets = offsets.select(*keys, SLICE, F.sum("_size").over(before).alias("_offset"))
-    numbered = sliced.withColumn(name, F.row_number().over(ordered([*keys, SLICE], slices.order)))
-    return numbered.join(offsets, [*keys, SLICE]).select(
-        *rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name)
-    )
-
-
-def runs(rows: DataFrame, keys: Sequence[str], slices: TimeSlices, column: str) -> DataFrame:
+def runs(rows: DataFrame, slices: Slices, column: str) -> DataFrame:
     """One row per unbroken stretch of equal values in `column`, which must have no nulls.
 
     The result has `run_no` from 1, the value, `started_at`, `ended_at`, `n_rows` and
     `next_value`. A stretch that crosses a cut gets the same number on both sides.
     """
-    order, value = slices.order, F.col(column)
-    in_slice = ordered([*keys, SLICE], order)
-    changed = F.count_if(F.col("_previous") != value).over(in_slice)
-    pieces = (
-        slices.assign(rows.select(*keys, order, column))
-        .withColumns(
-            {"_previous": F.lag(value).over(in_slice), "_next": F.lead(value).over(in_slice)}
-        )
-        .withColumn("_piece", changed)
-        .groupBy(*keys, SLICE, "_piece", column)
-        .agg(
-            F.min(order).alias("started_at"),
-            F.max(order).alias("ended_at"),
-            F.count("*").alias("n_rows"),
-            F.max_by("_next", order).alias("_next"),
-        )
+    keys, order, value = slices.keys, slices.order, F.col(column)
+    if slices.cuts is None:
+        return _runs_within(rows, keys, order, column)
+    pieces = _runs_within(slices.assign(rows), [SLICE, *keys], order, column)
+    ends = pieces.groupBy(SLICE, *keys).agg(
+        F.min_by(value, "run_no").alias("_first"),
+        F.max_by(value, "run_no").alias("_last"),
+        F.max("run_no").alias("_pieces"),
     )
     across = ordered(keys, SLICE)
-    ends = pieces.groupBy(*keys, SLICE).agg(
-        F.min_by(value, "_piece").alias("_first"),
-        F.max_by(value, "_piece").alias("_last"),
-        F.max("_piece").alias("_changes"),
-    )
-    continues = F.col("_first").eqNullSafe(F.lag("_last").over(across))
-    links = ends.withColumn("_started", F.col("_changes") + (~continues).cast("int")).select(
-        *keys,
+    continued = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("int")
+    links = ends.withColumn("_started", F.col("_pieces") - continued).select(
         SLICE,
-        (F.sum("_started").over(across) - F.col("_changes")).alias("_first_run"),
+        *keys,
+        (F.sum("_started").over(across) - F.col("_pieces")).alias("_runs_before"),
         F.lead("_first").over(across).alias("_after"),
     )
-    run_no = (F.col("_first_run") + F.col("_piece")).alias("run_no")
     return (
-        pieces.join(links, [*keys, SLICE])
-        .groupBy(*keys, run_no, column)
+        pieces.join(links, [SLICE, *keys])
+        .groupBy(*keys, F.expr("_runs_before + run_no as run_no"), column)
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("n_rows").alias("n_rows"),
-            F.max_by(F.coalesce("_next", "_after"), SLICE).alias("next_value"),
+            F.max_by(F.coalesce("next_value", "_after"), SLICE).alias("next_value"),
+        )
+    )
+
+
+def _runs_within(rows: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
+    window = ordered(keys, order)
+    neighbours = {"_previous": F.lag(column).over(window), "_next": F.lead(column).over(window)}
+    return (
+        rows.withColumns(neighbours)
+        .withColumn("run_no", F.count_if(F.col("_previous") != F.col(column)).over(window) + 1)
+        .groupBy(*keys, "run_no", column)
+        .agg(
+            F.min(order).alias("started_at"),
+            F.max(order).alias("ended_at"),
+            F.count("*").alias("n_rows"),
+            F.max_by("_next", order).alias("next_value"),
         )
     )

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_summary
+from tidemark.operators.joins import join_summary, search_sorted
 from tidemark.operators.windows import ordered
 
 BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # A sketched quantile is off by at most one part in this many of the rows.
-_SKETCH_ACCURACY = 2000
-_SEARCH_STEPS = (128, 64, 32, 16, 8, 4, 2, 1)
-_GRID_CELLS = sum(_SEARCH_STEPS) + 1
+_SKETCH_ACCURACY = 1000
+_GRID_CELLS = 256
 
 
 def monthly_means(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -58,14 +57,9 @@ def with_history_percentile(rows: DataFrame, keys: Sequence[str], column: str) -
     levels = ",".join(str(k / _GRID_CELLS) for k in range(1, _GRID_CELLS))
     grid = F.percentile_approx(column, F.expr(f"array({levels})"), _SKETCH_ACCURACY)
     sketches = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), grid.alias("_grid"))
-    found = join_summary(rows, sketches, keys).withColumns({"_below": F.lit(0), "_upto": F.lit(0)})
-    for step in _SEARCH_STEPS:
-        found = found.withColumns(
-            {
-                count: F.expr(f"{count} + if(_grid[{count} + {step - 1}] {test} {column}, {step}, 0)")
-                for count, test in (("_below", "<"), ("_upto", "<="))
-            }
-        )
+    found = join_summary(rows, sketches, keys)
+    for name, comparison in (("_below", "<"), ("_upto", "<=")):
+        found = search_sorted(found, name, "_grid", comparison, column, _GRID_CELLS - 1)
     share = (F.col("_below") + F.col("_upto") + 1) / (2 * _GRID_CELLS)
     mid_rank = F.least(share + 0.5 / F.col("n_rows"), F.lit(1.0))
     return found.select(*rows.columns, "n_rows", mid_rank.alias("history_pct"))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.history import FRED_KEY, SDMX_KEY
 from tidemark.plans.loads import Load, all_feeds, fred_feed, land, sdmx_feed
 from tidemark.plans.runs import Run
 from tidemark.plans.workspace import Workspace
@@ -39,7 +38,7 @@ def ingest_full_fred(
     work = Workspace(spark, input_dir, lake_root)
     load = Load(work, [fred_feed(work)], Run(work.lake, "full_fred"), full=True)
     load.run.complete(load.steps())
-    return work.lake.fred_bronze.read().select(*FRED_KEY, "obs_value")
+    return work.history()
 
 
 def ingest_full_sdmx(
@@ -49,7 +48,7 @@ def ingest_full_sdmx(
     work = Workspace(spark, input_dir, lake_root)
     load = Load(work, [sdmx_feed(work)], Run(work.lake, "full_sdmx"), full=True)
     load.run.complete(load.steps())
-    return work.lake.sdmx_bronze.read().select(*SDMX_KEY, "obs_value")
+    return work.sdmx_history()
 
 
 def ingest_incremental(
@@ -72,7 +71,7 @@ def ingest_incremental_fred(
     work = Workspace(spark, input_dir, lake_root)
     load = Load(work, [fred_feed(work)], Run(work.lake, "incremental_fred"))
     load.run.complete(load.steps())
-    return work.lake.fred_bronze.read().select(*FRED_KEY, "obs_value")
+    return work.history()
 
 
 def ingest_incremental_sdmx(
@@ -82,13 +81,13 @@ def ingest_incremental_sdmx(
     work = Workspace(spark, input_dir, lake_root)
     load = Load(work, [sdmx_feed(work)], Run(work.lake, "incremental_sdmx"))
     load.run.complete(load.steps())
-    return work.lake.sdmx_bronze.read().select(*SDMX_KEY, "obs_value")
+    return work.sdmx_history()
 
 
 def refresh_units(work: Workspace, run: Run, connection: Connection) -> None:
     """Ask for every FRED series' units. A series without an answer keeps its stored ones."""
     requests = fred.metadata_requests(work.inputs.read("fred_catalog"))
-    units = fred.decode_units(land(work.lake, run.folder, requests, fred.METADATA, connection))
+    units = fred.decode_units(land(work.lake, run.id, requests, fred.METADATA, connection))
     work.lake.series_units.upsert(units.where("units is not null"))
 
 

@@ -12,7 +12,7 @@ from tidemark.operators.align import align_asof, pivot_last
 from tidemark.operators.history import QUOTE_KEY, quote_history
 from tidemark.operators.liquidity import RATE_SERIES
 from tidemark.operators.rolling import WINDOW_LENGTHS, rolling_zscore, with_rolling
-from tidemark.operators.slices import TimeSlices, fill_across_slices, look_back
+from tidemark.operators.slices import Slices, fill_across_slices, look_back
 from tidemark.operators.summaries import with_history_percentile
 from tidemark.operators.windows import DAY_ROWS, WEEK_ROWS, row_diff, with_changes
 from tidemark.plans.series import VALUE_CHANGES, VALUE_PERCENTILES
@@ -29,8 +29,8 @@ def _arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
 def _along_quotes(
     arrivals: DataFrame, reach: int, operator: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:
-    slices = TimeSlices.balanced(arrivals, _TIME)
-    return look_back(quote_history(arrivals), _SERIES, slices, reach, operator)
+    slices = Slices.of(arrivals, _SERIES, _TIME, seam_rows=2 * reach)
+    return look_back(quote_history(arrivals), slices, reach, operator)
 
 
 def intraday_forward_fill(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def intraday_forward_fill(spark: SparkSession, input_dir: str) -> DataFrame:
         {"filled_value": is_finite("obs_value")},
         "quote_id",
     ).withColumn("filled_from", F.when(F.isnotnull("filled_value"), F.col(_TIME)))
-    slices = TimeSlices.balanced(arrivals, _TIME)
-    return fill_across_slices(instants, _SERIES, slices, ["filled_value", "filled_from"])
+    slices = Slices.of(arrivals, _SERIES, _TIME)
+    return fill_across_slices(instants, slices, ["filled_value", "filled_from"])
 
 
 def intraday_changes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,8 +82,7 @@ def intraday_rolling_percentiles(spark: SparkSession, input_dir: str) -> DataFra
 def intraday_align_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Align the euro and yen rates on every time at which either is quoted, and cross them."""
     rates = _arrivals(spark, input_dir).where(F.col("series_id").isin(*RATE_SERIES.values()))
-    slices = TimeSlices.balanced(rates, _TIME)
-    aligned = align_asof(rates, [], RATE_SERIES, _TIME, "quote_id", slices)
+    aligned = align_asof(rates, [], RATE_SERIES, _TIME, "quote_id", Slices.of(rates, [], _TIME))
     return aligned.withColumn("jpy_per_eur", finite(F.col("usd_per_eur") * F.col("jpy_per_usd")))
 
 

@@ -47,11 +47,7 @@ def plan_sdmx_requests(
 ) -> DataFrame:
     """Show the request that the next load will make for each accepted SDMX entry."""
     work = Workspace(spark, input_dir, lake_root)
-    if work.lake.sdmx_bronze.exists():
-        history = work.lake.sdmx_bronze.read()
-    else:
-        history = sdmx_history(work.inputs.read("sdmx_observations"))
-    marks = loading.high_water_marks(history, ["entry_id", "series_key"])
+    marks = loading.high_water_marks(work.sdmx_history(), sdmx.SERIES_KEY)
     entries = sdmx_entries(work.judged_sdmx_catalog())
     return loading.plan_increment(entries, marks, sdmx.ENTRY_KEY).select(
         "entry_id",
@@ -77,7 +73,7 @@ def fetch_fred(
     entries = fred_entries(work.inputs.read("fred_catalog"))
     requests = fred.observation_requests(loading.plan_full_load(entries))
     connection = connection or SavedResponses(work.inputs)
-    attempts = land(work.lake, "landing", requests, fred.OBSERVATIONS, connection)
+    attempts = land(work.lake, "latest", requests, fred.OBSERVATIONS, connection)
     return fetch_outcomes(requests.select(*fred.SERIES_KEY), attempts, fred.OBSERVATIONS)
 
 
@@ -94,7 +90,7 @@ def fetch_sdmx(
     work = Workspace(spark, input_dir, lake_root)
     requests = sdmx.data_requests(loading.plan_full_load(sdmx_entries(work.judged_sdmx_catalog())))
     connection = connection or SavedResponses(work.inputs)
-    attempts = land(work.lake, "landing", requests, sdmx.DATA, connection)
+    attempts = land(work.lake, "latest", requests, sdmx.DATA, connection)
     described = requests.select("entry_id", "provider", "request_path", "accept_header")
     return fetch_outcomes(described, attempts, sdmx.DATA).drop("attempts")
 

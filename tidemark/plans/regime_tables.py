@@ -32,7 +32,7 @@ class Labelling:
 
 def hmm_regime_rows(labelling: Labelling, time: str) -> DataFrame:
     """The columns of the hidden Markov regime table."""
-    probabilities = spread("regime_probs", "p_regime_")
+    probabilities = regimes.in_regime_order("probs", "p_regime_")
     return labelling.rows.select("panel_id", time, "regime", *probabilities, *HMM_FEATURES)
 
 

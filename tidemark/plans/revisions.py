@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from tidemark.operators import liquidity
 from tidemark.operators.features import liquidity_features
 from tidemark.operators.history import FRED_KEY
 from tidemark.operators.loading import changes_to
+from tidemark.operators.refresh import changed_panels, recompute_changed
 from tidemark.plans.loads import Load, fred_feed
 from tidemark.plans.runs import Run
 from tidemark.plans.workspace import Workspace
-from tidemark.session import materialize
+from tidemark.sources.connections import Connection
 from tidemark.sources.lake import export_copy
 from tidemark.sources.schemas import FRED_BRONZE
 from tidemark.sources.tables import Table
@@ -24,27 +25,25 @@ LOOKBACK_DAYS = 30
 _CHANGES = {name: FRED_BRONZE[name] for name in FRED_KEY} | {"outcome": "string"}
 
 
-def _look_back(
-    work: Workspace, job: str, lookback_days: int
-) -> tuple[Run, dict[str, Callable[[], object]], Table]:
-    """A FRED load that, before merging, notes which keys it is about to change."""
-    feed = fred_feed(work)
-    load = Load(work, [feed], Run(work.lake, job), lookback_days=lookback_days)
-    changes = work.lake.table(f"{load.run.folder}/changes", _CHANGES)
+def _looking_back(
+    work: Workspace, job: str, lookback_days: int, connection: Connection | None
+) -> tuple[Load, Table]:
+    """A FRED load, and the table in which to note the keys that it changes."""
+    feeds, run = [fred_feed(work)], Run(work.lake, job)
+    load = Load(work, feeds, run, lookback_days=lookback_days, connection=connection)
+    return load, work.lake.table(f"{run.staging}/changes", _CHANGES)
 
-    def note_changes() -> None:
-        stored, fetched = feed.bronze.read_or_empty(), load.fetched(feed).read()
-        changes.overwrite(changes_to(stored, fetched, FRED_KEY))
 
-    steps = load.steps()
-    before_merge = {name: steps.pop(name) for name in ("adopt_history", "fetch")}
-    return load.run, before_merge | {"note_changes": note_changes} | steps, changes
+def _note_changes(load: Load, changes: Table) -> None:
+    (feed,) = load.feeds
+    changes.overwrite(changes_to(feed.bronze.versions(), load.fetched(feed), FRED_KEY))
 
 
 def upsert_revisions(
     spark: SparkSession,
     input_dir: str,
     lake_root: str | None = None,
+    connection: Connection | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Load new FRED dates and fetch the last stored days again, to pick up revisions.
@@ -52,44 +51,57 @@ def upsert_revisions(
     Returns bronze, with each row's `outcome`: 'inserted', 'revised' or 'kept'.
     """
     work = Workspace(spark, input_dir, lake_root)
-    run, steps, changes = _look_back(work, "revisions", lookback_days)
-    run.complete(steps)
-    bronze = work.lake.fred_bronze.read().select(*FRED_KEY, "obs_value")
-    return bronze.join(changes.read(), list(FRED_KEY), "left").fillna({"outcome": "kept"})
-
-
-def _features_of(work: Workspace, observations: DataFrame) -> DataFrame:
-    net = liquidity.net_liquidity(observations, work.balance_units())
-    return liquidity_features(net, liquidity.central_bank_assets(observations))
+    load, changes = _looking_back(work, "revisions", lookback_days, connection)
+    load.run.complete(
+        {
+            "adopt_history": load.adopt_history,
+            "fetch": load.fetch,
+            "note_changes": partial(_note_changes, load, changes),
+            "merge_bronze": load.merge_bronze,
+            "append_log": load.append_log,
+        }
+    )
+    return work.history().join(changes.read(), list(FRED_KEY), "left").fillna({"outcome": "kept"})
 
 
 def refresh_features(
     spark: SparkSession,
     input_dir: str,
     lake_root: str | None = None,
+    connection: Connection | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Upsert revisions and recompute the features of only the panels that they affect.
 
-    Features never look ahead, so a panel's rows are replaced from its earliest changed date on,
-    and earlier years stay as they are on disk. A missing feature table is built first.
+    A missing feature table is built first. The silver tables are left to the next full build.
     """
     work = Workspace(spark, input_dir, lake_root)
-    features = work.lake.features
-    run, steps, changes = _look_back(work, "refresh_features", lookback_days)
+    load, changes = _looking_back(work, "refresh_features", lookback_days, connection)
+    features, units = work.lake.features, work.balance_units()
+
+    def features_of(observations: DataFrame) -> DataFrame:
+        net = liquidity.net_liquidity(observations, units)
+        return liquidity_features(net, liquidity.central_bank_assets(observations))
 
     def build_if_missing() -> None:
         if not features.exists():
-            features.overwrite(_features_of(work, work.observations()))
+            features.overwrite(features_of(work.observations()))
 
     def merge_affected() -> None:
         required = changes.read().where(F.col("series_id").isin(*liquidity.REQUIRED_SERIES))
-        affected = required.groupBy("panel_id").agg(F.min("obs_date").alias("changed_from"))
-        affected = materialize(affected, "affected-panels")
-        fresh = _features_of(work, work.observations().join(affected, "panel_id", "left_semi"))
-        features.upsert(fresh.join(affected, "panel_id").where("obs_date >= changed_from"))
+        panels = work.lake.save(f"{load.run.staging}/changed_panels", changed_panels(required))
+        features.upsert(recompute_changed(work.observations(), panels, features_of))
         export_copy(features, only_if_present=True)
 
-    first = {"adopt_history": steps.pop("adopt_history"), "first_features": build_if_missing}
-    run.complete(first | steps | {"merge_features": merge_affected})
+    load.run.complete(
+        {
+            "adopt_history": load.adopt_history,
+            "first_features": build_if_missing,
+            "fetch": load.fetch,
+            "note_changes": partial(_note_changes, load, changes),
+            "merge_bronze": load.merge_bronze,
+            "append_log": load.append_log,
+            "merge_features": merge_affected,
+        }
+    )
     return features.read()

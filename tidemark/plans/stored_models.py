@@ -14,7 +14,7 @@ from tidemark.models import gmm, hmm, regimes
 from tidemark.models.em import MIN_ROWS
 from tidemark.models.regimes import spread
 from tidemark.models.sequences import Sequences
-from tidemark.operators.slices import TimeSlices, runs
+from tidemark.operators.slices import Slices, runs
 from tidemark.operators.windows import latest_rows
 from tidemark.plans.regime_tables import (
     Labelling,
@@ -61,9 +61,9 @@ def _gmm_labels(work: Workspace) -> tuple[Labelling, str]:
     return Labelling.of(gmm.predict(sequences, models)), sequences.time
 
 
-def _hmm_labels(work: Workspace) -> tuple[Labelling, str]:
+def _hmm_labels(work: Workspace, probabilities: bool = True) -> tuple[Labelling, str]:
     sequences, best = _best(work)
-    return Labelling.of(hmm.decode(sequences, best)), sequences.time
+    return Labelling.of(hmm.decode(sequences, best, probabilities=probabilities)), sequences.time
 
 
 def _hmm_rankings(sequences: Sequences, best: DataFrame) -> DataFrame:
@@ -186,14 +186,14 @@ def latest_regimes(
     """Show each panel's most recent regimes with their probabilities."""
     labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root))
     return latest_rows(labelling.rows, ["panel_id"], time, count).select(
-        "panel_id", time, "recency", "regime", *spread("regime_probs", "p_regime_")
+        "panel_id", time, "recency", "regime", *regimes.in_regime_order("probs", "p_regime_")
     )
 
 
 def regime_spells(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
     """List each panel's phases of the liquidity cycle: its unbroken stretches in one regime."""
-    labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root))
-    spells = runs(labelling.rows, ["panel_id"], TimeSlices.balanced(labelling.rows, time), "regime")
+    labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root), probabilities=False)
+    spells = runs(labelling.rows, Slices.of(labelling.rows, ["panel_id"], time), "regime")
     return spells.withColumnsRenamed({"run_no": "spell_no", "next_value": "next_regime"})
 
 
@@ -203,6 +203,6 @@ def regime_agreement(
     """Cross-tabulate the regimes that the two kinds of stored model give each panel's rows."""
     work = Workspace(spark, input_dir, lake_root)
     (by_mixture, time), (by_chain, _) = concurrently(
-        spark, partial(_gmm_labels, work), partial(_hmm_labels, work)
+        spark, partial(_gmm_labels, work), partial(_hmm_labels, work, probabilities=False)
     )
     return regimes.cross_tabulate(by_mixture.rows, by_chain.rows, time)

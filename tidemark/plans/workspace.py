@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
 from tidemark.operators.catalog import judge_sdmx_catalog
-from tidemark.operators.history import fred_history
+from tidemark.operators.history import FRED_KEY, SDMX_KEY, fred_history, sdmx_history
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
+from tidemark.operators.loading import without_response
 from tidemark.sources import fred
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import Lake
+from tidemark.sources.schemas import FRED_ARRIVALS
 
 
 class Workspace:
@@ -34,7 +36,8 @@ class Workspace:
 
     def judged_sdmx_catalog(self) -> DataFrame:
         """The SDMX catalog with each entry accepted or rejected."""
-        return judge_sdmx_catalog(self.inputs.read("sdmx_catalog"), self.inputs.read("fred_catalog"))
+        read = self.inputs.read
+        return judge_sdmx_catalog(read("sdmx_catalog"), read("fred_catalog"))
 
     def report_rejected_entries(self) -> None:
         """Tell which SDMX entries are skipped, and why."""
@@ -43,17 +46,37 @@ class Workspace:
 
     def observations(self) -> DataFrame:
         """FRED observations, of which the highest `obs_id` of a date counts."""
-        columns = ["panel_id", "series_id", "obs_date", "obs_value", "obs_id"]
         if self.lake.fred_bronze.exists():
-            return self.lake.fred_bronze.read().withColumn("obs_id", F.lit(0)).select(*columns)
-        return self.inputs.read("fred_observations", columns)
+            return self.lake.fred_bronze.versions().withColumnRenamed("response_id", "obs_id")
+        return self.inputs.read("fred_observations", list(FRED_ARRIVALS))
 
     def history(self) -> DataFrame:
         """One FRED value per panel, series and date."""
         if self.lake.fred_bronze.exists():
-            return self.observations().drop("obs_id")
+            return self.lake.fred_bronze.read().select(*FRED_KEY, "obs_value")
         return fred_history(self.observations())
 
+    def sdmx_history(self) -> DataFrame:
+        """One SDMX value per entry, series and date."""
+        if self.lake.sdmx_bronze.exists():
+            return self.lake.sdmx_bronze.read().select(*SDMX_KEY, "obs_value")
+        return sdmx_history(self.inputs.read("sdmx_observations"))
+
+    def adopt_fred_history(self) -> None:
+        """Start FRED bronze, if there is none yet, from the history among the inputs."""
+        if self.inputs.has("fred_observations") and not self.lake.fred_bronze.exists():
+            self.lake.fred_bronze.overwrite(without_response(self.history()))
+
+    def adopt_sdmx_history(self) -> None:
+        """Start SDMX bronze, if there is none yet, from the history among the inputs."""
+        if self.inputs.has("sdmx_observations") and not self.lake.sdmx_bronze.exists():
+            self.lake.sdmx_bronze.overwrite(without_response(self.sdmx_history()))
+
+    def adopt_log(self) -> None:
+        """Take over the ingest log among the inputs, once."""
+        if self.inputs.has("ingest_log"):
+            self.lake.ingest_log.append(self.inputs.read("ingest_log"), "adopted")
+
     def units(self, series_ids: Sequence[str] = ()) -> DataFrame:
         """The units of the given series, or of all. Fresh metadata goes before stored units."""
         wanted = F.col("series_id").isin(*series_ids) if series_ids else F.lit(True)

@@ -6,10 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tidemark.errors import InputError
 
@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Scratch rows are mostly numbers, and one row can hold thousands of them.
+_SCRATCH_FORMAT = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
@@ -56,11 +59,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    # A row can hold a whole block of a sequence, so the writer checks its buffer from row one.
-    rows.write.option("parquet.page.size.row.check.min", "1").parquet(path)
+    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, but also return an aggregate of the rows, taken in the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, aggregate.alias("value")), label), seen.get["value"]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Spark leaves this file in a folder once it has written all of it.
+SUCCESS = "_SUCCESS"
+
 
 class Folder:
     """A folder, addressed through Hadoop's file system API. It need not exist yet."""
@@ -20,12 +23,13 @@ class Folder:
         """Whether `name`, or without one the folder itself, exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The entries of the subfolder `name`, or of this folder; none if it is missing."""
-        if not self.has(name):
+    def finished_subfolders(self) -> list[str]:
+        """The sorted names of the subfolders that Spark has written completely."""
+        if not self.has():
             return []
-        entries = self._fs.listStatus(self._hadoop_path(self / name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = self._fs.listStatus(self._hadoop_path(self.path))
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if self.has(f"{name}/{SUCCESS}"))
 
     def read_text(self, name: str) -> str:
         """The content of a marker file, empty if there is none."""

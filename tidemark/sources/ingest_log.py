@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_utc_timestamp, run_timestamp, utc_clock
-from tidemark.sources.schemas import INGEST_LOG
-from tidemark.sources.tables import BatchTable
+from tidemark.sources.files import SUCCESS, Folder
+from tidemark.sources.schemas import INGEST_LOG, ddl, no_rows
+from tidemark.sources.tables import write_parquet
 
+# Unnamed SDMX entries can share a dataset name, so loads also log the entry's own key.
+_SCHEMA = INGEST_LOG | {"entry_key": "string"}
 
-class IngestLog(BatchTable):
-    """A log with one schema for full and incremental writers, whose columns differ."""
+
+class IngestLog:
+    """An append-only table with one schema for all writers, and a folder for each batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, INGEST_LOG)
+        self._spark = spark
+        self._folder = Folder(spark, path)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch once. `ts_utc` may be a timestamp, ISO 8601 text, or absent for now."""
+        """Add `rows`, matching columns by name, unless this batch has been logged already.
+
+        `ts_utc` may be a timestamp or ISO 8601 text. If it is absent, the time is now.
+        """
+        if self._folder.has(f"batch={batch}/{SUCCESS}"):
+            return
         kind = dict(rows.dtypes).get("ts_utc")
         if kind is None:
             rows = rows.withColumn("ts_utc", run_timestamp())
@@ -25,4 +35,13 @@ class IngestLog(BatchTable):
             rows = rows.withColumn("ts_utc", parse_utc_timestamp(F.col("ts_utc")))
         elif kind == "timestamp":
             rows = rows.withColumn("ts_utc", utc_clock(F.col("ts_utc")))
-        super().append(rows, batch)
+        write_parquet(rows, self._folder / f"batch={batch}", _SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches, each with the name of its `batch`."""
+        schema = _SCHEMA | {"batch": "string"}
+        paths = [self._folder / name for name in self._folder.finished_subfolders()]
+        if not paths:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(ddl(schema)).option("basePath", self._folder.path)
+        return reader.parquet(*paths)

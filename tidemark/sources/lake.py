@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.history import FRED_KEY, SDMX_KEY
 from tidemark.session import scratch_folder
 from tidemark.sources import schemas
 from tidemark.sources.csv_files import export_csv
 from tidemark.sources.files import Folder
 from tidemark.sources.ingest_log import IngestLog
-from tidemark.sources.tables import Table
+from tidemark.sources.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
 _PANEL_DATE = ("panel_id", "obs_date")
+_PANEL_SERIES = ("panel_id", "series_id")
 
 
 class Lake:
@@ -29,58 +32,101 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "lake"))
-        self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, schema: schemas.Schema, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, schema: schemas.Schema) -> Table:
         """The table at `name` under the root."""
-        if name not in self._tables:
-            self._tables[name] = Table(self.spark, self.root / name, schema, key)
-        return self._tables[name]
-
-    @property
-    def fred_bronze(self) -> Table:
-        return self.table("bronze/fred", schemas.FRED_BRONZE, ("panel_id", "series_id", "obs_date"))
-
-    @property
-    def sdmx_bronze(self) -> Table:
-        key = ("entry_id", "series_key", "obs_date")
-        return self.table("bronze/sdmx", schemas.SDMX_BRONZE, key)
-
-    @property
-    def series_units(self) -> Table:
-        return self.table("bronze/series_units", schemas.SERIES_UNITS, ("panel_id", "series_id"))
-
-    @property
+        return Table(self.spark, self.root / name, schema)
+
+    def _keyed(
+        self, name: str, schema: schemas.Schema, key: Sequence[str], **options
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.root / name, schema, key, **options)
+
+    @cached_property
+    def fred_bronze(self) -> KeyedTable:
+        """FRED observations. The value from the latest response counts."""
+        options = {"precedence": "response_id", "group": _PANEL_SERIES}
+        return self._keyed("bronze/fred", schemas.FRED_BRONZE, FRED_KEY, **options)
+
+    @cached_property
+    def sdmx_bronze(self) -> KeyedTable:
+        """ECB, BIS and IMF observations. The value from the latest response counts."""
+        options = {"precedence": "response_id", "group": ["entry_id"]}
+        return self._keyed("bronze/sdmx", schemas.SDMX_BRONZE, SDMX_KEY, **options)
+
+    @cached_property
+    def series_units(self) -> KeyedTable:
+        """Each FRED series' units and their factor to millions."""
+        return self._keyed("bronze/series_units", schemas.SERIES_UNITS, _PANEL_SERIES)
+
+    @cached_property
     def ingest_log(self) -> IngestLog:
+        """What each load fetched and stored."""
         return IngestLog(self.spark, self.root / "manifests/ingest_log")
 
-    @property
+    @cached_property
+    def high_water_marks(self) -> KeyedTable:
+        """Each series' first and last date, its last value, and where its next request starts."""
+        return self._keyed("manifests/high_water_marks", schemas.HIGH_WATER_MARKS, _PANEL_SERIES)
+
+    @cached_property
     def net_liquidity_raw(self) -> Table:
-        return self.table("silver/net_liquidity_raw", schemas.NET_LIQUIDITY_RAW, _PANEL_DATE)
+        """US net liquidity in unconverted units."""
+        return self.table("silver/net_liquidity_raw", schemas.NET_LIQUIDITY_RAW)
 
-    @property
-    def net_liquidity(self) -> Table:
-        return self.table("silver/net_liquidity", schemas.NET_LIQUIDITY, _PANEL_DATE)
+    @cached_property
+    def net_liquidity(self) -> KeyedTable:
+        """US net liquidity in millions."""
+        return self._keyed("silver/net_liquidity", schemas.NET_LIQUIDITY, _PANEL_DATE)
 
-    @property
+    @cached_property
     def central_bank_assets(self) -> Table:
-        return self.table("silver/central_bank_assets", schemas.CENTRAL_BANK_ASSETS, _PANEL_DATE)
+        """The assets of three central banks in millions of dollars."""
+        return self.table("silver/central_bank_assets", schemas.CENTRAL_BANK_ASSETS)
 
-    @property
-    def features(self) -> Table:
-        return self.table("features/liquidity", schemas.FEATURES, _PANEL_DATE)
+    @cached_property
+    def features(self) -> KeyedTable:
+        """Both liquidity measures with their changes, z-scores and percentiles."""
+        return self._keyed("features/liquidity", schemas.FEATURES, _PANEL_DATE)
 
-    @property
+    @cached_property
+    def latest_quote_scores(self) -> KeyedTable:
+        """Each dense series' newest quote and its scores, with the `window` they were taken over."""
+        return self._keyed("features/latest_quote_scores", schemas.QUOTE_SCORES, ["series_id"])
+
+    @cached_property
     def daily_gmm_regimes(self) -> Table:
+        """The mixture's regimes, when it was trained on `features`."""
         return self.table("models/regimes_gmm", schemas.DAILY_GMM_REGIMES)
 
-    @property
+    @cached_property
     def daily_hmm_regimes(self) -> Table:
+        """The hidden Markov model's regimes, when it was trained on `features`."""
         return self.table("models/regimes_hmm", schemas.DAILY_HMM_REGIMES)
 
+    @cached_property
+    def current_regimes(self) -> KeyedTable:
+        """Each panel's regime probabilities at its last streamed row."""
+        return self._keyed("models/current_regimes", schemas.CURRENT_REGIMES, ["panel_id"])
+
+    @cached_property
+    def streamed_balances(self) -> KeyedTable:
+        """The observations that the net-liquidity stream has seen."""
+        return self._keyed("streams/balances", schemas.FRED_ARRIVALS, FRED_KEY, precedence="obs_id")
+
+    @cached_property
+    def streamed_features(self) -> KeyedTable:
+        """The feature rows that the regime stream has seen."""
+        return self._keyed("streams/features", schemas.HMM_ROWS, ["panel_id", "observed_at"])
+
+    def keyed_tables(self) -> list[KeyedTable]:
+        """The tables that take changes."""
+        names = [name for name, value in vars(Lake).items() if isinstance(value, cached_property)]
+        return [table for name in names if isinstance(table := getattr(self, name), KeyedTable)]
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table `name`, whose schema is that of `rows`, and read it back."""
-        table = Table(self.spark, self.root / name, dict(rows.dtypes))
+        table = self.table(name, dict(rows.dtypes))
         table.overwrite(rows)
         return table.read()
 

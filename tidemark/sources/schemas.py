@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import InputError
 
@@ -46,6 +46,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table with the schema."""
+    return conform(spark.range(1).limit(0), schema)
+
+
 def _doubles(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
@@ -59,7 +64,7 @@ _PANEL_DATE = _PANEL | {"obs_date": "date"}
 _FRED_SERIES = _PANEL | {"series_id": "string"}
 _SDMX_ENTRY = {"entry_id": "bigint"}
 _OBSERVATION = {"obs_date": "date", "obs_value": "double"}
-_ORIGIN = {"response_id": "bigint", "obs_position": "int"}
+_ORIGIN = {"response_id": "bigint"}
 _SCALING = {"centers": VECTOR, "scales": VECTOR}
 
 RESPONSE = {
@@ -76,7 +81,8 @@ HMM_PARAMETERS = {
 }
 GMM_PARAMETERS = {"weights": VECTOR, "means": MATRIX, "covariances": f"array<{MATRIX}>"}
 
-FRED_OBSERVATIONS = _FRED_SERIES | _OBSERVATION | {"obs_id": "bigint", "loaded_at": "timestamp_ntz"}
+FRED_ARRIVALS = _FRED_SERIES | _OBSERVATION | {"obs_id": "bigint"}
+FRED_OBSERVATIONS = FRED_ARRIVALS | {"loaded_at": "timestamp_ntz"}
 FRED_CATALOG = _FRED_SERIES | _strings("start_date", "end_date")
 FRED_RESPONSES = _FRED_SERIES | {"load_kind": "string"} | RESPONSE
 FRED_METADATA = _FRED_SERIES | RESPONSE
@@ -105,7 +111,8 @@ INTRADAY_QUOTES = {
     "quoted_at": "timestamp_ntz",
     "obs_value": "double",
 }
-REGIME_FEATURES = _PANEL | {"observed_at": "timestamp_ntz"} | _doubles(*GMM_FEATURES)
+HMM_ROWS = _PANEL | {"observed_at": "timestamp_ntz"} | _doubles(*HMM_FEATURES)
+REGIME_FEATURES = HMM_ROWS | _doubles(*GMM_FEATURES)
 HMM_MODELS = {"model_id": "bigint"} | _PANEL | _SCALING | HMM_PARAMETERS
 GMM_MODELS = _PANEL | _SCALING | GMM_PARAMETERS
 
@@ -118,6 +125,12 @@ SDMX_BRONZE = (
     | _strings("provider", "flow", "request_key")
 )
 SERIES_UNITS = _FRED_SERIES | {"units": "string", "multiplier": "double", "unrecognized": "boolean"}
+HIGH_WATER_MARKS = _FRED_SERIES | {
+    "first_date": "date",
+    "last_date": "date",
+    "latest_value": "double",
+    "next_start": "date",
+}
 
 _BALANCES = _doubles("walcl", "rrpontsyd", "wtregen")
 _NET_LIQUIDITY = _doubles(
@@ -150,7 +163,21 @@ FEATURES = (
     | _doubles("netliq_z252", "gcb_z252", "netliq_d1_z252", "gcb_d1_z252")
     | _doubles("netliq_pct90", "gcb_pct90", "netliq_pct252", "gcb_pct252")
 )
+QUOTE_SCORES = {
+    "series_id": "string",
+    "quoted_at": "timestamp_ntz",
+    "obs_value": "double",
+    "n_window": "int",
+    "z252": "double",
+    "pct252": "double",
+    "window": "array<struct<quoted_at:timestamp_ntz,quote_id:bigint,obs_value:double>>",
+}
 
 _REGIME = _PANEL_DATE | {"regime": "int"}
 DAILY_GMM_REGIMES = _REGIME | _doubles("regime_p0", "regime_p1", "regime_p2")
 DAILY_HMM_REGIMES = _REGIME | _doubles("p_regime_0", "p_regime_1", "p_regime_2", *HMM_FEATURES)
+CURRENT_REGIMES = (
+    _PANEL
+    | {"model_id": "bigint", "observed_at": "timestamp_ntz", "n_rows": "bigint", "regime": "int"}
+    | _doubles("p_regime_0", "p_regime_1", "p_regime_2")
+)

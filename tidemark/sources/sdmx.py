@@ -13,6 +13,7 @@ from tidemark.operators.history import valid_observations
 from tidemark.sources.connections import Endpoint, answered
 
 ENTRY_KEY = ("entry_id",)
+SERIES_KEY = (*ENTRY_KEY, "series_key")
 DATA = Endpoint("sdmx_responses", ENTRY_KEY, timeout_seconds=60)
 
 # The providers' public data services.

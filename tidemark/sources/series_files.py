@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
-from tidemark.operators.history import keep_last, usable
+from tidemark.operators.history import FRED_KEY, keep_last, usable
 from tidemark.sources.files import Folder
 
 _NANOS_PER_DAY = 86_400 * 10**9
@@ -58,5 +58,4 @@ def read_series_files(spark: SparkSession, folder: str, default_panel: int = 0)
         F.col("value").alias("obs_value"),
         "_metadata.row_index",
     )
-    key = ["panel_id", "series_id", "obs_date"]
-    return keep_last(usable(rows), key, ["row_index", "obs_value"]).drop("row_index")
+    return keep_last(usable(rows), FRED_KEY, "row_index").drop("row_index")

@@ -1,9 +1,6 @@
-"""Plain Parquet folders that can be changed safely by one writer at a time.
+"""Parquet tables that lose nothing when a job stops in the middle of changing them.
 
-Spark cannot overwrite a folder that it is reading, and a job that stops while overwriting
-leaves it half empty. So a change is first staged beside the table and noted as pending, and
-only then applied. Applying can be repeated, which is how the next writer finishes a change
-that was interrupted.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,170 +11,171 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import IncompleteTableError, InputError
-from tidemark.sources.files import Folder
-from tidemark.sources.schemas import Schema, conform, ddl, require_columns
+from tidemark.operators.history import keep_last
+from tidemark.operators.joins import splittable
+from tidemark.sources.files import SUCCESS, Folder
+from tidemark.sources.schemas import Schema, conform, ddl, no_rows, require_columns
 
-YEAR = "obs_year"
+CHANGE_NO = "change_no"
 
-_SUCCESS = "_SUCCESS"
 _PENDING = "pending"
-_INCOMING = "incoming"
-_MERGED_YEARS = "merged_years"
-_WHOLE_TABLE = "whole_table"
+_STAGED_ROWS = "rows"
 
 
-def _no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    return conform(spark.range(1).limit(0), schema)
+def write_parquet(rows: DataFrame, path: str, schema: Schema) -> None:
+    """Overwrite `path` with the schema's columns."""
+    # Measurements rarely repeat, so trying to build dictionaries for them only costs time.
+    plain = [name for name, kind in schema.items() if kind == "double"]
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+    conform(rows, schema).write.mode("overwrite").options(**options).parquet(path)
 
 
 class Table:
-    """A Parquet table with a fixed schema that is unique on `key`.
+    """A Parquet folder with a fixed schema."""
 
-    If `obs_date` is part of the key, the table is partitioned by its year. Changes mostly
-    concern recent dates, so an upsert rewrites few partitions however many series it touches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.key = list(key)
-        self._by_year = "obs_date" in key
         self._folder = Folder(spark, path)
         self._staging = Folder(spark, f"{path}_staging")
         self._columns_checked = False
 
     def exists(self) -> bool:
-        """Whether the table has been written completely at some time."""
-        return self._folder.has(_SUCCESS) or bool(self._staging.read_text(_PENDING))
+        """Whether there is a complete table to read."""
+        return self._folder.has(SUCCESS) or self._is_being_rewritten()
 
     def read(self) -> DataFrame:
         """All rows. Stops if the table is missing, half written or short of a column."""
-        if self._staging.read_text(_PENDING):
-            raise IncompleteTableError(f"a change to {self.path} is unfinished; rerun its job")
-        names = self._folder.names()
-        if not names:
-            raise InputError(f"the table {self.path} does not exist")
-        if _SUCCESS not in names:
-            raise IncompleteTableError(f"{self.path} is only partly written; rerun its job")
-        if not self._columns_checked and any(name[0] not in "_." for name in names):
-            require_columns(self.spark.read.parquet(self.path).columns, self.schema, self.path)
-            self._columns_checked = True
-        return self._scan(self.path)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self._readable_path())
 
     def read_or_empty(self) -> DataFrame:
-        """All rows, or none if the table has never been written."""
-        return self.read() if self.exists() else _no_rows(self.spark, self.schema)
+        """All rows, or none if the table has not been written yet."""
+        return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content directly. Meant for tables that can be rebuilt from others."""
-        self.recover()
-        self._write(rows, self.path)
+        """Replace the content directly. Meant for rows that can be computed again from others."""
+        self._finish_rewrite()
+        write_parquet(rows, self.path, self.schema)
         self._columns_checked = True
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the content with `rows`, which may be computed from the table itself."""
-        if not self._create(rows):
-            self._write(rows, self._staging / _WHOLE_TABLE)
-            self._commit(_WHOLE_TABLE)
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the content by a function of itself.
+
+        Overwriting starts by emptying the folder, so the new rows are first staged beside it.
+        Until they have been copied over, readers are given the staged rows, and a copy that was
+        interrupted is repeated by the next writer.
+        """
+        self._finish_rewrite()
+        write_parquet(transform(self.read()), self._staging / _STAGED_ROWS, self.schema)
+        self._staging.write_text(_PENDING, _STAGED_ROWS)
+        self._finish_rewrite()
+
+    def _is_being_rewritten(self) -> bool:
+        return bool(self._staging.read_text(_PENDING))
+
+    def _finish_rewrite(self) -> None:
+        if self._is_being_rewritten():
+            staged = self.spark.read.schema(ddl(self.schema)).parquet(self._staging / _STAGED_ROWS)
+            write_parquet(staged, self.path, self.schema)
+            self._staging.write_text(_PENDING, "")
+
+    def _readable_path(self) -> str:
+        if self._is_being_rewritten():
+            return self._staging / _STAGED_ROWS
+        if not self._folder.has():
+            raise InputError(f"the table {self.path} does not exist")
+        if not self._folder.has(SUCCESS):
+            raise IncompleteTableError(f"{self.path} is only partly written; rerun its job")
+        if not self._columns_checked:
+            require_columns(self.spark.read.parquet(self.path).columns, self.schema, self.path)
+            self._columns_checked = True
+        return self.path
+
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new, without rewriting any stored file."""
-        if not self._create(rows) and self._stage_incoming(rows):
-            self._commit(_INCOMING)
+class KeyedTable(Table):
+    """A table that is unique on `key`, and that is changed at the cost of the changed rows alone.
 
-    def upsert(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Merge rows by key, rewriting only the years they fall in.
+    Revisions are few, but they fall in every year and every panel, so rewriting the partitions
+    that they touch would rewrite everything. Instead each change is written as a numbered folder
+    under `_changes`, which counts once it is complete and is merged in on reading. Of two rows
+    with one key, that with the greater `precedence` wins: by default, that of the later change.
+    """
 
-        An incoming row replaces the stored one, unless `resolve` is given: it receives the
-        incoming rows together with the stored rows of their keys, and returns one row per key.
-        """
-        if self._create(rows) or not self._stage_incoming(rows):
-            return
-        incoming = self._scan(self._staging / _INCOMING)
-        stored = self._scan(self.path, self._incoming_years())
-        keys = incoming.select(*self.key)
-        if resolve:
-            incoming = resolve(incoming.unionByName(stored.join(keys, self.key, "left_semi")))
-        merged = stored.join(keys, self.key, "left_anti").unionByName(incoming)
-        change = _MERGED_YEARS if self._by_year else _WHOLE_TABLE
-        self._write(merged, self._staging / change)
-        self._commit(change)
-
-    def recover(self) -> None:
-        """Finish the change that an earlier writer left pending, if there is one."""
-        change = self._staging.read_text(_PENDING)
-        if change:
-            rows = self._scan(self._staging / change)
-            if change == _INCOMING:
-                rows = rows.join(self._scan(self.path), self.key, "left_anti")
-            self._apply(change, rows)
-
-    def _create(self, rows: DataFrame) -> bool:
-        """Write a table that does not exist yet, or else make it ready for a change."""
-        if self.exists():
-            self.recover()
-            return False
-        self.overwrite(rows)
-        return True
-
-    def _stage_incoming(self, rows: DataFrame) -> bool:
-        """Stage `rows` and tell whether there are any."""
-        path = self._staging / _INCOMING
-        self._write(rows, path)
-        return bool(self._incoming_years()) if self._by_year else not self._scan(path).isEmpty()
-
-    def _incoming_years(self) -> list[int]:
-        names = self._staging.names(_INCOMING)
-        return [int(name.split("=")[1]) for name in names if name.startswith(f"{YEAR}=")]
-
-    def _commit(self, change: str) -> None:
-        self._staging.write_text(_PENDING, change)
-        self._apply(change, self._scan(self._staging / change))
-
-    def _apply(self, change: str, rows: DataFrame) -> None:
-        mode = "append" if change == _INCOMING else "overwrite"
-        self._write(rows, self.path, mode, "dynamic" if change == _MERGED_YEARS else "static")
-        self._staging.write_text(_PENDING, "")
-
-    def _write(
-        self, rows: DataFrame, path: str, mode: str = "overwrite", partitions: str = "static"
-    ) -> None:
-        rows = conform(rows, self.schema)
-        if self._by_year:
-            writer = rows.withColumn(YEAR, F.year("obs_date")).write.partitionBy(YEAR)
-        else:
-            writer = rows.write
-        writer.mode(mode).option("partitionOverwriteMode", partitions).parquet(path)
-
-    def _scan(self, path: str, years: Sequence[int] = ()) -> DataFrame:
-        if not self._by_year:
-            return self.spark.read.schema(ddl(self.schema)).parquet(path)
-        rows = self.spark.read.schema(ddl({**self.schema, YEAR: "int"})).parquet(path)
-        return (rows.where(F.col(YEAR).isin(*years)) if years else rows).drop(YEAR)
-
-
-class BatchTable:
-    """An append-only Parquet table with a folder per batch, so that each batch counts once."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        precedence: str = CHANGE_NO,
+        group: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.group = list(group or key)
+        self._precedence = precedence
+        self._changes = Folder(spark, f"{path}/_changes")
+        self._numbered_schema = {**schema, CHANGE_NO: "int"}
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._folder = Folder(spark, path)
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys are known to be new, which readers need not merge."""
+        return self._add_change("insert", rows)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add or supersede rows by key. Returns the stored copy of `rows`."""
+        return self._add_change("upsert", rows)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add `rows`, matching columns by name, unless this batch is already complete."""
-        if not self._folder.has(f"batch={batch}/{_SUCCESS}"):
-            writer = conform(rows, self.schema).write.mode("overwrite")
-            writer.parquet(self._folder / f"batch={batch}")
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Supersede all earlier rows of each `group` that occurs in `rows`."""
+        return self._add_change("replace", rows)
 
     def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        folder = self._folder
-        paths = [folder / name for name in folder.names() if folder.has(f"{name}/{_SUCCESS}")]
-        if not paths:
-            return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        """One row per key."""
+        changes = self._change_paths()
+        rows = self._numbered_versions(changes)
+        if any(path.endswith("upsert") for path in changes):
+            rows = keep_last(rows, self.key, self._precedence)
+        return rows.drop(CHANGE_NO)
+
+    def versions(self) -> DataFrame:
+        """The rows with those that upserts superseded, for work that groups by the key anyway."""
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        return self._numbered_versions(self._change_paths()).drop(CHANGE_NO)
+
+    def compact(self, min_changes: int = 1) -> int:
+        """Fold the changes into the main files if there are enough, and tell how many that was."""
+        count = len(self._change_paths())
+        if count < min_changes:
+            return 0
+        self.rewrite(lambda rows: rows)
+        return count
+
+    def _add_change(self, kind: str, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            self.overwrite(rows)
+            return self.read()
+        self._finish_rewrite()
+        number = len(self._change_paths()) + 1
+        path = self._changes / f"{number:06d}-{kind}"
+        write_parquet(rows.withColumn(CHANGE_NO, F.lit(number)), path, self._numbered_schema)
+        return self._scan([path]).drop(CHANGE_NO)
+
+    def _change_paths(self) -> list[str]:
+        names = [] if self._is_being_rewritten() else self._changes.finished_subfolders()
+        return [self._changes / name for name in names]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(ddl(self._numbered_schema)).parquet(*paths)
+        return rows.fillna({CHANGE_NO: 0})
+
+    def _numbered_versions(self, changes: Sequence[str]) -> DataFrame:
+        rows = self._scan([self._readable_path(), *changes])
+        replacements = [path for path in changes if path.endswith("replace")]
+        if not replacements:
+            return rows
+        latest = self._scan(replacements).groupBy(*self.group).agg(F.max(CHANGE_NO).alias("since"))
+        marked = rows.join(splittable(latest), self.group, "left")
+        return marked.where(f"{CHANGE_NO} >= ifnull(since, 0)").select(*rows.columns)

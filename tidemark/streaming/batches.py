@@ -11,9 +11,15 @@ from tidemark.sources.inputs import INPUT_SCHEMAS
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import ddl
 
+FILES_PER_BATCH = 1000
+
+# A stream compacts a table of one row per series or panel after this many batches. Compacting a
+# history costs far more than a batch, and is left to the job `compact_lake`.
+BATCHES_PER_COMPACTION = 20
+
 
 def read_landed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land under `folder`, with the schema of the input `table`."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": "true"}
@@ -41,7 +47,7 @@ def start_merging(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", lake.root / f"streams/{name}/checkpoint")
+        .option("checkpointLocation", lake.root / f"streams/checkpoints/{name}")
         .foreachBatch(merge_batch)
         .trigger(**trigger)
         .start()

@@ -2,49 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.history import keep_last
-from tidemark.operators.loading import ARRIVAL_ORDER
-from tidemark.session import materialize
+from tidemark.operators.history import count_dates
+from tidemark.operators.loading import merge_repeats
 from tidemark.sources import fred, sdmx
 from tidemark.sources.lake import Lake
-from tidemark.sources.tables import Table
+from tidemark.sources.tables import KeyedTable
 from tidemark.streaming.batches import start_merging
 
 
 def _merge_responses(
     lake: Lake,
-    bronze: Table,
+    bronze: KeyedTable,
     decode: Callable[[DataFrame], DataFrame],
-    log_names: list[str],
+    log_names: Sequence[str],
     responses: DataFrame,
     batch: str,
 ) -> None:
     """Bronze keeps the id of each value's response, so a late batch cannot undo a newer one."""
-    decoded = materialize(decode(responses), "decoded-batch")
-    latest = partial(keep_last, key=bronze.key, arrival=ARRIVAL_ORDER)
-    bronze.upsert(latest(decoded), resolve=latest)
-
-    def counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(F.expr(f"struct({','.join(log_names)}) as log")).agg(
-            F.count("*").alias(name)
-        )
-
-    logged = counts(decoded, "rows_new").join(counts(bronze.read(), "rows_total"), "log")
-    lake.ingest_log.append(logged.select("*", "log.*", F.lit(bronze.path).alias("file_path")), batch)
+    merged = bronze.upsert(merge_repeats(decode(responses), bronze.key))
+    series_key = [name for name in bronze.key if name != "obs_date"]
+    counts = (
+        merged.groupBy(*bronze.group)
+        .agg(F.count("*").alias("rows_new"))
+        .join(count_dates(bronze.versions(), series_key, bronze.group), bronze.group)
+        .selectExpr(*log_names, "rows_new", "n_dates as rows_total")
+    )
+    lake.ingest_log.append(counts.withColumn("file_path", F.lit(bronze.path)), batch)
 
 
 def stream_fred_bronze(
     responses: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert every decoded FRED observation, and log each batch's counts per series once."""
-    names = ["panel_id", "'FRED' as provider", "series_id as dataset"]
+    names = ["panel_id", "'FRED' as provider", "series_id as dataset", "series_id as entry_key"]
     merge = partial(_merge_responses, lake, lake.fred_bronze, fred.decode_observations, names)
     return start_merging(responses, lake, "fred_bronze", merge, interval)
 
@@ -56,6 +53,6 @@ def stream_sdmx_bronze(
 
     The stream knows no catalog, so the log names each dataset by its entry id.
     """
-    names = ["'SDMX' as provider", "entry_id as dataset"]
+    names = ["'SDMX' as provider", "entry_id as dataset", "entry_id as entry_key"]
     merge = partial(_merge_responses, lake, lake.sdmx_bronze, sdmx.decode_observations, names)
     return start_merging(responses, lake, "sdmx_bronze", merge, interval)

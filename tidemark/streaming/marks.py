@@ -10,28 +10,13 @@ from tidemark.functions.dates import next_start_date
 from tidemark.operators.history import usable
 from tidemark.sources.fred import SERIES_KEY
 from tidemark.sources.lake import Lake
-from tidemark.sources.tables import Table
-from tidemark.streaming.batches import start_merging
-
-_MARKS = {
-    "panel_id": "bigint",
-    "series_id": "string",
-    "first_date": "date",
-    "last_date": "date",
-    "latest_value": "double",
-    "next_start": "date",
-}
-
-
-def marks_table(lake: Lake) -> Table:
-    """Each series' first and last date, its last value, and where its next request starts."""
-    return lake.table("manifests/high_water_marks", _MARKS, SERIES_KEY)
+from tidemark.streaming.batches import BATCHES_PER_COMPACTION, start_merging
 
 
 def stream_marks(
     observations: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `marks_table` current. Spark's state holds one row per series."""
+    """Keep the lake's `high_water_marks` current. Spark's state holds one row per series."""
     extremes = (
         usable(observations)
         .groupBy(*SERIES_KEY)
@@ -47,5 +32,9 @@ def stream_marks(
             "next_start": next_start_date("last.obs_date"),
         }
     )
-    table = marks_table(lake)
-    return start_merging(marks, lake, "marks", lambda changed, _: table.upsert(changed), interval)
+
+    def merge(changed: DataFrame, _: str) -> None:
+        lake.high_water_marks.upsert(changed)
+        lake.high_water_marks.compact(BATCHES_PER_COMPACTION)
+
+    return start_merging(marks, lake, "marks", merge, interval)

@@ -10,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.history import FRED_KEY, keep_last, usable
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
-from tidemark.session import materialize
+from tidemark.operators.refresh import changed_panels, recompute_changed
 from tidemark.sources.lake import Lake
-from tidemark.sources.schemas import FRED_OBSERVATIONS
+from tidemark.sources.schemas import FRED_ARRIVALS
 from tidemark.streaming.batches import start_merging
 
-_BALANCES = {name: FRED_OBSERVATIONS[name] for name in (*FRED_KEY, "obs_value", "obs_id")}
-
 
 def stream_net_liquidity(
     observations: DataFrame, units: DataFrame, lake: Lake, interval: str | None = None
@@ -26,17 +24,14 @@ def stream_net_liquidity(
     The three balances are kept in a table of their own. The panels that a batch touches are
     recomputed from it, and their rows replaced from the batch's earliest date on.
     """
-    balances = lake.table("streams/net_liquidity/balances", _BALANCES, FRED_KEY)
-    latest = partial(keep_last, key=FRED_KEY, arrival=["obs_id"])
     is_balance = F.col("series_id").isin(*BALANCE_SERIES.values())
-    units = materialize(units.where(is_balance), "units")
+    build = partial(net_liquidity, units=lake.save("streams/units", units.where(is_balance)))
+    balances = lake.streamed_balances
 
     def merge(batch: DataFrame, _: str) -> None:
-        balances.upsert(latest(batch), resolve=latest)
-        touched = batch.groupBy("panel_id").agg(F.min("obs_date").alias("changed_from"))
-        touched = materialize(touched, "touched-panels")
-        fresh = net_liquidity(balances.read().join(touched, "panel_id", "left_semi"), units)
-        lake.net_liquidity.upsert(fresh.join(touched, "panel_id").where("obs_date >= changed_from"))
+        arrived = balances.upsert(keep_last(batch, FRED_KEY, "obs_id"))
+        panels = lake.save("streams/changed_panels", changed_panels(arrived))
+        lake.net_liquidity.upsert(recompute_changed(balances.versions(), panels, build))
 
-    relevant = usable(observations.where(is_balance)).select(*_BALANCES)
+    relevant = usable(observations.where(is_balance)).select(*FRED_ARRIVALS)
     return start_merging(relevant, lake, "net_liquidity", merge, interval)

@@ -11,27 +11,11 @@ from tidemark.models.regimes import STATES, spread
 from tidemark.models.scaling import complete_cases
 from tidemark.models.sequences import Sequences
 from tidemark.operators.windows import latest_rows
-from tidemark.session import concurrently, materialize
 from tidemark.sources.lake import Lake
-from tidemark.sources.schemas import HMM_FEATURES, REGIME_FEATURES
-from tidemark.sources.tables import BatchTable, Table
-from tidemark.streaming.batches import start_merging
+from tidemark.sources.schemas import HMM_FEATURES
+from tidemark.streaming.batches import BATCHES_PER_COMPACTION, start_merging
 
 _TIME = "observed_at"
-_ROWS = {name: REGIME_FEATURES[name] for name in ("panel_id", _TIME, *HMM_FEATURES)}
-_CURRENT = {
-    "panel_id": "bigint",
-    "model_id": "bigint",
-    _TIME: "timestamp_ntz",
-    "n_rows": "bigint",
-    "regime": "int",
-    **{f"p_regime_{regime}": "double" for regime in range(STATES)},
-}
-
-
-def current_regimes_table(lake: Lake) -> Table:
-    """Each panel's regime probabilities at its last row."""
-    return lake.table("models/current_regimes", _CURRENT, ["panel_id"])
 
 
 def _newest_in_regime_order(models: DataFrame) -> DataFrame:
@@ -72,44 +56,39 @@ def _resume_points(batch: DataFrame, current: DataFrame, models: DataFrame) -> D
         models.join(firsts, "panel_id")
         .join(current, ["panel_id", "model_id"], "left")
         .withColumn("start_probs", start)
-        .select(*models.columns, F.when(in_order, F.col("n_rows")).otherwise(0).alias("rows_before"))
+        .withColumn("rows_before", F.when(in_order, F.col("n_rows")).otherwise(0))
+        .select(*models.columns, "rows_before")
     )
 
 
 def stream_current_regimes(
     features: DataFrame, models: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `current_regimes_table` current.
+    """Keep the lake's `current_regimes` current.
 
     Rows that arrive in order cost only their own work. A panel with a late or replayed row is
     filtered again from its first row, for which all rows are kept.
     """
-    table = current_regimes_table(lake)
-    seen = BatchTable(lake.spark, lake.root / "streams/current_regimes/rows", _ROWS)
-    models = materialize(_newest_in_regime_order(models), "models")
+    table, seen = lake.current_regimes, lake.streamed_features
+    models = lake.save("streams/models", _newest_in_regime_order(models))
 
-    def merge(batch: DataFrame, name: str) -> None:
-        table.recover()
-        _, starts = concurrently(
-            lake.spark,
-            lambda: seen.append(batch, name),
-            lambda: materialize(_resume_points(batch, table.read_or_empty(), models), "starts"),
-        )
+    def merge(batch: DataFrame, _: str) -> None:
+        batch = seen.upsert(batch.dropDuplicates(seen.key))
+        starts = lake.save("streams/starts", _resume_points(batch, table.read_or_empty(), models))
         again = seen.read().join(starts.where("rows_before = 0"), "panel_id", "left_semi")
         onward = batch.join(starts.where("rows_before > 0"), "panel_id", "left_semi")
-        rows = again.unionByName(onward).dropDuplicates(["panel_id", _TIME])
-        scored = hmm.score(Sequences.of(rows, _TIME, HMM_FEATURES), starts)
-        ends = rows.groupBy("panel_id").agg(F.max(_TIME).alias(_TIME))
+        scored = hmm.score(Sequences.of(again.unionByName(onward), _TIME, HMM_FEATURES), starts)
         table.upsert(
-            scored.join(ends, "panel_id").select(
+            scored.select(
                 "panel_id",
                 "model_id",
-                _TIME,
+                F.col("last_time").alias(_TIME),
                 F.expr("rows_before + n_rows as n_rows"),
                 F.expr("array_position(last_probs, array_max(last_probs)) - 1 as regime"),
                 *spread("last_probs", "p_regime_"),
             )
         )
+        table.compact(BATCHES_PER_COMPACTION)
 
     complete = complete_cases(features, _TIME, HMM_FEATURES)
     return start_merging(complete, lake, "current_regimes", merge, interval)

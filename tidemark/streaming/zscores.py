@@ -11,29 +11,14 @@ from tidemark.operators.history import QUOTE_KEY, keep_last, usable
 from tidemark.operators.rolling import WINDOW_LENGTHS
 from tidemark.operators.windows import latest_rows
 from tidemark.sources.lake import Lake
-from tidemark.sources.tables import Table
-from tidemark.streaming.batches import start_merging
+from tidemark.streaming.batches import BATCHES_PER_COMPACTION, start_merging
 
 _LENGTH = max(WINDOW_LENGTHS)
-_SCORES = {
-    "series_id": "string",
-    "quoted_at": "timestamp_ntz",
-    "obs_value": "double",
-    "n_window": "int",
-    f"z{_LENGTH}": "double",
-    f"pct{_LENGTH}": "double",
-    "window": "array<struct<quoted_at:timestamp_ntz,quote_id:bigint,obs_value:double>>",
-}
-
-
-def scores_table(lake: Lake) -> Table:
-    """Each series' newest quote and its scores, with the `window` that they were taken over."""
-    return lake.table("features/latest_quote_scores", _SCORES, ["series_id"])
 
 
 def score_latest(arrivals: DataFrame) -> DataFrame:
-    """One row of `scores_table` per series among the usable `arrivals`."""
-    quotes = keep_last(arrivals, QUOTE_KEY, ["quote_id"])
+    """The newest quote of each series among the usable `arrivals`, its scores and its `window`."""
+    quotes = keep_last(arrivals, QUOTE_KEY, "quote_id")
     newest = F.first("obs_value").over(Window.partitionBy("series_id").orderBy(F.desc("quoted_at")))
     recent = latest_rows(quotes, ["series_id"], "quoted_at", _LENGTH).withColumn(
         "lead", newest - F.col("obs_value")
@@ -54,17 +39,17 @@ def score_latest(arrivals: DataFrame) -> DataFrame:
 def stream_latest_scores(
     quotes: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `scores_table` current.
+    """Keep the lake's `latest_quote_scores` current.
 
     A quote that has left the window can never return to it, so the window is all the state there
     is. Each task cuts its share of a batch down to that length before a series meets in one place.
     """
-    table = scores_table(lake)
-
-    def merge_windows(scores: DataFrame) -> DataFrame:
-        return score_latest(scores.select("series_id", F.inline("window")))
+    table = lake.latest_quote_scores
 
     def merge(batch: DataFrame, _: str) -> None:
-        table.upsert(score_latest(batch), resolve=merge_windows)
+        touched = table.read_or_empty().join(batch.select("series_id").distinct(), "series_id")
+        windows = touched.select("series_id", F.inline("window"))
+        table.upsert(score_latest(batch.unionByName(windows)))
+        table.compact(BATCHES_PER_COMPACTION)
 
     return start_merging(usable(quotes, "quoted_at"), lake, "latest_scores", merge, interval)
