@@ -1,19 +1,60 @@
-"""Helpers for comparing tables."""
+"""Helpers for building and comparing tables."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import build_session
 from tidemark.sources.inputs import INPUT_SCHEMAS
-from tidemark.sources.schemas import ddl
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def local_session() -> SparkSession:
+    """A session far from UTC, because no result may depend on the time zone."""
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("local[*]", conf)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def day(number: int) -> date:
+    """Day `number` of 2024."""
+    return date(2023, 12, 31) + timedelta(days=int(number))
+
+
+def minute(number: int) -> datetime:
+    """`number` minutes into 2024."""
+    return datetime(2024, 1, 1) + timedelta(minutes=int(number))
+
+
+def fred_payload(*observations: tuple[object, object]) -> str:
+    """A FRED answer with the given dates and values."""
+    elements = [{"date": str(when), "value": str(value)} for when, value in observations]
+    return json.dumps({"observations": elements})
 
 
 def data_dir(name: str) -> str:
@@ -27,19 +68,35 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         for name in INPUT_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
-def write_inputs(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
-    """Write input tables from rows given as dicts; the columns that a row leaves out are null."""
+def _arrow_type(kind: str) -> pa.DataType:
+    if kind.startswith("array<"):
+        return pa.list_(_arrow_type(kind.removeprefix("array<")[:-1]))
+    return _ARROW_TYPES[kind]
+
+
+def input_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows of an input table, given as dicts. The columns that a row leaves out are null."""
+    schema = pa.schema({column: _arrow_type(kind) for column, kind in INPUT_SCHEMAS[name].items()})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def write_inputs(folder: Path, **tables: list[dict]) -> str:
+    """Write or replace input tables, and return their folder."""
+    folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        frame = spark.createDataFrame(rows, ddl(INPUT_SCHEMAS[name]))
-        frame.coalesce(1).write.mode("overwrite").parquet(str(folder / f"{name}.parquet"))
+        pq.write_table(input_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
+def read_input(folder: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -64,6 +121,12 @@ def assert_same(
             assert ours.equals(theirs), f"{name} differs"
 
 
+def evaluate(spark: SparkSession, function, values, kind: str = "string") -> dict:
+    """What a column function gives for each of `values`."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return dict(rows.select("value", function(rows.value)).collect())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     chosen = list(columns) or frame.columns

@@ -47,8 +47,17 @@ def regime_counts(rankings: DataFrame) -> DataFrame:
 def relabel_states(decoded: DataFrame, rankings: DataFrame) -> DataFrame:
     """Add each row's `regime`, and its panel's `states` in regime order."""
     states = rankings.select("panel_id", F.col("ranking.raw_state").alias("states"))
-    regime = F.expr("int(array_position(states, raw_state) - 1)")
-    return decoded.join(states, "panel_id").withColumn("regime", regime)
+    return decoded.join(states, "panel_id").withColumn("regime", regime_of("raw_state"))
+
+
+def regime_of(state: str) -> Column:
+    """The regime of the state in the named column of a relabelled row."""
+    return F.expr(f"int(array_position(states, {state}) - 1)")
+
+
+def likeliest(probabilities: str) -> Column:
+    """The place of the largest element of an array, the lowest on ties."""
+    return F.expr(f"int(array_position({probabilities}, array_max({probabilities})) - 1)")
 
 
 def in_regime_order(probabilities: str, prefix: str) -> list[Column]:
@@ -84,14 +93,8 @@ def transition_row_order() -> Column:
     return F.array_position(F.lit(_ROW_LABELS), F.col("from_regime"))
 
 
-def cross_tabulate(gmm: DataFrame, hmm: DataFrame, time: str) -> DataFrame:
-    """How often, among the rows that both models label, each pair of regimes occurs."""
-    on = ["panel_id", time]
-    pairs = (
-        gmm.select(*on, F.col("regime").alias("gmm_regime"))
-        .join(hmm.select(*on, F.col("regime").alias("hmm_regime")), on)
-        .groupBy("panel_id", "gmm_regime", "hmm_regime")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    matched = F.sum("n_rows").over(Window.partitionBy("panel_id"))
-    return pairs.withColumn("share", F.col("n_rows") / matched)
+def cross_tabulate(rows: DataFrame, *regimes: str) -> DataFrame:
+    """Each combination of the named regime columns, with its `n_rows` and `share` of the panel."""
+    counts = rows.groupBy("panel_id", *regimes).agg(F.count("*").alias("n_rows"))
+    total = F.sum("n_rows").over(Window.partitionBy("panel_id"))
+    return counts.withColumn("share", F.col("n_rows") / total)

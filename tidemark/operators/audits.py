@@ -16,12 +16,16 @@ from tidemark.operators.liquidity import (
     BALANCE_SERIES,
     PANEL,
     RATE_SERIES,
+    REQUIRED_SERIES,
     net_balance,
     with_assets_in_usd,
     with_balance_multipliers,
 )
 from tidemark.operators.windows import forward_fill
 
+# A series is stale once it has been silent for this many of its usual gaps.
+STALE_AFTER_GAPS = 5
+
 
 def latest_quarter_starts(observations: DataFrame, count: int = 4) -> list[date]:
     """The first days of the last `count` quarters that had begun by the latest load."""
@@ -104,6 +108,27 @@ def dates_in_one_calendar(observations: DataFrame) -> DataFrame:
     return lost.select(*PANEL, "obs_date", only_in.alias("only_in"))
 
 
+def input_staleness(observations: DataFrame) -> DataFrame:
+    """How far each required series is behind the newest of its panel, and its `status`."""
+    required = usable(observations.where(F.col("series_id").isin(*REQUIRED_SERIES)))
+    mean_gap = "try_divide(datediff(max(obs_date), min(obs_date)), count(distinct obs_date) - 1)"
+    series = required.groupBy(*PANEL, "series_id").agg(
+        F.expr(f"struct(max(obs_date) as last_date, {mean_gap} as mean_gap_days) as seen")
+    )
+    panels = series.groupBy(*PANEL).agg(
+        F.max("seen.last_date").alias("newest"),
+        F.map_from_entries(F.collect_list(F.struct("series_id", "seen"))).alias("by_series"),
+    )
+    ages = (
+        panels.withColumn("series_id", F.explode(F.lit(list(REQUIRED_SERIES))))
+        .withColumn("seen", F.try_element_at("by_series", F.col("series_id")))
+        .selectExpr(*PANEL, "series_id", "seen.*", "datediff(newest, seen.last_date) as age_days")
+    )
+    overdue = F.expr(f"age_days > {STALE_AFTER_GAPS} * ifnull(mean_gap_days, 1)")
+    status = F.when(F.isnull("last_date"), "missing").when(overdue, "stale").otherwise("current")
+    return ages.withColumn("status", status)
+
+
 def closing_rates(quotes: DataFrame, dates: DataFrame) -> DataFrame:
     """Both exchange rates as last quoted by the end of each day, for at least the given dates."""
     series_id, rate_ids = F.col("series_id"), list(RATE_SERIES.values())

@@ -72,6 +72,7 @@ _FULL_SDMX = fetched(
 _NEW_FRED = fetched(DECODED_FRED, FRED_REQUESTS, FRED_SERIES)
 _NEW_SDMX = fetched(DECODED_SDMX, SDMX_REQUESTS, "entry_id")
 
+FRED_BRONZE_AFTER_FIRST_LOAD = merged(f"FROM ({FRED_HISTORY}) WHERE false", _FULL_FRED, FRED_SERIES)
 FRED_BRONZE_AFTER_FULL_LOAD = _replaced(FRED_HISTORY, _FULL_FRED, FRED_SERIES, FRED_SERIES)
 SDMX_BRONZE_AFTER_FULL_LOAD = _replaced(SDMX_HISTORY, _FULL_SDMX, "entry_id", SDMX_SERIES)
 FRED_BRONZE_AFTER_INCREMENT = merged(FRED_HISTORY, _NEW_FRED, FRED_SERIES)

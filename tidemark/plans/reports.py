@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import audits, summaries
+from tidemark.operators import attribution, audits, summaries
 from tidemark.operators.liquidity import NET_LIQUIDITY, PANEL
 from tidemark.operators.windows import latest_rows
 from tidemark.plans.workspace import Workspace
@@ -76,3 +76,22 @@ def revalue_assets_at_close(
     """Value the central bank assets at each day's last intraday rates, beside the daily ones."""
     work = Workspace(spark, input_dir, lake_root)
     return audits.assets_at_close(work.observations(), work.inputs.read("intraday_quotes"))
+
+
+def stale_inputs(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Find required series that are missing or have stopped, and so freeze a liquidity measure."""
+    return audits.input_staleness(Workspace(spark, input_dir, lake_root).observations())
+
+
+def net_liquidity_contributions(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Split each month's change in net liquidity among Fed assets, repos and Treasury cash."""
+    return attribution.balance_contributions(Workspace(spark, input_dir, lake_root).net_liquidity())
+
+
+def assets_currency_effect(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Split each month's change in central bank assets into balance sheets and exchange rates."""
+    return attribution.currency_contributions(Workspace(spark, input_dir, lake_root).observations())

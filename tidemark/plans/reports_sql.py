@@ -7,7 +7,7 @@ from tidemark.plans.builds_sql import (
     aligned_assets_of,
     net_liquidity_of,
 )
-from tidemark.plans.fragments_sql import finite
+from tidemark.plans.fragments_sql import difference, finite
 from tidemark.plans.intraday_sql import QUOTES
 from tidemark.plans.series_sql import FRED_HISTORY, history_where
 
@@ -69,15 +69,62 @@ SELECT panel_id, obs_date, min(calendar) AS only_in FROM (
 ) GROUP BY ALL HAVING count(*) = 1
 """
 
+
+def _assets_at(usd_per_eur: str, jpy_per_usd: str) -> str:
+    return finite(f"fed + ecb * {usd_per_eur} + boj * 100 / nullif({jpy_per_usd}, 0)")
+
+
+def _month_ends(rows: str) -> str:
+    last = "obs_date = max(obs_date) OVER (PARTITION BY panel_id, last_day(obs_date))"
+    return f"(FROM ({rows}) QUALIFY {last}) WINDOW w AS (PARTITION BY panel_id ORDER BY obs_date)"
+
+
 ASSETS_AT_CLOSE = f"""
 WITH quotes AS ({QUOTES}), assets AS (
     SELECT *, (obs_date + 1)::TIMESTAMP AS midnight FROM ({aligned_assets_of(FRED_HISTORY)})
 )
 SELECT panel_id, obs_date, eur.obs_value AS close_usd_per_eur, jpy.obs_value AS close_jpy_per_usd,
-    {finite("fed + ecb * usd_per_eur + boj * 100 / nullif(jpy_per_usd, 0)")}
-        AS assets_at_daily_rate,
-    {finite("fed + ecb * eur.obs_value + boj * 100 / nullif(jpy.obs_value, 0)")} AS assets_at_close
+       {_assets_at("usd_per_eur", "jpy_per_usd")} AS assets_at_daily_rate,
+       {_assets_at("eur.obs_value", "jpy.obs_value")} AS assets_at_close
 FROM assets
 ASOF JOIN (FROM quotes WHERE series_id = 'DEXUSEU') eur ON midnight > eur.quoted_at
 ASOF JOIN (FROM quotes WHERE series_id = 'DEXJPUS') jpy ON midnight > jpy.quoted_at
 """
+
+INPUT_STALENESS = f"""
+WITH required(series_id) AS (
+    VALUES ('WALCL'), ('RRPONTSYD'), ('WTREGEN'), ('ECBASSETSW'), ('JPNASSETS'), ('DEXJPUS'),
+           ('DEXUSEU')
+), gaps AS (
+    SELECT *, obs_date - lag(obs_date) OVER (PARTITION BY panel_id, series_id ORDER BY obs_date) gap
+    FROM ({FRED_HISTORY}) JOIN required USING (series_id)
+), series AS (
+    SELECT panel_id, series_id, max(obs_date) AS last_date, avg(gap) AS mean_gap_days
+    FROM gaps GROUP BY ALL
+)
+SELECT panel_id, series_id, last_date, mean_gap_days, (newest - last_date)::INT AS age_days,
+       CASE WHEN last_date IS NULL THEN 'missing'
+            WHEN age_days > 5 * coalesce(mean_gap_days, 1) THEN 'stale' ELSE 'current' END AS status
+FROM (SELECT panel_id, max(last_date) AS newest, unnest((SELECT list(series_id) FROM required))
+      AS series_id FROM series GROUP BY panel_id)
+LEFT JOIN series USING (panel_id, series_id)
+"""
+
+BALANCE_CONTRIBUTIONS = f"""
+SELECT panel_id, obs_date, {difference("net_liquidity_usa_millions", 1)} AS change,
+       {difference("walcl", 1)} AS from_fed_assets,
+       -{difference("rrpontsyd", 1)} AS from_reverse_repos,
+       -{difference("wtregen", 1)} AS from_treasury_account
+FROM {_month_ends(NET_LIQUIDITY)}
+"""
+
+CURRENCY_CONTRIBUTIONS = f"""
+SELECT panel_id, obs_date, {difference("total", 1)} AS change,
+       {finite("at_earlier_rates - lag(total) OVER w")} AS from_balance_sheets,
+       {finite("total - at_earlier_rates")} AS from_exchange_rates
+FROM (
+    SELECT panel_id, obs_date, {_assets_at("usd_per_eur", "jpy_per_usd")} AS total,
+           {_assets_at("lag(usd_per_eur) OVER w", "lag(jpy_per_usd) OVER w")} AS at_earlier_rates
+    FROM {_month_ends(aligned_assets_of(FRED_HISTORY))}
+) WINDOW w AS (PARTITION BY panel_id ORDER BY obs_date)
+"""

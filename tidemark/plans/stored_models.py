@@ -205,4 +205,18 @@ def regime_agreement(
     (by_mixture, time), (by_chain, _) = concurrently(
         spark, partial(_gmm_labels, work), partial(_hmm_labels, work, probabilities=False)
     )
-    return regimes.cross_tabulate(by_mixture.rows, by_chain.rows, time)
+    on = ["panel_id", time]
+    matched = by_mixture.rows.selectExpr(*on, "regime as gmm_regime").join(
+        by_chain.rows.selectExpr(*on, "regime as hmm_regime"), on
+    )
+    return regimes.cross_tabulate(matched, "gmm_regime", "hmm_regime")
+
+
+def regime_hindsight(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Cross-tabulate each row's regime with the one that seemed likeliest before later rows came."""
+    decoded = hmm.decode(*_best(Workspace(spark, input_dir, lake_root)))
+    rows = Labelling.of(decoded.withColumn("state_then", regimes.likeliest("probs_so_far"))).rows
+    compared = rows.withColumn("regime_at_the_time", regimes.regime_of("state_then"))
+    return regimes.cross_tabulate(compared, "regime", "regime_at_the_time")

@@ -1,4 +1,4 @@
-"""What the replayed streams end up with, as DuckDB SQL over the given tables."""
+"""What the jobs in `streams` end up with once all input rows have landed, as DuckDB SQL."""
 
 from tidemark.plans.fragments_sql import percentile, zscore
 from tidemark.plans.ingest_sql import DECODED_SDMX, FRED_SERIES, SDMX_SERIES, merged

@@ -30,7 +30,10 @@ OPTIONAL_COLUMNS = {"start_date", "end_date", "dataset_name", "start_period", "e
 
 
 class Inputs:
-    """Reads `<folder>/<name>.parquet`, which may be a file or a folder of files."""
+    """Reads `<folder>/<name>.parquet`, which may be a file or a folder of files.
+
+    The two catalogs are kept by hand, so they may also be `<name>.csv` with a header.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,16 +42,25 @@ class Inputs:
 
     def has(self, name: str) -> bool:
         """Whether the table is there."""
-        return self._folder.has(f"{name}.parquet")
+        return self._path(name) is not None
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The table's declared columns, or just `columns`. Stops if any of them is missing."""
-        path = self._folder / f"{name}.parquet"
         if name not in self._opened:
-            if not self.has(name):
-                raise InputError(f"the input table {path} does not exist")
-            self._opened[name] = self.spark.read.parquet(path)
+            self._opened[name] = self._open(name)
         rows, declared = self._opened[name], INPUT_SCHEMAS[name]
         schema = {column: declared[column] for column in columns or declared}
-        schemas.require_columns(rows.columns, schema.keys() - OPTIONAL_COLUMNS, path)
+        schemas.require_columns(rows.columns, schema.keys() - OPTIONAL_COLUMNS, self._folder / name)
         return schemas.conform(rows, schema)
+
+    def _path(self, name: str) -> str | None:
+        formats = ("parquet", "csv") if name.endswith("_catalog") else ("parquet",)
+        files = (f"{name}.{suffix}" for suffix in formats)
+        return next((self._folder / file for file in files if self._folder.has(file)), None)
+
+    def _open(self, name: str) -> DataFrame:
+        path = self._path(name)
+        if path is None:
+            raise InputError(f"the input table {self._folder / name}.parquet does not exist")
+        reader = self.spark.read
+        return reader.csv(path, header=True) if path.endswith(".csv") else reader.parquet(path)

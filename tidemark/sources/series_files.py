@@ -35,7 +35,7 @@ def _layout_problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"problem": pa.array(list(problems), pa.string())})
 
 
-def read_series_files(spark: SparkSession, folder: str, default_panel: int = 0) -> DataFrame:
+def read_series_files(spark: SparkSession, folder: str, default_panel: int = 1) -> DataFrame:
     """Read all files under `folder` as one row per panel, series and UTC day.
 
     A scan would read a missing column as null, so the executors first check every footer.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.models import hmm
-from tidemark.models.regimes import STATES, spread
+from tidemark.models.regimes import STATES, likeliest, spread
 from tidemark.models.scaling import complete_cases
 from tidemark.models.sequences import Sequences
 from tidemark.operators.windows import latest_rows
@@ -84,7 +84,7 @@ def stream_current_regimes(
                 "model_id",
                 F.col("last_time").alias(_TIME),
                 F.expr("rows_before + n_rows as n_rows"),
-                F.expr("array_position(last_probs, array_max(last_probs)) - 1 as regime"),
+                likeliest("last_probs").alias("regime"),
                 *spread("last_probs", "p_regime_"),
             )
         )
