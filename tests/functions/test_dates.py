@@ -38,8 +38,9 @@ def test_an_instant_gives_its_utc_day(spark):
 
 
 def test_other_periods_are_null(spark):
-    unreadable = ["2023-W07", "2023-S1", "2023-Q0", "2023-q1", "2023-13", "0000", "01/02/2023", None]
-    unreadable += ["2023-01-01T24:00:00", "2023-01-01T10:00", "2023-02-30T10:00:00Z", "\t2023"]
+    unreadable = ["2023-W07", "2023-S1", "2023-Q0", "2023-q1", "2023-13", "0000", "01/02/2023"]
+    unreadable += ["2023-01-01T24:00:00", "2023-01-01T10:00", "2023-02-30T10:00:00Z"]
+    unreadable += ["\t2023", None]
     check(spark, dates.parse_period, dict.fromkeys(unreadable))
 
 

@@ -11,7 +11,8 @@ from tidemark.functions.urls import escape_path, with_query
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     expected = {"0": 0.0, " -1.5 ": -1.5, ".5": 0.5, "5.": 5.0, "+1E-2": 0.01}
-    expected |= dict.fromkeys([".", "", "NaN", "inf", "12d", "1,234.5", "1e999", "0x1A", "1\n", None])
+    unreadable = [".", "", "NaN", "inf", "12d", "1,234.5", "1e999", "0x1A", "1\n", None]
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parse_number, expected) == expected
 
 

@@ -36,7 +36,7 @@ def cases(draw):
 
 
 def blocks_of(model, x, cuts, kernels):
-    """The blocks as lanes, linked by the `summarize` and `link` of `kernels` if they are several."""
+    """The blocks as lanes, linked by the module `kernels` if they are several."""
     pieces = [x[start:end] for start, end in pairwise(cuts)]
     padded = [np.pad(piece, ((0, PADDED_LENGTH - len(piece)), (0, 0))).T for piece in pieces]
     valid = np.arange(PADDED_LENGTH) < np.diff(cuts)[:, None]

@@ -46,7 +46,8 @@ def scored(inputs):
     pairs = on_their_panels(textbook.usable_hmms(inputs), textbook.panels(inputs, HMM_FEATURES))
     results = []
     for model, rows in pairs:
-        likelihood, *_ = textbook.forward_backward(model, textbook.scaled(rows, HMM_FEATURES, model))
+        x = textbook.scaled(rows, HMM_FEATURES, model)
+        likelihood, *_ = textbook.forward_backward(model, x)
         results.append(model | {"rows": rows, "n_rows": len(rows), "log_likelihood": likelihood})
     return results
 
@@ -58,7 +59,8 @@ def winners(scored):
     results = []
     for _, (model, *others) in groupby(ranked, key=lambda model: model["panel_id"]):
         x = textbook.scaled(model["rows"], HMM_FEATURES, model)
-        path, (_, so_far, probs, _) = textbook.viterbi(model, x), textbook.forward_backward(model, x)
+        path = textbook.viterbi(model, x)
+        _, so_far, probs, _ = textbook.forward_backward(model, x)
         order = textbook.regime_order(model["rows"], path)
         rows = model["rows"].assign(
             model_id=model["model_id"],

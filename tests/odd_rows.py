@@ -143,9 +143,10 @@ def _sdmx_responses() -> list[dict]:
 
     members = {"0": [1.5, 0], "1": 2, "2": ["7"], "3": [None], "-1": [1], "9": [1], "x": [1]}
     series = {name: {"observations": members} for name in ("0:0", "1:0", "5:0", "0", "a:b")}
+    periods = dimension("TIME", "2023", "2024-Q1", "2024-01", "2025")
     dimensions = {
         "series": [dimension("AREA", "A", "B"), dimension("KIND", "X")],
-        "observation": [dimension("OTHER"), dimension("TIME", "2023", "2024-Q1", "2024-01", "2025")],
+        "observation": [dimension("OTHER"), periods],
     }
     data_sets = [{"series": series | {"1:1": 5, "0:1": {}}}, {"series": series}]
     message = json.dumps({"dataSets": data_sets, "structure": {"dimensions": dimensions}})

@@ -11,10 +11,11 @@ from tidemark.operators.align import align_on_panel_calendar, align_outer
 from tidemark.operators.attribution import currency_contributions
 from tidemark.operators.history import compact_arrivals, count_dates, fred_history
 
+REPOS = {2: 0.5, 3: 0.75, 4: 0.5, 5: nan, 8: 0.25, 9: 0.5, 10: 1, 11: 0.75, 12: 0.5, 16: 0.25}
 BALANCES = {
     "WALCL": {3: 7000, 10: 7100},
     "WTREGEN": {3: 700, 10: 650},
-    "RRPONTSYD": {2: 0.5, 3: 0.75, 4: 0.5, 5: nan, 8: 0.25, 9: 0.5, 10: 1, 11: 0.75, 12: 0.5, 16: 0.25},
+    "RRPONTSYD": REPOS,
 }
 ASSETS = {
     "WALCL": {1: 7000, 40: 7100},

@@ -96,8 +96,8 @@ def test_history_percentiles_are_close_and_keep_the_order_of_values(spark, input
 
 
 def test_liquidity_bands_are_values_of_their_date_near_the_right_rank(spark, inputs):
-    net = run_sql(builds_sql.NET_LIQUIDITY, inputs).to_pandas()
-    values = net.set_index("obs_date").net_liquidity_usa_millions.dropna().groupby(level=0).agg(list)
+    net = run_sql(builds_sql.NET_LIQUIDITY, inputs).to_pandas().set_index("obs_date")
+    values = net.net_liquidity_usa_millions.dropna().groupby(level=0).agg(list)
     bands = reports.approx_liquidity_bands(spark, inputs).collect()
     assert len(bands) == len(values)
     for row in bands:

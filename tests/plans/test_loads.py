@@ -1,5 +1,6 @@
 """What a load does to a lake that already exists, and what happens when it fails."""
 
+import json
 import logging
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tests.support import day, fred_payload, minute, rows_of, write_inputs
 from tidemark.errors import InputError, StepFailedError
 from tidemark.plans import ingest, providers, revisions, upkeep
 from tidemark.plans.loads import Load
+from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake
 
 CATALOG = [{"panel_id": panel, "series_id": "A"} for panel in (1, 2)]
@@ -63,7 +65,8 @@ def test_an_increment_adds_only_later_dates_and_a_second_one_writes_nothing(
 def test_looking_back_picks_up_revisions_once(spark, given, lake_root):
     folder = given(answer(5, *REVISED_AND_NEW))
     first = revisions.upsert_revisions(spark, folder, lake_root).where("panel_id = 1")
-    assert rows_of(first, "obs_value", "outcome") == [(1, "kept"), (20, "revised"), (30, "inserted")]
+    outcomes = [(1, "kept"), (20, "revised"), (30, "inserted")]
+    assert rows_of(first, "obs_value", "outcome") == outcomes
 
     assert dict(upkeep.compact_lake(spark, lake_root).collect())[f"{lake_root}/bronze/fred"] == 1
     outdated = revisions.upsert_revisions(spark, given(answer(4, (day(2), -1))), lake_root)
@@ -134,3 +137,20 @@ def test_unreadable_rows_are_set_aside_with_the_field_that_failed(spark, given,
     aside = spark.read.parquet(f"{lake_root}/reports/unreadable_observations")
     failed = [(1, "period_text"), (2, "value_text"), (3, "period_text,value_text")]
     assert rows_of(aside, "obs_id", "failed_field") == failed
+
+
+def test_compacting_again_takes_in_only_later_arrivals(spark, given, lake_root):
+    upkeep.compact_history(spark, given(), lake_root)
+    revised = [*HISTORY, HISTORY[0] | {"obs_id": 3, "obs_value": 9}]
+    compacted = upkeep.compact_history(spark, given(fred_observations=revised), lake_root)
+    assert rows_of(compacted.where("panel_id = 1"), "obs_value", "versions") == [(2, 1), (9, 2)]
+
+
+def test_units_come_from_the_latest_answer_stored_or_not(spark, given, lake_root):
+    def metadata(units, *response_ids):
+        answered = {"http_status": 200, "payload": json.dumps({"seriess": [{"units": units}]})}
+        return [entry | answered | {"response_id": n} for entry, n in zip(CATALOG, response_ids)]
+
+    providers.series_units(spark, given(fred_metadata=metadata("Billions", 2, 3)), lake_root)
+    work = Workspace(spark, given(fred_metadata=metadata("Millions", 1, 4)), lake_root)
+    assert rows_of(work.units(), "panel_id", "multiplier") == [(1, 1000), (2, 1)]

@@ -143,7 +143,7 @@ def test_a_live_load_fills_bronze_and_stores_the_key_nowhere(spark, catalogs, li
     lake = Lake(spark, str(root))
     assert rows_of(lake.series_units.read(), "panel_id", "multiplier") == [(1, 1000), (2, 1000)]
     assert set(rows_of(lake.sdmx_bronze.read(), "provider", "request_key")) == {("ECB", "A+B")}
-    failed = spark.read.parquet(str(root / "reports/failed_fred_requests"))
+    failed = spark.read.parquet(str(root / "reports/failed_fred_responses"))
     assert rows_of(failed, "series_id") == [("DOWN",)]
     stored = [str(pq.read_table(file).to_pylist()) for file in root.rglob("*.parquet")]
     assert any("too many requests" in text for text in stored)

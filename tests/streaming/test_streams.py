@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import textbook
-from tests.support import assert_same, input_table, read_input, rows_of, run_sql
+from tests.support import assert_same, input_table, read_input, rows_of, run_sql, write_inputs
 from tidemark.plans import builds_sql, streams, streams_sql
+from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import HMM_FEATURES
 from tidemark.streaming import zscores
@@ -63,6 +64,14 @@ def test_late_and_repeated_rows_and_a_replay_do_not_matter(
         assert len({batch for batch, *_ in logged}) == 2 and len(logged) == len(set(logged))
 
 
+def test_net_liquidity_continues_from_the_history_in_bronze(spark, inputs, tmp_path):
+    feed = Deliveries(spark, inputs, tmp_path, streams.stream_net_liquidity, "fred_observations")
+    rows = sorted(feed.rows, key=lambda row: row["obs_id"])
+    earlier = write_inputs(tmp_path / "earlier", fred_observations=rows[:-300])
+    Workspace(spark, earlier, feed.root).adopt_fred_history()
+    assert_same(feed.deliver(rows[-300:]), run_sql(builds_sql.NET_LIQUIDITY, inputs))
+
+
 def expected_current_regimes(inputs):
     panels = textbook.panels(inputs, HMM_FEATURES)
     models = sorted(textbook.usable_hmms(inputs), key=lambda model: model["model_id"])
@@ -88,9 +97,9 @@ def test_current_regimes_are_right_for_rows_in_and_out_of_order(spark, inputs, t
     feed.forget_last_commit()
     current = rows_of(feed.deliver(batches[True]))
 
-    expected = list(expected_current_regimes(inputs))
-    assert [row[:5] for row in current] == [row[:5] for row in expected]
-    np.testing.assert_allclose([row[5:] for row in current], [row[5:] for row in expected], atol=1e-9)
+    for found, expected in zip(current, expected_current_regimes(inputs), strict=True):
+        assert found[:5] == expected[:5]
+        np.testing.assert_allclose(found[5:], expected[5:], atol=1e-9)
 
 
 def test_a_stream_without_deliveries_returns_an_empty_table(spark, inputs, tmp_path):

@@ -29,6 +29,12 @@ def test_a_missing_input_gives_a_message_and_a_status(tmp_path, lake_root, caplo
     assert "regime_features.parquet does not exist" in caplog.text
 
 
+def test_a_half_written_feature_table_is_not_passed_over(inputs, lake_root, caplog):
+    Path(lake_root, "features/liquidity").mkdir(parents=True)
+    assert cli.main(["train-regimes-gmm", "--inputs", inputs, "--lake", lake_root]) == 1
+    assert "only partly written" in caplog.text
+
+
 def test_options_reach_the_job():
     line = "weekly-update --inputs in --lake out --live --concurrency 2 --lookback-days 9"
     assert cli.job_arguments(cli.build_parser().parse_args(line.split())) == {

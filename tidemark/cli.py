@@ -83,6 +83,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, description in _PLAIN_OPTIONS.items():
         if name in parameters:
             add(f"--{name.replace('_', '-')}", default=parameters[name].default, **description)
+    add("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     add("--output", help="write the job's result to this new Parquet folder")
     add("--show", type=int, default=10, metavar="N", help="else print N of its rows (default 10)")
 
@@ -118,8 +119,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
+    spark = build_session(conf=dict(setting.split("=", 1) for setting in options.conf))
     try:
-        result = options.job(build_session(), **job_arguments(options))
+        result = options.job(spark, **job_arguments(options))
     except TidemarkError as error:
         logger.error("%s", error, exc_info=error.__cause__)
         return 1

@@ -67,11 +67,6 @@ def within_bounds(day: str, start: str, end: str) -> Column:
     return F.col(day).between(F.coalesce(start, day), F.coalesce(end, day))
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds from 1970 to a date or a zone-less timestamp."""
-    return (time.cast("timestamp_ntz") - F.expr(_EPOCH)).cast("long")
-
-
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at `instant`, as a zone-less timestamp."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

@@ -10,6 +10,7 @@ Matrices are laid out as rows x columns x lanes x positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,9 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Semiring:
-    """What it means to add and multiply, and how to take a common factor out."""
+    """What it means to multiply matrices and numbers, and to take a common factor out."""
 
-    plus: np.ufunc
+    matmul: Callable[[np.ndarray, np.ndarray], np.ndarray]
     times: np.ufunc
     cancel: np.ufunc
     zero: float
@@ -31,15 +32,21 @@ class Semiring:
 
     def product(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The matrix products with their largest entries taken out, and those entries."""
-        result = self.times(left[:, 0, None], right[0])
-        for inner in range(1, len(right)):
-            self.plus(result, self.times(left[:, inner, None], right[inner]), out=result)
+        result = self.matmul(left, right)
         peak = result.max(axis=(0, 1))
         return self.cancel(result, peak, out=result), peak
 
 
-ALL_PATHS = Semiring(np.add, np.multiply, np.divide, zero=0.0, one=1.0)
-BEST_PATH = Semiring(np.maximum, np.add, np.subtract, zero=-np.inf, one=0.0)
+def _sum_of_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij...,jk...->ik...", left, right)
+
+
+def _best_of_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left[:, :, None] + right).max(axis=1)
+
+
+ALL_PATHS = Semiring(_sum_of_products, np.multiply, np.divide, zero=0.0, one=1.0)
+BEST_PATH = Semiring(_best_of_sums, np.add, np.subtract, zero=-np.inf, one=0.0)
 
 
 class Chain:

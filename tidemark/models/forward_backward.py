@@ -24,14 +24,11 @@ _START_STICKINESS = 0.8
 
 def log_emissions(lanes: Lanes) -> np.ndarray:
     """States x lanes x positions. A panel's first row includes the start probabilities."""
-    means, variances = lanes["means"].T[..., None], lanes["variances"].T[..., None]
     result = np.empty((STATES, *lanes.valid.shape))
-    result[:] = -np.log(2 * np.pi * variances).sum(axis=0) / 2
-    for feature, (mean, variance) in enumerate(zip(means, variances)):
-        distance = lanes.values[:, feature] - mean
-        distance *= distance
-        distance *= 0.5 / variance
-        result -= distance
+    for state in range(STATES):
+        squares = np.square(lanes.values - lanes["means"][:, state, :, None])
+        np.matmul(-0.5 / lanes["variances"][:, state, None], squares, out=result[state, :, None])
+    result -= np.log(2 * np.pi * lanes["variances"]).sum(axis=2).T[..., None] / 2
     opens = lanes["block"] == 0
     with np.errstate(divide="ignore"):
         result[:, opens, 0] += np.log(lanes["start_probs"][opens].T)

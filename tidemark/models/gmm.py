@@ -43,7 +43,7 @@ def fit(sequences: Sequences, seed: int = SEED) -> DataFrame:
 
 
 def fit_pooled(pool: Sequences, seed: int = SEED) -> DataFrame:
-    """The one mixture of pooled rows. No other fit keeps the cluster busy, so all tasks share it."""
+    """The one mixture of pooled rows, which is fitted across tasks however few they are."""
     return em.fit(replace(_FAMILY, slices_per_task=0), pool, [seed]).drop("model_id")
 
 

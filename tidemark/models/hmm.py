@@ -81,10 +81,8 @@ def _forward_pass() -> Column:
     """Multiply the `summaries` in order, moving the size of the product into its logarithm."""
     states = range(STATES)
     total = f"({' + '.join(f'so_far.weights[{state}]' for state in states)})"
-    weights = ", ".join(
-        " + ".join(f"so_far.weights[{state}] / {total} * step.product[{state}][{to}]" for state in states)
-        for to in states
-    )
+    term = f"so_far.weights[{{0}}] / {total} * step.product[{{0}}][{{1}}]"
+    weights = ", ".join(" + ".join(term.format(state, to) for state in states) for to in states)
     return F.expr(f"""aggregate(
         summaries,
         named_struct('weights', array_repeat(1D / {STATES}, {STATES}), 'log_factor', 0D),

@@ -2,8 +2,8 @@
 
 A block is a row with the array `rows`, whose elements are a position followed by numbers. Blocks
 of similar length are stacked as the *lanes* of one array, so the cost of calling NumPy is shared
-by hundreds of panels. A block's padding depends on its own length alone, so its result is the
-same to the last bit whichever blocks it is stacked with.
+by hundreds of panels. A block's padding depends on its own length alone, so its result does not
+depend on the blocks that it is stacked with.
 """
 
 from __future__ import annotations

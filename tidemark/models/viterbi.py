@@ -36,7 +36,9 @@ class _Paths:
         scores = self.chain.before(entering)[:, None] + self.steps
         earlier, reach = scores.argmax(axis=0), 1
         while reach < earlier.shape[-1]:
-            earlier[..., :-reach] = np.take_along_axis(earlier[..., :-reach], earlier[..., reach:], 0)
+            # Following pointers through pointers doubles the rows that each of them spans.
+            nearer, further = earlier[..., :-reach], earlier[..., reach:]
+            nearer[:] = np.take_along_axis(nearer, further, axis=0)
             reach *= 2
         return earlier, scores[..., -1].max(axis=0)
 

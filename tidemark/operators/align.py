@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import usable
-from tidemark.operators.joins import join_summary, splittable
+from tidemark.operators.joins import splittable
 from tidemark.operators.slices import Slices, fill_across_slices
 from tidemark.operators.windows import forward_fill, ordered
+from tidemark.session import materialize
 
 
 def pivot_last(
@@ -74,20 +75,21 @@ def align_on_panel_calendar(history: DataFrame) -> DataFrame:
     month, and rows are only multiplied after the last shuffle.
     """
     series_key = ["panel_id", "series_id"]
-    series = history.groupBy(*series_key).agg(
-        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
-    )
+    extents = F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
+    series = materialize(history.groupBy(*series_key).agg(*extents), "series-extents")
     panels = series.groupBy("panel_id").agg(
         F.max("first_date").alias("complete_from"), F.max("last_date").alias("calendar_end")
     )
-    panel_bounds = join_summary(series.select(*series_key), panels, ["panel_id"])
+    panel_bounds = series.select(*series_key).join(splittable(panels), "panel_id")
     months = history.groupBy("panel_id", _month_number("obs_date").alias("month")).agg(
         F.collect_set("obs_date").alias("days")
     )
 
     until_next = F.date_sub(F.lead("obs_date").over(ordered(series_key, "obs_date")), 1)
-    spans = history.join(panel_bounds, series_key).withColumn(
-        "valid_to", F.coalesce(until_next, "calendar_end")
+    spans = (
+        history.withColumn("until_next", until_next)
+        .join(panel_bounds, series_key)
+        .withColumn("valid_to", F.coalesce("until_next", "calendar_end"))
     )
     months_spanned = F.sequence(_month_number("obs_date"), _month_number("valid_to"))
     day = F.col("day")

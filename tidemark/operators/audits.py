@@ -110,19 +110,21 @@ def dates_in_one_calendar(observations: DataFrame) -> DataFrame:
 
 def input_staleness(observations: DataFrame) -> DataFrame:
     """How far each required series is behind the newest of its panel, and its `status`."""
-    required = usable(observations.where(F.col("series_id").isin(*REQUIRED_SERIES)))
-    mean_gap = "try_divide(datediff(max(obs_date), min(obs_date)), count(distinct obs_date) - 1)"
-    series = required.groupBy(*PANEL, "series_id").agg(
-        F.expr(f"struct(max(obs_date) as last_date, {mean_gap} as mean_gap_days) as seen")
-    )
-    panels = series.groupBy(*PANEL).agg(
-        F.max("seen.last_date").alias("newest"),
-        F.map_from_entries(F.collect_list(F.struct("series_id", "seen"))).alias("by_series"),
-    )
+
+    def extent(series_id: str) -> Column:
+        dates = f"if({series_id} is null, null, obs_date)"
+        mean_gap = f"try_divide(datediff(max({dates}), min({dates})), count({series_id}) - 1)"
+        return F.expr(
+            f"struct('{series_id}' series_id, max({dates}) last_date, {mean_gap} mean_gap_days)"
+        )
+
     ages = (
-        panels.withColumn("series_id", F.explode(F.lit(list(REQUIRED_SERIES))))
-        .withColumn("seen", F.try_element_at("by_series", F.col("series_id")))
-        .selectExpr(*PANEL, "series_id", "seen.*", "datediff(newest, seen.last_date) as age_days")
+        align_outer(observations, PANEL, {name: name for name in REQUIRED_SERIES})
+        .groupBy(*PANEL)
+        .agg(F.max("obs_date").alias("newest"), F.array(*map(extent, REQUIRED_SERIES)).alias("all"))
+        .select("*", F.inline("all"))
+        .withColumn("age_days", F.datediff("newest", "last_date"))
+        .drop("newest", "all")
     )
     overdue = F.expr(f"age_days > {STALE_AFTER_GAPS} * ifnull(mean_gap_days, 1)")
     status = F.when(F.isnull("last_date"), "missing").when(overdue, "stale").otherwise("current")

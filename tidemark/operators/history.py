@@ -26,10 +26,10 @@ def keep_last(rows: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
     This is an aggregation and not a window, so each task reduces its own rows before the
     shuffle, and a key that was reloaded a billion times costs no more than any other.
     """
-    columns = rows.columns
+    others = [name for name in rows.columns if name not in key]
     # Separate fixed-width results keep this a hash aggregation; a struct would need a sort.
-    last = [F.expr(f"max_by(`{name}`, {arrival}) as `{name}`") for name in columns if name not in key]
-    return rows.groupBy(*key).agg(*last).select(*columns)
+    last = [F.expr(f"max_by(`{name}`, {arrival}) as `{name}`") for name in others]
+    return rows.groupBy(*key).agg(*last).select(*rows.columns)
 
 
 def fred_history(arrivals: DataFrame) -> DataFrame:

@@ -12,11 +12,10 @@ from tidemark.functions.numbers import is_finite
 from tidemark.operators.history import count_dates, keep_last
 from tidemark.operators.joins import splittable
 from tidemark.operators.windows import latest_rows
-from tidemark.sources.connections import OK
+from tidemark.sources.connections import NO_RESPONSE, OK
 
 # Of two fetched values for one date, the one that is greater in these columns wins.
 _ARRIVAL_ORDER = ("response_id", "obs_position", "obs_value")
-_BEFORE_ALL_RESPONSES = -(2**63)
 
 
 def high_water_marks(history: DataFrame, series_key: Sequence[str]) -> DataFrame:
@@ -67,7 +66,7 @@ def merge_repeats(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def without_response(history: DataFrame) -> DataFrame:
     """Ready rows from elsewhere for bronze, where any fetched value will supersede them."""
-    return history.withColumn("response_id", F.lit(_BEFORE_ALL_RESPONSES))
+    return history.withColumn("response_id", F.lit(NO_RESPONSE))
 
 
 def filter_date_range(rows: DataFrame, plan: DataFrame, entry_key: Sequence[str]) -> DataFrame:
@@ -94,12 +93,12 @@ def ingest_counts(
     series_key: Sequence[str],
     entry_key: Sequence[str],
 ) -> DataFrame:
-    """Each entry's log names with its `rows_fetched` before merging and `rows_stored` after."""
+    """Each entry's log names with its `rows_fetched` before merging and `rows_total` after."""
     key = list(entry_key)
     fetched_counts = fetched.groupBy(*key).agg(F.sum("copies").alias("rows_fetched"))
     stored_counts = count_dates(versions, series_key, key)
     counted = entries.join(fetched_counts, key, "left").join(stored_counts, key, "left")
-    return counted.select("log.*", "rows_fetched", F.col("n_dates").alias("rows_stored")).fillna(0)
+    return counted.select("log.*", "rows_fetched", F.col("n_dates").alias("rows_total")).fillna(0)
 
 
 def reconcile(log: DataFrame, observations: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from tidemark.operators.windows import ordered
 
 BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+_MONTHS = range(1, 13)
+
 # A sketched quantile is off by at most one part in this many of the rows.
 _SKETCH_ACCURACY = 1000
 _GRID_CELLS = 256
@@ -19,9 +21,10 @@ _GRID_CELLS = 256
 
 def monthly_means(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """`n_dates`, `mean` and `change_from_prior_year` of each month that has values."""
+    year, month = F.year("obs_date").alias("obs_year"), F.month("obs_date").alias("obs_month")
     months = (
         rows.where(F.isnotnull(column))
-        .groupBy(*keys, F.year("obs_date").alias("obs_year"), F.month("obs_date").alias("obs_month"))
+        .groupBy(*keys, year, month)
         .agg(F.count("*").alias("n_dates"), F.avg(column).alias("mean"))
     )
     prior_year = ordered([*keys, "obs_month"], "obs_year").rangeBetween(-1, -1)
@@ -31,8 +34,7 @@ def monthly_means(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
 
 def year_by_month(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """A row per year, with the monthly means of `column` as `m01` to `m12`."""
-    month, value = F.month("obs_date"), F.col(column)
-    means = [F.avg(F.when(month == k, value)).alias(f"m{k:02d}") for k in range(1, 13)]
+    means = [F.expr(f"avg(if(month(obs_date) = {k}, {column}, null)) m{k:02d}") for k in _MONTHS]
     return rows.groupBy(*keys, F.year("obs_date").alias("obs_year")).agg(*means)
 
 

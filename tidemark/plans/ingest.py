@@ -6,15 +6,22 @@ finished by starting the same job again; it then neither loses nor repeats a row
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.loads import Load, all_feeds, fred_feed, land, sdmx_feed
+from tidemark.plans.loads import Feed, Load, all_feeds, fred_feed, sdmx_feed
 from tidemark.plans.runs import Run
 from tidemark.plans.workspace import Workspace
-from tidemark.sources import fred
 from tidemark.sources.connections import Connection, LiveProviders
 
 
+def _load(work: Workspace, job: str, feeds: Sequence[Feed], **options) -> Load:
+    load = Load(work, feeds, Run(work.lake, job), **options)
+    load.run.complete(load.steps())
+    return load
+
+
 def ingest_full(
     spark: SparkSession,
     input_dir: str,
@@ -23,9 +30,7 @@ def ingest_full(
 ) -> DataFrame:
     """Load the whole history of every FRED and SDMX catalog entry; returns the run's log."""
     work = Workspace(spark, input_dir, lake_root)
-    load = Load(work, all_feeds(work), Run(work.lake, "full"), full=True, connection=connection)
-    load.run.complete(load.steps())
-    return load.summary()
+    return _load(work, "full", all_feeds(work), full=True, connection=connection).summary()
 
 
 def ingest_full_fred(
@@ -36,8 +41,7 @@ def ingest_full_fred(
     A series whose response is missing or empty keeps the history it has.
     """
     work = Workspace(spark, input_dir, lake_root)
-    load = Load(work, [fred_feed(work)], Run(work.lake, "full_fred"), full=True)
-    load.run.complete(load.steps())
+    _load(work, "full_fred", [fred_feed(work)], full=True)
     return work.history()
 
 
@@ -46,8 +50,7 @@ def ingest_full_sdmx(
 ) -> DataFrame:
     """Replace all series of each SDMX entry by its latest full response; returns bronze."""
     work = Workspace(spark, input_dir, lake_root)
-    load = Load(work, [sdmx_feed(work)], Run(work.lake, "full_sdmx"), full=True)
-    load.run.complete(load.steps())
+    _load(work, "full_sdmx", [sdmx_feed(work)], full=True)
     return work.sdmx_history()
 
 
@@ -56,9 +59,7 @@ def ingest_incremental(
 ) -> DataFrame:
     """Add the new dates of every FRED and SDMX catalog entry; returns the run's log."""
     work = Workspace(spark, input_dir, lake_root)
-    load = Load(work, all_feeds(work), Run(work.lake, "incremental"))
-    load.run.complete(load.steps())
-    return load.summary()
+    return _load(work, "incremental", all_feeds(work)).summary()
 
 
 def ingest_incremental_fred(
@@ -69,8 +70,7 @@ def ingest_incremental_fred(
     No stored file is rewritten. Revisions of earlier dates need `upsert_revisions`.
     """
     work = Workspace(spark, input_dir, lake_root)
-    load = Load(work, [fred_feed(work)], Run(work.lake, "incremental_fred"))
-    load.run.complete(load.steps())
+    _load(work, "incremental_fred", [fred_feed(work)])
     return work.history()
 
 
@@ -79,18 +79,10 @@ def ingest_incremental_sdmx(
 ) -> DataFrame:
     """Merge into each SDMX entry what follows its most outdated series; returns bronze."""
     work = Workspace(spark, input_dir, lake_root)
-    load = Load(work, [sdmx_feed(work)], Run(work.lake, "incremental_sdmx"))
-    load.run.complete(load.steps())
+    _load(work, "incremental_sdmx", [sdmx_feed(work)])
     return work.sdmx_history()
 
 
-def refresh_units(work: Workspace, run: Run, connection: Connection) -> None:
-    """Ask for every FRED series' units. A series without an answer keeps its stored ones."""
-    requests = fred.metadata_requests(work.inputs.read("fred_catalog"))
-    units = fred.decode_units(land(work.lake, run.id, requests, fred.METADATA, connection))
-    work.lake.series_units.upsert(units.where("units is not null"))
-
-
 def ingest_live_providers(
     spark: SparkSession,
     input_dir: str,
@@ -102,7 +94,5 @@ def ingest_live_providers(
     The default connection takes its key from the environment variable `FRED_API_KEY`. Requests
     that fail are reported and tried again by the next load.
     """
-    work, connection = Workspace(spark, input_dir, lake_root), connection or LiveProviders()
-    load = Load(work, all_feeds(work), Run(work.lake, "live"), connection=connection)
-    load.run.complete(load.steps() | {"units": lambda: refresh_units(work, load.run, connection)})
-    return load.summary()
+    work = Workspace(spark, input_dir, lake_root)
+    return _load(work, "live", all_feeds(work), connection=connection or LiveProviders()).summary()

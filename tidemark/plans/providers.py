@@ -116,7 +116,7 @@ def series_units(spark: SparkSession, input_dir: str, lake_root: str | None = No
     work.lake.series_units.overwrite(fred.decode_units(work.inputs.read("fred_metadata")))
     units = work.lake.series_units.read()
     work.report_unrecognized(units)
-    return units
+    return units.drop("response_id")
 
 
 def clean_observations(

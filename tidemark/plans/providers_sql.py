@@ -2,8 +2,8 @@
 
 from tidemark.plans.fragments_sql import day, first_day, last_day, last_of, number, period
 
-_BODY = """CASE WHEN http_status = 200 AND json_valid(payload) AND regexp_matches(payload, '^\\s*\\{')
-           THEN payload::JSON END"""
+_BODY = r"""CASE WHEN http_status = 200 AND json_valid(payload)
+                  AND regexp_matches(payload, '^\s*\{') THEN payload::JSON END"""
 
 
 def _bodies(table: str) -> str:

@@ -215,7 +215,7 @@ def regime_agreement(
 def regime_hindsight(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Cross-tabulate each row's regime with the one that seemed likeliest before later rows came."""
+    """Cross-tabulate each row's regime with the one that seemed likeliest at the time."""
     decoded = hmm.decode(*_best(Workspace(spark, input_dir, lake_root)))
     rows = Labelling.of(decoded.withColumn("state_then", regimes.likeliest("probs_so_far"))).rows
     compared = rows.withColumn("regime_at_the_time", regimes.regime_of("state_then"))

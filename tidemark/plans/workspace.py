@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
 from tidemark.operators.catalog import judge_sdmx_catalog
-from tidemark.operators.history import FRED_KEY, SDMX_KEY, fred_history, sdmx_history
+from tidemark.operators.history import FRED_KEY, SDMX_KEY, fred_history, keep_last, sdmx_history
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
 from tidemark.operators.loading import without_response
 from tidemark.sources import fred
@@ -78,11 +78,16 @@ class Workspace:
             self.lake.ingest_log.append(self.inputs.read("ingest_log"), "adopted")
 
     def units(self, series_ids: Sequence[str] = ()) -> DataFrame:
-        """The units of the given series, or of all. Fresh metadata goes before stored units."""
+        """The units of the given series, or of all, by the latest answer in either place."""
         wanted = F.col("series_id").isin(*series_ids) if series_ids else F.lit(True)
-        if not self.inputs.has("fred_metadata") and self.lake.series_units.exists():
-            return self.lake.series_units.read().where(wanted)
-        return fred.decode_units(self.inputs.read("fred_metadata").where(wanted))
+        stored = self.lake.series_units
+        if stored.exists() and not self.inputs.has("fred_metadata"):
+            return stored.read().where(wanted)
+        units = fred.decode_units(self.inputs.read("fred_metadata").where(wanted))
+        if stored.exists():
+            both = units.unionByName(stored.versions().where(wanted))
+            return keep_last(both, fred.SERIES_KEY, "response_id")
+        return units
 
     def balance_units(self) -> DataFrame:
         """The units of the three series in net liquidity."""
@@ -98,7 +103,7 @@ class Workspace:
 
     def model_features(self, features: Sequence[str]) -> tuple[DataFrame, str]:
         """The rows that regimes are found in, and the name of their time column."""
-        if self.lake.features.exists():
+        if not self.lake.features.is_absent():
             return self.lake.features.read(), "obs_date"
         columns = ["panel_id", "observed_at", *features]
         return self.inputs.read("regime_features", columns), "observed_at"

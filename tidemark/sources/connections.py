@@ -25,6 +25,9 @@ from tidemark.sources.schemas import RESPONSE, ddl
 
 OK = HTTPStatus.OK.value
 
+# The response id of a row that came from no response, so that every answer supersedes it.
+NO_RESPONSE = -(2**63)
+
 # Sends a GET request, given its URL, headers and timeout, and returns status and body.
 Transport = Callable[[str, dict[str, str], float], tuple[int, str]]
 

@@ -11,7 +11,7 @@ from tidemark.functions.numbers import parse_number
 from tidemark.functions.payloads import as_text, decode_object, non_empty
 from tidemark.functions.urls import with_query
 from tidemark.operators.history import valid_observations
-from tidemark.sources.connections import OK, Endpoint, answered
+from tidemark.sources.connections import NO_RESPONSE, OK, Endpoint, answered
 
 SERIES_KEY = ("panel_id", "series_id")
 
@@ -78,11 +78,15 @@ def decode_units(metadata: DataFrame) -> DataFrame:
         F.when(F.isnotnull("body"), F.col("response_id")).alias("readable_id"),
         as_text(F.get("body.seriess", 0)["units"]).alias("units"),
     )
-    latest = answers.groupBy(*SERIES_KEY).agg(F.max_by("units", "readable_id").alias("units"))
+    latest = answers.groupBy(*SERIES_KEY).agg(
+        F.max_by("units", "readable_id").alias("units"),
+        F.coalesce(F.max("readable_id"), F.lit(NO_RESPONSE)).alias("response_id"),
+    )
     multiplier = units_multiplier(F.col("units"))
-    return latest.withColumns(
-        {
-            "multiplier": F.coalesce(multiplier, F.lit(1.0)),
-            "unrecognized": non_empty("units").isNotNull() & multiplier.isNull(),
-        }
+    return latest.select(
+        *SERIES_KEY,
+        "units",
+        F.coalesce(multiplier, F.lit(1.0)).alias("multiplier"),
+        (non_empty("units").isNotNull() & multiplier.isNull()).alias("unrecognized"),
+        "response_id",
     )

@@ -91,7 +91,7 @@ class Lake:
 
     @cached_property
     def latest_quote_scores(self) -> KeyedTable:
-        """Each dense series' newest quote and its scores, with the `window` they were taken over."""
+        """Each dense series' newest quote and its scores, with the `window` behind them."""
         return self._keyed("features/latest_quote_scores", schemas.QUOTE_SCORES, ["series_id"])
 
     @cached_property

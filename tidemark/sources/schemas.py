@@ -39,11 +39,14 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str)
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns by name, in its order and types. Absent ones become null."""
-    present = set(rows.columns)
-    sources = {name: f"`{name}`" if name in present else "null" for name in schema}
-    return rows.selectExpr(
-        *(f"cast({sources[name]} as {kind}) as `{name}`" for name, kind in schema.items())
-    )
+    present = dict(rows.dtypes)
+
+    def column(name: str, kind: str) -> str:
+        source = f"`{name}`" if name in present else "null"
+        # Even a cast that changes nothing can keep Spark from reusing a shuffle.
+        return source if present.get(name) == kind else f"cast({source} as {kind}) as `{name}`"
+
+    return rows.selectExpr(*(column(name, kind) for name, kind in schema.items()))
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -124,7 +127,9 @@ SDMX_BRONZE = (
     | _ORIGIN
     | _strings("provider", "flow", "request_key")
 )
-SERIES_UNITS = _FRED_SERIES | {"units": "string", "multiplier": "double", "unrecognized": "boolean"}
+SERIES_UNITS = (
+    _FRED_SERIES | {"units": "string", "multiplier": "double", "unrecognized": "boolean"} | _ORIGIN
+)
 HIGH_WATER_MARKS = _FRED_SERIES | {
     "first_date": "date",
     "last_date": "date",

@@ -132,10 +132,9 @@ def decode_imf_compact(responses: DataFrame) -> DataFrame:
     own = responses.where(F.upper("provider") == "IMF")
     messages = answered(own, DATA).withColumn("series", data_set["Series"])
     series = as_list(F.col("series"), f"struct<{_imf_fields(*IMF_DIMENSIONS)},Obs:variant>")
+    across_series = F.flatten(F.transform(series, _imf_observations))
     elements = messages.select(
-        "response_id",
-        "entry_id",
-        F.posexplode(F.flatten(F.transform(series, _imf_observations))).alias("obs_position", "obs"),
+        "response_id", "entry_id", F.posexplode(across_series).alias("obs_position", "obs")
     ).select("*", "obs.*")
     return valid_observations(
         elements,

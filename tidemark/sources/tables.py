@@ -46,6 +46,10 @@ class Table:
         """Whether there is a complete table to read."""
         return self._folder.has(SUCCESS) or self._is_being_rewritten()
 
+    def is_absent(self) -> bool:
+        """Whether no job has even begun to write the table."""
+        return not self._folder.has() and not self._is_being_rewritten()
+
     def read(self) -> DataFrame:
         """All rows. Stops if the table is missing, half written or short of a column."""
         return self.spark.read.schema(ddl(self.schema)).parquet(self._readable_path())
@@ -146,11 +150,14 @@ class KeyedTable(Table):
         return self._numbered_versions(self._change_paths()).drop(CHANGE_NO)
 
     def compact(self, min_changes: int = 1) -> int:
-        """Fold the changes into the main files if there are enough, and tell how many that was."""
+        """Fold the changes into the main files if there are enough, and tell how many that was.
+
+        The files are sorted by key, so that later passes can reduce each series within one task.
+        """
         count = len(self._change_paths())
         if count < min_changes:
             return 0
-        self.rewrite(lambda rows: rows)
+        self.rewrite(lambda rows: rows.orderBy(*self.key))
         return count
 
     def _add_change(self, kind: str, rows: DataFrame) -> DataFrame:

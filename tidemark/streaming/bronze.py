@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.history import count_dates
 from tidemark.operators.loading import merge_repeats
 from tidemark.sources import fred, sdmx
 from tidemark.sources.lake import Lake
@@ -25,15 +24,12 @@ def _merge_responses(
     responses: DataFrame,
     batch: str,
 ) -> None:
-    """Bronze keeps the id of each value's response, so a late batch cannot undo a newer one."""
+    """Bronze keeps the id of each value's response, so a late batch cannot undo a newer one.
+
+    A batch never reads bronze. So it logs the rows that it merged, but no totals.
+    """
     merged = bronze.upsert(merge_repeats(decode(responses), bronze.key))
-    series_key = [name for name in bronze.key if name != "obs_date"]
-    counts = (
-        merged.groupBy(*bronze.group)
-        .agg(F.count("*").alias("rows_new"))
-        .join(count_dates(bronze.versions(), series_key, bronze.group), bronze.group)
-        .selectExpr(*log_names, "rows_new", "n_dates as rows_total")
-    )
+    counts = merged.groupBy(*bronze.group).count().selectExpr(*log_names, "count as rows_new")
     lake.ingest_log.append(counts.withColumn("file_path", F.lit(bronze.path)), batch)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.history import FRED_KEY, keep_last, usable
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
 from tidemark.operators.refresh import changed_panels, recompute_changed
+from tidemark.sources.connections import NO_RESPONSE
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import FRED_ARRIVALS
 from tidemark.streaming.batches import start_merging
@@ -21,12 +22,17 @@ def stream_net_liquidity(
 ) -> StreamingQuery:
     """After each batch, the silver table is what a full build of all rows so far would give.
 
-    The three balances are kept in a table of their own. The panels that a batch touches are
-    recomputed from it, and their rows replaced from the batch's earliest date on.
+    The three balances are kept in a table of their own, which starts from bronze if the lake has
+    any. The panels that a batch touches are recomputed from it, and their rows replaced from the
+    batch's earliest date on.
     """
     is_balance = F.col("series_id").isin(*BALANCE_SERIES.values())
     build = partial(net_liquidity, units=lake.save("streams/units", units.where(is_balance)))
     balances = lake.streamed_balances
+    if lake.fred_bronze.exists() and not balances.exists():
+        earlier = lake.fred_bronze.read().where(is_balance).withColumn("obs_id", F.lit(NO_RESPONSE))
+        lake.net_liquidity.overwrite(build(earlier))
+        balances.overwrite(earlier)
 
     def merge(batch: DataFrame, _: str) -> None:
         arrived = balances.upsert(keep_last(batch, FRED_KEY, "obs_id"))
