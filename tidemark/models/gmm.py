@@ -49,14 +49,17 @@ def fit_pooled(pool: Sequences, seed: int = SEED) -> DataFrame:
 
 def refit(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Continue each panel's mixture from its parameters."""
-    numbered = models.withColumn("model_id", F.col("panel_id"))
-    return em.refit(_FAMILY, sequences, numbered).drop("model_id")
+    return em.refit(_FAMILY, sequences, _with_id(models)).drop("model_id")
 
 
 def predict(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Each row with its components' `probs` and the likeliest of them as `raw_state`."""
     results = {"raw_state": "int", "probs": VECTOR}
-    return map_rows(sequences.pair(models), _predict, results, ["panel_id"])
+    return map_rows(sequences.pair(_with_id(models)), _predict, results, ["panel_id"])
+
+
+def _with_id(models: DataFrame) -> DataFrame:
+    return models.withColumn("model_id", F.col("panel_id"))
 
 
 def _offsets(values: np.ndarray, means: np.ndarray) -> np.ndarray:

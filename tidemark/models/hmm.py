@@ -145,7 +145,7 @@ def decode(
 
 
 def _pair_with_boundaries(split: Sequences, models: DataFrame, path: bool = False) -> DataFrame:
-    """Each block with each model of its panel, and with what the other blocks mean for it."""
+    """Each block with its panel's models, and with what the other blocks mean for it."""
     summary = _SUMMARY | (_PATH_SUMMARY if path else {})
     boundaries = _BOUNDARIES | (_PATH_BOUNDARIES if path else {})
 

@@ -1,9 +1,9 @@
 """Runs array code over a table of blocks, many blocks at a time.
 
-A block is a row with the array `rows`, whose elements are a position followed by numbers. Blocks
-of similar length are stacked as the *lanes* of one array, so the cost of calling NumPy is shared
-by hundreds of panels. A block's padding depends on its own length alone, so its result does not
-depend on the blocks that it is stacked with.
+A block is a row with the array `rows`, whose elements are a time followed by numbers, and the
+array `models`. Each model with its block's rows is a *lane*. Lanes of similar length are stacked
+in one array, so the cost of calling NumPy is shared by hundreds of panels. A lane's padding
+depends on its own length alone, so its result does not depend on the others in its stack.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ _LARGEST_VALUE = 1e100
 
 @dataclass(frozen=True)
 class Lanes:
-    """Stacked blocks.
+    """A stack of lanes.
 
-    `values` is lanes x features x positions, scaled if the table has `centers` and `scales`.
+    `values` is lanes x features x positions, scaled by each model's `centers` and `scales`.
     `valid` is lanes x positions and false on padding. Other columns are found by name.
     """
 
@@ -54,38 +54,39 @@ class Lanes:
 
     def only(self, chosen: np.ndarray) -> Lanes:
         """The chosen lanes."""
-        return Lanes(self.values[chosen], self.valid[chosen], _only(self.columns, chosen))
+        columns = {name: array[chosen] for name, array in self.columns.items()}
+        return Lanes(self.values[chosen], self.valid[chosen], columns)
 
 
 def map_blocks(blocks: DataFrame, kernel: Callable[[Lanes], Arrays], results: Schema) -> DataFrame:
-    """Replace each block's `rows` by the kernel's results, which have an entry per lane."""
-    kept = [name for name in blocks.columns if name != "rows" and name not in results]
+    """One row per lane, with the kernel's results in place of `rows`."""
+    per_lane = _per_lane(blocks).drop("rows", *results)
+    kept = per_lane.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members, _, lanes in _stacks(batch):
-                yield _extended(batch.select(kept).take(members), kernel(lanes), results)
+                yield _extended(members.select(kept), kernel(lanes), results)
 
-    return blocks.mapInArrow(run, _output_schema(blocks.select(*kept), results))
+    return blocks.mapInArrow(run, _output_schema(per_lane, results))
 
 
 def map_rows(
     blocks: DataFrame, kernel: Callable[[Lanes], Arrays], results: Schema, kept: Sequence[str]
 ) -> DataFrame:
-    """Unpack each block's `rows` beside the kernel's results, which are lanes x positions."""
+    """Unpack each lane's `rows` beside the kernel's results, which are lanes x positions."""
     kept = list(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members, places, lanes in _stacks(batch):
-                unpacked = batch.select(kept).take(np.repeat(members, lanes.valid.sum(axis=1)))
-                elements = batch["rows"].values.take(places[lanes.valid])
-                for field, column in zip(elements.type, elements.flatten()):
-                    unpacked = unpacked.append_column(field.name, column)
+                owners = members.select(kept).take(lanes.valid.nonzero()[0])
+                unpacked = _with_fields(owners, batch["rows"].values.take(places[lanes.valid]))
                 per_row = {name: array[lanes.valid] for name, array in kernel(lanes).items()}
                 yield _extended(unpacked, per_row, results)
 
-    return blocks.mapInArrow(run, _output_schema(blocks.selectExpr(*kept, "inline(rows)"), results))
+    unpacked = _per_lane(blocks).selectExpr(*kept, "inline(rows)")
+    return blocks.mapInArrow(run, _output_schema(unpacked, results))
 
 
 def map_models(
@@ -107,29 +108,36 @@ def map_models(
     return summaries.groupBy(*MODEL_KEY).applyInArrow(run, schema)
 
 
+def _per_lane(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("*", "inline(models)").drop("models")
+
+
 def _output_schema(kept: DataFrame, results: Schema) -> StructType:
     return StructType([*kept.schema.toNullable(), *StructType.fromDDL(ddl(results))])
 
 
-def _stacks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, Lanes]]:
-    """Each stack's rows in the batch, the places of its elements, and its lanes."""
-    columns, offsets = _columns(batch), batch["rows"].offsets.to_numpy()
+def _stacks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Lanes]]:
+    """Each stack's lanes as rows, the places of their elements in the batch, and their arrays."""
+    owners = batch["models"].value_parent_indices().to_numpy()
+    blocks = batch.drop_columns(["rows", "models"]).take(owners)
+    per_lane = _with_fields(blocks, batch["models"].flatten())
+    offsets = batch["rows"].offsets.to_numpy()
+    starts, lengths = offsets[owners], np.diff(offsets)[owners]
     _, *numbers = batch["rows"].values.flatten()
     numbers = [each.to_numpy(zero_copy_only=False) for each in numbers]
-    lengths = np.diff(offsets)
     padded = _padded(lengths)
     for length in np.unique(padded):
         alike = np.flatnonzero(padded == length)
         count = min(len(alike), math.ceil(len(alike) * length / _ROWS_PER_STACK))
-        for members in np.array_split(alike, count):
-            position, last = np.arange(length), lengths[members, None] - 1
-            places = offsets[members, None] + np.minimum(position, last)
-            own = _only(columns, members)
+        for chosen in np.array_split(alike, count):
+            position, last = np.arange(length), lengths[chosen, None] - 1
+            places = starts[chosen, None] + np.minimum(position, last)
+            members = per_lane.take(chosen)
+            columns = _columns(members)
             values = np.stack([each[places] for each in numbers], axis=1)
-            if "centers" in own:
-                values = (values - own["centers"][..., None]) / own["scales"][..., None]
-                values = values.clip(-_LARGEST_VALUE, _LARGEST_VALUE)
-            yield members, places, Lanes(values, position <= last, own)
+            values = (values - columns["centers"][..., None]) / columns["scales"][..., None]
+            values = values.clip(-_LARGEST_VALUE, _LARGEST_VALUE)
+            yield members, places, Lanes(values, position <= last, columns)
 
 
 def _padded(lengths: np.ndarray) -> np.ndarray:
@@ -138,12 +146,14 @@ def _padded(lengths: np.ndarray) -> np.ndarray:
     return np.where(lengths <= power * 3 // 4, power * 3 // 4, power)
 
 
-def _only(columns: Arrays, chosen: np.ndarray) -> Arrays:
-    return {name: array[chosen] for name, array in columns.items()}
+def _with_fields(batch: pa.RecordBatch, structs: pa.StructArray) -> pa.RecordBatch:
+    for field, column in zip(structs.type, structs.flatten()):
+        batch = batch.append_column(field.name, column)
+    return batch
 
 
 def _columns(batch: pa.RecordBatch) -> Arrays:
-    return {name: _to_numpy(batch[name]) for name in batch.schema.names if name != "rows"}
+    return {name: _to_numpy(batch[name]) for name in batch.schema.names}
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:

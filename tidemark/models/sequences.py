@@ -17,6 +17,7 @@ from tidemark.session import materialize
 BLOCK_KEY = ["panel_id", "block"]
 
 _POOLED_PANEL = 0
+_MODELS_PER_BUNDLE = 32
 _ROWS_PER_FITTING_TASK = 250_000
 
 
@@ -112,20 +113,33 @@ class Sequences:
         return self.blocks.select("panel_id", F.inline("rows"))
 
     def pair(self, models: DataFrame) -> DataFrame:
-        """Each block with each model of its panel.
+        """Each block with its panel's `models`, in one or more rows.
 
         A split panel's models are copied to its blocks, so the join has no hot key.
         """
         if self.split_panels is None:
-            return self.blocks.join(models, "panel_id")
+            model = F.struct(*models.drop("panel_id").columns)
+            singly = models.select("panel_id", F.array(model).alias("models"))
+            return self.blocks.join(singly, "panel_id")
         copies = models.join(self.split_panels, "panel_id", "left").selectExpr(
             *models.columns, "explode(sequence(0, ifnull(n_blocks, 1) - 1)) as block"
         )
         return self.attach(copies)
 
     def attach(self, per_block: DataFrame) -> DataFrame:
-        """Each block with the rows of `per_block` that name it."""
-        return self.blocks.join(per_block.drop("n_blocks").hint("shuffle_hash"), BLOCK_KEY)
+        """Each block with the `models` in `per_block` that name it.
+
+        They are bundled, a bounded number at a time, because sending a block's rows to Python
+        costs as much as the arithmetic on them.
+        """
+        model = F.struct(*per_block.drop(*BLOCK_KEY, "n_blocks").columns)
+        bundles = (
+            per_block.repartition(*BLOCK_KEY)
+            .groupBy(*BLOCK_KEY, F.expr(f"model_id div {_MODELS_PER_BUNDLE}"))
+            .agg(F.collect_list(model).alias("models"))
+            .select(*BLOCK_KEY, "models")
+        )
+        return self.blocks.join(bundles.hint("shuffle_hash"), BLOCK_KEY)
 
     def up_to(self, n_blocks: int) -> Sequences:
         """The panels of at most `n_blocks` blocks, each joined into a whole one."""
