@@ -19,7 +19,7 @@ from tidemark.sources.schemas import GMM_FEATURES, GMM_PARAMETERS, VECTOR
 SEED = 42
 RIDGE = 1e-6
 TOLERANCE_PER_ROW = 1e-3
-MAX_ROUNDS = 100
+MAX_ITERATIONS = 100
 
 _SIZE = len(GMM_FEATURES)
 _K_MEANS_ITERATIONS = 25
@@ -127,7 +127,7 @@ def _start(lanes: Lanes) -> Arrays:
 
 _FAMILY = em.Family(
     parameters=GMM_PARAMETERS,
-    max_rounds=MAX_ROUNDS,
+    max_iterations=MAX_ITERATIONS,
     slices_per_task=16,
     start=_start,
     expect=_expect,

@@ -24,7 +24,7 @@ from tidemark.sources.schemas import HMM_FEATURES, HMM_MODELS, HMM_PARAMETERS, M
 # transition afterwards.
 SEEDS = range(42, 52)
 TOLERANCE = 1e-4
-MAX_ROUNDS = 500
+MAX_ITERATIONS = 500
 SMOOTHING = 1e-3
 
 _SIZE = len(HMM_FEATURES)
@@ -166,7 +166,7 @@ def _loosen(models: DataFrame) -> DataFrame:
 
 _FAMILY = em.Family(
     parameters=HMM_PARAMETERS,
-    max_rounds=MAX_ROUNDS,
+    max_iterations=MAX_ITERATIONS,
     slices_per_task=64,
     start=forward_backward.start,
     expect=forward_backward.expect,

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tidemark.models.scaling import complete_cases
 from tidemark.operators.slices import SLICE, SLICE_COUNT, Slices, slice_rows
-from tidemark.session import materialize
+from tidemark.session import materialize, shuffle_partitions
 
 BLOCK_KEY = ["panel_id", "block"]
 
 _POOLED_PANEL = 0
 _MODELS_PER_BUNDLE = 32
 _ROWS_PER_FITTING_TASK = 250_000
+_FITTING_TASKS_PER_PARTITION = 8
 
 
 def _pack(rows: DataFrame, grouping: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -101,7 +102,7 @@ class Sequences:
     @contextmanager
     def cached(self) -> Iterator[Sequences]:
         """The same blocks in memory, partitioned so that iterations never shuffle them."""
-        partitions = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self.blocks.sparkSession)
         blocks = self.blocks.repartition(partitions, *BLOCK_KEY).persist()
         try:
             yield replace(self, blocks=blocks)
@@ -162,8 +163,10 @@ class Sequences:
 
     def fitting_tasks(self, models_per_panel: int) -> int:
         """How many tasks to spread iterative fits over; their cost is in rows, not in bytes."""
-        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        return max(cores, self.total_rows * models_per_panel // _ROWS_PER_FITTING_TASK)
+        spark = self.blocks.sparkSession
+        wanted = self.total_rows * models_per_panel // _ROWS_PER_FITTING_TASK
+        most = _FITTING_TASKS_PER_PARTITION * shuffle_partitions(spark)
+        return max(spark.sparkContext.defaultParallelism, min(wanted, most))
 
     def _whole(self, blocks: DataFrame) -> Sequences:
         return replace(self, blocks=blocks, most_blocks=1, split_panels=None)

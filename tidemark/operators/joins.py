@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import materialize, shuffle_partitions
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -36,6 +36,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return look_up(rows, materialize(summary, "summary"), keys)
 
 
+def fan_out(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
+    """Inner-join narrow `rows` to bulky ones that many of them share.
+
+    The cost is in the output, where adaptive execution does not look, so the join is salted. The
+    bulky side is never broadcast, since Spark cannot estimate its size.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(bulky.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def search_sorted(
     rows: DataFrame, name: str, array: str, comparison: str, value: str, max_size: int
 ) -> DataFrame:

@@ -6,12 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import loading
-from tidemark.operators.catalog import fred_entries, sdmx_entries
 from tidemark.operators.history import sdmx_history, unreadable_sdmx_arrivals, usable
 from tidemark.plans.loads import land
 from tidemark.plans.workspace import Workspace
-from tidemark.sources import fred, sdmx
+from tidemark.sources import fred, loading, sdmx
+from tidemark.sources.catalog import fred_entries, sdmx_entries
 from tidemark.sources.connections import Connection, SavedResponses, fetch_outcomes
 from tidemark.sources.inputs import Inputs
 

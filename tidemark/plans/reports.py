@@ -56,7 +56,10 @@ def export_net_liquidity_csv(
 def net_liquidity_vintages(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, count: int = 4
 ) -> DataFrame:
-    """Rebuild net liquidity as it was known at the start of recent quarters, and its revision."""
+    """Rebuild net liquidity as it was known at the start of recent quarters, and its revision.
+
+    This needs every arrival with its load time, so it always reads the input history.
+    """
     work = Workspace(spark, input_dir, lake_root)
     arrivals = work.inputs.read("fred_observations")
     vintages = audits.latest_quarter_starts(arrivals, count)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tidemark.operators import liquidity
 from tidemark.operators.features import liquidity_features
 from tidemark.operators.history import FRED_KEY
-from tidemark.operators.loading import changes_to
 from tidemark.operators.refresh import changed_panels, recompute_changed
 from tidemark.plans.loads import Load, fred_feed
 from tidemark.plans.runs import Run
 from tidemark.plans.workspace import Workspace
 from tidemark.sources.connections import Connection
 from tidemark.sources.lake import export_copy
+from tidemark.sources.loading import changes_to
 from tidemark.sources.schemas import FRED_BRONZE
 from tidemark.sources.tables import Table
 

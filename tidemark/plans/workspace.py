@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
-from tidemark.operators.catalog import judge_sdmx_catalog
 from tidemark.operators.history import FRED_KEY, SDMX_KEY, fred_history, keep_last, sdmx_history
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
-from tidemark.operators.loading import without_response
 from tidemark.sources import fred
+from tidemark.sources.catalog import judge_sdmx_catalog
+from tidemark.sources.ingest_log import ADOPTED
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import Lake
+from tidemark.sources.loading import without_response
 from tidemark.sources.schemas import FRED_ARRIVALS
 
 
@@ -75,7 +76,7 @@ class Workspace:
     def adopt_log(self) -> None:
         """Take over the ingest log among the inputs, once."""
         if self.inputs.has("ingest_log"):
-            self.lake.ingest_log.append(self.inputs.read("ingest_log"), "adopted")
+            self.lake.ingest_log.append(self.inputs.read("ingest_log"), ADOPTED)
 
     def units(self, series_ids: Sequence[str] = ()) -> DataFrame:
         """The units of the given series, or of all, by the latest answer in either place."""

@@ -33,6 +33,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 

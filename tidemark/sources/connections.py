@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
 from tidemark.functions.payloads import is_json_object
+from tidemark.operators.joins import fan_out
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.schemas import RESPONSE, ddl
 
@@ -111,8 +112,7 @@ class LiveProviders:
             .repartition(self.concurrency, "url")
             .mapInArrow(download, ddl({"url": "string", "attempt": "int", **RESPONSE}))
         )
-        # Spark estimates the answers by the size of their URLs, so it must not broadcast them.
-        return requests.select(*endpoint.key, "url").join(answers.hint("merge"), "url").drop("url")
+        return fan_out(requests.select(*endpoint.key, "url"), answers, "url").drop("url")
 
     def _try_url(
         self, url: str, accept: str | None, endpoint: Endpoint

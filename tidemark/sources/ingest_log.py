@@ -10,6 +10,9 @@ from tidemark.sources.files import SUCCESS, Folder
 from tidemark.sources.schemas import INGEST_LOG, ddl, no_rows
 from tidemark.sources.tables import write_parquet
 
+# The batch that holds the rows of an older log.
+ADOPTED = "adopted"
+
 # Unnamed SDMX entries can share a dataset name, so loads also log the entry's own key.
 _SCHEMA = INGEST_LOG | {"entry_key": "string"}
 
@@ -45,3 +48,8 @@ class IngestLog:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(ddl(schema)).option("basePath", self._folder.path)
         return reader.parquet(*paths)
+
+    def latest_batch(self) -> str | None:
+        """The name of the last load that was logged here, if there is one."""
+        own = self.read().where(F.col("batch") != ADOPTED)
+        return own.agg(F.max_by("batch", "ts_utc")).first()[0]

@@ -121,8 +121,18 @@ class Lake:
 
     def keyed_tables(self) -> list[KeyedTable]:
         """The tables that take changes."""
-        names = [name for name, value in vars(Lake).items() if isinstance(value, cached_property)]
-        return [table for name in names if isinstance(table := getattr(self, name), KeyedTable)]
+        return [
+            self.fred_bronze,
+            self.sdmx_bronze,
+            self.series_units,
+            self.high_water_marks,
+            self.net_liquidity,
+            self.features,
+            self.latest_quote_scores,
+            self.current_regimes,
+            self.streamed_balances,
+            self.streamed_features,
+        ]
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table `name`, whose schema is that of `rows`, and read it back."""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.loading import merge_repeats
 from tidemark.sources import fred, sdmx
 from tidemark.sources.lake import Lake
+from tidemark.sources.loading import merge_repeats
 from tidemark.sources.tables import KeyedTable
 from tidemark.streaming.batches import start_merging
 
