@@ -7,15 +7,23 @@ import pytest
 from tests.support import settings
 from tidemark.errors import InputError
 from tidemark.models.sequences import Sequences
-from tidemark.operators.slices import SLICE_ROWS_SETTING
+from tidemark.operators import slices
 from tidemark.plans import intraday, providers, reports, series, stored_models, training
 from tidemark.plans.workspace import Workspace
 from tidemark.session import materialize, scratch_folder
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, SLICE_ROWS_SETTING: 64}
 UNSCALABLE = "SinglePartition|CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython"
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Every series needs cutting, and every size check for a broadcast fails."""
+    monkeypatch.setattr(slices, "_MOST_CUTS_TO_BROADCAST", 0)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, slices.SLICE_ROWS_SETTING: 64}
+    with settings(spark, limits):
+        yield
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -49,9 +57,17 @@ def test_net_liquidity_reads_only_its_series_and_reduces_reloads_before_shufflin
         training.standardize_features,
     ],
 )
+@pytest.mark.usefixtures("nothing_is_small")
 def test_large_inputs_need_no_broadcast_and_no_single_task(spark, inputs, plan_of, job):
-    with settings(spark, NO_BROADCASTS):
-        assert not re.search(UNSCALABLE, plan_of(job(spark, inputs)))
+    assert not re.search(UNSCALABLE, plan_of(job(spark, inputs)))
+
+
+@pytest.mark.parametrize(
+    "job", [intraday.intraday_changes, intraday.intraday_forward_fill, stored_models.regime_spells]
+)
+@pytest.mark.usefixtures("nothing_is_small")
+def test_slices_are_spread_even_after_a_join_on_their_key(spark, inputs, plan_of, job):
+    assert f"hashpartitioning({slices.SLICE}#" in plan_of(job(spark, inputs))
 
 
 def test_a_hot_panel_is_spread_over_blocks(spark):

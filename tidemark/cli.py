@@ -46,6 +46,9 @@ _JOB_MODULES = (
     streams,
 )
 
+# Wide enough that no number loses its exponent.
+_WIDEST_CELL = 60
+
 # What the options mean that are passed on to a job under their own name.
 _PLAIN_OPTIONS = {
     "lookback_days": {"type": int, "help": "stored days to fetch again, to pick up revisions"},
@@ -123,10 +126,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = options.job(spark, **job_arguments(options))
     except TidemarkError as error:
-        logger.error("%s", error, exc_info=error.__cause__)
+        foreseen = isinstance(error.__cause__, TidemarkError)
+        logger.error("%s", error, exc_info=None if foreseen else error.__cause__)
         return 1
     if options.output:
         result.write.parquet(options.output)
     elif options.show:
-        result.show(options.show)
+        result.show(options.show, truncate=_WIDEST_CELL)
     return 0

@@ -16,7 +16,8 @@ class IncompleteTableError(InputError):
 class StepFailedError(TidemarkError):
     """A step of a multi-step run failed. The cause is chained."""
 
-    def __init__(self, run_id: str, step: str):
-        super().__init__(f"run {run_id} failed in step '{step}'; start the job again to resume it")
+    def __init__(self, run_id: str, step: str, cause: Exception):
+        reason = str(cause).strip().partition("\n")[0]
+        super().__init__(f"run {run_id} failed in step '{step}' and will resume there: {reason}")
         self.run_id = run_id
         self.step = step

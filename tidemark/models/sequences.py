@@ -38,7 +38,8 @@ class Sequences:
 
     `blocks` has `panel_id`, `block` from 0, the panel's `n_blocks`, and `rows`, an array of the
     time and the features. A short panel is *whole*, a single block. A longer one is *split* into
-    blocks of about `block_rows` rows, and is listed in `split_panels`.
+    blocks of about `block_rows` rows, and is listed in `split_panels`. Cached blocks lie in a
+    fixed number of `partitions`.
     """
 
     blocks: DataFrame
@@ -48,6 +49,7 @@ class Sequences:
     block_rows: int
     most_blocks: int = 1
     split_panels: DataFrame | None = None
+    partitions: int | None = None
 
     @classmethod
     def of(
@@ -102,10 +104,10 @@ class Sequences:
     @contextmanager
     def cached(self) -> Iterator[Sequences]:
         """The same blocks in memory, partitioned so that iterations never shuffle them."""
-        partitions = shuffle_partitions(self.blocks.sparkSession)
+        partitions = self.fitting_tasks(1)
         blocks = self.blocks.repartition(partitions, *BLOCK_KEY).persist()
         try:
-            yield replace(self, blocks=blocks)
+            yield replace(self, blocks=blocks, partitions=partitions)
         finally:
             blocks.unpersist()
 
@@ -134,8 +136,9 @@ class Sequences:
         costs as much as the arithmetic on them.
         """
         model = F.struct(*per_block.drop(*BLOCK_KEY, "n_blocks").columns)
+        like_blocks = [self.partitions, *BLOCK_KEY] if self.partitions else BLOCK_KEY
         bundles = (
-            per_block.repartition(*BLOCK_KEY)
+            per_block.repartition(*like_blocks)
             .groupBy(*BLOCK_KEY, F.expr(f"model_id div {_MODELS_PER_BUNDLE}"))
             .agg(F.collect_list(model).alias("models"))
             .select(*BLOCK_KEY, "models")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ SLICE_ROWS_SETTING = "spark.tidemark.sliceRows"
 _DEFAULT_SLICE_ROWS = 8192
 _SAMPLES_PER_SLICE = 16
 
+# Up to this many cuts of 8 bytes are broadcast. Slices grow with the longest key, so more cuts
+# only come from very many long keys, and those spread evenly in an ordinary join.
+_MOST_CUTS_TO_BROADCAST = 4_000_000
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The usual length of a slice. A series of less than twice as many rows is not cut."""
@@ -56,8 +60,9 @@ class Slices:
         total_rows, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
         balanced = math.isqrt(longest * seam_rows)
         length = max(slice_rows(rows.sparkSession), balanced, _SAMPLES_PER_SLICE)
+        uncut = cls(tuple(keys), order, total_rows, length)
         if longest <= length:
-            return cls(tuple(keys), order, total_rows, length)
+            return uncut
         every = _SAMPLES_PER_SLICE
         cuts = (
             rows.where(f"{order} is not null and pmod(xxhash64({order}), {length // every}) = 0")
@@ -67,8 +72,12 @@ class Slices:
             .selectExpr(*keys, f"filter(sample, (time, i) -> (i + 1) % {every} = 0) as _cuts")
             .withColumn(SLICE_COUNT, F.size("_cuts") + 1)
         )
-        cuts, most = materialize_measuring(cuts, "cuts", F.max(SLICE_COUNT))
-        return cls(tuple(keys), order, total_rows, length, cuts if most else None, most or 1)
+        measures = F.max(SLICE_COUNT), F.sum(SLICE_COUNT)
+        cuts, (most_slices, all_slices) = materialize_measuring(cuts, "cuts", *measures)
+        if not most_slices:
+            return uncut
+        cuts = F.broadcast(cuts) if all_slices <= _MOST_CUTS_TO_BROADCAST else cuts
+        return replace(uncut, cuts=cuts, most_slices=most_slices)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `SLICE`, from 0, and its key's `SLICE_COUNT`."""
@@ -78,6 +87,10 @@ class Slices:
         placed = search_sorted(with_cuts, SLICE, "_cuts", "<=", self.order, self.most_slices - 1)
         return placed.select(*rows.columns, SLICE, SLICE_COUNT).fillna({SLICE_COUNT: 1})
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Partition by slice. Left to itself, Spark would settle for a partitioning by key."""
+        return sliced.drop(SLICE_COUNT).repartition(SLICE, *self.keys)
+
 
 def look_back(
     rows: DataFrame,
@@ -96,7 +109,7 @@ def look_back(
     in_slice = ordered([SLICE, *keys], slices.order)
     follows_cut = (F.row_number().over(in_slice) <= reach) & F.expr(f"{SLICE} > 0")
     near_end = F.isnull(F.lead(slices.order, reach).over(in_slice))
-    marked = slices.assign(rows).drop(SLICE_COUNT).withColumn("_follows_cut", follows_cut)
+    marked = slices.spread(slices.assign(rows)).withColumn("_follows_cut", follows_cut)
     seams = marked.withColumn("_near_end", near_end).where("_follows_cut or _near_end")
     inside = operator(marked, [SLICE, *keys]).where("not _follows_cut")
     across = operator(seams.drop("_near_end"), keys).where("_follows_cut")
@@ -112,7 +125,7 @@ def fill_across_slices(rows: DataFrame, slices: Slices, columns: Sequence[str])
     keys, order = slices.keys, slices.order
     if slices.cuts is None:
         return forward_fill(rows, keys, order, columns)
-    sliced = slices.assign(rows).drop(SLICE_COUNT)
+    sliced = slices.assign(rows)
     closing = sliced.groupBy(*keys, SLICE).agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in columns)
     )
@@ -125,7 +138,7 @@ def fill_across_slices(rows: DataFrame, slices: Slices, columns: Sequence[str])
             for name in columns
         ),
     )
-    opened = sliced.unionByName(opening, allowMissingColumns=True)
+    opened = slices.spread(sliced.unionByName(opening, allowMissingColumns=True))
     filled = forward_fill(opened, [SLICE, *keys], order, columns)
     return filled.where(F.isnotnull(order)).drop(SLICE)
 
@@ -139,7 +152,7 @@ def runs(rows: DataFrame, slices: Slices, column: str) -> DataFrame:
     keys, order, value = slices.keys, slices.order, F.col(column)
     if slices.cuts is None:
         return _runs_within(rows, keys, order, column)
-    pieces = _runs_within(slices.assign(rows), [SLICE, *keys], order, column)
+    pieces = _runs_within(slices.spread(slices.assign(rows)), [SLICE, *keys], order, column)
     ends = pieces.groupBy(SLICE, *keys).agg(
         F.min_by(value, "run_no").alias("_first"),
         F.max_by(value, "run_no").alias("_last"),

@@ -17,17 +17,21 @@ from tidemark.sources.schemas import HMM_FEATURES
 
 @dataclass(frozen=True)
 class Labelling:
-    """Decoded `rows` with their regimes, and the `rankings` that the regimes come from."""
+    """A model's `decoded` rows, and the `rankings` that turn their states into regimes."""
 
-    rows: DataFrame
+    decoded: DataFrame
     rankings: DataFrame
 
     @classmethod
     def of(cls, decoded: DataFrame) -> Labelling:
         """Regimes depend on all of a panel's rows, so these are stored and passed over twice."""
         decoded = materialize(decoded.drop("probs_so_far"), "decoded")
-        rankings = materialize(regimes.rank_states(decoded), "rankings")
-        return cls(regimes.relabel_states(decoded, rankings), rankings)
+        return cls(decoded, materialize(regimes.rank_states(decoded), "rankings"))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The decoded rows with their regimes."""
+        return regimes.relabel_states(self.decoded, self.rankings)
 
 
 def hmm_regime_rows(labelling: Labelling, time: str) -> DataFrame:

@@ -185,7 +185,8 @@ def latest_regimes(
 ) -> DataFrame:
     """Show each panel's most recent regimes with their probabilities."""
     labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root))
-    return latest_rows(labelling.rows, ["panel_id"], time, count).select(
+    latest = latest_rows(labelling.decoded, ["panel_id"], time, count)
+    return regimes.relabel_states(latest, labelling.rankings).select(
         "panel_id", time, "recency", "regime", *regimes.in_regime_order("probs", "p_regime_")
     )
 
@@ -193,7 +194,7 @@ def latest_regimes(
 def regime_spells(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
     """List each panel's phases of the liquidity cycle: its unbroken stretches in one regime."""
     labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root), probabilities=False)
-    spells = runs(labelling.rows, Slices.of(labelling.rows, ["panel_id"], time), "regime")
+    spells = runs(labelling.rows, Slices.of(labelling.decoded, ["panel_id"], time), "regime")
     return spells.withColumnsRenamed({"run_no": "spell_no", "next_value": "next_regime"})
 
 

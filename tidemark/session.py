@@ -64,10 +64,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, but also return an aggregate of the rows, taken in the same pass."""
-    seen = Observation()
-    return materialize(rows.observe(seen, aggregate.alias("value")), label), seen.get["value"]
+def materialize_measuring(
+    rows: DataFrame, label: str, *aggregates: Column
+) -> tuple[DataFrame, list[Any]]:
+    """Like `materialize`, but also return aggregates of the rows, taken in the same pass."""
+    seen, names = Observation(), [f"value_{place}" for place in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    stored = materialize(rows.observe(seen, *named), label)
+    return stored, [seen.get[name] for name in names]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
