@@ -9,7 +9,8 @@ from tests.support import day, input_table, rows_of
 from tidemark.operators import liquidity
 from tidemark.operators.align import align_on_panel_calendar, align_outer
 from tidemark.operators.attribution import currency_contributions
-from tidemark.operators.history import compact_arrivals, count_dates, fred_history
+from tidemark.operators.calendars import count_dates
+from tidemark.operators.history import compact_arrivals, fred_history
 
 REPOS = {2: 0.5, 3: 0.75, 4: 0.5, 5: nan, 8: 0.25, 9: 0.5, 10: 1, 11: 0.75, 12: 0.5, 16: 0.25}
 BALANCES = {

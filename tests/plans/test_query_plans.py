@@ -7,7 +7,7 @@ import pytest
 from tests.support import settings
 from tidemark.errors import InputError
 from tidemark.models.sequences import Sequences
-from tidemark.operators import slices
+from tidemark.operators import joins, slices
 from tidemark.plans import intraday, providers, reports, series, stored_models, training
 from tidemark.plans.workspace import Workspace
 from tidemark.session import materialize, scratch_folder
@@ -18,7 +18,7 @@ UNSCALABLE = "SinglePartition|CartesianProduct|NestedLoopJoin|BroadcastExchange|
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Every series needs cutting, and every size check for a broadcast fails."""
-    monkeypatch.setattr(slices, "_MOST_CUTS_TO_BROADCAST", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     limits = {"spark.sql.autoBroadcastJoinThreshold": -1, slices.SLICE_ROWS_SETTING: 64}
     with settings(spark, limits):
         yield

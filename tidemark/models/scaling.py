@@ -39,5 +39,6 @@ def standardize(rows: DataFrame, time: str, features: Sequence[str]) -> DataFram
         f"({name} - centers[{place}]) / scales[{place}] as scaled_{name}"
         for place, name in enumerate(features)
     ]
-    with_scaling = join_summary(complete, fit_scaling(complete, features), ["panel_id"])
+    scaling = fit_scaling(complete, features)
+    with_scaling = join_summary(complete, scaling, ["panel_id"], 2 * len(features))
     return with_scaling.selectExpr("panel_id", time, *scaled)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.calendars import calendars, on_calendar_days
 from tidemark.operators.history import usable
 from tidemark.operators.joins import splittable
 from tidemark.operators.slices import Slices, fill_across_slices
@@ -63,16 +64,11 @@ def align_asof(
     return filled.dropna(subset=columns)
 
 
-def _month_number(day: str) -> Column:
-    return F.year(day) * 12 + F.month(day)
-
-
 def align_on_panel_calendar(history: DataFrame) -> DataFrame:
     """Carry every series over each later date on which any series of its panel has a value.
 
     The result has the value's `age_days`, and `all_reported` once no series of the panel is
-    still to begin. A panel may have any number of series, so its calendar is joined month by
-    month, and rows are only multiplied after the last shuffle.
+    still to begin. A panel may have any number of series, so its rows never meet in one task.
     """
     series_key = ["panel_id", "series_id"]
     extents = F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
@@ -81,28 +77,17 @@ def align_on_panel_calendar(history: DataFrame) -> DataFrame:
         F.max("first_date").alias("complete_from"), F.max("last_date").alias("calendar_end")
     )
     panel_bounds = series.select(*series_key).join(splittable(panels), "panel_id")
-    months = history.groupBy("panel_id", _month_number("obs_date").alias("month")).agg(
-        F.collect_set("obs_date").alias("days")
-    )
-
     until_next = F.date_sub(F.lead("obs_date").over(ordered(series_key, "obs_date")), 1)
     spans = (
         history.withColumn("until_next", until_next)
         .join(panel_bounds, series_key)
         .withColumn("valid_to", F.coalesce("until_next", "calendar_end"))
     )
-    months_spanned = F.sequence(_month_number("obs_date"), _month_number("valid_to"))
-    day = F.col("day")
-    return (
-        spans.withColumn("month", F.explode(months_spanned))
-        .join(splittable(months), ["panel_id", "month"])
-        .withColumn("day", F.explode("days"))
-        .where(day.between(F.col("obs_date"), F.col("valid_to")))
-        .select(
-            *series_key,
-            day.alias("obs_date"),
-            "obs_value",
-            F.datediff(day, "obs_date").alias("age_days"),
-            (day >= F.col("complete_from")).alias("all_reported"),
-        )
+    calendar, day = calendars(history, ["panel_id"]), F.col("day")
+    return on_calendar_days(spans, "obs_date", "valid_to", calendar, ["panel_id"]).select(
+        *series_key,
+        day.alias("obs_date"),
+        "obs_value",
+        F.datediff(day, "obs_date").alias("age_days"),
+        (day >= F.col("complete_from")).alias("all_reported"),
     )

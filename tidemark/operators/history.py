@@ -43,17 +43,6 @@ def quote_history(arrivals: DataFrame) -> DataFrame:
     return quotes.select(*QUOTE_KEY, "obs_value")
 
 
-def count_dates(rows: DataFrame, series_key: Sequence[str], per: Sequence[str]) -> DataFrame:
-    """As `n_dates`, the distinct dates of each series, summed `per` a part of the series key.
-
-    Dates are shuffled as bit masks of 64 days, not one by one.
-    """
-    masks = rows.groupBy(*series_key, F.expr("shiftright(unix_date(obs_date), 6)")).agg(
-        F.expr("bit_or(shiftleft(1L, pmod(unix_date(obs_date), 64))) as days")
-    )
-    return masks.groupBy(*per).agg(F.expr("ifnull(sum(bit_count(days)), 0) as n_dates"))
-
-
 def compact_arrivals(arrivals: DataFrame) -> DataFrame:
     """The last usable arrival of each key, and how many `versions` of it there have been.
 

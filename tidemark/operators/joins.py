@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize, shuffle_partitions
+from tidemark.session import materialize_measuring, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_NUMBER = 8
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -26,14 +29,24 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.withColumns({name: summary.select(name).scalar() for name in summary.columns})
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Have a lookup table broadcast if its measured size allows it."""
+    return F.broadcast(lookup) if size_in_bytes <= MAX_BROADCAST_BYTES else lookup
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], numbers_per_key: int
+) -> DataFrame:
     """Like `look_up`, for a summary that was aggregated from the rows themselves.
 
-    The summary grows with the number of keys, so it is stored first and its real size decides
-    the plan. A small one is broadcast and the rows stay where they are. A large one is joined
-    across two plain shuffles, where adaptive execution splits hot keys.
+    The summary grows with the number of keys, so it is stored and counted first. A small one is
+    broadcast and the rows stay where they are. A large one is joined across two plain shuffles,
+    where adaptive execution splits hot keys.
     """
-    return look_up(rows, materialize(summary, "summary"), keys)
+    key_bytes = F.octet_length(F.concat_ws(",", *keys))
+    size = F.zeroifnull(F.sum(key_bytes + BYTES_PER_NUMBER * numbers_per_key))
+    stored, (size_in_bytes,) = materialize_measuring(summary, "summary", size)
+    return look_up(rows, broadcast_if_small(stored, size_in_bytes), keys)
 
 
 def fan_out(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:

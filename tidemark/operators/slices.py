@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import look_up, search_sorted
+from tidemark.operators.joins import BYTES_PER_NUMBER, broadcast_if_small, look_up, search_sorted
 from tidemark.operators.windows import forward_fill, ordered
 from tidemark.session import materialize_measuring
 
@@ -25,10 +25,6 @@ SLICE_ROWS_SETTING = "spark.tidemark.sliceRows"
 _DEFAULT_SLICE_ROWS = 8192
 _SAMPLES_PER_SLICE = 16
 
-# Up to this many cuts of 8 bytes are broadcast. Slices grow with the longest key, so more cuts
-# only come from very many long keys, and those spread evenly in an ordinary join.
-_MOST_CUTS_TO_BROADCAST = 4_000_000
-
 
 def slice_rows(spark: SparkSession) -> int:
     """The usual length of a slice. A series of less than twice as many rows is not cut."""
@@ -76,7 +72,8 @@ class Slices:
         cuts, (most_slices, all_slices) = materialize_measuring(cuts, "cuts", *measures)
         if not most_slices:
             return uncut
-        cuts = F.broadcast(cuts) if all_slices <= _MOST_CUTS_TO_BROADCAST else cuts
+        # Slices grow with the longest key, so too many cuts to broadcast mean that no key is hot.
+        cuts = broadcast_if_small(cuts, all_slices * BYTES_PER_NUMBER)
         return replace(uncut, cuts=cuts, most_slices=most_slices)
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def with_history_percentile(rows: DataFrame, keys: Sequence[str], column: str) -
     levels = ",".join(str(k / _GRID_CELLS) for k in range(1, _GRID_CELLS))
     grid = F.percentile_approx(column, F.expr(f"array({levels})"), _SKETCH_ACCURACY)
     sketches = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), grid.alias("_grid"))
-    found = join_summary(rows, sketches, keys)
+    found = join_summary(rows, sketches, keys, _GRID_CELLS)
     for name, comparison in (("_below", "<"), ("_upto", "<=")):
         found = search_sorted(found, name, "_grid", comparison, column, _GRID_CELLS - 1)
     share = (F.col("_below") + F.col("_upto") + 1) / (2 * _GRID_CELLS)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import next_start_date, within_bounds
 from tidemark.functions.numbers import is_finite
-from tidemark.operators.history import count_dates, keep_last
+from tidemark.operators.calendars import count_dates
+from tidemark.operators.history import keep_last
 from tidemark.operators.joins import splittable
 from tidemark.operators.windows import latest_rows
 from tidemark.sources.connections import NO_RESPONSE, OK
