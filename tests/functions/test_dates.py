@@ -1,3 +1,5 @@
+"""The malformed texts in these tests are made up."""
+
 from datetime import date, datetime
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""The malformed texts in these tests are made up."""
+
 from math import inf, nan
 
 from pyspark.sql import functions as F
@@ -46,7 +48,6 @@ def test_conversions_and_sums_give_null_instead_of_failing(spark):
 
 
 def test_a_payload_must_be_exactly_one_object(spark):
-    # The corrupted payloads are made up.
     broken = ['{"a":1', '{"a":1}x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]}', "{'a':1}", '{"a":NaN}']
     others = ['[{"a":1}]', "null", "1", '"text"', "<html></html>", "", None]
     expected = {"{}": True, ' {\n"a": [1]\n}\n': True} | dict.fromkeys(broken + others, False)

@@ -127,6 +127,7 @@ def test_rejected_entries_are_reported_and_skipped(spark, given, lake_root, capl
 
 
 def test_unreadable_rows_are_set_aside_with_the_field_that_failed(spark, given, lake_root):
+    # The unreadable texts are made up.
     texts = [("2024", "1"), ("2024-W01", "1"), ("2024", "n/a"), (None, None)]
     rows = [
         {"obs_id": n, "entry_id": 1, "series_key": "A", "period_text": period, "value_text": value}

@@ -1,6 +1,9 @@
-"""Decoding and downloading. The payloads and the API key are made up for these tests."""
+"""Decoding and downloading. The payloads are made up for these tests."""
 
+import io
 import json
+import urllib.error
+import urllib.request
 from dataclasses import replace
 from datetime import date
 
@@ -11,9 +14,10 @@ from tests.support import day, fred_payload, input_table, rows_of, write_inputs
 from tidemark.errors import InputError
 from tidemark.plans import ingest, providers
 from tidemark.sources import fred, sdmx
-from tidemark.sources.connections import LiveProviders
+from tidemark.sources.connections import LiveProviders, http_get
 from tidemark.sources.lake import Lake
 
+# Made up for the tests; no provider knows it.
 KEY = "made-up-key"
 
 
@@ -153,3 +157,13 @@ def test_a_live_load_fills_bronze_and_stores_the_key_nowhere(spark, catalogs, li
 def test_fred_is_not_asked_without_a_key(spark, catalogs, live):
     with pytest.raises(InputError, match="FRED_API_KEY"):
         providers.fetch_fred(spark, catalogs, connection=replace(live, api_key=""))
+
+
+def test_the_default_transport_returns_refusals_like_answers(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.get_header("Accept"), timeout) == ("text/json", 7)
+        raise urllib.error.HTTPError(request.full_url, 429, "slow down", {}, io.BytesIO(b"later"))
+
+    assert http_get("data:,%EF%BB%BF{}", {}, 7)[1] == "{}"
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert http_get("https://example.org", {"Accept": "text/json"}, 7) == (429, "later")
