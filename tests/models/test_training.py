@@ -15,6 +15,8 @@ from tidemark.sources.schemas import GMM_FEATURES, HMM_FEATURES
 PANEL_SIZES = {1: 1500, 2: 400, 3: 45}
 SMALLEST_SLICES = {SLICE_ROWS_SETTING: 16}
 
+TRAINING_JOBS = [training.train_regimes_gmm, training.train_regimes_hmm, training.gmm_fit_pooled]
+
 
 def planted_regimes(panel_id):
     size = PANEL_SIZES[panel_id]
@@ -41,9 +43,7 @@ def in_order(labelled):
     return labelled.toPandas().sort_values(["panel_id", "observed_at"], ignore_index=True)
 
 
-@pytest.mark.parametrize(
-    "job", [training.train_regimes_gmm, training.train_regimes_hmm, training.gmm_fit_pooled]
-)
+@pytest.mark.parametrize("job", TRAINING_JOBS)
 def test_planted_regimes_are_recovered_within_and_across_tasks(spark, planted, job):
     with settings(spark, SMALLEST_SLICES):
         labelled = in_order(job(spark, planted))
@@ -136,9 +136,15 @@ def test_a_fit_depends_on_neither_row_order_nor_other_panels(spark, inputs, rest
     assert_same(again, restarts.where(f"panel_id = {panel_id}"), tolerance=0)
 
 
-@pytest.mark.parametrize(
-    "job", [training.train_regimes_gmm, training.train_regimes_hmm, training.gmm_fit_pooled]
-)
+@pytest.mark.parametrize("job", TRAINING_JOBS)
 def test_fewer_than_three_rows_give_no_regimes(spark, tmp_path, job):
     folder = write_inputs(tmp_path, regime_features=feature_rows(1, np.eye(2, 6)))
     assert job(spark, folder).isEmpty()
+
+
+@pytest.mark.parametrize("job", [*TRAINING_JOBS, training.standardize_features])
+def test_an_absurd_value_neither_fails_the_job_nor_loses_its_panel(spark, tmp_path, job):
+    values = np.random.default_rng(0).normal(size=(20, 6))
+    values[[3, 9], 0] = 1e300, -1.7e308
+    labelled = in_order(job(spark, write_inputs(tmp_path, regime_features=feature_rows(1, values))))
+    assert len(labelled) == 20 and np.isfinite(labelled.select_dtypes("number")).all(axis=None)

@@ -91,6 +91,12 @@ def test_a_large_level_costs_no_precision(rows):
     assert scored.low.notna().any() and scored.low.equals(scored.high)
 
 
+def test_a_deviation_that_overflows_gives_no_zscore(rows):
+    huge = rows.withColumn("value", rows.value * 1e200)
+    zscores = {"z": rolling.rolling_zscore("value", 3)}
+    assert rolling.with_rolling(huge, ["key"], "time", zscores).where("z is not null").isEmpty()
+
+
 def test_filling_crosses_any_number_of_empty_slices(series, rows, slices):
     filled = fill_across_slices(rows, slices, ["value"])
     assert_columns(filled, value=series.groupby("key").value.ffill())

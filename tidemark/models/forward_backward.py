@@ -18,8 +18,7 @@ MIN_VARIANCE = 1e-2
 # Training can drive a transition to zero. Counting it as this keeps every product above zero.
 _MIN_TRANSITION = 1e-140
 
-_K_MEANS_ITERATIONS = 10
-_START_STICKINESS = 0.8
+_START_STICKINESS = 0.95
 
 
 def log_emissions(lanes: Lanes) -> np.ndarray:
@@ -101,15 +100,19 @@ def link(blocks: Arrays) -> Arrays:
 
 
 def start(lanes: Lanes) -> Arrays:
-    """Starting parameters: cluster centres as means, and seeded transitions that tend to stay."""
-    means, _ = em.cluster(lanes, _K_MEANS_ITERATIONS)
+    """Starting parameters: rough clusters as states, and seeded transitions that tend to stay.
+
+    Clusters that had converged would be the same for most seeds, and restarts would gain little.
+    """
+    means, members = em.cluster(lanes, iterations=1)
+    squares = members @ np.square(lanes.values).mT / members.sum(axis=2, keepdims=True).clip(min=1)
     generators = (np.random.default_rng([seed, 1]) for seed in lanes["model_id"])
     random_moves = np.array([each.dirichlet(np.ones(STATES), STATES) for each in generators])
     return {
         "start_probs": np.full((len(lanes), STATES), 1 / STATES),
         "transitions": _START_STICKINESS * np.eye(STATES) + (1 - _START_STICKINESS) * random_moves,
         "means": means,
-        "variances": np.ones_like(means),
+        "variances": np.maximum(squares - means * means, MIN_VARIANCE),
     }
 
 

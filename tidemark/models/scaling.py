@@ -16,19 +16,25 @@ def complete_cases(rows: DataFrame, time: str, features: Sequence[str]) -> DataF
     return rows.where(all_finite(features)).select("panel_id", time, *features)
 
 
+def _without_overflow(aggregate: str, name: str) -> str:
+    """One absurd value would make the squares infinite, so such a panel is measured shrunk."""
+    absurd = f"greatest(-min({name}), max({name})) > 1e100"
+    return f"if({absurd}, {aggregate}({name} * 1e-200) * 1e200, {aggregate}({name}))"
+
+
 def fit_scaling(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each panel's means as `centers` and population deviations as `scales`.
 
     A constant feature gets its own value and a scale of 1, so that it becomes exactly 0.
     """
-    centers = (f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in features)
-    scales = (
-        f"if(min({name}) = max({name}) or stddev_pop({name}) = 0, 1, stddev_pop({name}))"
-        for name in features
-    )
+    centers, scales = [], []
+    for name in features:
+        mean, deviation = _without_overflow("avg", name), _without_overflow("stddev_pop", name)
+        constant = f"min({name}) = max({name})"
+        centers.append(F.expr(f"if({constant}, min({name}), {mean})"))
+        scales.append(F.expr(f"if({constant} or {deviation} = 0, 1, {deviation})"))
     return rows.groupBy("panel_id").agg(
-        F.array(*map(F.expr, centers)).alias("centers"),
-        F.array(*map(F.expr, scales)).alias("scales"),
+        F.array(*centers).alias("centers"), F.array(*scales).alias("scales")
     )
 
 
