@@ -1,8 +1,13 @@
+import json
+from functools import partial
 from pathlib import Path
+from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from tests.support import day
 from tidemark import cli
 from tidemark.sources.connections import LiveProviders
 
@@ -18,6 +23,39 @@ def test_a_job_runs_alone_and_prints_some_rows(inputs, lake_root, capsys):
     assert "Millones" in set(pd.read_parquet(f"{lake_root}/reports/unrecognized_units").units)
 
 
+def providers_on(today):
+    """A transport that serves made-up random walks up to day `today`, in place of the network."""
+    dates = [str(day(number)) for number in range(1, today + 1)]
+
+    def transport(url, headers, timeout):
+        query = dict(parse_qsl(urlsplit(url).query))
+        if "/observations" not in url:
+            return 200, '{"seriess": [{"units": "Billions of Dollars"}]}'
+        steps = np.random.default_rng(list(query["series_id"].encode())).normal(size=today)
+        observations = [
+            {"date": when, "value": value}
+            for when, value in zip(dates, 1000 + steps.cumsum())
+            if when >= query.get("observation_start", "")
+        ]
+        return 200, json.dumps({"observations": observations})
+
+    return transport
+
+
+def test_the_quick_start_needs_nothing_but_the_example_catalogs(lake_root, tmp_path, monkeypatch):
+    folders = ["--inputs", str(ROOT / "examples/inputs"), "--lake", lake_root]
+    for job, today in (("first-build", 300), ("weekly-update", 307)):
+        # The key is made up.
+        offline = partial(LiveProviders, "made-up-key", transport=providers_on(today))
+        monkeypatch.setattr(cli, "LiveProviders", offline)
+        assert cli.main([job, *folders, "--live"]) == 0
+        assert len(pd.read_parquet(f"{lake_root}/models/regimes_hmm")) == today - 252
+
+    assert cli.main(["latest-net-liquidity", *folders, "--output", str(tmp_path / "latest")]) == 0
+    latest = pd.read_parquet(tmp_path / "latest")
+    assert latest.obs_date.max() == day(307) and latest.walcl.between(900_000, 1_100_000).all()
+
+
 def test_the_example_catalogs_are_valid(lake_root, tmp_path):
     folders = ["--inputs", str(ROOT / "examples/inputs"), "--lake", lake_root]
     assert cli.main(["validate-catalog", *folders, "--output", str(tmp_path / "result")]) == 0

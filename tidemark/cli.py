@@ -25,7 +25,7 @@ from tidemark.plans import (
     upkeep,
 )
 from tidemark.session import build_session
-from tidemark.sources.connections import LiveProviders
+from tidemark.sources.connections import CONCURRENCY, LiveProviders
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         add("--lake", dest="lake_root", required=True, help="folder of the output tables")
     if "connection" in parameters:
         add("--live", action="store_true", help="download, with the key in FRED_API_KEY")
-        add("--concurrency", type=int, default=LiveProviders.concurrency, help="requests at a time")
+        add("--concurrency", type=int, default=CONCURRENCY, help="requests at a time")
     if "landing" in parameters:
         add("--landing", required=True, help="folder into which files are delivered")
         add("--interval", help="keep running, with a batch every '10 minutes' or the like")

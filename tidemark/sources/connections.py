@@ -25,6 +25,7 @@ from tidemark.sources.inputs import Inputs
 from tidemark.sources.schemas import RESPONSE, ddl
 
 OK = HTTPStatus.OK.value
+CONCURRENCY = 4
 
 # The response id of a row that came from no response, so that every answer supersedes it.
 NO_RESPONSE = -(2**63)
@@ -93,7 +94,7 @@ class LiveProviders:
     """
 
     api_key: str = field(default_factory=lambda: os.environ.get("FRED_API_KEY", ""), repr=False)
-    concurrency: int = 4
+    concurrency: int = CONCURRENCY
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
