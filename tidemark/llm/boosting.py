@@ -9,6 +9,7 @@ See Friedman, "Greedy function approximation", 2001, and Ke and others, "LightGB
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,10 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the forest, and what keeps it from fitting noise."""
+    """The size of the forest, and what keeps it from fitting noise.
+
+    Each tree sees only a seeded `feature_share` of the features, so that no verdict hangs on one.
+    """
 
     trees: int = 100
     depth: int = 4
@@ -24,6 +28,8 @@ class BoostingSettings:
     bins: int = 128
     min_leaf_rows: int = 5
     ridge: float = 5.0
+    feature_share: float = 0.6
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,12 +67,15 @@ def fit_forest(
     edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
     binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
     margins, everyone = np.full(len(rows), forest.bias), np.arange(len(rows))
+    random, offered = np.random.default_rng(settings.seed), math.ceil(settings.feature_share * len(edges))
     for tree in range(settings.trees):
+        own = random.permutation(len(edges))[:offered]
         predicted = _logistic(margins)
         gradients, hessians = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(len(rows), np.int64)
         for width in (2**level for level in range(settings.depth)):
-            features, bins = _best_splits(binned, nodes, width, gradients, hessians, settings)
+            chosen, bins = _best_splits(binned[own], nodes, width, gradients, hessians, settings)
+            features = own[chosen]
             forest.features[tree, width - 1 : 2 * width - 1] = features
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, bins]
             nodes = 2 * nodes + (binned[features[nodes], everyone] > bins[nodes])
