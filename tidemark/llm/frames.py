@@ -35,9 +35,14 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def text_as_bytes(name: str) -> Column:
+    """The bytes of the text column exactly as they are stored, none for null."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """Identifies a document even if its id is null or shared. Repeated rows get the same key."""
-    content = F.xxhash64(text_or_empty(text_column))
+    content = F.xxhash64(F.col(text_column))
     return F.struct(F.col(id_column).alias("id"), content.alias("content")).alias("row_key")
 
 

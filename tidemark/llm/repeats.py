@@ -13,8 +13,6 @@ See Lee and others, "Deduplicating training data makes language models better",
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import bwt
 from tidemark.llm.batches import offsets_of, ranges, text_bytes
-from tidemark.llm.frames import attach, row_key, spare_name, stored_lookup, text_or_empty
+from tidemark.llm.frames import attach, row_key, spare_name, stored_lookup, text_as_bytes
 from tidemark.llm.segments import DIGEST_BYTES, first_slack, narrowed, shared_segments
 from tidemark.session import materialize, materialize_measuring, shuffle_partitions
 
@@ -30,6 +28,8 @@ MIN_BYTES = 400
 BUCKET_SYMBOLS = 2**18
 SHARDS = 2
 
+# A transform is mostly runs, which an entropy coder packs far better than a shuffle does.
+_CODEC = "zstd"
 _SPANS = "array<struct<start: int, end: int>>"
 _SHARD = (
     "bucket long, shard long, preceding binary,"
@@ -53,11 +53,10 @@ def remove_repeats(
     why the rest is binary. Null, empty and shorter texts have no spans, and an empty table stays
     empty. `bucket_symbols` and `shards` size the tasks and do not change the result.
     """
-    key, text = row_key(id_column, text_column), text_or_empty(text_column)
-    segments = shared_segments(docs.select(key, text.alias("text")), min_bytes)
-    places, strings, symbols = _uncrowded(segments, first_slack(min_bytes), bucket_symbols)
-    repeats = _repeated_windows(strings, symbols // bucket_symbols + 1, shards)
-    covered = places.join(stored_lookup(repeats, "repeats"), "segment").select(
+    key, text = row_key(id_column, text_column), text_as_bytes(text_column)
+    places, segments = shared_segments(docs.select(key, text.alias("text")), min_bytes)
+    repeats = _repeated_windows(segments, first_slack(min_bytes), bucket_symbols, shards)
+    covered = places.join(repeats, "segment").select(
         "row_key",
         F.struct(
             (F.col("start") + F.col("first")).alias("start"),
@@ -70,42 +69,36 @@ def remove_repeats(
     found = spare_name(docs, "_found")
     marked = attach(docs, key, stored_lookup(spans, "spans", 32 * F.size("spans")), found)
     removed = F.coalesce(F.col(found)["spans"], F.array().cast(_SPANS))
-    kept = _outside(text.cast("binary"), removed)
+    kept = _outside(text, removed)
     return marked.withColumns({"removed_spans": removed, "kept_bytes": kept}).drop(found)
 
 
-def _uncrowded(segments: DataFrame, slack: int, limit: int) -> tuple[DataFrame, DataFrame, int]:
-    """Narrow segments until the distinct ones of no core hold more than `limit` symbols.
+def _repeated_windows(segments: DataFrame, slack: int, limit: int, shards: int) -> DataFrame:
+    """For each `segment`, the runs from its `first` to its `last` repeated window.
 
-    Returns where segments occur, the distinct ones with their `copies`, and their total symbols.
+    The segments of a core that has more than `limit` symbols are narrowed and searched on their
+    own. Each narrowing divides the slack, and without slack no core is crowded.
     """
-    lead = F.octet_length("left")
-    content = F.concat("core", lead.cast("string").cast("binary"), F.lit(b":"), "left", "right")
-    segment = F.substring(F.unhex(F.sha2(content, 256)), 1, DIGEST_BYTES).alias("segment")
-    size = F.zeroifnull(F.sum(lead + F.octet_length("right") + DIGEST_BYTES + 1))
-    places, strings, total = [], [], 0
-    while True:
-        segments = materialize(segments, "segments")
-        counted = segments.groupBy("core", "left", "right").agg(F.count("*").alias("copies"))
-        counted, (symbols,) = materialize_measuring(counted, "distinct-segments", size)
-        sizes = counted.groupBy("core").agg(size.alias("size"), F.count("*").alias("strings"))
-        crowded = sizes.where((F.col("size") > limit) & (F.col("strings") > 1)).select("core")
-        crowded = stored_lookup(crowded, "crowded-cores")
-        settled = counted.join(crowded, "core", "left_anti")
-        strings.append(settled.select("*", segment, F.lit(slack + DIGEST_BYTES).alias("width")))
-        places.append(segments.select("row_key", "start", segment))
-        total += symbols
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, places), reduce(DataFrame.union, strings), total
-        segments, slack = narrowed(segments.join(crowded, "core", "left_semi"), slack)
-
-
-def _repeated_windows(strings: DataFrame, buckets: int, shards: int) -> DataFrame:
-    """For each `segment`, the runs from its `first` to its `last` repeated window."""
-    tasks = shuffle_partitions(strings.sparkSession)
-    dealt = strings.withColumns(
-        {"bucket": F.pmod(F.xxhash64("core"), buckets), "shard": F.pmod(F.xxhash64("segment"), shards)}
-    )
+    size = F.sum(F.octet_length("left") + F.octet_length("right") + DIGEST_BYTES + 1)
+    segments, (symbols,) = materialize_measuring(segments, "segments", F.zeroifnull(size))
+    sizes = segments.groupBy("core").agg(size.alias("size"), F.count("*").alias("strings"))
+    crowded = sizes.where((F.col("size") > limit) & (F.col("strings") > 1)).select("core")
+    crowded = stored_lookup(crowded, "crowded-cores")
+    settled = segments.join(crowded, "core", "left_anti")
+    repeats = _search(settled, slack + DIGEST_BYTES, symbols // limit + 1, shards)
+    if not crowded.isEmpty():
+        pieces, slack = narrowed(segments.join(crowded, "core", "left_semi").distinct(), slack)
+        distinct = pieces.groupBy("segment", "core", "left", "right").agg(F.expr("sum(copies) copies"))
+        within = pieces.join(_repeated_windows(distinct, slack, limit, shards), "segment")
+        repeats = repeats.union(within.selectExpr("whole", "start + first", "start + last"))
+    return materialize(repeats.distinct(), "repeats")
+
+
+def _search(segments: DataFrame, width: int, buckets: int, shards: int) -> DataFrame:
+    """Build the transforms of all shards, and merge them by bucket. A window is `width` symbols."""
+    tasks = shuffle_partitions(segments.sparkSession)
+    bucket, shard = F.pmod(F.xxhash64("core"), buckets), F.pmod(F.xxhash64("segment"), shards)
+    dealt = segments.withColumns({"bucket": bucket, "shard": shard, "width": F.lit(width)})
     by_shard = dealt.repartition(tasks, "bucket", "shard").groupBy("bucket", "shard")
     by_bucket = by_shard.applyInArrow(_build, _SHARD).repartition(tasks, "bucket").groupBy("bucket")
     return by_bucket.applyInArrow(_merge, "segment binary, first int, last int")
@@ -132,7 +125,7 @@ def _build(segments: pa.Table) -> pa.Table:
         {
             "bucket": segments["bucket"][:1],
             "shard": segments["shard"][:1],
-            "preceding": [bwt.transform(symbols).tobytes()],
+            "preceding": [pa.compress(bwt.transform(symbols), _CODEC, asbytes=True)],
             "strings": pa.ListArray.from_arrays([0, len(strings)], strings),
         }
     )
@@ -140,7 +133,8 @@ def _build(segments: pa.Table) -> pa.Table:
 
 def _merge(built: pa.Table) -> pa.Table:
     """Merge a bucket's shards and read its repeated windows off the common prefixes."""
-    shards = [bwt.Shard(np.frombuffer(blob.as_buffer(), np.uint16)) for blob in built["preceding"]]
+    blobs = (pa.input_stream(blob.as_buffer(), _CODEC).read() for blob in built["preceding"])
+    shards = [bwt.Shard(np.frombuffer(blob, np.uint16)) for blob in blobs]
     strings = built["strings"].combine_chunks().flatten()
     copies, lengths, widths = (field.to_numpy() for field in strings.flatten()[1:])
     interleave, common = bwt.merge(shards, int(widths.max()))

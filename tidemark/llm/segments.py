@@ -2,8 +2,8 @@
 
 Each window has a *core*: of its substrings that are `slack` bytes shorter, the one with the lowest
 hash. Equal windows have the same core at the same place, and neighbouring windows mostly share
-theirs. A *segment* is a run of windows with one core. It is kept as the core's digest, the bytes
-to its `left` and `right`, and the `start` of its first window. A core that the corpus holds only
+theirs. A *segment* is a run of windows with one core. It is named by a digest of its bytes, and
+kept as the core's digest and the bytes to its `left` and `right`. A core that the corpus holds only
 once cannot lie in a repeat, so leaving its segment out loses nothing.
 
 See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003.
@@ -19,46 +19,57 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import run_starts, struct_of, text_bytes, text_udf, utf8
-from tidemark.llm.frames import stored_lookup
+from tidemark.llm.batches import offsets_of, run_starts, struct_of, text_bytes, text_udf
+from tidemark.operators.joins import splittable
 from tidemark.session import materialize
 
 DIGEST_BYTES = 16
 # A core can lie at up to this many places in its window. Narrowing divides that by the fan-out.
-MAX_CORE_PLACES = 128
-FAN_OUT = 8
+MAX_CORE_PLACES = 256
+FAN_OUT = 16
 
 _WINDOWS_AT_ONCE = 2**15
 _BASE = 0x9E3779B97F4A7C15
-_RUN = {"hash": pa.int64(), "start": pa.int32(), "lead": pa.int16(), "windows": pa.int16()}
-_SEGMENT = {"start": pa.int32(), "core": pa.binary(), "left": pa.binary(), "right": pa.binary()}
+_PLACE = {"start": pa.int32(), "lead": pa.int16(), "windows": pa.int16()}
+_RUNS = pa.list_(pa.struct({"hash": pa.int64(), "segment": pa.binary(), **_PLACE}))
+_PARTS = dict.fromkeys(["core", "left", "right"], pa.binary())
+_SEGMENTS = pa.list_(pa.struct({"segment": pa.binary(), "copies": pa.int64(), **_PARTS}))
 
 
 def first_slack(length: int) -> int:
     """By how many bytes a core is shorter than its window: one less than a power of two."""
-    return min(MAX_CORE_PLACES, 2 ** max((length // 3).bit_length() - 1, 0)) - 1
+    return min(MAX_CORE_PLACES, 2 ** max((2 * length // 3).bit_length() - 1, 0)) - 1
 
 
-def shared_segments(texts: DataFrame, length: int) -> DataFrame:
-    """The segments of `texts` (row_key, text) whose core may occur more than once."""
+def shared_segments(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The segments of binary `texts` (row_key, text) whose core may occur more than once.
+
+    Returns the `start` of each occurrence, and each distinct segment with its number of `copies`.
+    Only one occurrence is cut out of its text. All these tables grow with the corpus, so none of
+    them is broadcast.
+    """
     slack = first_slack(length)
-    find_runs = text_udf(lambda part: _runs(part, length, slack), pa.list_(pa.struct(_RUN)))
+    find_runs = text_udf(lambda part: _runs(part, length, slack), _RUNS)
     runs = texts.select("row_key", find_runs("text").alias("runs"))
     runs = materialize(runs.select("row_key", F.inline("runs")), "runs")
-    shared = runs.groupBy("hash").count().where("count > 1").select("hash")
+    shared = splittable(runs.groupBy("hash").count().where("count > 1").select("hash"))
+    places = materialize(runs.join(shared, "hash", "left_semi").drop("hash"), "shared-runs")
+
+    example = F.min(F.struct("row_key", *_PLACE)).alias("example")
     wanted = (
-        runs.join(stored_lookup(shared, "shared-cores"), "hash", "left_semi")
+        places.groupBy("segment")
+        .agg(F.count("*").alias("copies"), example)
+        .select("segment", "copies", "example.*")
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "lead", "windows")).alias("runs"))
+        .agg(F.collect_list(F.struct("segment", "copies", *_PLACE)).alias("runs"))
     )
-    holders = texts.join(stored_lookup(wanted, "shared-runs", 40 * F.size("runs")), "row_key")
-    cut = text_udf(lambda *part: _cut(*part, length, slack), pa.list_(pa.struct(_SEGMENT)))
-    found = holders.select("row_key", cut("text", "runs").alias("segments"))
-    return found.select("row_key", F.inline("segments"))
+    cut = text_udf(lambda *part: _cut(*part, length, slack), _SEGMENTS)
+    found = texts.join(splittable(wanted), "row_key").select(cut("text", "runs").alias("segments"))
+    return places.select("segment", "row_key", "start"), found.select(F.inline("segments"))
 
 
 def narrowed(segments: DataFrame, slack: int) -> tuple[DataFrame, int]:
-    """The same windows as segments with longer cores, and the slack that is left.
+    """Segments with longer cores, each with its `start` in a `whole`, and the slack that is left.
 
     Windows that hold the core at about the same place also share the bytes next to it. These
     join the core, which parts the segments of a crowded core by their surroundings. Without any
@@ -70,15 +81,11 @@ def narrowed(segments: DataFrame, slack: int) -> tuple[DataFrame, int]:
     def piece(before: Column) -> Column:
         after = slack + 1 - step - before
         skipped = F.greatest(lead - before - step + 1, F.lit(0))
-        core = F.concat(
-            before.cast("string").cast("binary"),
-            F.substring("left", lead - before + 1, before),
-            "core",
-            F.substring("right", 1, after),
-        )
+        joining = F.substring("left", lead - before + 1, before), F.substring("right", 1, after)
+        core = _digest("core", *joining)
         return F.struct(
-            (F.col("start") + skipped).alias("start"),
-            F.substring(F.unhex(F.sha2(core, 256)), 1, DIGEST_BYTES).alias("core"),
+            skipped.alias("start"),
+            core.alias("core"),
             F.substring("left", skipped + 1, lead - before - skipped).alias("left"),
             F.substring("right", after + 1, F.lit(step - 1)).alias("right"),
         )
@@ -87,7 +94,13 @@ def narrowed(segments: DataFrame, slack: int) -> tuple[DataFrame, int]:
         F.sequence(F.lit(0), F.lit(slack), F.lit(step)),
         lambda before: (before <= lead) & (slack + 1 - step - before <= trail),
     )
-    return segments.select("row_key", F.inline(F.transform(befores, piece))), step - 1
+    whole = F.col("segment").alias("whole")
+    pieces = segments.select(whole, "copies", F.inline(F.transform(befores, piece)))
+    return pieces.withColumn("segment", _digest("left", "core", "right")), step - 1
+
+
+def _digest(*parts: Column | str) -> Column:
+    return F.substring(F.unhex(F.sha2(F.concat_ws(":", *map(F.hex, parts)), 256)), 1, DIGEST_BYTES)
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -128,19 +141,34 @@ def _runs(texts: pa.Array, length: int, slack: int) -> pa.Array:
     counts = np.minimum(np.append(starts, len(data))[1:], offsets[owners + 1] - length + 1) - starts
     starts, owners, counts = starts[counts > 0], owners[counts > 0], counts[counts > 0]
     run = np.searchsorted(windows, starts, "right") - 1
+    whole, extents = data.tobytes(), zip(starts.tolist(), (starts + counts + length - 1).tolist())
     found = struct_of(
-        hash=hashes[run], start=starts - offsets[owners], lead=cores[run] - starts, windows=counts
+        hash=hashes[run],
+        segment=pa.array([xxhash.xxh3_128_digest(whole[a:b]) for a, b in extents], pa.binary()),
+        start=starts - offsets[owners],
+        lead=cores[run] - starts,
+        windows=counts,
     )
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), found)
 
 
 def _cut(texts: pa.Array, runs: pa.Array, length: int, slack: int) -> pa.Array:
     """Per text, the segments of the given runs."""
+    data, offsets = text_bytes(texts)
+    segment, copies, *place = runs.flatten().flatten()
+    start, lead, windows = (column.to_numpy().astype(np.int64) for column in place)
+    per_text = runs.value_lengths().to_numpy()
+    start += np.repeat(offsets[:-1], per_text)
+    whole, core, right = data.tobytes(), start + lead, start + lead + length - slack
 
-    def segment(text: bytes, start: int, lead: int, windows: int) -> tuple:
-        core, right, end = start + lead, start + lead + length - slack, start + windows - 1 + length
-        return start, xxhash.xxh3_128_digest(text[core:right]), text[start:core], text[right:end]
+    def between(firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [whole[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
 
-    found = zip(utf8(texts), runs.to_pylist())
-    segments = [[segment(text, **run) for run in own] for text, own in found]
-    return pa.array(segments, pa.list_(pa.struct(_SEGMENT)))
+    found = struct_of(
+        segment=segment,
+        copies=copies,
+        core=pa.array(list(map(xxhash.xxh3_128_digest, between(core, right)))),
+        left=pa.array(between(start, core)),
+        right=pa.array(between(right, start + windows - 1 + length)),
+    )
+    return pa.ListArray.from_arrays(offsets_of(per_text), found)
