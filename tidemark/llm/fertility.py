@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from tidemark.llm import text_statistics as statistics
 from tidemark.llm.batches import offsets_of, ranges, run_starts, struct_of, text_udf, utf8
 from tidemark.llm.frames import attach, spare_name, stored_lookup, text_or_empty, with_fields
-from tidemark.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, split_words
+from tidemark.llm.vocabularies import (
+    REMEMBERED_WORDS,
+    ByteLevelVocabulary,
+    PieceVocabulary,
+    split_words,
+)
 from tidemark.session import materialize
 
 # Entropy is averaged over stretches of this many tokens, so that it does not depend on length.
@@ -76,7 +81,10 @@ def measure_fertility(
     of fallback bytes and the entropy (0 to 1) are those of the SentencePiece model. Each row is
     measured on its own. A null or empty text gets zeros and the script NONE.
     """
-    vocabularies = PieceVocabulary(piece_model), ByteLevelVocabulary(byte_model)
+    vocabularies = (
+        PieceVocabulary(piece_model, remembered_words=REMEMBERED_WORDS // 2),
+        ByteLevelVocabulary(byte_model, remembered_words=REMEMBERED_WORDS // 2),
+    )
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
     fields = {**dict.fromkeys(COUNTS, pa.int64()), **dict.fromkeys(MEASURES, pa.float64())}
     returns = pa.struct({**fields, "script": pa.string()})

@@ -154,7 +154,7 @@ def write_token_store(
         filesystem.create_dir(f"{path}/{folder}")
     vocabulary = vocabulary or ByteLevelVocabulary()
 
-    texts = docs.select(F.col(key_column).alias("key"), text_or_empty(text_column).alias("text"))
+    texts = docs.select(F.col(key_column).alias("key"), F.col(text_column).alias("text"))
     places = materialize(_write_shards(texts, root, vocabulary, end_id), "token-places")
     # These lists have one entry for each file, not for each document.
     files = places.groupBy("task", "file").agg(F.sum("n_tokens"), F.count("key")).collect()
@@ -185,7 +185,8 @@ def _write_shards(
                     name = f"shards/{batch['task'][0].as_py():06d}-{uuid.uuid4().hex}.bin"
                     file = stack.enter_context(_writer(root, name))
                 for some in slices_by_size(text_bytes(batch["text"])[1], SLICE_BYTES):
-                    ids, offsets = shared.value.encode(split_words(batch["text"][some]))
+                    words = split_words(batch["text"][some], byte_level=True)
+                    ids, offsets = shared.value.encode(words)
                     ids = np.insert(ids, offsets[1:], end_id)
                     file.write(ids.astype(ids.dtype.newbyteorder("<"), copy=False))
                     counts = np.diff(offsets).astype(np.int32) + 1
@@ -201,7 +202,9 @@ def _write_shards(
                     written += len(ids)
 
     ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange("key", "tie")
-    ordered = ordered.sortWithinPartitions("key", "tie").withColumn("task", F.spark_partition_id())
+    ordered = ordered.sortWithinPartitions("key", "tie").select(
+        "key", text_or_empty("text").alias("text"), F.spark_partition_id().alias("task")
+    )
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     return ordered.mapInArrow(write, f"{key}, task int, file string, offset long, n_tokens int")
 

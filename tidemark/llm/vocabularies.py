@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from abc import ABC, abstractmethod
 from array import array
 from functools import cached_property
@@ -26,13 +27,16 @@ from tidemark.llm.batches import byte_strings, text_bytes, utf8
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
-_REMEMBERED_WORDS = 300_000
+# A remembered word takes about 150 bytes.
+REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 1024
 
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_MAY_PRECEDE_END_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one, and
+# so has the mark that SentencePiece writes for a space.
+_MAY_PRECEDE_END_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x96, 0x9A, 0xC2])
 
 
 def vocabulary_file(path: str | None, default_name: str) -> bytes:
@@ -50,13 +54,22 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts before each space that follows anything but white space. No byte is lost."""
+def split_words(texts: pa.Array, byte_level: bool = False) -> Words:
+    """Cut texts before each space that follows anything but white space. No byte is lost.
+
+    A `byte_level` vocabulary also allows cuts between a letter and punctuation, and around a lone
+    line break. That leaves far fewer distinct words.
+    """
     data, offsets = text_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    after_word = ~_IS_SPACE[data[spaces - 1]] & ~_MAY_PRECEDE_END_OF_SPACE[data[spaces - 2]]
+    marks = np.flatnonzero(data[2:] < ord("A")) + 2
+    mark, before = data[marks], data[marks - 1]
+    after_word = ~_IS_SPACE[before] & ~_MAY_PRECEDE_END_OF_SPACE[data[marks - 2]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
+    is_cut[marks[after_word & (mark == ord(" "))]] = is_cut[offsets] = True
+    if byte_level:
+        breaks = marks[after_word & (mark == ord("\n"))]
+        is_cut[marks[_IS_LETTER[before]]] = is_cut[breaks] = True
+        is_cut[breaks[_IS_LETTER[data.take(breaks + 1, mode="clip")]] + 1] = True
     cuts = np.flatnonzero(is_cut)
     numbered = byte_strings(data, cuts).dictionary_encode()
     return Words(utf8(numbered.dictionary), numbered.indices, np.searchsorted(cuts, offsets))
@@ -65,7 +78,8 @@ def split_words(texts: pa.Array) -> Words:
 class Vocabulary(ABC):
     """Encodes words, and remembers the ids of a bounded number of them."""
 
-    def __init__(self, size: int):
+    def __init__(self, size: int, remembered_words: int):
+        self._capacity = remembered_words
         self.dtype = np.dtype(np.uint16 if size <= 2**16 else np.uint32)
         self._known: dict[bytes, bytes] = {}
 
@@ -82,7 +96,7 @@ class Vocabulary(ABC):
             new = [words.distinct[place] for place in places]
             for place, word, ids in zip(places, new, self._encode_words([w.decode() for w in new])):
                 encoded[place] = array(self.dtype.char, ids).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+                if len(self._known) < self._capacity and len(word) <= _LONGEST_REMEMBERED:
                     self._known[word] = encoded[place]
         data, offsets = text_bytes(pa.array(encoded, pa.large_binary()).take(words.sequence))
         return data.view(self.dtype), offsets[words.offsets] // self.dtype.itemsize
@@ -94,7 +108,12 @@ class ByteLevelVocabulary(Vocabulary):
     With `special_as_text`, the string of a special token inside a text is ordinary text.
     """
 
-    def __init__(self, path: str | None = None, special_as_text: bool = True):
+    def __init__(
+        self,
+        path: str | None = None,
+        special_as_text: bool = True,
+        remembered_words: int = REMEMBERED_WORDS,
+    ):
         self._definition = vocabulary_file(path, BYTE_BPE_FILE).decode()
         self._special_as_text = special_as_text
         parsed = json.loads(self._definition)
@@ -103,7 +122,7 @@ class ByteLevelVocabulary(Vocabulary):
         if parsed["normalizer"] or not needed.items() <= splitter.items():
             raise InputError("the tokenizer must be byte-level, without normalizer or prefix space")
         added = (token["id"] for token in parsed["added_tokens"])
-        super().__init__(max([*parsed["model"]["vocab"].values(), *added]) + 1)
+        super().__init__(max([*parsed["model"]["vocab"].values(), *added]) + 1, remembered_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -123,10 +142,10 @@ class ByteLevelVocabulary(Vocabulary):
 class PieceVocabulary(Vocabulary):
     """A SentencePiece model, for texts whose words are parted by single spaces."""
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, remembered_words: int = REMEMBERED_WORDS):
         self._model = SentencePieceProcessor(model_proto=vocabulary_file(path, SENTENCE_PIECE_FILE))
         self.is_fallback = np.array([self._model.is_byte(id_) for id_ in range(len(self._model))])
-        super().__init__(len(self._model))
+        super().__init__(len(self._model), remembered_words)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         return self._model.encode([word.removeprefix(" ") for word in words], num_threads=1)
