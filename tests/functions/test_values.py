@@ -49,6 +49,7 @@ def test_conversions_and_sums_give_null_instead_of_failing(spark):
 
 def test_a_payload_must_be_exactly_one_object(spark):
     broken = ['{"a":1', '{"a":1}x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]}', "{'a':1}", '{"a":NaN}']
+    broken += ['{"a":1},null],"complete":true} junk', '{"a":1},null],"seal":""} junk']
     others = ['[{"a":1}]', "null", "1", '"text"', "<html></html>", "", None]
     expected = {"{}": True, ' {\n"a": [1]\n}\n': True} | dict.fromkeys(broken + others, False)
     assert evaluate(spark, is_json_object, expected) == expected
@@ -58,6 +59,9 @@ def test_a_part_of_the_wrong_type_does_not_take_others_with_it(spark):
     expected = {
         '{"items":[{"id":"a"},7,[],null,{"id":2}]}': ["a", None, None, None, "2"],
         '{"items":[{"id":"first","id":"last"}]}': ["last"],
+        '{"a":1,"a":2,"items":[7,{"id":"b","other":[1]}]}': [None, "b"],
+        '{"a":1,"a":2,"items":[7,{"id":"b"}]': None,
+        '{"a":1,"a":2,"items":[7,{"id":"b"}]} junk': None,
         '{"items":{"id":"a"}}': None,
     }
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+_NESTED = (ArrayType, MapType, StructType)
+_ENVELOPE_OF_TEXTS = "struct<parts:array<string>,seal:string,misfit:string>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,26 +21,63 @@ def decode_object(payload: Column | str, schema: str) -> Column:
     """Read text that is exactly one complete JSON object as the struct `schema`, else null.
 
     Spark's parsers stop after the first value and ignore what follows, so the payload is parsed
-    inside an envelope whose end is only reached if nothing trails the object. `from_json` is
-    fast, but gives up a whole list for one element of the wrong type. Such payloads are parsed
-    again as variants, where a part that does not fit becomes null on its own.
+    inside an envelope whose end is only reached if nothing trails the object. That end is a hash
+    of the payload, which the payload cannot forge. `from_json` is fast, but gives up a whole list
+    for one element of the wrong type. Such payloads are parsed again as variants, where a part
+    that does not fit becomes null on its own, or level by level if they also repeat a key.
     """
-    fields = f"parts:array<{schema}>,complete:boolean"
-    envelope = F.concat(F.lit('{"parts":['), payload, F.lit(',null],"complete":true}'))
+    fields, seal = f"parts:array<{schema}>,seal:string", F.md5(payload)
+    envelope = F.concat(F.lit('{"parts":['), payload, F.lit(',null],"seal":"'), seal, F.lit('"}'))
     quick = F.from_json(envelope, f"struct<{fields},misfit:string>", _STRICT)
+    kind = DataType.fromDDL(schema)
+
+    def piecewise(outer: Column) -> Column:
+        parts = F.transform(outer["parts"], lambda part: _level_by_level(part, kind))
+        whole = F.struct(parts.alias("parts"), outer["seal"].alias("seal"))
+        return F.when(F.isnull(outer["misfit"]), whole)
 
     def repaired(parsed: Column) -> Column:
         careful = F.try_variant_get(F.try_parse_json(parsed["misfit"]), "$", f"struct<{fields}>")
-        return F.nvl2(parsed["misfit"], careful, parsed.dropFields("misfit"))
+        if len(kind):
+            outer = F.from_json(parsed["misfit"], _ENVELOPE_OF_TEXTS, _STRICT)
+            careful = F.coalesce(careful, _once(outer, piecewise))
+        return F.when(F.isnull(parsed["misfit"]), parsed.dropFields("misfit")).otherwise(careful)
 
     def opened(parsed: Column) -> Column:
         parts = parsed["parts"]
-        return F.when(parsed["complete"] & (F.size(parts) == 2), F.get(parts, 0))
+        return F.when((parsed["seal"] == seal) & (F.size(parts) == 2), F.get(parts, 0))
 
-    # Passing a value through a lambda computes it once however often it is used.
     return F.transform(F.transform(F.array(quick), repaired), opened)[0]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda computes it once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _level_by_level(text: Column, kind: DataType) -> Column:
+    """Parse one level of JSON text, with its nested parts as texts that are parsed in turn."""
+
+    def flat(inner: DataType) -> str:
+        return "string" if isinstance(inner, _NESTED) else inner.simpleString()
+
+    if not isinstance(kind, _NESTED):
+        return text
+    if isinstance(kind, ArrayType):
+        elements = F.from_json(text, f"array<{flat(kind.elementType)}>")
+        return F.transform(elements, lambda element: _level_by_level(element, kind.elementType))
+    if isinstance(kind, MapType):
+        members = F.from_json(text, f"map<string,{flat(kind.valueType)}>")
+        return F.transform_values(members, lambda _, value: _level_by_level(value, kind.valueType))
+
+    def rebuilt(parsed: Column) -> Column:
+        parts = (_level_by_level(parsed[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(text.startswith("{"), F.struct(*parts))
+
+    fields = ",".join(f"`{field.name}` {flat(field.dataType)}" for field in kind)
+    return _once(F.from_json(text, fields), rebuilt)
+
+
 def is_json_object(payload: Column | str) -> Column:
     """Whether the text is exactly one complete JSON object."""
     return decode_object(payload, "struct<>").isNotNull()
