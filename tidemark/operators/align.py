@@ -70,7 +70,7 @@ def align_on_panel_calendar(history: DataFrame) -> DataFrame:
     The result has the value's `age_days`, and `all_reported` once no series of the panel is
     still to begin. A panel may have any number of series, so its rows never meet in one task.
     """
-    series_key = ["panel_id", "series_id"]
+    series_key, history = ["panel_id", "series_id"], materialize(history, "history")
     extents = F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
     series = materialize(history.groupBy(*series_key).agg(*extents), "series-extents")
     panels = series.groupBy("panel_id").agg(

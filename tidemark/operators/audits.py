@@ -108,8 +108,14 @@ def dates_in_one_calendar(observations: DataFrame) -> DataFrame:
     return lost.select(*PANEL, "obs_date", only_in.alias("only_in"))
 
 
-def input_staleness(observations: DataFrame) -> DataFrame:
-    """How far each required series is behind the newest of its panel, and its `status`."""
+def input_staleness(
+    observations: DataFrame, listed_panels: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """How old each required series of each panel is on the day `as_of`, and its `status`.
+
+    That day is by default the newest on which any series has a value, so a panel that has stopped
+    as a whole shows too. The panels are those listed and those that have any row.
+    """
 
     def extent(series_id: str) -> Column:
         dates = f"if({series_id} is null, null, obs_date)"
@@ -118,13 +124,16 @@ def input_staleness(observations: DataFrame) -> DataFrame:
             f"struct('{series_id}' series_id, max({dates}) last_date, {mean_gap} mean_gap_days)"
         )
 
+    today = F.lit(as_of or usable(observations).agg(F.max("obs_date")).first()[0]).cast("date")
+    known = observations.where(F.col("obs_date") <= today)
+    panels = observations.select(*PANEL).union(listed_panels.select(*PANEL)).distinct()
     ages = (
-        align_outer(observations, PANEL, {name: name for name in REQUIRED_SERIES})
+        align_outer(known, PANEL, {name: name for name in REQUIRED_SERIES})
+        .unionByName(panels, allowMissingColumns=True)
         .groupBy(*PANEL)
-        .agg(F.max("obs_date").alias("newest"), F.array(*map(extent, REQUIRED_SERIES)).alias("all"))
-        .select("*", F.inline("all"))
-        .withColumn("age_days", F.datediff("newest", "last_date"))
-        .drop("newest", "all")
+        .agg(F.array(*map(extent, REQUIRED_SERIES)).alias("all"))
+        .select(*PANEL, F.inline("all"))
+        .withColumn("age_days", F.datediff(today, "last_date"))
     )
     overdue = F.expr(f"age_days > {STALE_AFTER_GAPS} * ifnull(mean_gap_days, 1)")
     status = F.when(F.isnull("last_date"), "missing").when(overdue, "stale").otherwise("current")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import attribution, audits, summaries
@@ -81,9 +83,18 @@ def revalue_assets_at_close(
     return audits.assets_at_close(work.observations(), work.inputs.read("intraday_quotes"))
 
 
-def stale_inputs(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Find required series that are missing or have stopped, and so freeze a liquidity measure."""
-    return audits.input_staleness(Workspace(spark, input_dir, lake_root).observations())
+def stale_inputs(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Find required series that are missing or have stopped, and so freeze a liquidity measure.
+
+    Ages are counted up to `as_of`, by default the newest date of any panel.
+    """
+    work = Workspace(spark, input_dir, lake_root)
+    observations = work.observations()
+    has_catalog = work.inputs.has("fred_catalog")
+    listed = work.inputs.read("fred_catalog") if has_catalog else observations.limit(0)
+    return audits.input_staleness(observations, listed, as_of)
 
 
 def net_liquidity_contributions(

@@ -105,8 +105,9 @@ WITH required(series_id) AS (
 SELECT panel_id, series_id, last_date, mean_gap_days, (newest - last_date)::INT AS age_days,
        CASE WHEN last_date IS NULL THEN 'missing'
             WHEN age_days > 5 * coalesce(mean_gap_days, 1) THEN 'stale' ELSE 'current' END AS status
-FROM (SELECT panel_id, max(last_date) AS newest, unnest((SELECT list(series_id) FROM required))
-      AS series_id FROM series GROUP BY panel_id)
+FROM (SELECT panel_id, (SELECT max(obs_date) FROM ({FRED_HISTORY})) AS newest,
+             unnest((SELECT list(series_id) FROM required)) AS series_id
+      FROM (SELECT panel_id FROM fred_observations UNION SELECT panel_id FROM fred_catalog))
 LEFT JOIN series USING (panel_id, series_id)
 """
 
