@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize_measuring, shuffle_partitions
+from tidemark.session import materialize, materialize_measuring, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_NUMBER = 8
 
+_SALTS_PER_TASK = 8
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join so that a hot key on the other side gets split.
@@ -49,6 +51,27 @@ def join_summary(
     return look_up(rows, broadcast_if_small(stored, size_in_bytes), keys)
 
 
+def join_evenly(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int
+) -> DataFrame:
+    """Inner-join stored rows to a stored lookup of a measured size, with no hot key in one task.
+
+    A small lookup is broadcast. Otherwise the rows are counted, and each key with more of them
+    than the average task is salted. There are fewer such keys than tasks, so they are broadcast.
+    """
+    keys, tasks = list(keys), shuffle_partitions(rows.sparkSession)
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys)
+    fair_share = max(rows.count() / tasks, 1)
+    salts = F.ceil(_SALTS_PER_TASK * F.col("count") / fair_share).alias("_salts")
+    hot = rows.groupBy(*keys).count().where(F.col("count") > fair_share).select(*keys, salts)
+    hot = F.broadcast(materialize(hot, "hot-keys"))
+    left, right = (side.join(hot, keys, "left").fillna({"_salts": 1}) for side in (rows, lookup))
+    salted = left.withColumn("_salts", F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+    copies = right.withColumn("_salts", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(copies, [*keys, "_salts"]).drop("_salts")
+
+
 def fan_out(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
     """Inner-join narrow `rows` to bulky ones that many of them share.
 

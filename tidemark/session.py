@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,32 +50,45 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/tidemark-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> str:
+    return Path(tempfile.mkdtemp(prefix="tidemark-")).as_uri()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared scratch space and return the stored copy.
 
     The copy has no lineage, survives the loss of executors, and has a size that Spark knows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_measuring(
     rows: DataFrame, label: str, *aggregates: Column
 ) -> tuple[DataFrame, list[Any]]:
     """Like `materialize`, but also return aggregates of the rows, taken in the same pass."""
+    return store_measuring(rows, scratch_folder(rows.sparkSession, label), *aggregates)
+
+
+def store_measuring(
+    rows: DataFrame, folder: str, *aggregates: Column
+) -> tuple[DataFrame, list[Any]]:
+    """Like `materialize_measuring`, into a `scratch_folder` that an iteration uses repeatedly."""
     seen, names = Observation(), [f"value_{place}" for place in range(len(aggregates))]
     named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
-    stored = materialize(rows.observe(seen, *named), label)
+    stored = _store(rows.observe(seen, *named), folder)
     return stored, [seen.get[name] for name in names]
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**_SCRATCH_FORMAT).parquet(folder, "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
