@@ -6,9 +6,12 @@ import pytest
 
 from tests import textbook
 from tests.odd_rows import GMM, HMM, feature_rows
-from tests.support import assert_same, read_input, settings, write_inputs
+from tests.support import assert_same, read_input, rows_of, settings, write_inputs
+from tidemark.errors import InputError
+from tidemark.models import hmm
+from tidemark.models.lanes import LARGEST_VALUE
 from tidemark.operators.slices import SLICE_ROWS_SETTING
-from tidemark.plans import stored_models, training
+from tidemark.plans import stored_models, training, walk_forward
 from tidemark.sources.schemas import GMM_FEATURES, HMM_FEATURES
 
 # With the smallest slices the first panel is too long for a task, and the last is not even cut.
@@ -44,15 +47,19 @@ def in_order(labelled):
 
 
 @pytest.mark.parametrize("job", TRAINING_JOBS)
-def test_planted_regimes_are_recovered_within_and_across_tasks(spark, planted, job):
+def test_planted_regimes_are_recovered_alike_within_and_across_tasks(spark, planted, job):
     with settings(spark, SMALLEST_SLICES):
         labelled = in_order(job(spark, planted))
+    with settings(spark, {SLICE_ROWS_SETTING: 10**6}):
+        pd.testing.assert_frame_equal(labelled, in_order(job(spark, planted)), atol=1e-8)
     for panel_id in PANEL_SIZES:
         found = labelled.regime[labelled.panel_id == panel_id]
         assert (found == planted_regimes(panel_id)).mean() >= 0.97
 
 
-@pytest.mark.parametrize("job", [stored_models.gmm_refit, stored_models.hmm_refit])
+@pytest.mark.parametrize(
+    "job", [stored_models.gmm_refit, stored_models.hmm_refit, training.hmm_fit_restarts]
+)
 def test_fitting_across_tasks_gives_the_fit_of_one_task(spark, planted, job):
     with settings(spark, SMALLEST_SLICES):
         across_tasks = job(spark, planted)
@@ -86,6 +93,26 @@ def test_trained_mixtures_are_stable_also_on_odd_panels(spark, inputs):
     assert reproduced / len(labelled) >= 0.97
 
 
+def test_the_pooled_mixture_keeps_its_laws_on_any_number_of_cores(
+    spark, planted, tmp_path, monkeypatch
+):
+    rows = read_input(planted, "regime_features")
+    twin = [row | {"panel_id": 4} for row in rows if row["panel_id"] == 3]
+    folder = write_inputs(tmp_path, regime_features=rows + twin)
+    labelled = in_order(training.gmm_fit_pooled(spark, folder))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 24)
+    on_more_cores = in_order(training.gmm_fit_pooled(spark, folder))
+    pd.testing.assert_frame_equal(labelled, on_more_cores, atol=1e-10)
+
+    probs = labelled.filter(like="regime_p").to_numpy()
+    np.testing.assert_allclose(probs[labelled.panel_id == 3], probs[labelled.panel_id == 4])
+    x = textbook.scaled(pd.concat(textbook.panels(folder, GMM_FEATURES)), GMM_FEATURES)
+    scores = textbook.mixture_scores(textbook.reestimate_mixture(GMM, x, probs), x)
+    single = textbook.mixture_scores(textbook.reestimate_mixture(GMM, x, probs * 0 + 1 / 3), x)
+    assert np.logaddexp.reduce(scores, axis=1).sum() > np.logaddexp.reduce(single, axis=1).sum()
+    assert (scores.argmax(axis=1) == labelled.regime).mean() >= 0.97
+
+
 @pytest.fixture(scope="module")
 def restarts(spark, inputs):
     return training.hmm_fit_restarts(spark, inputs)
@@ -127,6 +154,71 @@ def test_regimes_follow_the_best_restart(spark, inputs, restarts, tmp_path):
     pd.testing.assert_frame_equal(exported.reset_index(drop=True), labelled, check_dtype=False)
     assert pd.read_parquet(tmp_path / "reports/hmm_regime_counts").n_rows.sum() == len(labelled)
 
+    applied = stored_models.hmm_label_regimes(spark, inputs, str(tmp_path), fits="hmm_fits")
+    pd.testing.assert_frame_equal(in_order(applied), labelled)
+
+
+def test_trained_mixtures_can_be_applied_again(spark, planted, lake_root):
+    trained = in_order(training.train_regimes_gmm(spark, planted, lake_root))
+    applied = in_order(stored_models.gmm_predict(spark, planted, lake_root, fits="gmm_fits"))
+    assert list(applied.regime) == list(trained.regime)
+
+
+def test_settings_are_obeyed_and_compared_by_their_penalized_likelihood(
+    spark, inputs, restarts, lake_root
+):
+    compared = training.hmm_compare_settings(spark, inputs, lake_root)
+    best = restarts.where("is_best").drop("rounds", "is_best")
+    assert_same(compared.where("setting_no = 0").select(*best.columns), best)
+
+    panels = textbook.panels(inputs, HMM_FEATURES, 3)
+    for panel_id, own in compared.toPandas().groupby("panel_id"):
+        x = textbook.scaled(panels[panel_id], HMM_FEATURES)
+        lowest = own.groupby("setting_no").bic.first().idxmin()
+        assert set(own.setting_no[own.is_chosen]) == {lowest}
+        for number, setting in enumerate(training.COMPARED_SETTINGS):
+            states, k = own[own.setting_no == number].dropna(axis=1), setting.states
+            assert len(states) == (k if k <= len(x) else 0)
+            if len(states):
+                model = as_model(states)
+                likelihood = textbook.forward_backward(model, x)[0]
+                bic = (k * k + 8 * k - 1) * np.log(len(x)) - 2 * likelihood
+                assert states.log_likelihood.iloc[0] == pytest.approx(likelihood)
+                assert states.bic.iloc[0] == pytest.approx(bic)
+                assert model["variances"].min() >= setting.min_variance
+                least_move = setting.smoothing / (1 + k * setting.smoothing)
+                assert model["transitions"].min() > least_move - 1e-12
+    applied = stored_models.hmm_label_regimes(spark, inputs, lake_root, fits="hmm_fits_setting_1")
+    assert applied.count() == sum(map(len, panels.values()))
+
+
+def test_settings_that_cannot_work_are_refused(spark, planted):
+    with pytest.raises(InputError, match="positive settings"):
+        hmm.Settings(min_variance=0)
+    with pytest.raises(InputError, match="regimes need 3 states"):
+        training.train_regimes_hmm(spark, planted, settings=hmm.Settings(states=4))
+
+
+def test_walking_forward_labels_each_month_from_earlier_rows_alone(spark, planted, tmp_path):
+    rows = [row for row in read_input(planted, "regime_features") if row["panel_id"] == 2][:140]
+    days = pd.date_range("2024-01-01", periods=len(rows))
+    rows = [row | {"observed_at": when} for row, when in zip(rows, days)]
+    models = [HMM | {"model_id": n, "panel_id": 2, "scales": [n] * 4} for n in (1, 2)]
+    folder = write_inputs(tmp_path, regime_features=rows, hmm_models=models)
+    labelled = in_order(walk_forward.regimes_walk_forward(spark, folder, None, "month", 60))
+
+    stored = textbook.usable_hmms(folder)[-1]
+    x = textbook.scaled(pd.DataFrame(rows), HMM_FEATURES, stored)
+    assert list(labelled.observed_at) == list(days[60:])
+    assert set(labelled.trained_rows) == {60, 91, 121}
+    for earlier, own in labelled.groupby("trained_rows"):
+        fit = textbook.smoothed(textbook.baum_welch(stored, x[:earlier]))
+        order = np.argsort(-fit["means"][:, :2].sum(axis=1), kind="stable")
+        expected = textbook.forward_backward(fit, x[: earlier + len(own)])[1][earlier:, order]
+        np.testing.assert_allclose(own.filter(like="p_regime_"), expected, atol=1e-6)
+        assert list(own.regime) == list(expected.argmax(axis=1))
+        assert set(own.trained_before) == {days[earlier].date()}
+
 
 def test_a_fit_depends_on_neither_row_order_nor_other_panels(spark, inputs, restarts, tmp_path):
     rows = read_input(inputs, "regime_features")
@@ -148,3 +240,14 @@ def test_an_absurd_value_neither_fails_the_job_nor_loses_its_panel(spark, tmp_pa
     values[[3, 9], 0] = 1e300, -1.7e308
     labelled = in_order(job(spark, write_inputs(tmp_path, regime_features=feature_rows(1, values))))
     assert len(labelled) == 20 and np.isfinite(labelled.select_dtypes("number")).all(axis=None)
+
+
+def test_a_scaled_value_beyond_the_bound_is_scored_as_if_it_lay_on_it(spark, tmp_path):
+    sizes = {1: LARGEST_VALUE / 10, 2: LARGEST_VALUE, 3: 1e300}
+    rows = [feature_rows(panel, np.full((1, 6), size))[0] for panel, size in sizes.items()]
+    unscaled = HMM | {"centers": [0] * 4, "scales": [1] * 4}
+    models = [unscaled | {"model_id": panel, "panel_id": panel} for panel in sizes]
+    folder = write_inputs(tmp_path, regime_features=rows, hmm_models=models)
+    scored = stored_models.hmm_score(spark, folder)
+    within, on, beyond = (score for _, score in rows_of(scored, "panel_id", "log_likelihood"))
+    assert -np.inf < beyond == on == pytest.approx(100 * within)

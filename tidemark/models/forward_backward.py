@@ -8,12 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidemark.models import em
+from tidemark.models import em, starts
 from tidemark.models.chains import ALL_PATHS, Chain, Semiring
 from tidemark.models.lanes import Arrays, Lanes
-from tidemark.models.regimes import STATES
-
-MIN_VARIANCE = 1e-2
 
 # Training can drive a transition to zero. Counting it as this keeps every product above zero.
 _MIN_TRANSITION = 1e-140
@@ -23,8 +20,8 @@ _START_STICKINESS = 0.95
 
 def log_emissions(lanes: Lanes) -> np.ndarray:
     """States x lanes x positions. A panel's first row includes the start probabilities."""
-    result = np.empty((STATES, *lanes.valid.shape))
-    for state in range(STATES):
+    result = np.empty((lanes["means"].shape[1], *lanes.valid.shape))
+    for state in range(len(result)):
         squares = np.square(lanes.values - lanes["means"][:, state, :, None])
         np.matmul(-0.5 / lanes["variances"][:, state, None], squares, out=result[state, :, None])
     result -= np.log(2 * np.pi * lanes["variances"]).sum(axis=2).T[..., None] / 2
@@ -36,11 +33,11 @@ def log_emissions(lanes: Lanes) -> np.ndarray:
 
 def steps_of(ring: Semiring, lanes: Lanes, moves: np.ndarray, emissions: np.ndarray) -> np.ndarray:
     """Per row, the weight of moving between two states and emitting the row from the second."""
-    steps = np.empty((STATES, *emissions.shape))
+    steps = np.empty((len(emissions), *emissions.shape))
     ring.times(moves.transpose(1, 2, 0)[..., None], emissions, out=steps)
     opens = lanes["block"] == 0
     steps[:, :, opens, 0] = emissions[:, opens, 0]
-    np.copyto(steps, ring.identity(STATES), where=~lanes.valid)
+    np.copyto(steps, ring.identity(len(emissions)), where=~lanes.valid)
     return steps
 
 
@@ -99,20 +96,20 @@ def link(blocks: Arrays) -> Arrays:
     }
 
 
-def start(lanes: Lanes) -> Arrays:
+def start(models: Arrays, cluster_sums: np.ndarray, min_variance: float) -> Arrays:
     """Starting parameters: rough clusters as states, and seeded transitions that tend to stay.
 
     Clusters that had converged would be the same for most seeds, and restarts would gain little.
     """
-    means, members = em.cluster(lanes, iterations=1)
-    squares = members @ np.square(lanes.values).mT / members.sum(axis=2, keepdims=True).clip(min=1)
-    generators = (np.random.default_rng([seed, 1]) for seed in lanes["model_id"])
-    random_moves = np.array([each.dirichlet(np.ones(STATES), STATES) for each in generators])
+    means, variances = starts.cluster_shapes(models["means"], cluster_sums)
+    count, states, _ = means.shape
+    generators = (np.random.default_rng([seed, 1]) for seed in models["model_id"])
+    random_moves = np.array([each.dirichlet(np.ones(states), states) for each in generators])
     return {
-        "start_probs": np.full((len(lanes), STATES), 1 / STATES),
-        "transitions": _START_STICKINESS * np.eye(STATES) + (1 - _START_STICKINESS) * random_moves,
+        "start_probs": np.full((count, states), 1 / states),
+        "transitions": _START_STICKINESS * np.eye(states) + (1 - _START_STICKINESS) * random_moves,
         "means": means,
-        "variances": np.maximum(squares - means * means, MIN_VARIANCE),
+        "variances": np.maximum(variances, min_variance),
     }
 
 
@@ -140,19 +137,19 @@ def expect(lanes: Lanes) -> np.ndarray:
     )
 
 
-def maximize(models: Arrays) -> Arrays:
+def maximize(models: Arrays, statistics: np.ndarray, min_variance: float) -> Arrays:
     """The likeliest parameters given the summed results of `expect`."""
-    shape = models["means"].shape
-    bounds = np.cumsum([STATES, STATES * STATES, STATES, STATES * shape[2]])
-    starts, moves, visits, sums, squares = np.split(models["statistics"], bounds, axis=1)
-    moves, visits = moves.reshape(-1, STATES, STATES), visits[..., None]
+    _, states, features = shape = models["means"].shape
+    bounds = np.cumsum([states, states * states, states, states * features])
+    firsts, moves, visits, sums, squares = np.split(statistics, bounds, axis=1)
+    moves, visits = moves.reshape(-1, states, states), visits[..., None]
     departures = moves.sum(axis=2, keepdims=True)
     left, visited = departures >= em.MIN_EXPECTED_COUNT, visits >= em.MIN_EXPECTED_COUNT
     with np.errstate(all="ignore"):
         means = sums.reshape(shape) / visits
-        variances = np.maximum(squares.reshape(shape) / visits - means * means, MIN_VARIANCE)
+        variances = np.maximum(squares.reshape(shape) / visits - means * means, min_variance)
         return {
-            "start_probs": _normalized(starts),
+            "start_probs": _normalized(firsts),
             "transitions": np.where(left, moves / departures, models["transitions"]),
             "means": np.where(visited, means, models["means"]),
             "variances": np.where(visited, variances, models["variances"]),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.models import em
+from tidemark.models import em, starts
 from tidemark.models.checks import FINITE, POSITIVE, all_hold, each_of, positive_definite
 from tidemark.models.lanes import Arrays, Lanes, map_rows
 from tidemark.models.regimes import STATES
@@ -22,7 +20,8 @@ TOLERANCE_PER_ROW = 1e-3
 MAX_ITERATIONS = 100
 
 _SIZE = len(GMM_FEATURES)
-_K_MEANS_ITERATIONS = 25
+_K_MEANS_ROUNDS = 25
+_SLICES_PER_TASK = 16
 
 
 def usable_models(models: DataFrame) -> DataFrame:
@@ -39,17 +38,17 @@ def usable_models(models: DataFrame) -> DataFrame:
 
 def fit(sequences: Sequences, seed: int = SEED) -> DataFrame:
     """One mixture per panel, with the `rounds` it took and whether it `converged`."""
-    return em.fit(_FAMILY, sequences, [seed]).drop("model_id")
+    return em.fit(sequences, [seed], [*_START, _EM], _SLICES_PER_TASK).drop("model_id")
 
 
 def fit_pooled(pool: Sequences, seed: int = SEED) -> DataFrame:
     """The one mixture of pooled rows, which is fitted across tasks however few they are."""
-    return em.fit(replace(_FAMILY, slices_per_task=0), pool, [seed]).drop("model_id")
+    return em.fit(pool, [seed], [*_START, _EM], slices_per_task=0).drop("model_id")
 
 
 def refit(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Continue each panel's mixture from its parameters."""
-    return em.refit(_FAMILY, sequences, _with_id(models)).drop("model_id")
+    return em.refit(sequences, _with_id(models), [_EM], _SLICES_PER_TASK).drop("model_id")
 
 
 def predict(sequences: Sequences, models: DataFrame) -> DataFrame:
@@ -104,8 +103,8 @@ def _expect(lanes: Lanes) -> np.ndarray:
     return em.as_statistics(lanes, likelihood, _moments(probs * lanes.valid[:, None], offsets))
 
 
-def _maximize(models: Arrays) -> Arrays:
-    counts, sums, products = np.split(models["statistics"], [STATES, STATES * (1 + _SIZE)], axis=1)
+def _maximize(models: Arrays, moments: np.ndarray) -> Arrays:
+    counts, sums, products = np.split(moments, [STATES, STATES * (1 + _SIZE)], axis=1)
     used = (counts >= em.MIN_EXPECTED_COUNT)[..., None]
     divisor = np.where(used, counts[..., None], np.inf)
     shifts = sums.reshape(-1, STATES, _SIZE) / divisor
@@ -119,18 +118,21 @@ def _maximize(models: Arrays) -> Arrays:
     }
 
 
-def _start(lanes: Lanes) -> Arrays:
-    centres, members = em.cluster(lanes, _K_MEANS_ITERATIONS)
-    moments = _moments(members, _offsets(lanes.values, centres))
-    return _maximize({"statistics": moments, "means": centres, "covariances": np.eye(_SIZE)})
+def _cluster_moments(lanes: Lanes) -> np.ndarray:
+    return _moments(starts.members(lanes), _offsets(lanes.values, lanes["means"]))
+
+
+def _from_clusters(models: Arrays, moments: np.ndarray) -> Arrays:
+    return _maximize(models | {"covariances": np.eye(_SIZE)}, moments)
+
+
+def _has_converged(gain: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+    return np.abs(gain / n_rows) < TOLERANCE_PER_ROW
 
 
-_FAMILY = em.Family(
-    parameters=GMM_PARAMETERS,
-    max_iterations=MAX_ITERATIONS,
-    slices_per_task=16,
-    start=_start,
-    expect=_expect,
-    maximize=_maximize,
-    converged=lambda gain, n_rows: np.abs(gain / n_rows) < TOLERANCE_PER_ROW,
+_START = (
+    starts.drawing(STATES),
+    starts.settling(_K_MEANS_ROUNDS),
+    em.Step(GMM_PARAMETERS, 1, _cluster_moments, _from_clusters),
 )
+_EM = em.Step(GMM_PARAMETERS, MAX_ITERATIONS, _expect, em.climbing(_maximize, _has_converged))

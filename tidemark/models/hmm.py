@@ -1,4 +1,4 @@
-"""Three-state hidden Markov models with diagonal Gaussian emissions.
+"""Hidden Markov models with diagonal Gaussian emissions, of three states unless trained otherwise.
 
 Any block of rows acts on the hidden state like a single step, a 3 x 3 matrix. A panel's score
 is the product of those summaries. They also tell each block of a split panel what precedes and
@@ -7,33 +7,63 @@ follows it, and then the blocks are independent. The results are those of an unb
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.errors import InputError
 from tidemark.functions.numbers import is_finite
-from tidemark.models import em, forward_backward, viterbi
+from tidemark.models import em, forward_backward, starts, viterbi
 from tidemark.models.checks import FINITE, POSITIVE, all_hold, distribution, each_of
 from tidemark.models.lanes import MODEL_KEY, Arrays, Lanes, map_blocks, map_models, map_rows
 from tidemark.models.regimes import STATES
 from tidemark.models.sequences import Sequences
+from tidemark.operators.windows import latest_rows
 from tidemark.sources.schemas import HMM_FEATURES, HMM_MODELS, HMM_PARAMETERS, MATRIX, VECTOR
 
-# Training settings: the seeds of the restarts, when to stop, and what is added to every
-# transition afterwards.
-SEEDS = range(42, 52)
+# The seed of the first restart, and when training stops.
+FIRST_SEED = 42
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 500
-SMOOTHING = 1e-3
 
 _SIZE = len(HMM_FEATURES)
+_SLICES_PER_TASK = 64
+# Scores of restarts keep this many digits, so that rounding in their sums decides no tie.
+_SCORE_DIGITS = 11
 _SUMMARY = {"log_factor": "double", "product": MATRIX}
 _PATH_SUMMARY = {"best_scores": MATRIX, "tie_ranks": MATRIX}
 _BOUNDARIES = {"entering": VECTOR, "leaving": VECTOR}
 _PATH_BOUNDARIES = {"path_entering": VECTOR, "path_leaving": VECTOR}
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How to train: the number of states and restarts, the floor under every variance, and what
+    is added to every transition afterwards."""
+
+    states: int = STATES
+    restarts: int = 10
+    min_variance: float = 1e-2
+    smoothing: float = 1e-3
+
+    def __post_init__(self) -> None:
+        if self.states < 2 or self.restarts < 1 or min(self.min_variance, self.smoothing) <= 0:
+            raise InputError(f"training needs two states or more, and positive settings: {self}")
+
+    def for_regimes(self) -> Settings:
+        """These settings, if their states can be named as the three regimes."""
+        if self.states != STATES:
+            raise InputError(f"regimes need {STATES} states, not {self.states}")
+        return self
+
+    @property
+    def free_parameters(self) -> int:
+        """How many numbers a fit chooses, given that probabilities sum to 1."""
+        return self.states * (self.states + 2 * _SIZE) - 1
+
+
 def usable_models(models: DataFrame) -> DataFrame:
     """The stored models that have the right shapes, finite numbers and proper probabilities."""
     conditions = {
@@ -47,7 +77,7 @@ def usable_models(models: DataFrame) -> DataFrame:
     return models.where(all_hold(conditions))
 
 
-def smooth_transitions(models: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+def smooth_transitions(models: DataFrame, smoothing: float = Settings.smoothing) -> DataFrame:
     """Add `smoothing` to every transition and rescale each row, so that no move is impossible."""
 
     def smooth(line: Column) -> Column:
@@ -57,7 +87,34 @@ def smooth_transitions(models: DataFrame, smoothing: float = SMOOTHING) -> DataF
     return models.withColumn("transitions", F.transform("transitions", smooth))
 
 
-def score(sequences: Sequences, models: DataFrame) -> DataFrame:
+def newest(models: DataFrame) -> DataFrame:
+    """Each panel's model with the highest id."""
+    return latest_rows(models, ["panel_id"], "model_id", 1).drop("recency")
+
+
+def in_liquidity_order(models: DataFrame) -> DataFrame:
+    """The same models with their states renumbered, the one with the most liquid means first."""
+    liquidity = "mean[0] * scales[0] + mean[1] * scales[1]"
+    order = f"sort_array(transform(means, (mean, s) -> struct(-({liquidity}), s as state))).state"
+    return models.withColumn("states", F.expr(order)).selectExpr(
+        *MODEL_KEY,
+        "centers",
+        "scales",
+        "transform(states, s -> start_probs[s]) as start_probs",
+        "transform(states, s -> transform(states, t -> transitions[s][t])) as transitions",
+        "transform(states, s -> means[s]) as means",
+        "transform(states, s -> variances[s]) as variances",
+    )
+
+
+def one_step_on(probabilities: str) -> Column:
+    """The state probabilities of the next row, given those of this one in the named array."""
+    terms = f"{probabilities}[{{0}}] * transitions[{{0}}][{{1}}]"
+    sums = (" + ".join(terms.format(state, to) for state in range(STATES)) for to in range(STATES))
+    return F.array(*map(F.expr, sums))
+
+
+def score(sequences: Sequences, models: DataFrame, states: int = STATES) -> DataFrame:
     """Add to each model its panel's `n_rows` and their `log_likelihood`.
 
     `last_probs` are the state probabilities of the panel's last row, which is at `last_time`.
@@ -74,18 +131,18 @@ def score(sequences: Sequences, models: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("block", *_SUMMARY))).alias("summaries"),
         )
     )
-    return per_model.select("model.*", "n_rows", "last_time", F.inline(F.array(_forward_pass())))
+    totals = F.inline(F.array(_forward_pass(range(states))))
+    return per_model.select("model.*", "n_rows", "last_time", totals)
 
 
-def _forward_pass() -> Column:
+def _forward_pass(states: range) -> Column:
     """Multiply the `summaries` in order, moving the size of the product into its logarithm."""
-    states = range(STATES)
     total = f"({' + '.join(f'so_far.weights[{state}]' for state in states)})"
     term = f"so_far.weights[{{0}}] / {total} * step.product[{{0}}][{{1}}]"
     weights = ", ".join(" + ".join(term.format(state, to) for state in states) for to in states)
     return F.expr(f"""aggregate(
         summaries,
-        named_struct('weights', array_repeat(1D / {STATES}, {STATES}), 'log_factor', 0D),
+        named_struct('weights', array_repeat(1D / {len(states)}, {len(states)}), 'log_factor', 0D),
         (so_far, step) -> named_struct(
             'weights', array({weights}),
             'log_factor', so_far.log_factor + ln({total}) + step.log_factor),
@@ -110,15 +167,25 @@ def mark_best(scored: DataFrame, tolerance: float = 0.0) -> DataFrame:
     )
 
 
-def fit_restarts(sequences: Sequences, seeds: Sequence[int] = SEEDS) -> DataFrame:
-    """Fit each panel once per seed, then smooth and score the fits and mark the best."""
-    fits = smooth_transitions(em.fit(_FAMILY, sequences, seeds))
-    return mark_best(score(sequences, fits)).drop("n_candidates")
+def fit_restarts(sequences: Sequences, settings: Settings = Settings()) -> DataFrame:
+    """Fit each panel once per restart, then smooth and score the fits and mark the best."""
+    start = partial(forward_backward.start, min_variance=settings.min_variance)
+    steps = (
+        starts.drawing(settings.states),
+        em.Step(HMM_PARAMETERS, 1, starts.cluster_sums, start),
+        _baum_welch(settings.min_variance),
+    )
+    seeds = range(FIRST_SEED, FIRST_SEED + settings.restarts)
+    fits = smooth_transitions(em.fit(sequences, seeds, steps, _SLICES_PER_TASK), settings.smoothing)
+    rounded = F.format_string(f"%.{_SCORE_DIGITS - 1}e", "log_likelihood").try_cast("double")
+    scored = score(sequences, fits, settings.states).withColumn("log_likelihood", rounded)
+    return mark_best(scored.where(F.col("n_rows") >= settings.states)).drop("n_candidates")
 
 
 def refit(sequences: Sequences, models: DataFrame) -> DataFrame:
     """Continue each model from its parameters, then smooth and score it."""
-    return score(sequences, smooth_transitions(em.refit(_FAMILY, sequences, models)))
+    fits = em.refit(sequences, models, [_baum_welch(Settings.min_variance)], _SLICES_PER_TASK)
+    return score(sequences, smooth_transitions(fits))
 
 
 def decode(
@@ -159,19 +226,9 @@ def _pair_with_boundaries(split: Sequences, models: DataFrame, path: bool = Fals
     return split.attach(map_models(summaries, link, boundaries).drop(*summary))
 
 
-def _loosen(models: DataFrame) -> DataFrame:
-    """Training never revives a probability of zero, so a warm-up fit must not hand any on."""
-    return smooth_transitions(models).withColumn("start_probs", F.lit([1 / STATES] * STATES))
-
-
-_FAMILY = em.Family(
-    parameters=HMM_PARAMETERS,
-    max_iterations=MAX_ITERATIONS,
-    slices_per_task=64,
-    start=forward_backward.start,
-    expect=forward_backward.expect,
-    maximize=forward_backward.maximize,
-    converged=lambda gain, n_rows: gain < TOLERANCE,
-    pair=_pair_with_boundaries,
-    loosen=_loosen,
-)
+def _baum_welch(min_variance: float) -> em.Step:
+    maximize = partial(forward_backward.maximize, min_variance=min_variance)
+    update = em.climbing(maximize, lambda gain, n_rows: gain < TOLERANCE)
+    return em.Step(
+        HMM_PARAMETERS, MAX_ITERATIONS, forward_backward.expect, update, pair=_pair_with_boundaries
+    )

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidemark.functions.hashing import mix
 from tidemark.sources.schemas import Schema, ddl
 
 Arrays = dict[str, np.ndarray]
@@ -26,8 +27,9 @@ MODEL_KEY = ("panel_id", "model_id")
 # Rows stacked at once: enough to hide the cost of a call, few enough to stay in cache.
 _ROWS_PER_STACK = 2**15
 
-# Scaled values are held within this bound so that their squares stay finite.
-_LARGEST_VALUE = 1e100
+# Scaled values are held within this bound so that their squares stay finite. A row beyond it is
+# scored and labelled as if it lay on it.
+LARGEST_VALUE = 1e100
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,14 @@ class Lanes:
     """A stack of lanes.
 
     `values` is lanes x features x positions, scaled by each model's `centers` and `scales`.
-    `valid` is lanes x positions and false on padding. Other columns are found by name.
+    `valid` is lanes x positions and false on padding, and `row_hashes` holds a hash of each
+    position's time. Other columns are found by name.
     """
 
     values: np.ndarray
     valid: np.ndarray
     columns: Arrays
+    row_hashes: np.ndarray | None = None
 
     def __getitem__(self, name: str) -> np.ndarray:
         return self.columns[name]
@@ -50,17 +54,22 @@ class Lanes:
 
     def updated(self, columns: Arrays) -> Lanes:
         """The same lanes with `columns` added or replaced."""
-        return Lanes(self.values, self.valid, self.columns | columns)
+        return replace(self, columns=self.columns | columns)
 
     def only(self, chosen: np.ndarray) -> Lanes:
         """The chosen lanes."""
         columns = {name: array[chosen] for name, array in self.columns.items()}
-        return Lanes(self.values[chosen], self.valid[chosen], columns)
+        return Lanes(self.values[chosen], self.valid[chosen], columns, self.row_hashes[chosen])
 
 
-def map_blocks(blocks: DataFrame, kernel: Callable[[Lanes], Arrays], results: Schema) -> DataFrame:
-    """One row per lane, with the kernel's results in place of `rows`."""
-    per_lane = _per_lane(blocks).drop("rows", *results)
+def map_blocks(
+    blocks: DataFrame,
+    kernel: Callable[[Lanes], Arrays],
+    results: Schema,
+    kept: Sequence[str] = ("*",),
+) -> DataFrame:
+    """One row per lane, with its `kept` columns and the kernel's results in place of `rows`."""
+    per_lane = _per_lane(blocks).drop("rows", *results).select(*kept)
     kept = per_lane.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,22 +101,35 @@ def map_rows(
 def map_models(
     summaries: DataFrame, kernel: Callable[[Arrays], Arrays], results: Schema
 ) -> DataFrame:
-    """Bring together each model's block summaries, in order, and add the kernel's results.
-
-    The results have an entry per block, or a single one for the model.
-    """
+    """Bring together each model's block summaries, in order, and add the kernel's results."""
     kept = [name for name in summaries.columns if name not in results]
 
     def run(blocks: pa.Table) -> pa.Table:
         (batch,) = blocks.sort_by("block").combine_chunks().to_batches()
-        arrays = kernel(_columns(batch))
-        rows = batch.select(kept).slice(length=len(arrays[next(iter(results))]))
-        return pa.table(_extended(rows, arrays, results))
+        return pa.table(_extended(batch.select(kept), kernel(_columns(batch)), results))
 
     schema = _output_schema(summaries.select(*kept), results)
     return summaries.groupBy(*MODEL_KEY).applyInArrow(run, schema)
 
 
+def update_models(
+    models: DataFrame,
+    summaries: DataFrame,
+    kernel: Callable[[Arrays, Arrays], Arrays],
+    results: Schema,
+) -> DataFrame:
+    """Give the kernel each model with its block summaries, in order, and put its results in."""
+    kept = [name for name in models.columns if name not in results]
+
+    def run(model: pa.Table, blocks: pa.Table) -> pa.Table:
+        (row,), (batch,) = model.to_batches(), blocks.sort_by("block").combine_chunks().to_batches()
+        updated = kernel(_columns(row), _columns(batch))
+        return pa.table(_extended(row.select(kept), updated, results))
+
+    groups = models.groupBy(*MODEL_KEY).cogroup(summaries.groupBy(*MODEL_KEY))
+    return groups.applyInArrow(run, _output_schema(models.select(*kept), results))
+
+
 def _per_lane(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("*", "inline(models)").drop("models")
 
@@ -123,7 +145,8 @@ def _stacks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
     per_lane = _with_fields(blocks, batch["models"].flatten())
     offsets = batch["rows"].offsets.to_numpy()
     starts, lengths = offsets[owners], np.diff(offsets)[owners]
-    _, *numbers = batch["rows"].values.flatten()
+    times, *numbers = batch["rows"].values.flatten()
+    hashes = _hashes(times)
     numbers = [each.to_numpy(zero_copy_only=False) for each in numbers]
     padded = _padded(lengths)
     for length in np.unique(padded):
@@ -136,8 +159,16 @@ def _stacks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
             columns = _columns(members)
             values = np.stack([each[places] for each in numbers], axis=1)
             values = (values - columns["centers"][..., None]) / columns["scales"][..., None]
-            values = values.clip(-_LARGEST_VALUE, _LARGEST_VALUE)
-            yield members, places, Lanes(values, position <= last, columns)
+            values = values.clip(-LARGEST_VALUE, LARGEST_VALUE)
+            yield members, places, Lanes(values, position <= last, columns, hashes[places])
+
+
+def _hashes(times: pa.Array) -> np.ndarray:
+    """A hash of each time, which may be a struct of a panel and its time."""
+    hashes = np.zeros(len(times), np.uint64)
+    for part in times.flatten() if pa.types.is_struct(times.type) else [times]:
+        hashes = mix(hashes + part.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+    return hashes
 
 
 def _padded(lengths: np.ndarray) -> np.ndarray:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import BYTES_PER_NUMBER, join_evenly
+
 # The regimes 0, 1 and 2 as the exported transition matrices spell them.
 REGIME_LABELS = ("expansivo", "neutral", "contractivo")
 STATES = len(REGIME_LABELS)
@@ -44,10 +46,11 @@ def regime_counts(rankings: DataFrame) -> DataFrame:
     return state_scores(rankings).where("n_rows > 0").select("panel_id", "regime", "n_rows")
 
 
-def relabel_states(decoded: DataFrame, rankings: DataFrame) -> DataFrame:
+def relabel_states(decoded: DataFrame, rankings: DataFrame, n_panels: int) -> DataFrame:
     """Add each row's `regime`, and its panel's `states` in regime order."""
     states = rankings.select("panel_id", F.col("ranking.raw_state").alias("states"))
-    return decoded.join(states, "panel_id").withColumn("regime", regime_of("raw_state"))
+    joined = join_evenly(decoded, states, ["panel_id"], n_panels * (1 + STATES) * BYTES_PER_NUMBER)
+    return joined.withColumn("regime", regime_of("raw_state"))
 
 
 def regime_of(state: str) -> Column:

@@ -86,7 +86,7 @@ class Sequences:
         spark, complete = rows.sparkSession, complete_cases(rows, time, features)
         total_rows = complete.count()
         longest_block = max(slice_rows(spark), math.isqrt(total_rows))
-        n_blocks = max(2, spark.sparkContext.defaultParallelism, total_rows // longest_block)
+        n_blocks = max(2, total_rows // longest_block)
         spread = complete.where(F.lit(total_rows >= min_rows)).selectExpr(
             f"struct(panel_id, {time}) as origin",
             *features,
@@ -95,7 +95,9 @@ class Sequences:
         blocks = _pack(spread, ["block"], ["origin", *features]).selectExpr(
             f"{_POOLED_PANEL}L as panel_id", "block", f"{n_blocks} as n_blocks", "rows"
         )
-        return cls(blocks, "origin", tuple(features), total_rows, total_rows // n_blocks, n_blocks)
+        pool = spark.sql(f"select {_POOLED_PANEL}L as panel_id, {n_blocks} as n_blocks")
+        block_rows = total_rows // n_blocks
+        return cls(blocks, "origin", tuple(features), total_rows, block_rows, n_blocks, pool)
 
     def stored(self) -> Sequences:
         """The same blocks, computed once, for work that passes over them several times."""
@@ -158,12 +160,6 @@ class Sequences:
             return None
         return replace(self, blocks=self.blocks.where(F.col("n_blocks") > n_blocks))
 
-    def thinned(self, n_rows: int) -> Sequences:
-        """About `n_rows` evenly spaced rows of each panel, as a whole one."""
-        stride = f"greatest(1, ceil(n_blocks * {self.block_rows / n_rows}D))"
-        every_so_often = F.expr(f"filter(rows, (row, place) -> place % {stride} = 0)")
-        return self._whole(self._joined(self.blocks.withColumn("rows", every_so_often)))
-
     def fitting_tasks(self, models_per_panel: int) -> int:
         """How many tasks to spread iterative fits over; their cost is in rows, not in bytes."""
         spark = self.blocks.sparkSession

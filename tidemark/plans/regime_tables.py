@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.models import regimes
 from tidemark.models.regimes import spread
-from tidemark.session import materialize
+from tidemark.session import materialize, materialize_measuring
 from tidemark.sources.csv_files import export_csv
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import HMM_FEATURES
@@ -21,17 +21,20 @@ class Labelling:
 
     decoded: DataFrame
     rankings: DataFrame
+    n_panels: int
 
     @classmethod
     def of(cls, decoded: DataFrame) -> Labelling:
         """Regimes depend on all of a panel's rows, so these are stored and passed over twice."""
         decoded = materialize(decoded.drop("probs_so_far"), "decoded")
-        return cls(decoded, materialize(regimes.rank_states(decoded), "rankings"))
+        rankings = regimes.rank_states(decoded)
+        stored, (n_panels,) = materialize_measuring(rankings, "rankings", F.count("*"))
+        return cls(decoded, stored, n_panels)
 
     @property
     def rows(self) -> DataFrame:
         """The decoded rows with their regimes."""
-        return regimes.relabel_states(self.decoded, self.rankings)
+        return regimes.relabel_states(self.decoded, self.rankings, self.n_panels)
 
 
 def hmm_regime_rows(labelling: Labelling, time: str) -> DataFrame:
@@ -40,19 +43,19 @@ def hmm_regime_rows(labelling: Labelling, time: str) -> DataFrame:
     return labelling.rows.select("panel_id", time, "regime", *probabilities, *HMM_FEATURES)
 
 
-def hmm_state_parameters() -> list[Column]:
+def hmm_state_parameters(states: int = regimes.STATES) -> list[Column]:
     """A model's parameters for the state in the column `raw_state`, one number per column."""
     return [
         F.expr("start_probs[raw_state] as start_prob"),
-        *spread("transitions[raw_state]", "to_"),
+        *(F.expr(f"get(transitions[raw_state], {to}) as to_{to}") for to in range(states)),
         *spread("means[raw_state]", "mean_", len(HMM_FEATURES)),
         *spread("variances[raw_state]", "variance_", len(HMM_FEATURES)),
     ]
 
 
-def for_each(models: DataFrame, name: str, count: int = regimes.STATES) -> DataFrame:
-    """Repeat each model `count` times, numbered from 0 in the column `name`."""
-    return models.selectExpr("*", f"explode(sequence(0, {count - 1})) as {name}")
+def for_each(models: DataFrame, name: str, count: int | str = regimes.STATES) -> DataFrame:
+    """Repeat each model `count` times, or as that column says, numbered from 0 in `name`."""
+    return models.selectExpr("*", f"explode(sequence(0, {count} - 1)) as {name}")
 
 
 def publish_regimes(lake: Lake, kind: str, rows: DataFrame, time: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Applying stored models to the features: scoring, choosing, labelling and refitting.
 
-Models whose parameters are malformed are passed over, and their panels give no rows.
+Models whose parameters are malformed are passed over, and their panels give no rows. The models
+are those among the inputs, unless `fits` names some that training left in the lake, such as
+`hmm_fits`, `hmm_refits` or `gmm_fits`.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +37,12 @@ SCORE_TOLERANCE = 1e-9
 
 def _mixtures(work: Workspace, min_rows: int = 1) -> tuple[Sequences, DataFrame]:
     sequences = Sequences.of(*work.model_features(GMM_FEATURES), GMM_FEATURES, min_rows)
-    return sequences, gmm.usable_models(work.inputs.read("gmm_models"))
-
-
-def _smoothed(work: Workspace) -> DataFrame:
-    return hmm.smooth_transitions(hmm.usable_models(work.inputs.read("hmm_models")))
+    return sequences, work.gmm_models()
 
 
 def _candidates(work: Workspace, min_rows: int = 1) -> tuple[Sequences, DataFrame]:
     sequences = Sequences.of(*work.model_features(HMM_FEATURES), HMM_FEATURES, min_rows)
-    return sequences, _smoothed(work)
+    return sequences, work.hmm_models()
 
 
 def _winners(sequences: Sequences, models: DataFrame) -> DataFrame:
@@ -70,20 +69,24 @@ def _hmm_rankings(sequences: Sequences, best: DataFrame) -> DataFrame:
     return regimes.rank_states(hmm.decode(sequences, best, probabilities=False))
 
 
-def gmm_predict(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def gmm_predict(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Label each panel's rows with its stored mixture; probabilities keep the stored order."""
-    labelling, time = _gmm_labels(Workspace(spark, input_dir, lake_root))
+    labelling, time = _gmm_labels(Workspace(spark, input_dir, lake_root, fits))
     component = F.col("raw_state").alias("component")
     return labelling.rows.select(
         "panel_id", time, component, "regime", *spread("probs", "p_component_")
     )
 
 
-def gmm_refit(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def gmm_refit(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Continue each stored mixture to convergence on its panel's rows, and store the result."""
-    work, size = Workspace(spark, input_dir, lake_root), len(GMM_FEATURES)
-    fits = work.lake.save("models/gmm_refits", gmm.refit(*_mixtures(work, MIN_ROWS)))
-    return for_each(for_each(fits, "component"), "feature_no", size).select(
+    work, size = Workspace(spark, input_dir, lake_root, fits), len(GMM_FEATURES)
+    refits = work.lake.save("models/gmm_refits", gmm.refit(*_mixtures(work, MIN_ROWS)))
+    return for_each(for_each(refits, "component"), "feature_no", size).select(
         "panel_id",
         "component",
         "feature_no",
@@ -96,34 +99,42 @@ def gmm_refit(spark: SparkSession, input_dir: str, lake_root: str | None = None)
 
 def hmm_smooth_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the usable hidden Markov models' transitions, smoothed so that none is zero."""
-    states = for_each(_smoothed(Workspace(spark, input_dir)), "from_state")
+    states = for_each(Workspace(spark, input_dir).hmm_models(), "from_state")
     return states.select(
         "model_id", "panel_id", "from_state", *spread("transitions[from_state]", "to_")
     )
 
 
-def hmm_score(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def hmm_score(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Score every stored candidate by the log-likelihood of its panel's whole sequence."""
-    scored = hmm.score(*_candidates(Workspace(spark, input_dir, lake_root)))
+    scored = hmm.score(*_candidates(Workspace(spark, input_dir, lake_root, fits)))
     return scored.select("model_id", "panel_id", "n_rows", "log_likelihood")
 
 
-def hmm_best_model(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def hmm_best_model(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Choose each panel's likeliest stored candidate, the lowest id among equals."""
-    best = _winners(*_candidates(Workspace(spark, input_dir, lake_root)))
+    best = _winners(*_candidates(Workspace(spark, input_dir, lake_root, fits)))
     return best.select("panel_id", "model_id", "n_candidates", "log_likelihood")
 
 
-def hmm_decode(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def hmm_decode(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Find each panel's likeliest path of states under its best stored model."""
-    sequences, best = _best(Workspace(spark, input_dir, lake_root))
+    sequences, best = _best(Workspace(spark, input_dir, lake_root, fits))
     decoded = hmm.decode(sequences, best, probabilities=False)
     return decoded.select("panel_id", sequences.time, "model_id", "raw_state")
 
 
-def hmm_posteriors(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def hmm_posteriors(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Give each row its state probabilities, both in hindsight and as known at the time."""
-    sequences, best = _best(Workspace(spark, input_dir, lake_root))
+    sequences, best = _best(Workspace(spark, input_dir, lake_root, fits))
     return hmm.decode(sequences, best, path=False).select(
         "panel_id",
         sequences.time,
@@ -132,35 +143,40 @@ def hmm_posteriors(spark: SparkSession, input_dir: str, lake_root: str | None =
     )
 
 
-def hmm_rank_states(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def hmm_rank_states(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Name each panel's states expansive, neutral or contractive by the rows decoded to them."""
-    return regimes.state_scores(_hmm_rankings(*_best(Workspace(spark, input_dir, lake_root))))
+    work = Workspace(spark, input_dir, lake_root, fits)
+    return regimes.state_scores(_hmm_rankings(*_best(work)))
 
 
 def hmm_label_regimes(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
 ) -> DataFrame:
     """Write the regime table from the best stored hidden Markov models, without refitting."""
-    work = Workspace(spark, input_dir, lake_root)
+    work = Workspace(spark, input_dir, lake_root, fits)
     labelling, time = _hmm_labels(work)
     return publish_regimes(work.lake, "hmm", hmm_regime_rows(labelling, time), time)
 
 
 def hmm_transition_matrix(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
 ) -> DataFrame:
     """Export the transition matrix of each panel's best stored model, labelled by regime."""
-    work = Workspace(spark, input_dir, lake_root)
+    work = Workspace(spark, input_dir, lake_root, fits)
     sequences, best = _best(work)
     return publish_transitions(work.lake, best, _hmm_rankings(sequences, best))
 
 
-def hmm_refit(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def hmm_refit(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """Continue every stored hidden Markov model to convergence, and store the results."""
-    work = Workspace(spark, input_dir, lake_root)
+    work = Workspace(spark, input_dir, lake_root, fits)
     sequences, models = _candidates(work, MIN_ROWS)
-    fits = work.lake.save("models/hmm_refits", hmm.refit(sequences.stored(), models))
-    return for_each(fits, "raw_state").select(
+    refits = hmm.mark_best(hmm.refit(sequences.stored(), models), SCORE_TOLERANCE)
+    return for_each(work.lake.save("models/hmm_refits", refits), "raw_state").select(
         "model_id", "raw_state", "panel_id", "log_likelihood", *hmm_state_parameters()
     )
 
@@ -181,19 +197,25 @@ def regime_counts(spark: SparkSession, input_dir: str, lake_root: str | None = N
 
 
 def latest_regimes(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, count: int = 12
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str | None = None,
+    count: int = 12,
+    fits: str | None = None,
 ) -> DataFrame:
     """Show each panel's most recent regimes with their probabilities."""
-    labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root))
+    labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root, fits))
     latest = latest_rows(labelling.decoded, ["panel_id"], time, count)
-    return regimes.relabel_states(latest, labelling.rankings).select(
+    return replace(labelling, decoded=latest).rows.select(
         "panel_id", time, "recency", "regime", *regimes.in_regime_order("probs", "p_regime_")
     )
 
 
-def regime_spells(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def regime_spells(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
+) -> DataFrame:
     """List each panel's phases of the liquidity cycle: its unbroken stretches in one regime."""
-    labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root), probabilities=False)
+    labelling, time = _hmm_labels(Workspace(spark, input_dir, lake_root, fits), probabilities=False)
     spells = runs(labelling.rows, Slices.of(labelling.decoded, ["panel_id"], time), "regime")
     return spells.withColumnsRenamed({"run_no": "spell_no", "next_value": "next_regime"})
 
@@ -214,10 +236,10 @@ def regime_agreement(
 
 
 def regime_hindsight(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, fits: str | None = None
 ) -> DataFrame:
     """Cross-tabulate each row's regime with the one that seemed likeliest at the time."""
-    decoded = hmm.decode(*_best(Workspace(spark, input_dir, lake_root)))
+    decoded = hmm.decode(*_best(Workspace(spark, input_dir, lake_root, fits)))
     rows = Labelling.of(decoded.withColumn("state_then", regimes.likeliest("probs_so_far"))).rows
     compared = rows.withColumn("regime_at_the_time", regimes.regime_of("state_then"))
     return regimes.cross_tabulate(compared, "regime", "regime_at_the_time")

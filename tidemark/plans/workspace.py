@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
+from tidemark.models import gmm, hmm
 from tidemark.operators.history import FRED_KEY, SDMX_KEY, fred_history, keep_last, sdmx_history
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
 from tidemark.sources import fred
@@ -17,16 +18,26 @@ from tidemark.sources.ingest_log import ADOPTED
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.lake import Lake
 from tidemark.sources.loading import without_response
-from tidemark.sources.schemas import FRED_ARRIVALS
+from tidemark.sources.schemas import FRED_ARRIVALS, GMM_MODELS, HMM_MODELS
 
 
 class Workspace:
-    """Finds each table in the lake if an earlier job has put it there, else among the inputs."""
-
-    def __init__(self, spark: SparkSession, input_dir: str, lake_root: str | None = None):
+    """Finds each table in the lake if an earlier job has put it there, else among the inputs.
+
+    Models are those among the inputs, unless `fits` names a table under the lake's `models`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        lake_root: str | None = None,
+        fits: str | None = None,
+    ):
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
         self.lake = Lake(spark, lake_root)
+        self._fits = fits
 
     def require_fred_catalog(self) -> DataFrame:
         """The FRED catalog, without which nothing is loaded."""
@@ -102,6 +113,19 @@ class Workspace:
         """Net liquidity in millions, computed from the current observations."""
         return net_liquidity(self.observations(), self.balance_units())
 
+    def gmm_models(self) -> DataFrame:
+        """The usable mixtures."""
+        if self._fits:
+            return self.lake.table(f"models/{self._fits}", GMM_MODELS).read()
+        return gmm.usable_models(self.inputs.read("gmm_models"))
+
+    def hmm_models(self) -> DataFrame:
+        """The usable hidden Markov models, smoothed. Of a panel's trained ones, only the best."""
+        if not self._fits:
+            return hmm.smooth_transitions(hmm.usable_models(self.inputs.read("hmm_models")))
+        fits = self.lake.table(f"models/{self._fits}", HMM_MODELS | {"is_best": "boolean"}).read()
+        return hmm.usable_models(fits.where("is_best").drop("is_best"))
+
     def model_features(self, features: Sequence[str]) -> tuple[DataFrame, str]:
         """The rows that regimes are found in, and the name of their time column."""
         if not self.lake.features.is_absent():
