@@ -10,7 +10,7 @@ from tidemark.operators import liquidity
 from tidemark.operators.align import align_on_panel_calendar, align_outer
 from tidemark.operators.attribution import currency_contributions
 from tidemark.operators.calendars import count_dates
-from tidemark.operators.history import compact_arrivals, fred_history
+from tidemark.operators.history import compact_arrivals, distinct_arrivals, fred_history
 
 REPOS = {2: 0.5, 3: 0.75, 4: 0.5, 5: nan, 8: 0.25, 9: 0.5, 10: 1, 11: 0.75, 12: 0.5, 16: 0.25}
 BALANCES = {
@@ -96,9 +96,11 @@ def test_a_series_that_stops_is_carried_to_the_end_of_its_panels_calendar(spark)
 
 def test_compacting_again_changes_nothing(spark):
     rows = arrivals(spark, {"A": {1: 1, 2: 1}}, {"A": {1: 2}}, {"A": {1: nan}})
-    once = compact_arrivals(rows.union(rows).withColumn("versions", F.lit(None).cast("bigint")))
+    distinct = distinct_arrivals(rows.union(rows), rows.limit(0))
+    once = compact_arrivals(distinct)
     assert rows_of(once, "obs_date", "obs_value", "versions") == [(day(1), 2, 2), (day(2), 1, 1)]
-    assert rows_of(compact_arrivals(once)) == rows_of(once)
+    again = distinct_arrivals(once, distinct.drop("obs_value", "loaded_at"))
+    assert rows_of(compact_arrivals(again)) == rows_of(once)
 
 
 def test_dates_are_counted_once_per_series_on_both_sides_of_1970(spark):

@@ -7,6 +7,8 @@ from tests.support import assert_same, run_sql, settings
 from tidemark.operators.slices import SLICE_ROWS_SETTING
 from tidemark.operators.summaries import BANDS
 from tidemark.plans import (
+    backlog,
+    backlog_sql,
     builds,
     builds_sql,
     ingest,
@@ -30,10 +32,12 @@ from tidemark.plans import (
 )
 
 STATEMENTS = {
+    backlog.ingest_backlog: backlog_sql.WEEKLY_BRONZE_TOTALS,
     builds.build_net_liquidity_raw: builds_sql.NET_LIQUIDITY_RAW,
     builds.build_net_liquidity: builds_sql.NET_LIQUIDITY,
     builds.build_central_bank_assets: builds_sql.CENTRAL_BANK_ASSETS,
     builds.build_features: builds_sql.FEATURES,
+    ingest.ingest_checked: ingest_sql.CHECKED_REQUESTS,
     ingest.ingest_full: ingest_sql.FULL_LOAD_LOG,
     ingest.ingest_full_fred: ingest_sql.FRED_BRONZE_AFTER_FULL_LOAD,
     ingest.ingest_full_sdmx: ingest_sql.SDMX_BRONZE_AFTER_FULL_LOAD,

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import day, fred_payload, minute, rows_of, write_inputs
+from tests.support import assert_same, day, fred_payload, minute, rows_of, write_inputs
 from tidemark.errors import InputError, StepFailedError
-from tidemark.plans import ingest, providers, revisions, upkeep
+from tidemark.operators.liquidity import REQUIRED_SERIES
+from tidemark.plans import backlog, builds, ingest, providers, revisions, upkeep
 from tidemark.plans.loads import Load
 from tidemark.plans.workspace import Workspace
+from tidemark.sources.connections import LiveProviders
 from tidemark.sources.lake import Lake
 
 CATALOG = [{"panel_id": panel, "series_id": "A"} for panel in (1, 2)]
@@ -56,6 +58,7 @@ def test_an_increment_adds_only_later_dates_and_a_second_one_writes_nothing(
     before = bronze_files(lake_root)
     bronze = ingest.ingest_incremental_fred(spark, folder, lake_root)
     assert values(bronze) == [(1, day(1), 1), (1, day(2), 2), (1, day(3), 30), *UNTOUCHED_PANEL]
+    assert values(bronze) == values(spark.read.parquet(f"{lake_root}/bronze/fred"))
     assert bronze_files(lake_root) == before
     assert rows_of(Lake(spark, lake_root).ingest_log.read(), "rows_new") == [(0,), (0,), (0,), (2,)]
     reconciled = upkeep.reconcile_ingest_log(spark, folder, lake_root)
@@ -68,10 +71,55 @@ def test_looking_back_picks_up_revisions_once(spark, given, lake_root):
     outcomes = [(1, "kept"), (20, "revised"), (30, "inserted")]
     assert rows_of(first, "obs_value", "outcome") == outcomes
 
-    assert dict(upkeep.compact_lake(spark, lake_root).collect())[f"{lake_root}/bronze/fred"] == 1
-    outdated = revisions.upsert_revisions(spark, given(answer(4, (day(2), -1))), lake_root)
-    assert rows_of(outdated.where("panel_id = 1"), "obs_value", "outcome") == [
-        (value, "kept") for value in (1, 20, 30)
+    assert set(rows_of(upkeep.compact_lake(spark, lake_root), "changes")) == {(0,)}
+    again = revisions.upsert_revisions(spark, folder, lake_root).where("panel_id = 1")
+    assert rows_of(again, "obs_value", "outcome") == [(value, "kept") for value in (1, 20, 30)]
+
+
+def test_a_saved_revision_replaces_a_live_value(spark, given, lake_root):
+    payload = fred_payload((day(3), 3))
+    # The key is made up.
+    live = LiveProviders("made-up-key", transport=lambda *request: (200, payload))
+    ingest.ingest_live_providers(spark, given(), lake_root, live)
+    revised = revisions.upsert_revisions(spark, given(answer(1, (day(3), 33))), lake_root)
+    outcomes = rows_of(revised.where("obs_value > 2"), "panel_id", "obs_value", "outcome")
+    assert outcomes == [(1, 33, "revised"), (2, 3, "kept")]
+
+
+def test_a_refresh_catches_up_with_what_other_jobs_did_to_bronze(spark, given, lake_root):
+    catalog = [{"panel_id": n, "series_id": name} for n in (1, 2, 3) for name in REQUIRED_SERIES]
+    stored = [{"obs_id": 1, "obs_date": day(n), "obs_value": 10} for n in (1, 2)]
+    history = [entry | observation for entry in catalog for observation in stored]
+    revision = answer(1, (day(2), 15), (day(3), 18)) | {"series_id": "WALCL"}
+    shortened = answer(2, (day(2), 10), load_kind="full", panel_id=2) | {"series_id": "WALCL"}
+    tables = {"fred_catalog": catalog, "fred_observations": history, "fred_metadata": []}
+    folder = given(revision, shortened, **tables)
+    for job in (builds.build_features, revisions.upsert_revisions, ingest.ingest_full_fred):
+        job(spark, folder, lake_root)
+
+    refreshed = revisions.refresh_features(spark, folder, lake_root)
+    assert rows_of(refreshed, *refreshed.columns[:4]) == [
+        (1, day(1), -10, None),
+        (1, day(2), -5, 5),
+        (1, day(3), -2, 3),
+        (2, day(2), -10, None),
+        (3, day(1), -10, None),
+        (3, day(2), -10, 0),
+    ]
+    assert_same(refreshed.toArrow(), builds.build_features(spark, folder, lake_root))
+
+
+def test_a_backlog_is_loaded_week_by_week(spark, given, lake_root):
+    sunday, monday = {"fetched_at": minute(7 * 1440 - 1)}, {"fetched_at": minute(7 * 1440)}
+    folder = given(
+        answer(1, (day(2), 99), (day(3), 3)) | sunday,
+        answer(2, (day(1), 5), load_kind="full") | monday,
+        answer(3, (day(1), 99), (day(2), 6)) | monday,
+    )
+    weeks = backlog.ingest_backlog(spark, folder, lake_root).where("panel_id = 1")
+    assert rows_of(weeks.drop("panel_id", "provider", "entry_key")) == [
+        (day(1), 0, 1, 3, day(3), 6),
+        (day(8), 1, 1, 2, day(2), 11),
     ]
 
 
@@ -81,8 +129,9 @@ def test_a_full_load_replaces_a_series_unless_its_answer_is_empty(spark, given,
         answer(2, (day(2), 7), (day(9), 9), load_kind="full"),
         answer(3, load_kind="full", panel_id=2),
     )
-    for _ in range(2):
+    for _ in range(3):
         bronze = ingest.ingest_full_fred(spark, folder, lake_root)
+        assert values(bronze) == values(spark.read.parquet(f"{lake_root}/bronze/fred"))
         assert values(bronze) == [(1, day(2), 7), (1, day(9), 9), *UNTOUCHED_PANEL]
 
 
@@ -140,11 +189,16 @@ def test_unreadable_rows_are_set_aside_with_the_field_that_failed(spark, given,
     assert rows_of(aside, "obs_id", "failed_field") == failed
 
 
-def test_compacting_again_takes_in_only_later_arrivals(spark, given, lake_root):
-    upkeep.compact_history(spark, given(), lake_root)
-    revised = [*HISTORY, HISTORY[0] | {"obs_id": 3, "obs_value": 9}]
-    compacted = upkeep.compact_history(spark, given(fred_observations=revised), lake_root)
-    assert rows_of(compacted.where("panel_id = 1"), "obs_value", "versions") == [(2, 1), (9, 2)]
+def test_compacting_again_keeps_late_rows_and_counts_each_arrival_once(spark, given, lake_root):
+    revised = HISTORY[0] | {"obs_id": 5, "obs_value": 9}
+    upkeep.compact_history(spark, given(fred_observations=[*HISTORY, revised]), lake_root)
+    late = [HISTORY[0] | {"obs_id": 3, "obs_date": day(3)}, HISTORY[0] | {"obs_id": 4}, HISTORY[0]]
+    compacted = upkeep.compact_history(spark, given(fred_observations=late), lake_root)
+    assert rows_of(compacted.where("panel_id = 1"), "obs_date", "obs_value", "versions") == [
+        (day(1), 9, 3),
+        (day(2), 2, 1),
+        (day(3), 1, 1),
+    ]
 
 
 def test_units_come_from_the_latest_answer_stored_or_not(spark, given, lake_root):

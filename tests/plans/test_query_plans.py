@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from tests.support import settings
+from tests.support import rows_of, settings
 from tidemark.errors import InputError
+from tidemark.models.regimes import relabel_states
 from tidemark.models.sequences import Sequences
 from tidemark.operators import joins, slices
-from tidemark.plans import intraday, providers, reports, series, stored_models, training
+from tidemark.plans import ingest, intraday, providers, reports, series, stored_models, training
 from tidemark.plans.workspace import Workspace
 from tidemark.session import materialize, scratch_folder
+from tidemark.sources import loading
 
 UNSCALABLE = "SinglePartition|CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython"
 
@@ -78,6 +80,38 @@ def test_a_hot_panel_is_spread_over_blocks(spark):
     assert sizes.sum() == 120_000 and sizes.max() < 16_000
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_panel_is_spread_over_tasks_when_its_states_are_renamed(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) as panel_id", "id", "1 as raw_state"
+    )
+    ranking = "transform(array(2, 0, 1), s -> named_struct('raw_state', s)) as ranking"
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = relabel_states(rows, spark.range(500).selectExpr("id as panel_id", ranking), 500)
+        tasks = joined.where("regime = 2").selectExpr("spark_partition_id() as task")
+        sizes = [size for (size,) in rows_of(tasks.groupBy("task").count(), "count")]
+    assert sum(sizes) == 30_000 and max(sizes) < 7000
+
+
+def test_an_increment_drops_unwanted_dates_before_it_aggregates(
+    spark, inputs, plan_of, monkeypatch
+):
+    plans, merge_repeats = [], loading.merge_repeats
+
+    def recording(decoded, key):
+        plans.append(plan_of(decoded))
+        return merge_repeats(decoded, key)
+
+    monkeypatch.setattr(loading, "merge_repeats", recording)
+    ingest.ingest_incremental_fred(spark, inputs)
+    assert re.search(r"obs_date#\d+ >= coalesce\(request_start", plans[0])
+    assert "LeftSemi" in plans[0]
+
+
+def test_aligning_all_series_computes_their_history_only_once(spark, inputs, plan_of):
+    assert "max_by" not in plan_of(series.align_series(spark, inputs))
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import day, fred_payload, input_table, rows_of, write_inputs
-from tidemark.errors import InputError
-from tidemark.plans import ingest, providers
+from tidemark.errors import DownloadError, InputError
+from tidemark.plans import ingest, providers, updates
 from tidemark.sources import fred, sdmx
 from tidemark.sources.connections import LiveProviders, http_get
 from tidemark.sources.lake import Lake
@@ -33,6 +33,21 @@ def test_fred_elements_keep_their_place_and_zero_stays(spark):
     assert rows_of(decoded, "obs_position", "obs_date", "obs_value") == expected
 
 
+def test_a_repeated_key_beside_a_stray_element_loses_no_row_in_any_dialect(spark):
+    def crafted(payload, old, new):
+        return '{"a":1,"a":2,' + payload[1:].replace(old, new)
+
+    payload = crafted(fred_payload((day(1), 5)), "[", "[7,")
+    decoded = fred.decode_observations(response(spark, "fred_responses", payload))
+    assert rows_of(decoded, "obs_position", "obs_value") == [(1, 5)]
+    payload = crafted('{"seriess": [{"units": "Billions"}]}', "]", ",7]")
+    decoded = fred.decode_units(response(spark, "fred_metadata", payload))
+    assert rows_of(decoded, "units") == [("Billions",)]
+    payload = crafted(sdmx_message(), '"BB"}', '"BB"},7')
+    decoded = sdmx.decode_observations(response(spark, "sdmx_responses", payload, provider="ECB"))
+    assert rows_of(decoded, "obs_value") == [(1.5,), (2.5,), (4,), (7,)]
+
+
 def sdmx_message():
     months = [{"id": f"2024-0{month}"} for month in (1, 2, 3)]
     dimensions = {
@@ -106,7 +121,7 @@ def live(journal):
         if "ecb" in url:
             return 200, message
         if "observations" not in url:
-            return 200, '{"seriess": [{"units": "Billions"}]}'
+            return 500 if "RRPONTSYD" in url else 200, '{"seriess": [{"units": "Billions"}]}'
         tries = journal.read_text().count(url)
         return {1: (429, f"too many requests for {url}"), 2: (200, "{")}.get(
             tries, (200, observations)
@@ -138,22 +153,54 @@ def test_sdmx_is_asked_once_and_never_gets_the_key(spark, catalogs, live, journa
     ]
 
 
-def test_a_live_load_fills_bronze_and_stores_the_key_nowhere(spark, catalogs, live, tmp_path):
+@pytest.fixture
+def three_panels(tmp_path):
+    """Panel 1 has a series that never answers, and panel 3 one whose units are refused."""
+    series = [(1, "WALCL"), (1, "DOWN"), (2, "WALCL"), (3, "WALCL"), (3, "RRPONTSYD")]
+    entry = {"entry_id": 7, "panel_id": 2, "provider": "ecb", "flow": "F", "request_key": "A+B"}
+    catalog = [{"panel_id": panel, "series_id": name} for panel, name in series]
+    return write_inputs(tmp_path / "inputs", fred_catalog=catalog, sdmx_catalog=[entry])
+
+
+def test_a_live_load_holds_panels_with_failures_and_stores_the_key_nowhere(
+    spark, three_panels, live, tmp_path
+):
     root = tmp_path / "lake"
-    log = ingest.ingest_live_providers(spark, catalogs, str(root), live)
-    counts = [("1", 4), ("2", 0), ("DOWN", 0), ("FLAKY", 2), ("FLAKY", 2)]
-    assert rows_of(log, "entry_key", "rows_new") == counts
+    with pytest.raises(DownloadError, match="2 requests failed"):
+        ingest.ingest_live_providers(spark, three_panels, str(root), live)
 
     lake = Lake(spark, str(root))
-    assert rows_of(lake.series_units.read(), "panel_id", "multiplier") == [(1, 1000), (2, 1000)]
+    assert rows_of(lake.ingest_log.read(), "panel_id", "entry_key", "status", "rows_new") == [
+        (1, "DOWN", "failed", None),
+        (1, "WALCL", "held", None),
+        (2, "7", "loaded", 4),
+        (2, "WALCL", "loaded", 2),
+        (3, "RRPONTSYD", "failed", None),
+        (3, "WALCL", "held", None),
+    ]
+    assert rows_of(lake.fred_bronze.read(), "panel_id", "obs_value") == [(2, 1), (2, 2)]
+    assert rows_of(lake.series_units.read(), "panel_id", "multiplier") == [(2, 1000)]
     assert set(rows_of(lake.sdmx_bronze.read(), "provider", "request_key")) == {("ECB", "A+B")}
-    failed = spark.read.parquet(str(root / "reports/failed_fred_responses"))
-    assert rows_of(failed, "series_id") == [("DOWN",)]
+    failed = spark.read.parquet(str(root / "reports/failed_requests"))
+    expected = [("fred", "DOWN"), ("units", "RRPONTSYD")]
+    assert rows_of(failed, "request_kind", "entry_key") == expected
     stored = [str(pq.read_table(file).to_pylist()) for file in root.rglob("*.parquet")]
     assert any("too many requests" in text for text in stored)
     assert not any(KEY in text for text in [*stored, repr(live)])
 
 
+def test_a_wrong_key_ends_the_weekly_update_and_the_next_one_asks_again(
+    spark, three_panels, live, lake_root
+):
+    refused = replace(live, transport=lambda url, headers, timeout: (400, '{"error": "bad key"}'))
+    for _ in range(2):
+        with pytest.raises(DownloadError, match="10 requests failed"):
+            updates.weekly_update(spark, three_panels, lake_root, refused)
+    lake = Lake(spark, lake_root)
+    assert rows_of(lake.ingest_log.read(), "status") == [("failed",)] * 12
+    assert lake.net_liquidity_raw.is_absent()
+
+
 def test_fred_is_not_asked_without_a_key(spark, catalogs, live):
     with pytest.raises(InputError, match="FRED_API_KEY"):
         providers.fetch_fred(spark, catalogs, connection=replace(live, api_key=""))

@@ -1,10 +1,11 @@
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from tidemark.errors import IncompleteTableError, InputError
 from tidemark.sources import tables
 from tidemark.sources.tables import KeyedTable, Table
@@ -26,7 +27,7 @@ def reopen(spark, tmp_path):
 
 @pytest.fixture
 def table(reopen, frame):
-    table = reopen(group=["series"])
+    table = reopen()
     table.overwrite(frame(*STORED))
     return table
 
@@ -40,34 +41,56 @@ def main_files(table):
     return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("*.parquet")}
 
 
-def test_changes_apply_in_order_without_touching_stored_files(table, frame):
+def test_every_batch_write_leaves_plain_parquet(spark, table, frame):
     before = main_files(table)
-    table.upsert(frame(("a", 2, 21), ("b", 2, 40)))
     table.insert(frame(("b", 3, 50)))
-    table.replace(frame(("b", 9, 90)))
-    table.upsert(frame(("a", 2, 5), ("b", 1, 31)))
-    assert rows_of(table.read()) == [("a", 1, 10), ("a", 2, 5), ("b", 1, 31), ("b", 9, 90)]
+    assert before.items() < main_files(table).items()
+    assert rows_of(spark.read.parquet(table.path)) == [*STORED, ("b", 3, 50)]
+
+    table.add_change(frame(("a", 1, 11)))
+    table.upsert(frame(("a", 2, 5), ("b", 2, 40)))
+    table.replace(frame(("b", 9, 90)), frame(("b", 0, 0)).select("series"))
+    assert rows_of(spark.read.parquet(table.path)) == [("a", 1, 11), ("a", 2, 5), ("b", 9, 90)]
+
+
+def test_changes_apply_in_order_without_touching_stored_files(table, frame):
+    before = main_files(table)
+    table.add_change(frame(("a", 2, 21), ("b", 2, 40)))
+    table.add_change(frame(("a", 2, 5), ("b", 1, 31)))
+    assert rows_of(table.read()) == [("a", 1, 10), ("a", 2, 5), ("b", 1, 31), ("b", 2, 40)]
     assert main_files(table) == before
 
 
+def test_a_filter_on_the_leading_column_of_the_order_skips_files(spark, reopen):
+    table = reopen(order=["series", "day"])
+    rows = spark.range(4000).selectExpr("string(id % 40) as series", "id as day", "0 as value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.overwrite(rows)
+        table.upsert(rows.where("day < 100"))
+    files = list(ds.dataset(table.path).get_fragments())
+    needed = [file for file in files if file.split_by_row_group(ds.field("series") == "17")]
+    assert len(needed) == 1 < len(files)
+
+
 def test_a_precedence_column_outranks_the_order_of_changes(table, reopen, frame):
     by_value = reopen(precedence="value")
-    by_value.upsert(frame(("a", 1, 9), ("a", 2, 21)))
+    by_value.add_change(frame(("a", 1, 9), ("a", 2, 21)))
     assert rows_of(by_value.read(), "value") == [(10,), (21,), (30,)]
     assert by_value.versions().count() == 5
 
 
 def test_compacting_leaves_plain_parquet(spark, table, frame):
-    table.upsert(frame(("a", 1, 11)))
+    table.add_change(frame(("a", 1, 11)))
     assert [table.compact(min_changes=2), table.compact(), table.compact()] == [0, 1, 0]
     assert rows_of(spark.read.parquet(table.path)) == [("a", 1, 11), *STORED[1:]]
 
 
-def test_a_change_that_failed_does_not_count(table, frame):
+@pytest.mark.parametrize("write", ["add_change", "insert", "upsert", "overwrite"])
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, table, frame, write):
     with pytest.raises(PySparkException):
-        table.replace(failing(frame(("a", 1, 0))))
-    assert rows_of(table.read()) == STORED
-    table.upsert(frame(("c", 1, 1)))
+        getattr(table, write)(failing(frame(("z", 1, 0))))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == STORED
+    table.add_change(frame(("c", 1, 1)))
     assert rows_of(table.read()) == [*STORED, ("c", 1, 1)]
 
 
@@ -82,10 +105,10 @@ def test_a_rewrite_that_fails_after_emptying_the_table_loses_nothing(
 ):
     write = tables.write_parquet
 
-    def fail_on_the_table(rows, path, schema):
-        write(failing(rows) if path == table.path else rows, path, schema)
+    def fail_on_the_table(rows, path, *others):
+        write(failing(rows) if path == table.path else rows, path, *others)
 
-    table.insert(frame(("c", 1, 1)))
+    table.add_change(frame(("c", 1, 1)))
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setattr(tables, "write_parquet", fail_on_the_table)
         table.compact()
@@ -97,7 +120,8 @@ def test_a_rewrite_that_fails_after_emptying_the_table_loses_nothing(
     assert rows_of(reopen().read()) == [*STORED, ("c", 1, 1), ("d", 1, 1)]
 
 
-def test_a_half_written_table_is_not_read(table, frame):
+def test_a_half_written_table_is_not_read(reopen, frame):
+    table = reopen()
     with pytest.raises(PySparkException):
         table.overwrite(failing(frame(*STORED)))
     with pytest.raises(IncompleteTableError):

@@ -12,7 +12,7 @@ from tidemark.plans import builds_sql, streams, streams_sql
 from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import HMM_FEATURES
-from tidemark.streaming import zscores
+from tidemark.streaming import batches
 
 
 class Deliveries:
@@ -24,8 +24,8 @@ class Deliveries:
         self.landing.mkdir()
         self.rows = read_input(inputs, table)
 
-    def deliver(self, *batches):
-        for rows in batches:
+    def deliver(self, *files):
+        for rows in files:
             number = len(list(self.landing.iterdir()))
             pq.write_table(input_table(self.table, rows), self.landing / f"{number}.parquet")
         landing = streams.Landing(str(self.landing), files_per_batch=1)
@@ -52,7 +52,7 @@ class Deliveries:
 def test_late_and_repeated_rows_and_a_replay_do_not_matter(
     spark, inputs, tmp_path, monkeypatch, job, table, statement
 ):
-    monkeypatch.setattr(zscores, "BATCHES_PER_COMPACTION", 1)
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     feed = Deliveries(spark, inputs, tmp_path, job, table)
     newer_half = feed.rows[len(feed.rows) // 2 :]
     feed.deliver(newer_half[::2])
@@ -72,6 +72,21 @@ def test_net_liquidity_continues_from_the_history_in_bronze(spark, inputs, tmp_p
     assert_same(feed.deliver(rows[-300:]), run_sql(builds_sql.NET_LIQUIDITY, inputs))
 
 
+def test_folders_stay_bounded_and_one_panel_needs_one_bucket(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    feed = Deliveries(spark, inputs, tmp_path, streams.stream_net_liquidity, "fred_observations")
+    of_one_panel = [row for row in feed.rows if (row["panel_id"], row["series_id"]) == (1, "WALCL")]
+    result = feed.deliver(feed.rows, *(of_one_panel[n::4] for n in range(4)))
+    lake = Lake(spark, feed.root)
+    assert not list(Path(feed.root).rglob("_changes/*"))
+    assert_same(spark.read.parquet(lake.net_liquidity.path), result)
+
+    panel = spark.sql("select 1L as panel_id")
+    needed = batches.in_buckets_of(lake.streamed_balances.versions(), panel)
+    read = {Path(file).parent for (file,) in needed.selectExpr("input_file_name()").collect()}
+    assert len(read) == 1 < len(list(Path(lake.streamed_balances.path).glob("bucket=*")))
+
+
 def expected_current_regimes(inputs):
     panels = textbook.panels(inputs, HMM_FEATURES)
     models = sorted(textbook.usable_hmms(inputs), key=lambda model: model["model_id"])
@@ -90,12 +105,12 @@ def test_current_regimes_are_right_for_rows_in_and_out_of_order(spark, inputs, t
         (panel_id, rows.observed_at.iloc[-1 - panel_id % 2])
         for panel_id, rows in textbook.panels(inputs, HMM_FEATURES, min_rows=2).items()
     }
-    batches = {True: [], False: []}
+    files = {True: [], False: []}
     for row in feed.rows:
-        batches[(row["panel_id"], row["observed_at"]) in held_back].append(row)
-    feed.deliver(batches[False])
+        files[(row["panel_id"], row["observed_at"]) in held_back].append(row)
+    feed.deliver(files[False])
     feed.forget_last_commit()
-    current = rows_of(feed.deliver(batches[True]))
+    current = rows_of(feed.deliver(files[True]))
 
     for found, expected in zip(current, expected_current_regimes(inputs), strict=True):
         assert found[:5] == expected[:5]

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import day
 from tidemark import cli
+from tidemark.models import hmm
 from tidemark.sources.connections import LiveProviders
 
 ROOT = Path(__file__).parents[1]
@@ -75,13 +76,24 @@ def test_a_half_written_feature_table_is_not_passed_over(inputs, lake_root, capl
 
 def test_options_reach_the_job():
     line = "weekly-update --inputs in --lake out --live --concurrency 2 --lookback-days 9"
+    line += " --restarts 3 --min-variance 0.5"
     assert cli.job_arguments(cli.build_parser().parse_args(line.split())) == {
         "input_dir": "in",
         "lake_root": "out",
         "connection": LiveProviders(concurrency=2),
         "lookback_days": 9,
         "include_gmm": False,
+        "settings": hmm.Settings(restarts=3, min_variance=0.5),
     }
+    line = "hmm-compare-settings --inputs in --lake out --compare 2,1,0.1,0.2 3,10,0.01,0.001"
+    compared = cli.job_arguments(cli.build_parser().parse_args(line.split()))["compared"]
+    assert compared == [hmm.Settings(2, 1, 0.1, 0.2), hmm.Settings()]
+
+
+def test_a_failed_request_gives_a_status_after_it_is_logged(inputs, lake_root, caplog):
+    assert cli.main(["ingest-checked", "--inputs", inputs, "--lake", lake_root]) == 1
+    assert "requests failed" in caplog.text
+    assert "failed" in set(pd.read_parquet(f"{lake_root}/manifests/ingest_log").status)
 
 
 def test_the_readme_lists_every_job():

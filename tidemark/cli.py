@@ -6,11 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tidemark.errors import TidemarkError
+from tidemark.models import hmm
 from tidemark.plans import (
+    backlog,
     builds,
     ingest,
     intraday,
@@ -23,6 +27,7 @@ from tidemark.plans import (
     training,
     updates,
     upkeep,
+    walk_forward,
 )
 from tidemark.session import build_session
 from tidemark.sources.connections import CONCURRENCY, LiveProviders
@@ -34,12 +39,14 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (
     updates,
     ingest,
+    backlog,
     revisions,
     providers,
     upkeep,
     builds,
     training,
     stored_models,
+    walk_forward,
     reports,
     series,
     intraday,
@@ -54,6 +61,17 @@ _PLAIN_OPTIONS = {
     "lookback_days": {"type": int, "help": "stored days to fetch again, to pick up revisions"},
     "count": {"type": int, "help": "how many of the latest rows or vintages to give"},
     "include_gmm": {"action": "store_true", "help": "also retrain the Gaussian mixtures"},
+    "fits": {"help": "apply these trained models of the lake, such as hmm_fits or gmm_fits"},
+    "as_of": {"type": date.fromisoformat, "help": "the day up to which ages are counted"},
+    "refit_every": {"choices": walk_forward.REFIT_INTERVALS, "help": "how often to refit"},
+    "min_training_rows": {"type": int, "help": "earlier rows that a period needs for a fit"},
+}
+
+_TRAINING_OPTIONS = {
+    "states": "hidden states; regime tables need 3",
+    "restarts": "fits per panel, of which the likeliest is kept",
+    "min_variance": "the floor under every variance",
+    "smoothing": "what is added to every transition after fitting",
 }
 
 
@@ -70,6 +88,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _setting(text: str) -> hmm.Settings:
+    states, restarts, min_variance, smoothing = text.split(",")
+    try:
+        return hmm.Settings(int(states), int(restarts), float(min_variance), float(smoothing))
+    except TidemarkError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parameters, add = inspect.signature(job).parameters, parser.add_argument
     if "input_dir" in parameters:
@@ -83,6 +109,14 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         add("--landing", required=True, help="folder into which files are delivered")
         add("--interval", help="keep running, with a batch every '10 minutes' or the like")
         add("--files-per-batch", type=int, default=streams.Landing.files_per_batch)
+    if "settings" in parameters:
+        for name, meaning in _TRAINING_OPTIONS.items():
+            default = getattr(hmm.Settings, name)
+            add(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
+    if "compared" in parameters:
+        shape = ",".join(_TRAINING_OPTIONS).upper()
+        usual = parameters["compared"].default
+        add("--compare", dest="compared", nargs="+", type=_setting, default=usual, metavar=shape)
     for name, description in _PLAIN_OPTIONS.items():
         if name in parameters:
             add(f"--{name.replace('_', '-')}", default=parameters[name].default, **description)
@@ -110,6 +144,10 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     arguments = {name: given[name] for name in names}
     if given.get("live") or options.job is ingest.ingest_live_providers:
         arguments["connection"] = LiveProviders(concurrency=options.concurrency)
+    if "restarts" in given:
+        arguments["settings"] = hmm.Settings(*(given[each.name] for each in fields(hmm.Settings)))
+    if options.job is ingest.ingest_checked:
+        arguments["strict"] = True
     if "landing" in arguments:
         arguments["landing"] = streams.Landing(
             options.landing, options.interval, options.files_per_batch

@@ -13,6 +13,10 @@ class IncompleteTableError(InputError):
     """A write to the table has started but not finished, so it must not be read."""
 
 
+class DownloadError(TidemarkError):
+    """Requests to a provider have failed. The run is over, and the next one asks again."""
+
+
 class StepFailedError(TidemarkError):
     """A step of a multi-step run failed. The cause is chained."""
 

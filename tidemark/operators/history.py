@@ -43,22 +43,24 @@ def quote_history(arrivals: DataFrame) -> DataFrame:
     return quotes.select(*QUOTE_KEY, "obs_value")
 
 
-def compact_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The last usable arrival of each key, and how many `versions` of it there have been.
-
-    Rows that already carry a count keep it, so compacting again changes nothing.
-    """
-    distinct = (
-        usable(arrivals)
-        .groupBy(*FRED_KEY, "obs_id", "obs_value", "loaded_at")
-        .agg(F.coalesce(F.max("versions"), F.lit(1)).alias("versions"))
+def distinct_arrivals(arrivals: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Each usable arrival once. Those known only as `superseded` ids have no value."""
+    known = usable(arrivals).unionByName(superseded, allowMissingColumns=True)
+    return known.groupBy(*FRED_KEY, "obs_id").agg(
+        F.max("obs_value").alias("obs_value"), F.max("loaded_at").alias("loaded_at")
     )
-    return distinct.groupBy(*FRED_KEY).agg(
-        F.max_by("obs_value", "obs_id").alias("obs_value"),
-        F.max("obs_id").alias("obs_id"),
-        F.max_by("loaded_at", "obs_id").alias("loaded_at"),
-        F.sum("versions").alias("versions"),
+
+
+def compact_arrivals(distinct: DataFrame) -> DataFrame:
+    """The last of each key's `distinct_arrivals` with a value, and their number of `versions`."""
+    arrival = F.when(F.isnotnull("obs_value"), F.col("obs_id"))
+    compacted = distinct.groupBy(*FRED_KEY).agg(
+        F.max_by("obs_value", arrival).alias("obs_value"),
+        F.max(arrival).alias("obs_id"),
+        F.max_by("loaded_at", arrival).alias("loaded_at"),
+        F.count("*").alias("versions"),
     )
+    return compacted.dropna(subset="obs_id")
 
 
 def _typed(rows: DataFrame, kept: Sequence[str], day: Column, value: Column) -> DataFrame:

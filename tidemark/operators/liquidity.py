@@ -90,7 +90,13 @@ def net_liquidity(
     observations: DataFrame, units: DataFrame, keys: Sequence[str] = PANEL
 ) -> DataFrame:
     """Net liquidity and its changes, with every balance converted to millions first."""
-    aligned = align_asof(observations, keys, BALANCE_SERIES)
+    return net_liquidity_of_aligned(align_asof(observations, keys, BALANCE_SERIES), units, keys)
+
+
+def net_liquidity_of_aligned(
+    aligned: DataFrame, units: DataFrame, keys: Sequence[str] = PANEL
+) -> DataFrame:
+    """The same from balances that are aligned already, such as those of `net_liquidity_raw`."""
     in_millions = with_balance_multipliers(aligned, units, keys).select(
         *keys,
         "obs_date",

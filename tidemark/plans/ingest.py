@@ -2,6 +2,7 @@
 
 A new lake first takes over the history and the log found among the inputs. A load that fails is
 finished by starting the same job again; it then neither loses nor repeats a row or a log entry.
+Every load leaves bronze as plain Parquet that holds the current rows and no others.
 """
 
 from __future__ import annotations
@@ -9,11 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.plans.loads import Feed, Load, all_feeds, fred_feed, sdmx_feed
+from tidemark.plans.downloads import REQUEST_KEY
+from tidemark.plans.feeds import Feed, all_feeds, fred_feed, sdmx_feed
+from tidemark.plans.loads import Load
 from tidemark.plans.runs import Run
 from tidemark.plans.workspace import Workspace
-from tidemark.sources.connections import Connection, LiveProviders
+from tidemark.sources.connections import Connection, LiveProviders, SavedResponses
 
 
 def _load(work: Workspace, job: str, feeds: Sequence[Feed], **options) -> Load:
@@ -89,10 +93,44 @@ def ingest_live_providers(
     lake_root: str | None = None,
     connection: Connection | None = None,
 ) -> DataFrame:
-    """Download what bronze lacks, and the series' units, from the providers; returns the log.
+    """Download what bronze lacks, and the balances' units, from the providers; returns the log.
 
-    The default connection takes its key from the environment variable `FRED_API_KEY`. Requests
-    that fail are reported and tried again by the next load.
+    The default connection takes its key from the environment variable `FRED_API_KEY`. A panel with
+    a failed request keeps its history, and the load ends with a `DownloadError` once the other
+    panels are merged and all is logged.
     """
     work = Workspace(spark, input_dir, lake_root)
     return _load(work, "live", all_feeds(work), connection=connection or LiveProviders()).summary()
+
+
+def ingest_checked(
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str | None = None,
+    connection: Connection | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Request the whole catalog, and load the new dates of the panels whose requests all succeed.
+
+    Returns every request with its outcome and its entry's counts. Without a connection, the saved
+    responses among the inputs answer. With `strict`, as on the command line, any failed request
+    ends the job with a `DownloadError` after it has been logged.
+    """
+    work = Workspace(spark, input_dir, lake_root)
+    feeds, run = all_feeds(work), Run(work.lake, "checked")
+    connection = connection or SavedResponses(work.inputs)
+    load = Load(work, feeds, run, connection=connection, whole_catalog=True)
+    run.complete({name: step for name, step in load.steps().items() if name != "check_downloads"})
+    if strict:
+        load.check_downloads()
+    return (
+        load.downloads.outcomes()
+        .join(load.counts(), REQUEST_KEY, "left")
+        .select(
+            *REQUEST_KEY,
+            "succeeded",
+            "panel_held",
+            F.col("rows_fetched").alias("rows_new"),
+            F.col("rows_total").alias("rows_stored"),
+        )
+    )

@@ -6,9 +6,12 @@ from tidemark.plans.providers_sql import (
     DECODED_FRED,
     DECODED_IMF,
     DECODED_SDMX_JSON,
+    FRED_FETCH_OUTCOMES,
     FRED_REQUESTS,
+    SDMX_FETCH_OUTCOMES,
     SDMX_HISTORY,
     SDMX_REQUESTS,
+    UNITS_FETCH_OUTCOMES,
 )
 from tidemark.plans.series_sql import FRED_HISTORY
 
@@ -51,22 +54,22 @@ def _counts(entries: str, new_rows: str, bronze: str, entry: str) -> str:
     LEFT JOIN (SELECT {entry}, count(*) AS n_stored FROM ({bronze}) GROUP BY ALL) USING ({entry})"""
 
 
-_FRED_ENTRIES = f"""
+FRED_ENTRIES = f"""
     SELECT *, 'FRED' AS provider, series_id AS entry_key, series_id AS dataset,
            {day("start_date")} AS request_start, {day("end_date")} AS request_end
     FROM fred_catalog"""
-_SDMX_ENTRIES = f"""
+SDMX_ENTRIES = f"""
     SELECT *, entry_id::VARCHAR AS entry_key, first_day AS request_start, last_day AS request_end
     FROM ({ACCEPTED_ENTRIES})"""
 
 _FULL_FRED = fetched(
     DECODED_FRED,
-    f"FROM ({_FRED_ENTRIES}) NATURAL JOIN ({_latest_full('fred_responses', FRED_SERIES)})",
+    f"FROM ({FRED_ENTRIES}) NATURAL JOIN ({_latest_full('fred_responses', FRED_SERIES)})",
     f"{FRED_SERIES}, response_id",
 )
 _FULL_SDMX = fetched(
     DECODED_SDMX,
-    f"FROM ({_SDMX_ENTRIES}) NATURAL JOIN ({_latest_full('sdmx_responses', 'entry_id')})",
+    f"FROM ({SDMX_ENTRIES}) NATURAL JOIN ({_latest_full('sdmx_responses', 'entry_id')})",
     "entry_id, response_id",
 )
 _NEW_FRED = fetched(DECODED_FRED, FRED_REQUESTS, FRED_SERIES)
@@ -80,13 +83,44 @@ SDMX_BRONZE_AFTER_INCREMENT = merged(SDMX_HISTORY, _NEW_SDMX, SDMX_SERIES)
 
 FULL_LOAD_LOG = f"""
 SELECT * RENAME (n_fetched AS rows_loaded, n_stored AS rows_stored) FROM (
-    {_counts(_FRED_ENTRIES, _FULL_FRED, FRED_BRONZE_AFTER_FULL_LOAD, FRED_SERIES)}
-    UNION ALL {_counts(_SDMX_ENTRIES, _FULL_SDMX, SDMX_BRONZE_AFTER_FULL_LOAD, "entry_id")})
+    {_counts(FRED_ENTRIES, _FULL_FRED, FRED_BRONZE_AFTER_FULL_LOAD, FRED_SERIES)}
+    UNION ALL {_counts(SDMX_ENTRIES, _FULL_SDMX, SDMX_BRONZE_AFTER_FULL_LOAD, "entry_id")})
 """
 
 INCREMENT_LOG = f"""
 SELECT panel_id, provider, entry_key, dataset, n_fetched AS rows_new,
        CASE WHEN n_fetched > 0 THEN n_stored END AS rows_total
-FROM ({_counts(_FRED_ENTRIES, _NEW_FRED, FRED_BRONZE_AFTER_INCREMENT, FRED_SERIES)}
-      UNION ALL {_counts(_SDMX_ENTRIES, _NEW_SDMX, SDMX_BRONZE_AFTER_INCREMENT, "entry_id")})
+FROM ({_counts(FRED_ENTRIES, _NEW_FRED, FRED_BRONZE_AFTER_INCREMENT, FRED_SERIES)}
+      UNION ALL {_counts(SDMX_ENTRIES, _NEW_SDMX, SDMX_BRONZE_AFTER_INCREMENT, "entry_id")})
+"""
+
+
+def _checked(kind: str, decoded: str, requests: str, history: str, entry: str, series: str) -> str:
+    accepted = f"SELECT {entry}, response_id FROM {kind} WHERE panel_id NOT IN (FROM held)"
+    answered = f"FROM ({requests}) NATURAL JOIN ({accepted})"
+    new_rows = fetched(decoded, answered, f"{entry}, response_id")
+    return f"""
+    SELECT panel_id, '{kind}' AS request_kind, entry_key, succeeded,
+           coalesce(n_new, 0) AS rows_new, coalesce(n_stored, 0) AS rows_stored
+    FROM {kind}
+    LEFT JOIN (SELECT {entry}, count(*) AS n_new FROM ({new_rows}) GROUP BY ALL) USING ({entry})
+    LEFT JOIN (SELECT {entry}, count(*) AS n_stored FROM ({merged(history, new_rows, series)})
+               GROUP BY ALL) USING ({entry})"""
+
+
+CHECKED_REQUESTS = f"""
+WITH fred AS MATERIALIZED (SELECT *, series_id AS entry_key FROM ({FRED_FETCH_OUTCOMES})),
+sdmx AS MATERIALIZED (
+    SELECT panel_id, entry_id, entry_id::VARCHAR AS entry_key, succeeded, response_id
+    FROM ({SDMX_FETCH_OUTCOMES}) JOIN sdmx_catalog USING (entry_id)),
+units AS MATERIALIZED ({UNITS_FETCH_OUTCOMES}),
+held AS (
+    SELECT panel_id FROM (FROM fred UNION ALL BY NAME FROM sdmx UNION ALL BY NAME FROM units)
+    WHERE NOT succeeded)
+SELECT panel_id, request_kind, entry_key, succeeded, panel_id IN (FROM held) AS panel_held,
+       CASE WHEN panel_id NOT IN (FROM held) THEN rows_new END AS rows_new, rows_stored
+FROM ({_checked("fred", DECODED_FRED, FRED_REQUESTS, FRED_HISTORY, FRED_SERIES, FRED_SERIES)}
+      UNION ALL
+      {_checked("sdmx", DECODED_SDMX, SDMX_REQUESTS, SDMX_HISTORY, "entry_id", SDMX_SERIES)}
+      UNION ALL SELECT panel_id, 'units', series_id, succeeded, NULL, NULL FROM units)
 """

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.history import sdmx_history, unreadable_sdmx_arrivals, usable
-from tidemark.plans.loads import land
+from tidemark.plans.downloads import land
 from tidemark.plans.workspace import Workspace
 from tidemark.sources import fred, loading, sdmx
 from tidemark.sources.catalog import fred_entries, sdmx_entries

@@ -82,6 +82,13 @@ FROM fred_catalog
 LEFT JOIN ({last_of("FROM good", "panel_id, series_id", "attempt")}) USING (panel_id, series_id)
 """
 
+UNITS_FETCH_OUTCOMES = f"""
+SELECT panel_id, series_id, body IS NOT NULL AS succeeded
+FROM fred_catalog
+LEFT JOIN ({last_of(_bodies("fred_metadata"), "panel_id, series_id", "response_id")})
+USING (panel_id, series_id) WHERE series_id IN ('WALCL', 'RRPONTSYD', 'WTREGEN')
+"""
+
 SDMX_FETCH_OUTCOMES = f"""
 SELECT entry_id, upper(e.provider) AS provider, flow || '/' || request_key AS request_path,
        CASE WHEN upper(e.provider) <> 'IMF'

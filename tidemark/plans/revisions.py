@@ -2,41 +2,31 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import liquidity
 from tidemark.operators.features import liquidity_features
 from tidemark.operators.history import FRED_KEY
-from tidemark.operators.refresh import changed_panels, recompute_changed
-from tidemark.plans.loads import Load, fred_feed
+from tidemark.operators.refresh import differing_panels
+from tidemark.plans.builds import current_sources
+from tidemark.plans.feeds import fred_feed
+from tidemark.plans.loads import Load
 from tidemark.plans.runs import Run
 from tidemark.plans.workspace import Workspace
+from tidemark.session import materialize
 from tidemark.sources.connections import Connection
 from tidemark.sources.lake import export_copy
 from tidemark.sources.loading import changes_to
 from tidemark.sources.schemas import FRED_BRONZE
-from tidemark.sources.tables import Table
 
 LOOKBACK_DAYS = 30
 
 _CHANGES = {name: FRED_BRONZE[name] for name in FRED_KEY} | {"outcome": "string"}
 
 
-def _looking_back(
-    work: Workspace, job: str, lookback_days: int, connection: Connection | None
-) -> tuple[Load, Table]:
-    """A FRED load, and the table in which to note the keys that it changes."""
+def _looking_back(work: Workspace, job: str, days: int, connection: Connection | None) -> Load:
     feeds, run = [fred_feed(work)], Run(work.lake, job)
-    load = Load(work, feeds, run, lookback_days=lookback_days, connection=connection)
-    return load, work.lake.table(f"{run.staging}/changes", _CHANGES)
-
-
-def _note_changes(load: Load, changes: Table) -> None:
-    (feed,) = load.feeds
-    changes.overwrite(changes_to(feed.bronze.versions(), load.fetched(feed), FRED_KEY))
+    return Load(work, feeds, run, lookback_days=days, connection=connection)
 
 
 def upsert_revisions(
@@ -51,16 +41,15 @@ def upsert_revisions(
     Returns bronze, with each row's `outcome`: 'inserted', 'revised' or 'kept'.
     """
     work = Workspace(spark, input_dir, lake_root)
-    load, changes = _looking_back(work, "revisions", lookback_days, connection)
-    load.run.complete(
-        {
-            "adopt_history": load.adopt_history,
-            "fetch": load.fetch,
-            "note_changes": partial(_note_changes, load, changes),
-            "merge_bronze": load.merge_bronze,
-            "append_log": load.append_log,
-        }
-    )
+    load = _looking_back(work, "revisions", lookback_days, connection)
+    (feed,), changes = load.feeds, work.lake.table(f"{load.run.staging}/changes", _CHANGES)
+
+    def fetch_and_compare() -> None:
+        load.fetch()
+        stored = feed.bronze.read_or_empty()
+        changes.overwrite_directly(changes_to(stored, load.fetched(feed), FRED_KEY))
+
+    load.run.complete(load.steps() | {"fetch": fetch_and_compare})
     return work.history().join(changes.read(), list(FRED_KEY), "left").fillna({"outcome": "kept"})
 
 
@@ -73,35 +62,32 @@ def refresh_features(
 ) -> DataFrame:
     """Upsert revisions and recompute the features of only the panels that they affect.
 
-    A missing feature table is built first. The silver tables are left to the next full build.
+    A panel is affected if its required series or their units are not what its features were built
+    from, whichever job has changed them since. A missing feature table is built first. The silver
+    tables are left to the next full build.
     """
     work = Workspace(spark, input_dir, lake_root)
-    load, changes = _looking_back(work, "refresh_features", lookback_days, connection)
-    features, units = work.lake.features, work.balance_units()
+    load = _looking_back(work, "refresh_features", lookback_days, connection)
+    features, built_from = work.lake.features, work.lake.feature_sources
 
     def features_of(observations: DataFrame) -> DataFrame:
-        net = liquidity.net_liquidity(observations, units)
+        net = liquidity.net_liquidity(observations, work.balance_units())
         return liquidity_features(net, liquidity.central_bank_assets(observations))
 
     def build_if_missing() -> None:
-        if not features.exists():
+        if not (features.exists() and built_from.exists()):
             features.overwrite(features_of(work.observations()))
+            built_from.overwrite(current_sources(work))
 
     def merge_affected() -> None:
-        required = changes.read().where(F.col("series_id").isin(*liquidity.REQUIRED_SERIES))
-        panels = work.lake.save(f"{load.run.staging}/changed_panels", changed_panels(required))
-        features.upsert(recompute_changed(work.observations(), panels, features_of))
-        export_copy(features, only_if_present=True)
-
-    load.run.complete(
-        {
-            "adopt_history": load.adopt_history,
-            "first_features": build_if_missing,
-            "fetch": load.fetch,
-            "note_changes": partial(_note_changes, load, changes),
-            "merge_bronze": load.merge_bronze,
-            "append_log": load.append_log,
-            "merge_features": merge_affected,
-        }
-    )
+        sources = materialize(current_sources(work), "sources")
+        panels = materialize(differing_panels(built_from.read(), sources), "affected-panels")
+        if not panels.isEmpty():
+            own = work.observations().join(panels, "panel_id", "left_semi")
+            features.replace(features_of(own), panels)
+            export_copy(features, only_if_present=True)
+            built_from.overwrite(sources)
+
+    first = {"adopt_history": load.adopt_history, "first_features": build_if_missing}
+    load.run.complete(first | load.steps() | {"merge_features": merge_affected})
     return features.read()

@@ -1,8 +1,8 @@
 """Jobs that follow a landing folder, into which Parquet files of an input table are delivered.
 
-Without an `interval` a job merges what has landed since its last start and returns its table.
-With one, such as '10 minutes', it keeps running. Stop it before `compact_lake` or any other job
-writes to the same tables.
+Without an `interval` a job merges what has landed since its last start, leaves its table as plain
+Parquet and returns it. With one, such as '10 minutes', it keeps running. Stop it before
+`compact_lake` or any other job writes to the same tables.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.workspace import Workspace
+from tidemark.sources.tables import KeyedTable
 from tidemark.streaming import bronze, marks, net_liquidity, regimes, zscores
 from tidemark.streaming.batches import FILES_PER_BATCH, read_landed
 
@@ -29,6 +31,12 @@ class Landing:
         return read_landed(spark, self.folder, table, self.files_per_batch)
 
 
+def _caught_up(query: StreamingQuery, table: KeyedTable) -> DataFrame:
+    query.awaitTermination()
+    table.compact()
+    return table.read_or_empty()
+
+
 def stream_ingest_fred(
     spark: SparkSession, input_dir: str, lake_root: str, landing: Landing
 ) -> DataFrame:
@@ -36,7 +44,8 @@ def stream_ingest_fred(
     work = Workspace(spark, input_dir, lake_root)
     work.adopt_fred_history()
     responses = landing.read(spark, "fred_responses")
-    bronze.stream_fred_bronze(responses, work.lake, landing.interval).awaitTermination()
+    query = bronze.stream_fred_bronze(responses, work.lake, landing.interval)
+    _caught_up(query, work.lake.fred_bronze)
     return work.history()
 
 
@@ -47,7 +56,8 @@ def stream_ingest_sdmx(
     work = Workspace(spark, input_dir, lake_root)
     work.adopt_sdmx_history()
     responses = landing.read(spark, "sdmx_responses")
-    bronze.stream_sdmx_bronze(responses, work.lake, landing.interval).awaitTermination()
+    query = bronze.stream_sdmx_bronze(responses, work.lake, landing.interval)
+    _caught_up(query, work.lake.sdmx_bronze)
     return work.sdmx_history()
 
 
@@ -57,8 +67,8 @@ def stream_high_water_marks(
     """Track each series' last date, last value and next request start from landed observations."""
     lake = Workspace(spark, input_dir, lake_root).lake
     observations = landing.read(spark, "fred_observations")
-    marks.stream_marks(observations, lake, landing.interval).awaitTermination()
-    return lake.high_water_marks.read_or_empty()
+    query = marks.stream_marks(observations, lake, landing.interval)
+    return _caught_up(query, lake.high_water_marks)
 
 
 def stream_net_liquidity(
@@ -68,8 +78,7 @@ def stream_net_liquidity(
     work = Workspace(spark, input_dir, lake_root)
     observations, units = landing.read(spark, "fred_observations"), work.balance_units()
     query = net_liquidity.stream_net_liquidity(observations, units, work.lake, landing.interval)
-    query.awaitTermination()
-    return work.lake.net_liquidity.read_or_empty()
+    return _caught_up(query, work.lake.net_liquidity)
 
 
 def stream_latest_zscores(
@@ -78,15 +87,15 @@ def stream_latest_zscores(
     """Track how unusual each dense series' newest landed quote is against its last 252."""
     lake = Workspace(spark, input_dir, lake_root).lake
     quotes = landing.read(spark, "intraday_quotes")
-    zscores.stream_latest_scores(quotes, lake, landing.interval).awaitTermination()
-    return lake.latest_quote_scores.read_or_empty().drop("window")
+    query = zscores.stream_latest_scores(quotes, lake, landing.interval)
+    return _caught_up(query, lake.latest_quote_scores).drop("window")
 
 
 def stream_current_regime(
-    spark: SparkSession, input_dir: str, lake_root: str, landing: Landing
+    spark: SparkSession, input_dir: str, lake_root: str, landing: Landing, fits: str | None = None
 ) -> DataFrame:
     """Track each panel's current regime from landed feature rows, under its newest stored model."""
-    work = Workspace(spark, input_dir, lake_root)
-    features, models = landing.read(spark, "regime_features"), work.inputs.read("hmm_models")
-    regimes.stream_current_regimes(features, models, work.lake, landing.interval).awaitTermination()
-    return work.lake.current_regimes.read_or_empty()
+    work = Workspace(spark, input_dir, lake_root, fits)
+    features = landing.read(spark, "regime_features")
+    query = regimes.stream_current_regimes(features, work.hmm_models(), work.lake, landing.interval)
+    return _caught_up(query, work.lake.current_regimes)

@@ -67,7 +67,7 @@ class SavedResponses:
         key = list(endpoint.key)
         in_arrival_order = Window.partitionBy(*key).orderBy("response_id")
         return (
-            self.inputs.read(endpoint.table, [*key, *RESPONSE])
+            self.inputs.read(endpoint.table)
             .dropDuplicates([*key, "response_id"])
             .withColumn("attempt", F.row_number().over(in_arrival_order))
             .where(F.col("attempt") <= endpoint.max_attempts)

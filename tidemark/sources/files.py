@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once it has written all of it.
 SUCCESS = "_SUCCESS"
+# A write that was cut off leaves this folder behind.
+UNCOMMITTED = "_temporary"
 
 
 class Folder:

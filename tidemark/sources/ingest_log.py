@@ -13,8 +13,9 @@ from tidemark.sources.tables import write_parquet
 # The batch that holds the rows of an older log.
 ADOPTED = "adopted"
 
-# Unnamed SDMX entries can share a dataset name, so loads also log the entry's own key.
-_SCHEMA = INGEST_LOG | {"entry_key": "string"}
+# Unnamed SDMX entries can share a dataset name, so loads also log the entry's own key. Its status
+# is 'loaded', 'failed', or 'held' for a failure elsewhere in its panel.
+_SCHEMA = INGEST_LOG | {"entry_key": "string", "status": "string"}
 
 
 class IngestLog:
@@ -40,10 +41,11 @@ class IngestLog:
             rows = rows.withColumn("ts_utc", utc_clock(F.col("ts_utc")))
         write_parquet(rows, self._folder / f"batch={batch}", _SCHEMA)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches, each with the name of its `batch`."""
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The rows of one batch, or of all complete ones, each with the name of its `batch`."""
         schema = _SCHEMA | {"batch": "string"}
-        paths = [self._folder / name for name in self._folder.finished_subfolders()]
+        names = [f"batch={batch}"] if batch else self._folder.finished_subfolders()
+        paths = [self._folder / name for name in names]
         if not paths:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(ddl(schema)).option("basePath", self._folder.path)

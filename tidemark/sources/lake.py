@@ -15,7 +15,7 @@ from tidemark.sources import schemas
 from tidemark.sources.csv_files import export_csv
 from tidemark.sources.files import Folder
 from tidemark.sources.ingest_log import IngestLog
-from tidemark.sources.tables import KeyedTable, Table
+from tidemark.sources.tables import CHANGE_NO, KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -44,14 +44,14 @@ class Lake:
 
     @cached_property
     def fred_bronze(self) -> KeyedTable:
-        """FRED observations. The value from the latest response counts."""
-        options = {"precedence": "response_id", "group": _PANEL_SERIES}
+        """FRED observations, in files by series. Of streamed values, the latest response counts."""
+        options = {"precedence": "response_id", "order": ("series_id", *_PANEL_DATE)}
         return self._keyed("bronze/fred", schemas.FRED_BRONZE, FRED_KEY, **options)
 
     @cached_property
     def sdmx_bronze(self) -> KeyedTable:
-        """ECB, BIS and IMF observations. The value from the latest response counts."""
-        options = {"precedence": "response_id", "group": ["entry_id"]}
+        """ECB, BIS and IMF observations, in files by entry, with the same precedence."""
+        options = {"precedence": "response_id", "order": SDMX_KEY}
         return self._keyed("bronze/sdmx", schemas.SDMX_BRONZE, SDMX_KEY, **options)
 
     @cached_property
@@ -89,6 +89,11 @@ class Lake:
         """Both liquidity measures with their changes, z-scores and percentiles."""
         return self._keyed("features/liquidity", schemas.FEATURES, _PANEL_DATE)
 
+    @cached_property
+    def feature_sources(self) -> Table:
+        """Per panel, a digest of the observations and units that its features were built from."""
+        return self.table("manifests/feature_sources", schemas.PANEL_DIGESTS)
+
     @cached_property
     def latest_quote_scores(self) -> KeyedTable:
         """Each dense series' newest quote and its scores, with the `window` behind them."""
@@ -112,12 +117,19 @@ class Lake:
     @cached_property
     def streamed_balances(self) -> KeyedTable:
         """The observations that the net-liquidity stream has seen."""
-        return self._keyed("streams/balances", schemas.FRED_ARRIVALS, FRED_KEY, precedence="obs_id")
+        return self._bucketed("streams/balances", schemas.FRED_ARRIVALS, FRED_KEY, "obs_id")
 
     @cached_property
     def streamed_features(self) -> KeyedTable:
         """The feature rows that the regime stream has seen."""
-        return self._keyed("streams/features", schemas.HMM_ROWS, ["panel_id", "observed_at"])
+        return self._bucketed("streams/features", schemas.HMM_ROWS, ["panel_id", "observed_at"])
+
+    def _bucketed(
+        self, name: str, schema: schemas.Schema, key: Sequence[str], precedence: str = CHANGE_NO
+    ) -> KeyedTable:
+        columns, key = {**schema, schemas.BUCKET: "int"}, [schemas.BUCKET, *key]
+        order = [*key, next(name for name in schema if name not in key)]
+        return self._keyed(name, columns, key, precedence=precedence, order=order)
 
     def keyed_tables(self) -> list[KeyedTable]:
         """The tables that take changes."""
@@ -140,6 +152,12 @@ class Lake:
         table.overwrite(rows)
         return table.read()
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `save`, for a working table whose old rows need not outlive a failure."""
+        table = self.table(name, dict(rows.dtypes))
+        table.overwrite_directly(rows)
+        return table.read()
+
     def report(self, name: str, rows: DataFrame, level: int = logging.INFO) -> None:
         """Write findings to `reports/<name>` and, if there are any, log how many and where."""
         path, seen = self.root / f"reports/{name}", Observation()

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import next_start_date, within_bounds
 from tidemark.functions.numbers import is_finite
 from tidemark.operators.calendars import count_dates
-from tidemark.operators.history import keep_last
-from tidemark.operators.joins import splittable
 from tidemark.operators.windows import latest_rows
 from tidemark.sources.connections import NO_RESPONSE, OK
 
@@ -73,33 +71,30 @@ def without_response(history: DataFrame) -> DataFrame:
 def filter_date_range(rows: DataFrame, plan: DataFrame, entry_key: Sequence[str]) -> DataFrame:
     """The rows that the plan asked for, each with its entry's columns."""
     requested = within_bounds("obs_date", "request_start", "request_end")
-    return rows.join(splittable(plan), list(entry_key)).where(requested)
+    return rows.join(plan, list(entry_key)).where(requested)
 
 
-def changes_to(versions: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
+def changes_to(stored: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose value `fetched` would change, with the `outcome` 'inserted' or 'revised'."""
     key = list(key)
-    stored = keep_last(versions.join(fetched, key, "left_semi"), key, "response_id").select(
-        *key, F.struct("obs_value", "response_id").alias("stored")
-    )
-    supersedes = F.expr("response_id > stored.response_id and obs_value != stored.obs_value")
-    outcome = F.when(F.isnull("stored"), "inserted").when(supersedes, "revised")
-    return fetched.join(stored, key, "left").select(*key, outcome.alias("outcome")).dropna()
+    before = stored.join(fetched, key, "left_semi").select(*key, F.col("obs_value").alias("before"))
+    revised = F.col("obs_value") != F.col("before")
+    outcome = F.when(F.isnull("before"), "inserted").when(revised, "revised")
+    return fetched.join(before, key, "left").select(*key, outcome.alias("outcome")).dropna()
 
 
 def ingest_counts(
-    entries: DataFrame,
-    fetched: DataFrame,
-    versions: DataFrame,
-    series_key: Sequence[str],
-    entry_key: Sequence[str],
+    entries: DataFrame, fetched: DataFrame, stored: DataFrame, entry_key: Sequence[str]
 ) -> DataFrame:
     """Each entry's log names with its `rows_fetched` before merging and `rows_total` after."""
     key = list(entry_key)
-    fetched_counts = fetched.groupBy(*key).agg(F.sum("copies").alias("rows_fetched"))
-    stored_counts = count_dates(versions, series_key, key)
-    counted = entries.join(fetched_counts, key, "left").join(stored_counts, key, "left")
-    return counted.select("log.*", "rows_fetched", F.col("n_dates").alias("rows_total")).fillna(0)
+    sizes = (
+        fetched.selectExpr(*key, "copies as fetched", "0L as stored")
+        .union(stored.selectExpr(*key, "0L", "1L"))
+        .groupBy(*key)
+        .agg(F.sum("fetched").alias("rows_fetched"), F.sum("stored").alias("rows_total"))
+    )
+    return entries.join(sizes, key, "left").select("log.*", "rows_fetched", "rows_total").fillna(0)
 
 
 def reconcile(log: DataFrame, observations: DataFrame) -> DataFrame:

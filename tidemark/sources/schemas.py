@@ -13,6 +13,9 @@ Schema = Mapping[str, str]
 VECTOR = "array<double>"
 MATRIX = f"array<{VECTOR}>"
 
+# Tables that a stream reads for a few panels at a time are split by a hash of the panel.
+BUCKET = "bucket"
+
 # The inputs of the two regime models, in the order of their parameters.
 HMM_FEATURES = ("netliq_z252", "gcb_z252", "netliq_d1_z252", "gcb_d1_z252")
 GMM_FEATURES = (
@@ -168,6 +171,7 @@ FEATURES = (
     | _doubles("netliq_z252", "gcb_z252", "netliq_d1_z252", "gcb_d1_z252")
     | _doubles("netliq_pct90", "gcb_pct90", "netliq_pct252", "gcb_pct252")
 )
+PANEL_DIGESTS = _PANEL | {"digest": "bigint"}
 QUOTE_SCORES = {
     "series_id": "string",
     "quoted_at": "timestamp_ntz",

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import IncompleteTableError, InputError
 from tidemark.operators.history import keep_last
-from tidemark.operators.joins import splittable
-from tidemark.sources.files import SUCCESS, Folder
-from tidemark.sources.schemas import Schema, conform, ddl, no_rows, require_columns
+from tidemark.sources.files import SUCCESS, UNCOMMITTED, Folder
+from tidemark.sources.schemas import BUCKET, Schema, conform, ddl, no_rows, require_columns
 
 CHANGE_NO = "change_no"
 
@@ -22,25 +21,34 @@ _PENDING = "pending"
 _STAGED_ROWS = "rows"
 
 
-def write_parquet(rows: DataFrame, path: str, schema: Schema) -> None:
-    """Overwrite `path` with the schema's columns."""
+def write_parquet(
+    rows: DataFrame, path: str, schema: Schema, mode: str = "overwrite", folders: Sequence[str] = ()
+) -> None:
+    """Write the schema's columns to `path`, with a subfolder for each value of `folders`."""
     # Measurements rarely repeat, so trying to build dictionaries for them only costs time.
     plain = [name for name, kind in schema.items() if kind == "double"]
     options = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-    conform(rows, schema).write.mode("overwrite").options(**options).parquet(path)
+    writer = conform(rows, schema).write.options(**options)
+    writer.parquet(path, mode, partitionBy=list(folders) or None)
 
 
 class Table:
-    """A Parquet folder with a fixed schema."""
+    """A Parquet folder with a fixed schema, and a subfolder per `BUCKET` if it has that column.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    With an `order`, each file holds one sorted range of the rows, so that a filter on the leading
+    columns skips most files. Rows that differ only in the last column share a file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._order = order
+        self._folders = [BUCKET] if BUCKET in schema else []
         self._folder = Folder(spark, path)
         self._staging = Folder(spark, f"{path}_staging")
-        self._columns_checked = False
+        self._columns_checked = bool(self._folders)
 
     def exists(self) -> bool:
         """Whether there is a complete table to read."""
@@ -59,30 +67,45 @@ class Table:
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content directly. Meant for rows that can be computed again from others."""
-        self._finish_rewrite()
-        write_parquet(rows, self.path, self.schema)
-        self._columns_checked = True
+        """Replace the content by rows that do not depend on it. A failure keeps the old rows."""
+        self._replace(lambda: rows)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the content by a function of itself.
+        """Replace the content by a function of itself. A failure keeps the old rows."""
+        self._replace(lambda: transform(self.read_or_empty()))
+
+    def overwrite_directly(self, rows: DataFrame) -> None:
+        """Replace the content of a working table, whose old rows nobody needs."""
+        self._write(self._in_order(rows), self.path)
+        self._columns_checked = True
+
+    def _replace(self, new_rows: Callable[[], DataFrame]) -> None:
+        """Overwriting starts by emptying the folder, so the new rows are first staged beside it.
 
-        Overwriting starts by emptying the folder, so the new rows are first staged beside it.
         Until they have been copied over, readers are given the staged rows, and a copy that was
         interrupted is repeated by the next writer.
         """
+        if not self.exists():
+            return self.overwrite_directly(new_rows())
         self._finish_rewrite()
-        write_parquet(transform(self.read()), self._staging / _STAGED_ROWS, self.schema)
+        self._write(self._in_order(new_rows()), self._staging / _STAGED_ROWS)
         self._staging.write_text(_PENDING, _STAGED_ROWS)
         self._finish_rewrite()
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        if not self._order:
+            return rows
+        return rows.repartitionByRange(*self._order[:-1]).sortWithinPartitions(*self._order)
+
+    def _write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+        write_parquet(rows, path, self.schema, mode, self._folders)
+
     def _is_being_rewritten(self) -> bool:
         return bool(self._staging.read_text(_PENDING))
 
     def _finish_rewrite(self) -> None:
         if self._is_being_rewritten():
-            staged = self.spark.read.schema(ddl(self.schema)).parquet(self._staging / _STAGED_ROWS)
-            write_parquet(staged, self.path, self.schema)
+            self._write(Table.read(self), self.path)
             self._staging.write_text(_PENDING, "")
 
     def _readable_path(self) -> str:
@@ -99,12 +122,11 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table that is unique on `key`, and that is changed at the cost of the changed rows alone.
+    """A table that is unique on `key`. Between jobs it is plain Parquet with only current rows.
 
-    Revisions are few, but they fall in every year and every panel, so rewriting the partitions
-    that they touch would rewrite everything. Instead each change is written as a numbered folder
-    under `_changes`, which counts once it is complete and is merged in on reading. Of two rows
-    with one key, that with the greater `precedence` wins: by default, that of the later change.
+    A running stream cannot afford to rewrite it for each batch. So it adds a numbered folder under
+    `_changes`, which counts once it is complete, and compacts the table every so often. Of two
+    such rows with one key, that with the greater `precedence` wins: by default, the later one.
     """
 
     def __init__(
@@ -114,75 +136,68 @@ class KeyedTable(Table):
         schema: Schema,
         key: Sequence[str],
         precedence: str = CHANGE_NO,
-        group: Sequence[str] = (),
+        order: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, order)
         self.key = list(key)
-        self.group = list(group or key)
         self._precedence = precedence
         self._changes = Folder(spark, f"{path}/_changes")
         self._numbered_schema = {**schema, CHANGE_NO: "int"}
 
-    def insert(self, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are known to be new, which readers need not merge."""
-        return self._add_change("insert", rows)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or supersede rows by key. Returns the stored copy of `rows`."""
-        return self._add_change("upsert", rows)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Supersede all earlier rows of each `group` that occurs in `rows`."""
-        return self._add_change("replace", rows)
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        changes = self._change_paths()
-        rows = self._numbered_versions(changes)
-        if any(path.endswith("upsert") for path in changes):
-            rows = keep_last(rows, self.key, self._precedence)
-        return rows.drop(CHANGE_NO)
-
-    def versions(self) -> DataFrame:
-        """The rows with those that upserts superseded, for work that groups by the key anyway."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self._numbered_versions(self._change_paths()).drop(CHANGE_NO)
-
-    def compact(self, min_changes: int = 1) -> int:
-        """Fold the changes into the main files if there are enough, and tell how many that was.
-
-        The files are sorted by key, so that later passes can reduce each series within one task.
-        """
-        count = len(self._change_paths())
-        if count < min_changes:
-            return 0
-        self.rewrite(lambda rows: rows.orderBy(*self.key))
-        return count
-
-    def _add_change(self, kind: str, rows: DataFrame) -> DataFrame:
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new, as further files beside the stored ones."""
+        settled = not (self._is_being_rewritten() or self._folder.has(UNCOMMITTED))
+        if self.exists() and settled and not self._change_paths():
+            self._write(self._in_order(rows), self.path, "append")
+        else:
+            self.upsert(rows)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, in place of any stored ones with their key."""
+        self.replace(rows, rows.select(*self.key))
+
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Add rows, in place of all stored ones that match a row of `scope` in its columns."""
+        new = conform(rows, self.schema)
+        self.rewrite(lambda stored: stored.join(scope, scope.columns, "left_anti").unionByName(new))
+
+    def add_change(self, rows: DataFrame) -> DataFrame:
+        """Upsert at the cost of these rows alone, and return their stored copy."""
         if not self.exists():
             self.overwrite(rows)
             return self.read()
         self._finish_rewrite()
         number = len(self._change_paths()) + 1
-        path = self._changes / f"{number:06d}-{kind}"
+        path = self._changes / f"{number:06d}"
         write_parquet(rows.withColumn(CHANGE_NO, F.lit(number)), path, self._numbered_schema)
         return self._scan([path]).drop(CHANGE_NO)
 
+    def compact(self, min_changes: int = 1) -> int:
+        """Fold the changes into the main files if there are enough, and tell how many that was."""
+        count = len(self._change_paths())
+        if count < min_changes or not self.exists():
+            return 0
+        self.rewrite(lambda rows: rows)
+        return count
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        if changes := self._change_paths():
+            return keep_last(self._numbered(changes), self.key, self._precedence).drop(CHANGE_NO)
+        return super().read()
+
+    def versions(self) -> DataFrame:
+        """The rows with those that changes superseded, for work that groups by the key anyway."""
+        if changes := self._change_paths():
+            return self._numbered(changes).drop(CHANGE_NO)
+        return self.read_or_empty()
+
     def _change_paths(self) -> list[str]:
         names = [] if self._is_being_rewritten() else self._changes.finished_subfolders()
         return [self._changes / name for name in names]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self._numbered_schema)).parquet(*paths)
-        return rows.fillna({CHANGE_NO: 0})
+    def _scan(self, changes: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self._numbered_schema)).parquet(*changes)
 
-    def _numbered_versions(self, changes: Sequence[str]) -> DataFrame:
-        rows = self._scan([self._readable_path(), *changes])
-        replacements = [path for path in changes if path.endswith("replace")]
-        if not replacements:
-            return rows
-        latest = self._scan(replacements).groupBy(*self.group).agg(F.max(CHANGE_NO).alias("since"))
-        marked = rows.join(splittable(latest), self.group, "left")
-        return marked.where(f"{CHANGE_NO} >= ifnull(since, 0)").select(*rows.columns)
+    def _numbered(self, changes: Sequence[str]) -> DataFrame:
+        return super().read().withColumn(CHANGE_NO, F.lit(0)).unionByName(self._scan(changes))

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.inputs import INPUT_SCHEMAS
 from tidemark.sources.lake import Lake
-from tidemark.sources.schemas import ddl
+from tidemark.sources.schemas import BUCKET, ddl
+from tidemark.sources.tables import KeyedTable
 
 FILES_PER_BATCH = 1000
 
-# A stream compacts a table of one row per series or panel after this many batches. Compacting a
-# history costs far more than a batch, and is left to the job `compact_lake`.
+# A stream folds its changes into a table after this many batches, which bounds their number.
 BATCHES_PER_COMPACTION = 20
 
+# The rows that a stream remembers are split into this many folders by panel.
+BUCKETS = 32
+
+
+def panel_bucket() -> Column:
+    """The bucket of a row's panel."""
+    return F.pmod(F.xxhash64("panel_id"), F.lit(BUCKETS)).cast("int").alias(BUCKET)
+
+
+def in_buckets_of(rows: DataFrame, panels: DataFrame) -> DataFrame:
+    """The rows in the buckets of the given panels. Other buckets' files are not read."""
+    (touched,) = panels.agg(F.collect_set(panel_bucket())).first()
+    return rows.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
 
 def read_landed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -31,18 +46,22 @@ def start_merging(
     lake: Lake,
     name: str,
     merge: Callable[[DataFrame, str], None],
+    tables: Sequence[KeyedTable],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Call `merge` with each batch and a name for it that is the same when it is replayed.
 
-    With an `interval` such as '10 minutes' the query keeps running. Without one it stops once it
-    has caught up. Either way the next start resumes from the checkpoint in the lake.
+    It adds changes to `tables`, which are compacted every so often. With an `interval` such as
+    '10 minutes' the query keeps running. Without one it stops once it has caught up. Either way
+    the next start resumes from the checkpoint in the lake.
     """
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         # The query id tells batches apart from those of an earlier, discarded checkpoint.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         merge(batch, f"{name}-{query_id}-{number}")
+        for table in tables:
+            table.compact(BATCHES_PER_COMPACTION)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

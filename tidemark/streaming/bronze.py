@@ -20,6 +20,7 @@ def _merge_responses(
     lake: Lake,
     bronze: KeyedTable,
     decode: Callable[[DataFrame], DataFrame],
+    entry_key: Sequence[str],
     log_names: Sequence[str],
     responses: DataFrame,
     batch: str,
@@ -28,8 +29,8 @@ def _merge_responses(
 
     A batch never reads bronze. So it logs the rows that it merged, but no totals.
     """
-    merged = bronze.upsert(merge_repeats(decode(responses), bronze.key))
-    counts = merged.groupBy(*bronze.group).count().selectExpr(*log_names, "count as rows_new")
+    merged = bronze.add_change(merge_repeats(decode(responses), bronze.key))
+    counts = merged.groupBy(*entry_key).count().selectExpr(*log_names, "count as rows_new")
     lake.ingest_log.append(counts.withColumn("file_path", F.lit(bronze.path)), batch)
 
 
@@ -38,8 +39,9 @@ def stream_fred_bronze(
 ) -> StreamingQuery:
     """Upsert every decoded FRED observation, and log each batch's counts per series once."""
     names = ["panel_id", "'FRED' as provider", "series_id as dataset", "series_id as entry_key"]
-    merge = partial(_merge_responses, lake, lake.fred_bronze, fred.decode_observations, names)
-    return start_merging(responses, lake, "fred_bronze", merge, interval)
+    table, decode = lake.fred_bronze, fred.decode_observations
+    merge = partial(_merge_responses, lake, table, decode, fred.SERIES_KEY, names)
+    return start_merging(responses, lake, "fred_bronze", merge, [table], interval)
 
 
 def stream_sdmx_bronze(
@@ -50,5 +52,6 @@ def stream_sdmx_bronze(
     The stream knows no catalog, so the log names each dataset by its entry id.
     """
     names = ["'SDMX' as provider", "entry_id as dataset", "entry_id as entry_key"]
-    merge = partial(_merge_responses, lake, lake.sdmx_bronze, sdmx.decode_observations, names)
-    return start_merging(responses, lake, "sdmx_bronze", merge, interval)
+    table, decode = lake.sdmx_bronze, sdmx.decode_observations
+    merge = partial(_merge_responses, lake, table, decode, sdmx.ENTRY_KEY, names)
+    return start_merging(responses, lake, "sdmx_bronze", merge, [table], interval)

@@ -10,7 +10,7 @@ from tidemark.functions.dates import next_start_date
 from tidemark.operators.history import usable
 from tidemark.sources.fred import SERIES_KEY
 from tidemark.sources.lake import Lake
-from tidemark.streaming.batches import BATCHES_PER_COMPACTION, start_merging
+from tidemark.streaming.batches import start_merging
 
 
 def stream_marks(
@@ -34,7 +34,6 @@ def stream_marks(
     )
 
     def merge(changed: DataFrame, _: str) -> None:
-        lake.high_water_marks.upsert(changed)
-        lake.high_water_marks.compact(BATCHES_PER_COMPACTION)
+        lake.high_water_marks.add_change(changed)
 
-    return start_merging(marks, lake, "marks", merge, interval)
+    return start_merging(marks, lake, "marks", merge, [lake.high_water_marks], interval)

@@ -14,7 +14,7 @@ from tidemark.operators.refresh import changed_panels, recompute_changed
 from tidemark.sources.connections import NO_RESPONSE
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import FRED_ARRIVALS
-from tidemark.streaming.batches import start_merging
+from tidemark.streaming.batches import in_buckets_of, panel_bucket, start_merging
 
 
 def stream_net_liquidity(
@@ -23,21 +23,23 @@ def stream_net_liquidity(
     """After each batch, the silver table is what a full build of all rows so far would give.
 
     The three balances are kept in a table of their own, which starts from bronze if the lake has
-    any. The panels that a batch touches are recomputed from it, and their rows replaced from the
-    batch's earliest date on.
+    any. The panels that a batch touches are recomputed from their buckets of it, and their rows
+    replaced from the batch's earliest date on.
     """
     is_balance = F.col("series_id").isin(*BALANCE_SERIES.values())
-    build = partial(net_liquidity, units=lake.save("streams/units", units.where(is_balance)))
+    build = partial(net_liquidity, units=lake.stage("streams/units", units.where(is_balance)))
     balances = lake.streamed_balances
     if lake.fred_bronze.exists() and not balances.exists():
         earlier = lake.fred_bronze.read().where(is_balance).withColumn("obs_id", F.lit(NO_RESPONSE))
         lake.net_liquidity.overwrite(build(earlier))
-        balances.overwrite(earlier)
+        balances.overwrite(earlier.select("*", panel_bucket()))
 
     def merge(batch: DataFrame, _: str) -> None:
-        arrived = balances.upsert(keep_last(batch, FRED_KEY, "obs_id"))
-        panels = lake.save("streams/changed_panels", changed_panels(arrived))
-        lake.net_liquidity.upsert(recompute_changed(balances.versions(), panels, build))
+        arrivals = keep_last(batch, FRED_KEY, "obs_id").select("*", panel_bucket())
+        panels = lake.stage("streams/changed_panels", changed_panels(balances.add_change(arrivals)))
+        known = in_buckets_of(balances.versions(), panels)
+        lake.net_liquidity.add_change(recompute_changed(known, panels, build))
 
     relevant = usable(observations.where(is_balance)).select(*FRED_ARRIVALS)
-    return start_merging(relevant, lake, "net_liquidity", merge, interval)
+    tables = [balances, lake.net_liquidity]
+    return start_merging(relevant, lake, "net_liquidity", merge, tables, interval)

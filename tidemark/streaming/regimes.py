@@ -10,35 +10,14 @@ from tidemark.models import hmm
 from tidemark.models.regimes import STATES, likeliest, spread
 from tidemark.models.scaling import complete_cases
 from tidemark.models.sequences import Sequences
-from tidemark.operators.windows import latest_rows
+from tidemark.operators.joins import BYTES_PER_NUMBER, join_evenly
 from tidemark.sources.lake import Lake
 from tidemark.sources.schemas import HMM_FEATURES
-from tidemark.streaming.batches import BATCHES_PER_COMPACTION, start_merging
+from tidemark.streaming.batches import in_buckets_of, panel_bucket, start_merging
 
 _TIME = "observed_at"
 
 
-def _newest_in_regime_order(models: DataFrame) -> DataFrame:
-    """Each panel's newest usable model, smoothed, with its most liquid state first."""
-    newest = latest_rows(hmm.usable_models(models), ["panel_id"], "model_id", 1)
-    liquidity = "mean[0] * scales[0] + mean[1] * scales[1]"
-    order = f"sort_array(transform(means, (mean, s) -> struct(-({liquidity}), s as state))).state"
-    return (
-        hmm.smooth_transitions(newest)
-        .withColumn("states", F.expr(order))
-        .selectExpr(
-            "panel_id",
-            "model_id",
-            "centers",
-            "scales",
-            "transform(states, s -> start_probs[s]) as start_probs",
-            "transform(states, s -> transform(states, t -> transitions[s][t])) as transitions",
-            "transform(states, s -> means[s]) as means",
-            "transform(states, s -> variances[s]) as variances",
-        )
-    )
-
-
 def _resume_points(batch: DataFrame, current: DataFrame, models: DataFrame) -> DataFrame:
     """The models of the batch's panels, set up to pass over the rows that are still unseen.
 
@@ -47,38 +26,40 @@ def _resume_points(batch: DataFrame, current: DataFrame, models: DataFrame) -> D
     """
     firsts = batch.groupBy("panel_id").agg(F.min(_TIME).alias("first_new"))
     in_order = F.col("first_new") > F.col(_TIME)
-    one_step_on = (
-        " + ".join(f"p_regime_{state} * transitions[{state}][{to}]" for state in range(STATES))
-        for to in range(STATES)
-    )
-    start = F.when(in_order, F.array(*map(F.expr, one_step_on))).otherwise(F.col("start_probs"))
+    start = F.when(in_order, hmm.one_step_on("last_probs")).otherwise(F.col("start_probs"))
     return (
         models.join(firsts, "panel_id")
         .join(current, ["panel_id", "model_id"], "left")
+        .withColumn("last_probs", F.array(*(f"p_regime_{state}" for state in range(STATES))))
         .withColumn("start_probs", start)
         .withColumn("rows_before", F.when(in_order, F.col("n_rows")).otherwise(0))
         .select(*models.columns, "rows_before")
     )
 
 
+def _of_panels(rows: DataFrame, panels: DataFrame) -> DataFrame:
+    size = panels.count() * BYTES_PER_NUMBER
+    return join_evenly(in_buckets_of(rows, panels), panels.select("panel_id"), ["panel_id"], size)
+
+
 def stream_current_regimes(
     features: DataFrame, models: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the lake's `current_regimes` current.
+    """Keep the lake's `current_regimes` current, under the newest of each panel's smoothed models.
 
     Rows that arrive in order cost only their own work. A panel with a late or replayed row is
     filtered again from its first row, for which all rows are kept.
     """
     table, seen = lake.current_regimes, lake.streamed_features
-    models = lake.save("streams/models", _newest_in_regime_order(models))
+    models = lake.stage("streams/models", hmm.in_liquidity_order(hmm.newest(models)))
 
     def merge(batch: DataFrame, _: str) -> None:
-        batch = seen.upsert(batch.dropDuplicates(seen.key))
-        starts = lake.save("streams/starts", _resume_points(batch, table.read_or_empty(), models))
-        again = seen.read().join(starts.where("rows_before = 0"), "panel_id", "left_semi")
-        onward = batch.join(starts.where("rows_before > 0"), "panel_id", "left_semi")
+        batch = seen.add_change(batch.select("*", panel_bucket()).dropDuplicates(seen.key))
+        starts = lake.stage("streams/starts", _resume_points(batch, table.read_or_empty(), models))
+        again = _of_panels(seen.read(), starts.where("rows_before = 0"))
+        onward = _of_panels(batch, starts.where("rows_before > 0"))
         scored = hmm.score(Sequences.of(again.unionByName(onward), _TIME, HMM_FEATURES), starts)
-        table.upsert(
+        table.add_change(
             scored.select(
                 "panel_id",
                 "model_id",
@@ -88,7 +69,6 @@ def stream_current_regimes(
                 *spread("last_probs", "p_regime_"),
             )
         )
-        table.compact(BATCHES_PER_COMPACTION)
 
     complete = complete_cases(features, _TIME, HMM_FEATURES)
-    return start_merging(complete, lake, "current_regimes", merge, interval)
+    return start_merging(complete, lake, "current_regimes", merge, [table, seen], interval)

@@ -11,7 +11,7 @@ from tidemark.operators.history import QUOTE_KEY, keep_last, usable
 from tidemark.operators.rolling import WINDOW_LENGTHS
 from tidemark.operators.windows import latest_rows
 from tidemark.sources.lake import Lake
-from tidemark.streaming.batches import BATCHES_PER_COMPACTION, start_merging
+from tidemark.streaming.batches import start_merging
 
 _LENGTH = max(WINDOW_LENGTHS)
 
@@ -49,7 +49,7 @@ def stream_latest_scores(
     def merge(batch: DataFrame, _: str) -> None:
         touched = table.read_or_empty().join(batch.select("series_id").distinct(), "series_id")
         windows = touched.select("series_id", F.inline("window"))
-        table.upsert(score_latest(batch.unionByName(windows)))
-        table.compact(BATCHES_PER_COMPACTION)
+        table.add_change(score_latest(batch.unionByName(windows)))
 
-    return start_merging(usable(quotes, "quoted_at"), lake, "latest_scores", merge, interval)
+    arrivals = usable(quotes, "quoted_at")
+    return start_merging(arrivals, lake, "latest_scores", merge, [table], interval)
