@@ -99,7 +99,9 @@ def word_counts(text: str | None) -> tuple[int, int, int, int, int]:
 def repeated_spans(texts: Sequence[str | None], length: int) -> list[list[tuple[int, int]]]:
     """Per text, the maximal runs of bytes covered by strings of that length that occur twice."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    counts = Counter(
+        data[at : at + length] for data in encoded for at in range(len(data) - length + 1)
+    )
     spans = []
     for data in encoded:
         covered = bytearray(len(data))

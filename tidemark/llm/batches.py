@@ -80,15 +80,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
-
-
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

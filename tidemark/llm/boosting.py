@@ -67,7 +67,8 @@ def fit_forest(
     edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
     binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
     margins, everyone = np.full(len(rows), forest.bias), np.arange(len(rows))
-    random, offered = np.random.default_rng(settings.seed), math.ceil(settings.feature_share * len(edges))
+    random = np.random.default_rng(settings.seed)
+    offered = math.ceil(settings.feature_share * len(edges))
     for tree in range(settings.trees):
         own = random.permutation(len(edges))[:offered]
         predicted = _logistic(margins)

@@ -86,7 +86,11 @@ LAYOUTS = (
     Layout("messages", (_SYSTEM, TurnList("messages", "role", "content")), ("system", "prompt")),
     Layout("message_parts", (_SYSTEM, TurnList("messages", "role", "content[].text")), ("system",)),
     Layout("contents", (TurnList("contents", "role", "parts[].text", _SPEAKERS),)),
-    Layout("speakers", (_SYSTEM, TurnList("conversations", "from", "value", _SPEAKERS)), ("system",)),
+    Layout(
+        "speakers",
+        (_SYSTEM, TurnList("conversations", "from", "value", _SPEAKERS)),
+        ("system",),
+    ),
     Layout(
         "prompt",
         (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion",))),

@@ -48,8 +48,9 @@ def format_chats(
     def advance(done: Column, turn: Column) -> Column:
         start = done["length"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
-        span = F.struct(start.alias("start"), (end + len(TURN_END) * train_on_end_mark).alias("end"))
-        spans = F.when(turn["trained"], F.array_append(done["spans"], span)).otherwise(done["spans"])
+        trained_end = end + len(TURN_END) if train_on_end_mark else end
+        span, earlier = F.struct(start.alias("start"), trained_end.alias("end")), done["spans"]
+        spans = F.when(turn["trained"], F.array_append(earlier, span)).otherwise(earlier)
         return F.struct((end + len(TURN_END) + 1).alias("length"), spans.alias("spans"))
 
     holder = spare_name(chats, "_rendered")
@@ -60,7 +61,8 @@ def format_chats(
         "formatted": F.array_join(closed, ""),
         "loss_spans": F.aggregate(holder, nothing, advance)["spans"],
     }
-    return chats.withColumn(holder, F.transform(turns_column, rendered)).withColumns(added).drop(holder)
+    chats = chats.withColumn(holder, F.transform(turns_column, rendered))
+    return chats.withColumns(added).drop(holder)
 
 
 def escape(text: Column) -> Column:

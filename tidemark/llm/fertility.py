@@ -7,7 +7,6 @@ repetition do not. What is usual differs by language and script, so each gets it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text_statistics as statistics
-from tidemark.llm.batches import offsets_of, ranges, run_starts, struct_of, text_udf, utf8
+from tidemark.llm.batches import ranges, run_starts, struct_of, text_udf, utf8
 from tidemark.llm.frames import attach, spare_name, stored_lookup, text_or_empty, with_fields
 from tidemark.llm.vocabularies import (
     REMEMBERED_WORDS,
@@ -212,7 +211,8 @@ def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     lengths = np.diff(offsets)
     width, stretches = np.minimum(lengths, ENTROPY_TOKENS), -(-lengths // ENTROPY_TOKENS)
     text = np.repeat(np.arange(len(lengths)), stretches)
-    starts = offsets[text] + np.minimum(ENTROPY_TOKENS * ranges(0, stretches), (lengths - width)[text])
+    last_start = (lengths - width)[text]
+    starts = offsets[text] + np.minimum(ENTROPY_TOKENS * ranges(0, stretches), last_start)
     tokens = np.repeat(np.arange(len(text)) << 32, width[text]) | ids[ranges(starts, width[text])]
     tokens.sort()
     firsts = run_starts(tokens)

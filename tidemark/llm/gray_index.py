@@ -107,7 +107,8 @@ def _search_pages(
     sides = [left, right] if right.is_valid else [left]
     codes = [side["codes"].values.to_numpy() for side in sides]
     members = np.concatenate([side["fingerprints"].values.to_numpy() for side in sides])
-    i, j = near_pairs(codes[0], codes[1] if right.is_valid else None, max_distance, lead_mask.as_py())
+    other = codes[1] if right.is_valid else None
+    i, j = near_pairs(codes[0], other, max_distance, lead_mask.as_py())
     j = j + (len(members) - len(codes[-1]))
     root = np.arange(len(members))
     while len(i):
@@ -173,10 +174,10 @@ def _pages(entries: DataFrame, page_size: int) -> DataFrame:
             )
 
     part = F.spark_partition_id().alias("part")
-    pages = entries.select("table", part, "lead_mask", "code", "fingerprint").mapInArrow(cut, _PAGES)
+    entries = entries.select("table", part, "lead_mask", "code", "fingerprint")
     # A page is named by its first member, so that a task that runs again gives the same names.
     page = F.struct("table", F.col("codes")[0].alias("first"))
-    return materialize(pages.withColumn("page", page), "pages")
+    return materialize(entries.mapInArrow(cut, _PAGES).withColumn("page", page), "pages")
 
 
 def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from tidemark.errors import InputError
-from tidemark.llm.batches import byte_strings, mix, offsets_of, ranges, run_starts, text_bytes, utf8
+from tidemark.functions.hashing import mix
+from tidemark.llm.batches import byte_strings, offsets_of, ranges, run_starts, text_bytes, utf8
 from tidemark.llm.vocabularies import SENTENCE_PIECE_FILE, vocabulary_file
 
 # A longer stretch without a natural break is cut after about this many bytes.
@@ -132,7 +133,8 @@ class PieceModel:
         """The texts that the ids stand for. Control ids are silent, and foreign ones U+FFFD."""
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
         data, piece_offsets = text_bytes(self._spellings.take(ids))
-        return [text.removeprefix(b" ") for text in utf8(byte_strings(data, piece_offsets[offsets]))]
+        spaced = utf8(byte_strings(data, piece_offsets[offsets]))
+        return [text.removeprefix(b" ") for text in spaced]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where chunks begin and end. No cut lies inside a character."""
@@ -180,7 +182,8 @@ class PieceModel:
             targets = targets[by_target]
 
             firsts = run_starts(targets)
-            nodes, degrees = first_node[step + 1] + targets[firsts], np.diff(firsts, append=len(targets))
+            nodes = first_node[step + 1] + targets[firsts]
+            degrees = np.diff(firsts, append=len(targets))
             weights = forward[origins] + scores[pieces]
             best = np.maximum.reduceat(weights, firsts)
             odds = np.exp(weights - np.repeat(best, degrees))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidemark.llm.batches import mix
+from tidemark.functions.hashing import mix
 
 PILOT = np.dtype("<i4")
 _MAX_PILOT = 2**20
@@ -42,7 +42,8 @@ def find_pilots(first_hashes: np.ndarray, second_hashes: np.ndarray) -> np.ndarr
     members, member_sizes = second_hashes[order], sizes[buckets[order]]
     pilots, free, claims = np.zeros(len(sizes), PILOT), np.ones(keys, bool), np.empty(keys, int)
     for size in range(sizes.max(), 1, -1):
-        waiting, hashes = np.flatnonzero(sizes == size), members[member_sizes == size].reshape(-1, size)
+        waiting = np.flatnonzero(sizes == size)
+        hashes = members[member_sizes == size].reshape(-1, size)
         while len(waiting):
             if pilots[waiting[0]] == _MAX_PILOT:
                 raise ValueError("two keys have the same hashes")

@@ -20,9 +20,8 @@ from tidemark.llm.deobfuscation import PlainCharacters, normalize
 from tidemark.llm.frames import text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
-SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+SPANS = pa.list_(pa.struct(_SPAN))
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")

@@ -88,7 +88,8 @@ def _repeated_windows(segments: DataFrame, slack: int, limit: int, shards: int)
     repeats = _search(settled, slack + DIGEST_BYTES, symbols // limit + 1, shards)
     if not crowded.isEmpty():
         pieces, slack = narrowed(segments.join(crowded, "core", "left_semi").distinct(), slack)
-        distinct = pieces.groupBy("segment", "core", "left", "right").agg(F.expr("sum(copies) copies"))
+        copies = F.sum("copies").alias("copies")
+        distinct = pieces.groupBy("segment", "core", "left", "right").agg(copies)
         within = pieces.join(_repeated_windows(distinct, slack, limit, shards), "segment")
         repeats = repeats.union(within.selectExpr("whole", "start + first", "start + last"))
     return materialize(repeats.distinct(), "repeats")

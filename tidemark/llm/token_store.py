@@ -121,11 +121,12 @@ class TokenStore:
     def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype, firsts = np.dtype(self.dtype), offsets_of([tokens for _, tokens in self.shards])
         for shard, rows in _runs_of(batches, "shard"):
-            offsets, counts = rows["offset"].to_numpy(), rows["n_tokens"].to_numpy().astype(np.int64)
+            offsets, counts = rows["offset"].to_numpy(), np.asarray(rows["n_tokens"], np.int64)
             with _reader(self.root, self.shards[shard][0]) as file:
                 for some in slices_by_size(offsets_of(counts), SLICE_BYTES):
                     read = [_read(file, dtype, *span) for span in zip(offsets[some], counts[some])]
-                    ids = byte_strings(np.concatenate(read, dtype="<u4"), 4 * offsets_of(counts[some]))
+                    widened = np.concatenate(read, dtype="<u4")
+                    ids = byte_strings(widened, widened.itemsize * offsets_of(counts[some]))
                     start = firsts[shard] + offsets[some]
                     columns = [rows["key"][some], start, counts[some], ids.cast(pa.binary())]
                     yield pa.record_batch(columns, ["key", "start", "n_tokens", "ids"])
@@ -246,7 +247,8 @@ def _runs_of(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int
 
 
 def _resolve(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root if urlparse(root).scheme else os.path.abspath(root))
+    uri = root.replace("s3a://", "s3://", 1) if urlparse(root).scheme else os.path.abspath(root)
+    return fs.FileSystem.from_uri(uri)
 
 
 def _reader(root: str, name: str) -> pa.NativeFile:
@@ -259,7 +261,9 @@ def _writer(root: str, name: str) -> pa.NativeFile:
     return filesystem.open_output_stream(f"{path}/{name}")
 
 
-def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0) -> np.ndarray:
+def _read(
+    file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0
+) -> np.ndarray:
     """`count` items from item `first` on, of an array that begins `skip` bytes into the file."""
     size = dtype.itemsize
     return np.frombuffer(file.read_at(int(count) * size, skip + int(first) * size), dtype)
