@@ -32,18 +32,21 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class Limits:
-    """The band of a measure where the corpus tells nothing, and the least spread to assume."""
+    """The band of a measure where the corpus tells nothing, and the least spread to assume.
 
-    low: float
-    high: float
+    A side without a limit stays open in the fitted bands too.
+    """
+
+    low: float | None
+    high: float | None
     min_spread: float
 
 
 MEASURES = {
     "chars_per_piece": Limits(0.3, 8.0, 0.05),
     "chars_per_byte_token": Limits(0.25, 8.0, 0.05),
-    "fallback_share": Limits(0.0, 0.5, 0.02),
-    "token_entropy": Limits(0.5, 1.0, 0.01),
+    "fallback_share": Limits(None, 0.5, 0.02),
+    "token_entropy": Limits(0.5, None, 0.01),
 }
 
 
@@ -52,14 +55,18 @@ class QualityRules:
     """The thresholds of the rules.
 
     A text fails the base rules with fewer than `min_words`, or with more than `max_repeat_percent`
-    of them in repeated three-word windows. A band reaches `fence` times the interquartile range
-    beyond the quartiles, and further for texts shorter than the median, whose measures are noisier.
-    A language or script needs `min_texts` distinct texts to get bands of its own.
+    of them in repeated three-word windows. Each measure has two bands, which reach `inner_fence`
+    and `outer_fence` times the interquartile range beyond the quartiles, and further for texts
+    shorter than the median, whose measures are noisier. A text is rejected if it leaves one outer
+    band or over `max_doubts` inner ones. A language or script needs `min_texts` distinct texts to
+    get bands of its own.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
+    inner_fence: float = 1.5
+    outer_fence: float = 4.0
+    max_doubts: int = 2
     min_texts: int = 50
 
     def base_failed(self) -> Column:
@@ -119,7 +126,7 @@ def judge_quality(
     language_column: str | None = "lang",
     bands: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `base_failed`, `out_of_band` (names of measures) and `kept` to measured rows.
+    """Add `base_failed`, `kept` and, as `out_of_band`, the measures outside their inner band.
 
     A text is held to the bands of its language and script, else of its script (as when its
     language is null), else to the wide limits in `MEASURES`. A value on the edge of a band is
@@ -138,16 +145,21 @@ def judge_quality(
     band = F.coalesce(*holders)
     noise = F.sqrt(F.greatest(F.try_divide(band["usual_words"], "n_words"), F.lit(1)))
 
-    def outside(name: str, limits: Limits) -> Column:
-        lower, upper = band[name][0], band[name][1]
-        margin = rules.fence * noise * F.greatest(upper - lower, F.lit(limits.min_spread))
-        low = F.coalesce(lower - margin, F.lit(limits.low))
-        high = F.coalesce(upper + margin, F.lit(limits.high))
-        return F.when(~F.col(name).between(low, high), name)
-
-    missed = F.array_compact(F.array(*(outside(*measure) for measure in MEASURES.items())))
-    kept = ~rules.base_failed() & (F.size(missed) == 0)
-    verdict = {"base_failed": rules.base_failed(), "out_of_band": missed, "kept": kept}
+    def outside(fence: float) -> Column:
+        missed = []
+        for name, limits in MEASURES.items():
+            lower, upper, beyond = band[name][0], band[name][1], F.lit(False)
+            margin = fence * noise * F.greatest(upper - lower, F.lit(limits.min_spread))
+            if limits.low is not None:
+                beyond |= F.col(name) < F.coalesce(lower - margin, F.lit(limits.low))
+            if limits.high is not None:
+                beyond |= F.col(name) > F.coalesce(upper + margin, F.lit(limits.high))
+            missed.append(F.when(beyond, name))
+        return F.array_compact(F.array(*missed))
+
+    doubts, failed = outside(rules.inner_fence), rules.base_failed()
+    usual = (F.size(outside(rules.outer_fence)) == 0) & (F.size(doubts) <= rules.max_doubts)
+    verdict = {"base_failed": failed, "out_of_band": doubts, "kept": ~failed & usual}
     return measured.withColumns(verdict).drop(*holders)
 
 
