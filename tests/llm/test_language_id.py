@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
@@ -20,11 +20,15 @@ def models(spark):
     return train_language_models(labelled, **LIMITS)
 
 
-@given(st.text("abc", min_size=1, max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1))
-def test_the_automaton_parses_like_a_search_for_longest_substrings(reference, texts):
-    padded = b"".join(text.encode().ljust(30, b"\xff") for text in texts)
-    lanes = np.frombuffer(padded, np.uint8).reshape(-1, 30).T
-    counts = suffix_automaton.count_phrases(suffix_automaton.build(reference.encode()), lanes)
+@settings(deadline=None, max_examples=300)
+@given(
+    st.text("abc", min_size=1, max_size=40),
+    st.lists(st.text("abcd", max_size=60) | st.text("ab", max_size=3).map(lambda unit: unit * 25)),
+    st.integers(1, 16),
+)
+def test_any_lanes_parse_like_a_search_for_longest_substrings(reference, texts, lane_bytes):
+    lanes = suffix_automaton.Lanes([text.encode() for text in texts], lane_bytes)
+    counts = lanes.count_phrases(suffix_automaton.build(reference.encode()))
     expected = [brute_force.greedy_phrases(text.encode(), reference.encode()) for text in texts]
     assert list(counts) == expected
 

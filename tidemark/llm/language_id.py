@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
 from tidemark.llm import suffix_automaton
-from tidemark.llm.batches import offsets_of, struct_of, text_udf, utf8
+from tidemark.llm.batches import struct_of, text_udf, utf8
 from tidemark.llm.frames import bounded_sample, text_or_empty, with_fields
 from tidemark.session import materialize_measuring
 
@@ -28,8 +28,6 @@ UNDETERMINED = "und"
 SAMPLE_TEXTS = 1000
 REFERENCE_BYTES = 2**17
 MAX_MODEL_BYTES = 2**29
-# Texts are parsed in lanes of this many bytes, side by side. A phrase ends where its lane does.
-LANE_BYTES = 512
 
 _SNIPPET_WORDS = 32
 _SLICE_BYTES = 2**23
@@ -124,13 +122,8 @@ def _reference(texts: list[bytes], size: int) -> bytes:
 def _predict(texts: list[bytes], models: list[LanguageModel]) -> pa.Array:
     if not models:
         return pa.array([(UNDETERMINED, 0.0, None)] * len(texts), _PREDICTION)
-    lengths, padding = np.array([len(text) for text in texts]), bytes([suffix_automaton.PADDING])
-    padded = b"".join(text + padding * (-len(text) % LANE_BYTES) for text in texts)
-    lanes = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T.copy()
-    own_lanes = offsets_of(-(-lengths // LANE_BYTES))
-    counted = (suffix_automaton.count_phrases(model.transitions, lanes) for model in models)
-    phrases = np.array([np.diff(offsets_of(counts)[own_lanes]) for counts in counted])
-
+    lengths, lanes = np.array([len(text) for text in texts]), suffix_automaton.Lanes(texts)
+    phrases = np.array([lanes.count_phrases(model.transitions) for model in models])
     phrase_bits = np.log2([model.reference_bytes for model in models])
     bits = phrases * phrase_bits[:, None]
     winner, empty = bits.argmin(0), lengths == 0

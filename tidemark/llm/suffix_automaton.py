@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import numpy as np
 
+from tidemark.llm.batches import offsets_of
+
+LANE_BYTES = 512
+
 # Fills the unused end of a lane. UTF-8 never has this byte.
-PADDING = 0xFF
+_PADDING = b"\xff"
 
 
 def build(text: bytes) -> np.ndarray:
@@ -41,29 +45,64 @@ def build(text: bytes) -> np.ndarray:
     return np.array(edges, np.int32).reshape(-1, 3).T.copy()
 
 
-def count_phrases(transitions: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Into how many longest matches each column of bytes falls. All columns advance together.
+class Lanes:
+    """Texts cut into lanes of equal length, so that one array lookup advances all of them."""
+
+    def __init__(self, texts: list[bytes], lane_bytes: int = LANE_BYTES):
+        padded = [text + _PADDING * (-len(text) % lane_bytes) for text in texts]
+        self._steps = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, lane_bytes).T.copy()
+        self._first_lanes = offsets_of([len(text) // lane_bytes for text in padded])
+        self._continues = ~np.isin(np.arange(self._first_lanes[-1] + 1), self._first_lanes)
+
+    def count_phrases(self, transitions: np.ndarray) -> np.ndarray:
+        """Into how many longest matches each text falls.
+
+        A phrase grows while the automaton accepts it, and the byte that it refuses starts the
+        next. A byte that the automaton's text lacks is a phrase by itself.
+
+        Parses that start at different places soon fall into step. So the end of each lane, parsed
+        alone, nearly always gives the state in which the next begins. The few lanes for which
+        that guess proves wrong are parsed again, one by one.
+        """
+        table, columns, between = _parsing_table(transitions)
 
-    A phrase grows while the automaton accepts it, and the byte that it refuses starts the next.
-    A byte that the automaton's text lacks is a phrase by itself.
+        def sweep(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros_like(rows)
+            for step in steps:
+                entries = table.take(rows + columns.take(step))
+                phrases += entries & 1
+                rows = entries >> 1
+            return phrases, rows
+
+        fresh, continues = np.full(self._steps.shape[1], between, np.int32), self._continues
+        _, guesses = sweep(fresh, self._steps[len(self._steps) * 3 // 4 :])
+        entered = np.where(continues[:-1], np.roll(guesses, 1), fresh)
+        phrases, left = sweep(entered, self._steps)
+        entries = memoryview(table)
+        for lane in np.flatnonzero(continues[1:] & (left != guesses)) + 1:
+            while continues[lane] and entered[lane] != left[lane - 1]:
+                row, count = int(left[lane - 1]), 0
+                for column in columns[self._steps[:, lane]].tolist():
+                    row, starts_phrase = divmod(entries[row + column], 2)
+                    count += starts_phrase
+                entered[lane], left[lane], phrases[lane] = left[lane - 1], row, count
+                lane += 1
+        return np.diff(offsets_of(phrases)[self._first_lanes])
+
+
+def _parsing_table(transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """A flat table with a row per state, each byte's column in it, and the row between phrases.
+
+    An entry is the start of the next state's row, doubled, plus 1 if the byte starts a phrase.
     """
     states, symbols, targets = transitions
     alphabet = np.flatnonzero(np.bincount(symbols, minlength=256))
-    column, width = np.ones(256, np.int32), len(alphabet) + 2
-    column[PADDING], column[alphabet] = 0, np.arange(2, width)
-
-    # An entry is the row of the next state, doubled, plus 1 if the byte starts a phrase.
+    columns, width = np.ones(256, np.int32), len(alphabet) + 2
+    columns[ord(_PADDING)], columns[alphabet] = 0, np.arange(2, width)
     between = int(targets.max(initial=0)) + 1
     restart = np.full(width, 2 * between * width + 1, np.int32)
-    restart[column[symbols[states == 0]]] = 2 * targets[states == 0] * width + 1
-    restart[column[PADDING]] -= 1
+    restart[columns[symbols[states == 0]]] = 2 * targets[states == 0] * width + 1
+    restart[0] -= 1
     table = np.tile(restart, between + 1)
-    table[states * width + column[symbols]] = 2 * targets * width
-
-    rows = np.full(lanes.shape[1], between * width, np.int32)
-    phrases = np.zeros(lanes.shape[1], np.int32)
-    for step in lanes:
-        entries = table.take(rows + column.take(step))
-        phrases += entries & 1
-        rows = entries >> 1
-    return phrases
+    table[states * width + columns[symbols]] = 2 * targets * width
+    return table, columns, between * width
