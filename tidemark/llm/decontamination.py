@@ -186,10 +186,9 @@ def _matches(
     )
 
     first = F.col("lead") - F.col("shift")
-    differences = sum(
-        F.when(F.get("passage", place) != F.get("around", first + place), 1).otherwise(0)
-        for place in range(rule.window)
-    )
+    # As a lambda this stays out of the generated loop over all words, which must be short enough
+    # for the JVM to compile it.
+    differences = F.size(F.filter("passage", lambda word, at: word != F.get("around", first + at)))
     allowed = F.when(F.size("passage") == rule.window, rule.substitutions).otherwise(0)
     inside = (first >= 0) & (first + F.size("passage") <= F.size("around"))
     verified = hits.join(seeds, "seed").where(inside & (differences <= allowed))
