@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _NESTED = (ArrayType, MapType, StructType)
-_ENVELOPE_OF_TEXTS = "struct<parts:array<string>,seal:string,misfit:string>"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit')"""
 
 
 def decode_object(payload: Column | str, schema: str) -> Column:
@@ -26,56 +20,48 @@ def decode_object(payload: Column | str, schema: str) -> Column:
     for one element of the wrong type. Such payloads are parsed again as variants, where a part
     that does not fit becomes null on its own, or level by level if they also repeat a key.
     """
-    fields, seal = f"parts:array<{schema}>,seal:string", F.md5(payload)
-    envelope = F.concat(F.lit('{"parts":['), payload, F.lit(',null],"seal":"'), seal, F.lit('"}'))
-    quick = F.from_json(envelope, f"struct<{fields},misfit:string>", _STRICT)
-    kind = DataType.fromDDL(schema)
-
-    def piecewise(outer: Column) -> Column:
-        parts = F.transform(outer["parts"], lambda part: _level_by_level(part, kind))
-        whole = F.struct(parts.alias("parts"), outer["seal"].alias("seal"))
-        return F.when(F.isnull(outer["misfit"]), whole)
-
-    def repaired(parsed: Column) -> Column:
-        careful = F.try_variant_get(F.try_parse_json(parsed["misfit"]), "$", f"struct<{fields}>")
-        if len(kind):
-            outer = F.from_json(parsed["misfit"], _ENVELOPE_OF_TEXTS, _STRICT)
-            careful = F.coalesce(careful, _once(outer, piecewise))
-        return F.when(F.isnull(parsed["misfit"]), parsed.dropFields("misfit")).otherwise(careful)
-
-    def opened(parsed: Column) -> Column:
-        parts = parsed["parts"]
-        return F.when((parsed["seal"] == seal) & (F.size(parts) == 2), F.get(parts, 0))
-
-    return F.transform(F.transform(F.array(quick), repaired), opened)[0]
+    kind, fields = DataType.fromDDL(schema), f"parts:array<{schema}>,seal:string"
+    envelope = """concat('{"parts":[', payload, ',null],"seal":"', md5(payload), '"}')"""
+    careful = f"try_variant_get(try_parse_json(quick.misfit), '$', 'struct<{fields}>')"
+    if len(kind):
+        texts = "struct<parts:array<string>,seal:string,misfit:string>"
+        parts = f"transform(flat.parts, part -> {_level_by_level('part', kind)})"
+        rebuilt = f"if(flat.misfit is null, struct({parts} as parts, flat.seal as seal), null)"
+        piecewise = _let("flat", f"from_json(quick.misfit, '{texts}', {_STRICT})", rebuilt)
+        careful = f"coalesce({careful}, {piecewise})"
+    parsed = _let(
+        "quick",
+        f"from_json({envelope}, 'struct<{fields},misfit:string>', {_STRICT})",
+        f"if(quick.misfit is null, struct(quick.parts as parts, quick.seal as seal), {careful})",
+    )
+    sealed = "parsed.seal = md5(payload) and size(parsed.parts) = 2"
+    opened = _let("parsed", parsed, f"if({sealed}, parsed.parts[0], null)")
+    return F.call_function("transform", F.array(payload), F.expr(f"payload -> {opened}"))[0]
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Passing a value through a lambda computes it once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+def _let(name: str, value: str, use: str) -> str:
+    """SQL that computes `value` once, however often `use` refers to it by `name`."""
+    return f"transform(array({value}), {name} -> {use})[0]"
 
 
-def _level_by_level(text: Column, kind: DataType) -> Column:
-    """Parse one level of JSON text, with its nested parts as texts that are parsed in turn."""
+def _level_by_level(text: str, kind: DataType) -> str:
+    """SQL that parses one level of JSON, with its nested parts as texts that are parsed in turn."""
 
     def flat(inner: DataType) -> str:
         return "string" if isinstance(inner, _NESTED) else inner.simpleString()
 
-    if not isinstance(kind, _NESTED):
-        return text
     if isinstance(kind, ArrayType):
-        elements = F.from_json(text, f"array<{flat(kind.elementType)}>")
-        return F.transform(elements, lambda element: _level_by_level(element, kind.elementType))
+        elements = f"from_json({text}, 'array<{flat(kind.elementType)}>')"
+        return f"transform({elements}, part -> {_level_by_level('part', kind.elementType)})"
     if isinstance(kind, MapType):
-        members = F.from_json(text, f"map<string,{flat(kind.valueType)}>")
-        return F.transform_values(members, lambda _, value: _level_by_level(value, kind.valueType))
-
-    def rebuilt(parsed: Column) -> Column:
-        parts = (_level_by_level(parsed[f.name], f.dataType).alias(f.name) for f in kind)
-        return F.when(text.startswith("{"), F.struct(*parts))
-
-    fields = ",".join(f"`{field.name}` {flat(field.dataType)}" for field in kind)
-    return _once(F.from_json(text, fields), rebuilt)
+        pairs = f"from_json({text}, 'map<string,{flat(kind.valueType)}>')"
+        return f"transform_values({pairs}, (k, part) -> {_level_by_level('part', kind.valueType)})"
+    if isinstance(kind, StructType):
+        fields = ",".join(f"`{field.name}` {flat(field.dataType)}" for field in kind)
+        parts = (f"'{f.name}', {_level_by_level(f'level.`{f.name}`', f.dataType)}" for f in kind)
+        built = _let("level", f"from_json({text}, '{fields}')", f"named_struct({', '.join(parts)})")
+        return f"if(startswith({text}, '{{'), {built}, null)"
+    return text
 
 
 def is_json_object(payload: Column | str) -> Column:

@@ -15,6 +15,8 @@ from tidemark.operators.history import keep_last
 from tidemark.sources.files import SUCCESS, UNCOMMITTED, Folder
 from tidemark.sources.schemas import BUCKET, Schema, conform, ddl, no_rows, require_columns
 
+Transform = Callable[[DataFrame], DataFrame]
+
 CHANGE_NO = "change_no"
 
 _PENDING = "pending"
@@ -68,16 +70,15 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the content by rows that do not depend on it. A failure keeps the old rows."""
-        self._replace(lambda: rows)
+        self._replace(lambda: self._in_order(rows))
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, transform: Transform) -> None:
         """Replace the content by a function of itself. A failure keeps the old rows."""
-        self._replace(lambda: transform(self.read_or_empty()))
+        self._replace(lambda: self._in_order(transform(self.read_or_empty())))
 
     def overwrite_directly(self, rows: DataFrame) -> None:
         """Replace the content of a working table, whose old rows nobody needs."""
         self._write(self._in_order(rows), self.path)
-        self._columns_checked = True
 
     def _replace(self, new_rows: Callable[[], DataFrame]) -> None:
         """Overwriting starts by emptying the folder, so the new rows are first staged beside it.
@@ -86,19 +87,23 @@ class Table:
         interrupted is repeated by the next writer.
         """
         if not self.exists():
-            return self.overwrite_directly(new_rows())
+            self._write(new_rows(), self.path)
+            return
         self._finish_rewrite()
-        self._write(self._in_order(new_rows()), self._staging / _STAGED_ROWS)
+        self._write(new_rows(), self._staging / _STAGED_ROWS)
         self._staging.write_text(_PENDING, _STAGED_ROWS)
         self._finish_rewrite()
 
-    def _in_order(self, rows: DataFrame) -> DataFrame:
+    def _in_order(self, rows: DataFrame, per_file: Transform = lambda rows: rows) -> DataFrame:
+        """Arrange rows for writing. `per_file` can group by key without another shuffle."""
         if not self._order:
-            return rows
-        return rows.repartitionByRange(*self._order[:-1]).sortWithinPartitions(*self._order)
+            return per_file(rows)
+        ranges = rows.repartitionByRange(*self._order[:-1])
+        return per_file(ranges).sortWithinPartitions(*self._order)
 
     def _write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         write_parquet(rows, path, self.schema, mode, self._folders)
+        self._columns_checked |= mode == "overwrite"
 
     def _is_being_rewritten(self) -> bool:
         return bool(self._staging.read_text(_PENDING))
@@ -174,16 +179,17 @@ class KeyedTable(Table):
 
     def compact(self, min_changes: int = 1) -> int:
         """Fold the changes into the main files if there are enough, and tell how many that was."""
-        count = len(self._change_paths())
-        if count < min_changes or not self.exists():
+        self._finish_rewrite()
+        changes = self._change_paths()
+        if len(changes) < min_changes or not self.exists():
             return 0
-        self.rewrite(lambda rows: rows)
-        return count
+        self._replace(lambda: self._in_order(self._numbered(changes), self._last_versions))
+        return len(changes)
 
     def read(self) -> DataFrame:
         """One row per key."""
         if changes := self._change_paths():
-            return keep_last(self._numbered(changes), self.key, self._precedence).drop(CHANGE_NO)
+            return self._last_versions(self._numbered(changes))
         return super().read()
 
     def versions(self) -> DataFrame:
@@ -200,4 +206,8 @@ class KeyedTable(Table):
         return self.spark.read.schema(ddl(self._numbered_schema)).parquet(*changes)
 
     def _numbered(self, changes: Sequence[str]) -> DataFrame:
-        return super().read().withColumn(CHANGE_NO, F.lit(0)).unionByName(self._scan(changes))
+        stored = super().read().withColumn(CHANGE_NO, F.lit(0))
+        return stored.unionByName(self._scan(changes)) if changes else stored
+
+    def _last_versions(self, numbered: DataFrame) -> DataFrame:
+        return keep_last(numbered, self.key, self._precedence).drop(CHANGE_NO)
