@@ -13,7 +13,7 @@ from tidemark.llm.deobfuscation import PlainCharacters
 from tidemark.llm.personal_data import find_personal_data, mask_personal_data, masked, spans_in
 
 FRAGMENTS = [*"a.@-+ ()9", "x@y.z", "1.2.3.4", "256", "000", "4111 1111 1111 1111", "+1 555 010022"]
-DISGUISES = [" at ", " dot ", "[.]", "(at)", "one", " five", "plus", "\u200b", "ß", "а", "４", "ﬁ"]
+DISGUISES = [" at ", " dot ", "[.]", "(at)", "one", " five", "plus", *"O\u200bßа４ﬁ"]
 
 
 def spans(text):
@@ -38,6 +38,9 @@ def test_plain_spans_are_those_of_the_patterns_and_all_lie_in_the_text(text):
         ("email", "jane_at_example_dot_org"),
         ("email", "jаnе＠ехаmрlе.оrg"),
         ("email", "weiß\u200b@\u200bexam\u00adple.org"),
+        ("email", "jane&#64;example . org"),
+        ("ip", "l92.O.2.44"),
+        ("card", "4l11 1111 I111 111l"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot 4 four"),
         ("ip", "１９２．０．２．４４"),
@@ -67,7 +70,7 @@ def test_ordinary_text_is_left_alone(text):
     assert spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", " at ", "one ", "\u200b", "a.b "])
+@pytest.mark.parametrize("unit", [*"a1O\u200b", "1.", "+1 ", "a@", " at ", "one ", "a.b "])
 def test_hostile_repetition_takes_linear_time(unit):
     started = time.process_time()
     spans(unit * 200_000 + "@")

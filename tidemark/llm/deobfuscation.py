@@ -23,17 +23,22 @@ LOOK_ALIKES = {
     **dict.fromkeys("‐‑‒–−", "-"),
     **dict.fromkeys("。｡·", "."),
 }
+# Letters that pass for digits inside a number.
+DIGIT_LETTERS = {"O": "0", "o": "0", "I": "1", "l": "1"}
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _FLAGS = re.ASCII | re.IGNORECASE
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _SPELLED_DIGIT = re.compile(rf"(?<![a-z])(?:{_DIGIT_WORD}|plus)(?![a-z])", _FLAGS)
 _GAP_BEFORE_DIGIT = re.compile(rf"[ -](?=[0-9]|(?:{_DIGIT_WORD})(?![a-z]))", _FLAGS)
+_LETTERED_NUMBER = re.compile(
+    r"(?<![A-Za-z0-9])(?:[OoIl]*+[0-9][0-9OoIl]*+(?![A-Za-z])|(?<=[0-9]\.)[OoIl]++(?=\.[0-9]))"
+)
 
 _BRACKETED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
 _SEPARATOR = re.compile(
-    rf"(?=[ _\[({{<])(?:(?P<dot>{_BRACKETED_DOT}| dot |_dot_)"
-    r"|(?P<at> ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |_at_)|(?P<word> at ))",
+    rf"(?=[ _&%\[({{<])(?:(?P<dot>{_BRACKETED_DOT}| dot | \. |_dot_|&#46;)"
+    r"|(?P<at> ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |_at_|&#64;|%40)|(?P<word> at ))",
     _FLAGS,
 )
 _LABEL = r"[a-z0-9-]{1,63}"
@@ -95,7 +100,7 @@ def normalize(text: str, characters: PlainCharacters) -> tuple[str, list[Trace]]
         places = (mark.start() for mark in re.finditer(_RESIZED, folded))
         text, trace = rewrite(folded, [(at, at + 1, plain_form(text[at])) for at in places])
         traces.append(trace)
-    for transducer in (separators, spelled_digits):
+    for transducer in (separators, lettered_digits, spelled_digits):
         text, trace = rewrite(text, transducer(text))
         traces.append(trace)
     return text, traces
@@ -129,6 +134,14 @@ def _joins_an_address(text: str, start: int, end: int) -> bool:
     return bool(mailbox) or text[start:end].isupper()
 
 
+def lettered_digits(text: str) -> Iterator[Edit]:
+    """Edits that turn `4l1l` into `4111`. Letters count as digits only in the company of some."""
+    for number in _LETTERED_NUMBER.finditer(text):
+        for place, character in enumerate(number[0], number.start()):
+            if character in DIGIT_LETTERS:
+                yield place, place + 1, DIGIT_LETTERS[character]
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """Edits that turn `plus four 4 two` into `+442`, closing the gaps between the digits."""
     done = 0
