@@ -3,6 +3,11 @@
 Each stage takes what the one before it kept, and all but the last return the columns that they
 were given. Stages are stored as Parquet in the shared folder `spark.checkpoint.dir`, so losing an
 executor never sends a run back further than one stage.
+
+Null and empty texts go in the first stage, and all but one of a set of repeated rows in the second,
+where the lowest id wins. Nulls in other columns, shared ids and very long texts need no care.
+Further columns pass through whatever their names, but for those that the last stage adds, and an
+empty table gives an empty one. Used alone, each stage treats odd rows as its operator states.
 """
 
 from __future__ import annotations
