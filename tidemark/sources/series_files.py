@@ -18,9 +18,9 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 _LAYOUT = "panel_id bigint, series_id string, date bigint, value double"
 
 
-def _layout_problem(path: str) -> str | None:
+def _layout_problem(path: str, content: pa.BinaryScalar) -> str | None:
     """What is wrong with a file, judging by its footer alone."""
-    schema = pq.read_schema(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+    schema = pq.read_schema(pa.BufferReader(content.as_buffer()))
     missing = [name for name in ("series_id", "date", "value") if name not in schema.names]
     if missing:
         return f"{path} lacks the columns {', '.join(missing)}"
@@ -31,7 +31,7 @@ def _layout_problem(path: str) -> str | None:
 
 def _layout_problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        problems = filter(None, map(_layout_problem, batch["path"].to_pylist()))
+        problems = filter(None, map(_layout_problem, batch["path"].to_pylist(), batch["content"]))
         yield pa.record_batch({"problem": pa.array(list(problems), pa.string())})
 
 
@@ -43,8 +43,8 @@ def read_series_files(spark: SparkSession, folder: str, default_panel: int = 1)
     """
     if not Folder(spark, folder).has():
         raise InputError(f"the folder {folder} does not exist")
-    paths = spark.read.format("binaryFile").options(**_LISTING).load(folder).select("path")
-    problems = paths.mapInArrow(_layout_problems, "problem string")
+    whole_files = spark.read.format("binaryFile").options(**_LISTING).load(folder)
+    problems = whole_files.select("path", "content").mapInArrow(_layout_problems, "problem string")
     count, example = problems.agg(F.count("*"), F.min("problem")).first()
     if count:
         raise InputError(f"{count} files cannot be imported: {example}")
