@@ -73,6 +73,9 @@ def bounded_sample(rows: DataFrame, groups: Sequence[str], limit: int) -> DataFr
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
     sized = join_summary(rows, sizes, groups, numbers_per_key=1)
     thinned = sized.where(draw * F.col("_group_rows") < 2 * limit + 32)
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(draw, *rows.columns))
-    chosen = thinned.withColumn("_place", place).where(F.col("_place") <= limit)
+    if groups:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(draw, *rows.columns))
+        chosen = thinned.withColumn("_place", place).where(F.col("_place") <= limit)
+    else:
+        chosen = thinned.orderBy(draw, *rows.columns).limit(limit)
     return stored_lookup(chosen.select(*rows.columns), "sample")
