@@ -109,6 +109,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         add("--landing", required=True, help="folder into which files are delivered")
         add("--interval", help="keep running, with a batch every '10 minutes' or the like")
         add("--files-per-batch", type=int, default=streams.Landing.files_per_batch)
+        add("--defer-compaction", action="store_true", help="leave the last batches as changes")
     if "settings" in parameters:
         for name, meaning in _TRAINING_OPTIONS.items():
             default = getattr(hmm.Settings, name)
@@ -150,7 +151,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
         arguments["strict"] = True
     if "landing" in arguments:
         arguments["landing"] = streams.Landing(
-            options.landing, options.interval, options.files_per_batch
+            options.landing, options.interval, options.files_per_batch, options.defer_compaction
         )
     return arguments
 

@@ -20,21 +20,27 @@ from tidemark.streaming.batches import FILES_PER_BATCH, read_landed
 
 @dataclass(frozen=True)
 class Landing:
-    """Where files are delivered, and how they are picked up."""
+    """Where files are delivered, and how they are picked up.
+
+    Leaving a table as plain Parquet rewrites it. A job that is started often can `defer_compaction`
+    to every twentieth batch, as if it had kept running.
+    """
 
     folder: str
     interval: str | None = None
     files_per_batch: int = FILES_PER_BATCH
+    defer_compaction: bool = False
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The delivered rows as a stream with the schema of the input `table`."""
         return read_landed(spark, self.folder, table, self.files_per_batch)
 
-
-def _caught_up(query: StreamingQuery, table: KeyedTable) -> DataFrame:
-    query.awaitTermination()
-    table.compact()
-    return table.read_or_empty()
+    def caught_up(self, query: StreamingQuery, table: KeyedTable) -> DataFrame:
+        """Wait for the query to end, and return the table that it keeps."""
+        query.awaitTermination()
+        if not self.defer_compaction:
+            table.compact()
+        return table.read_or_empty()
 
 
 def stream_ingest_fred(
@@ -45,7 +51,7 @@ def stream_ingest_fred(
     work.adopt_fred_history()
     responses = landing.read(spark, "fred_responses")
     query = bronze.stream_fred_bronze(responses, work.lake, landing.interval)
-    _caught_up(query, work.lake.fred_bronze)
+    landing.caught_up(query, work.lake.fred_bronze)
     return work.history()
 
 
@@ -57,7 +63,7 @@ def stream_ingest_sdmx(
     work.adopt_sdmx_history()
     responses = landing.read(spark, "sdmx_responses")
     query = bronze.stream_sdmx_bronze(responses, work.lake, landing.interval)
-    _caught_up(query, work.lake.sdmx_bronze)
+    landing.caught_up(query, work.lake.sdmx_bronze)
     return work.sdmx_history()
 
 
@@ -68,7 +74,7 @@ def stream_high_water_marks(
     lake = Workspace(spark, input_dir, lake_root).lake
     observations = landing.read(spark, "fred_observations")
     query = marks.stream_marks(observations, lake, landing.interval)
-    return _caught_up(query, lake.high_water_marks)
+    return landing.caught_up(query, lake.high_water_marks)
 
 
 def stream_net_liquidity(
@@ -78,7 +84,7 @@ def stream_net_liquidity(
     work = Workspace(spark, input_dir, lake_root)
     observations, units = landing.read(spark, "fred_observations"), work.balance_units()
     query = net_liquidity.stream_net_liquidity(observations, units, work.lake, landing.interval)
-    return _caught_up(query, work.lake.net_liquidity)
+    return landing.caught_up(query, work.lake.net_liquidity)
 
 
 def stream_latest_zscores(
@@ -88,7 +94,7 @@ def stream_latest_zscores(
     lake = Workspace(spark, input_dir, lake_root).lake
     quotes = landing.read(spark, "intraday_quotes")
     query = zscores.stream_latest_scores(quotes, lake, landing.interval)
-    return _caught_up(query, lake.latest_quote_scores).drop("window")
+    return landing.caught_up(query, lake.latest_quote_scores).drop("window")
 
 
 def stream_current_regime(
@@ -98,4 +104,4 @@ def stream_current_regime(
     work = Workspace(spark, input_dir, lake_root, fits)
     features = landing.read(spark, "regime_features")
     query = regimes.stream_current_regimes(features, work.hmm_models(), work.lake, landing.interval)
-    return _caught_up(query, work.lake.current_regimes)
+    return landing.caught_up(query, work.lake.current_regimes)

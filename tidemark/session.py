@@ -21,6 +21,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs hundreds of small, similar plans. These settings let them share compiled code, and
+    # spare Spark from describing each at length for a page that nobody sees.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # Scratch rows are mostly numbers, and one row can hold thousands of them.

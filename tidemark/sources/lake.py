@@ -171,10 +171,3 @@ def export_copy(table: Table, only_if_present: bool = False) -> None:
     copy = Folder(table.spark, f"{table.path}_csv")
     if not only_if_present or copy.has():
         export_csv(table.read(), copy.path, ["panel_id"], "obs_date")
-
-
-def publish(table: Table, rows: DataFrame) -> DataFrame:
-    """Overwrite a panel table and its CSV copy, and return the stored rows."""
-    table.overwrite(rows)
-    export_copy(table)
-    return table.read()
