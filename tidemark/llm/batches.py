@@ -21,10 +21,13 @@ def text_udf(
     The texts must not be null. A text is never cut: a longer one is a slice of its own.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        slices = slices_by_size(text_bytes(columns[0])[1], slice_bytes)
-        results = [compute(*(column[rows] for column in columns)).cast(returns) for rows in slices]
-        return pa.concat_arrays(results or [pa.array([], returns)])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices_by_size(text_bytes(columns[0])[1], slice_bytes):
+                yield compute(*(column[rows] for column in columns)).cast(returns)
+            # The worker outlives the task, and would otherwise keep its peak memory.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()

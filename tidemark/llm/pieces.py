@@ -13,6 +13,8 @@ from tidemark.llm.lattice import PieceModel
 
 ALPHA = 0.5
 
+# A lattice takes about a hundred times the memory of its text.
+_LATTICE_BYTES = 2**19
 _ENCODING = pa.struct(
     {"piece_ids": pa.list_(pa.int32()), "n_pieces": pa.int64(), "lossless": pa.bool_()}
 )
@@ -46,7 +48,7 @@ def sample_pieces(
         return struct_of(piece_ids=piece_ids, n_pieces=np.diff(offsets), lossless=pa.array(same))
 
     row_seed = F.xxhash64(F.col(key_column).cast("string"), F.lit(seed))
-    sample = text_udf(encode, _ENCODING, SLICE_BYTES // 2)
+    sample = text_udf(encode, _ENCODING, _LATTICE_BYTES)
     return with_fields(docs, sample(text_or_empty(text_column), row_seed))
 
 
