@@ -14,6 +14,7 @@ from tidemark.llm.personal_data import find_personal_data, mask_personal_data, m
 
 FRAGMENTS = [*"a.@-+ ()9", "x@y.z", "1.2.3.4", "256", "000", "4111 1111 1111 1111", "+1 555 010022"]
 DISGUISES = [" at ", " dot ", "[.]", "(at)", "one", " five", "plus", *"O\u200bßа４ﬁ"]
+DISGUISES += [" arroba ", " point ", "un ", " fünf", "double ", "oh-", "İ"]
 
 
 def spans(text):
@@ -48,6 +49,16 @@ def test_plain_spans_are_those_of_the_patterns_and_all_lie_in_the_text(text):
         ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
         ("phone", "plus one five five five zero one zero zero one Two THREE"),
         ("phone", "+1\u00a0555–010–0123"),
+        ("email", "juana arroba example punto org"),
+        ("email", "jeanne (arobase) example point org"),
+        ("email", "johanna ät example Punkt org"),
+        ("email", "jane&#x40;example&#x2E;org"),
+        ("ip", "un neuf deux point zéro point deux point un"),
+        ("card", "cuatro uno uno uno 1111 1111 111 uno"),
+        ("card", "four triple one 1111 1111 double-one 11"),
+        ("phone", "plus eins fünf fünf fuenf null eins null null eins zwo drei"),
+        ("phone", "más uno 555 010 cero uno dos tres"),
+        ("phone", "+un 555 oh 1 double oh 123"),
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_own_characters(kind, written):
@@ -61,22 +72,28 @@ def test_a_disguised_identifier_is_found_at_its_own_characters(kind, written):
     [
         "Look at example.org, or meet us at noon. Someone has one or two dots.",
         "Version 1.2.3, host 300.1.2.3, number 4111 1111 1111 1112, call +1 555.",
+        "Look at the dot on the map. Water at boiling point is hot, at some point in time.",
         prose(1, 5000, "de"),
         prose(2, 5000, "ru"),
     ],
-    ids=["words", "failed checks", "accents", "cyrillic"],
+    ids=["words", "failed checks", "nouns", "accents", "cyrillic"],
 )
 def test_ordinary_text_is_left_alone(text):
     assert spans(text) == []
 
 
-@pytest.mark.parametrize("unit", [*"a1O\u200b", "1.", "+1 ", "a@", " at ", "one ", "a.b "])
+@pytest.mark.parametrize("unit", [*"a1O\u200b", "1.", "+1 ", "a@", " at ", "one ", "a.b ", "un 1 "])
 def test_hostile_repetition_takes_linear_time(unit):
     started = time.process_time()
     spans(unit * 200_000 + "@")
     assert time.process_time() - started < 10
 
 
+def test_an_article_before_an_identifier_is_no_part_of_it():
+    text = "voici un 10.0.2.1 libre"
+    assert masked(text, spans(text)) == "voici un [IP] libre"
+
+
 def test_overlapping_spans_become_one_mark():
     text = "to zoé.b@example.org now"
     assert len(spans(text)) == 2 and masked(text, spans(text)) == "to [EMAIL] now"

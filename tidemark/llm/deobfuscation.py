@@ -25,24 +25,54 @@ LOOK_ALIKES = {
 }
 # Letters that pass for digits inside a number.
 DIGIT_LETTERS = {"O": "0", "o": "0", "I": "1", "l": "1"}
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The digits from 0 to 9 in English, German, French and Spanish, without their accents.
+DIGIT_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier funf sechs sieben acht neun",
+    "zero un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+DIGIT_WORDS = {
+    **{word: str(digit) for names in DIGIT_NAMES for digit, word in enumerate(names.split())},
+    **{"oh": "0", "zwo": "2", "fuenf": "5"},
+}
+# Digit words that have an everyday sense too, and so do not begin a number written in figures.
+EVERYDAY_WORDS = ("oh", "null", "un", "sept", "neuf", "uno", "dos", "tres")
+PLUS_WORDS = ("plus", "mas")
+REPEAT_WORDS = {"double": 2, "triple": 3}
+# What the same languages call the two signs of an address.
+AT_WORDS = ("at", "arobase", "arroba")
+DOT_WORDS = ("dot", "punkt", "point", "punto")
+# After one of these, "dot" is a noun.
+DETERMINERS = ("a", "the", "this", "that", "each", "every", "any", "some")
 
 _FLAGS = re.ASCII | re.IGNORECASE
-_DIGIT_WORD = "|".join(DIGIT_WORDS)
-_SPELLED_DIGIT = re.compile(rf"(?<![a-z])(?:{_DIGIT_WORD}|plus)(?![a-z])", _FLAGS)
-_GAP_BEFORE_DIGIT = re.compile(rf"[ -](?=[0-9]|(?:{_DIGIT_WORD})(?![a-z]))", _FLAGS)
+_DIGIT_WORD, _REPEAT_WORD = "|".join(DIGIT_WORDS), "|".join(REPEAT_WORDS)
+_SPELLED_DIGIT = re.compile(
+    rf"(?<![a-z])(?:(?P<repeat>{_REPEAT_WORD})[ -])?"
+    rf"(?P<word>{_DIGIT_WORD}|{'|'.join(PLUS_WORDS)})(?![a-z])"
+)
+_GAP_BEFORE_DIGIT = re.compile(
+    rf"[ -](?=(?P<figure>[0-9])|(?:(?:{_REPEAT_WORD})[ -])?(?:{_DIGIT_WORD})(?![a-z]))"
+)
 _LETTERED_NUMBER = re.compile(
     r"(?<![A-Za-z0-9])(?:[OoIl]*+[0-9][0-9OoIl]*+(?![A-Za-z])|(?<=[0-9]\.)[OoIl]++(?=\.[0-9]))"
 )
 
-_BRACKETED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
+_AT_WORD, _DOT_WORD = "|".join(AT_WORDS), "|".join(DOT_WORDS)
+_BRACKETED_AT = rf" ?[\[({{<] ?(?:{_AT_WORD}|@) ?[\])}}>] ?"
+_BRACKETED_DOT = rf" ?[\[({{<] ?(?:{_DOT_WORD}|\.) ?[\])}}>] ?"
 _SEPARATOR = re.compile(
-    rf"(?=[ _&%\[({{<])(?:(?P<dot>{_BRACKETED_DOT}| dot | \. |_dot_|&#46;)"
-    r"|(?P<at> ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |_at_|&#64;|%40)|(?P<word> at ))",
+    rf"(?=[ _&%\[({{<])(?:(?P<dot>{_BRACKETED_DOT}| (?:{_DOT_WORD}|\.) |_dot_|&#46;|&#x2e;)"
+    rf"|(?P<word> at )|(?P<at>{_BRACKETED_AT}| (?:{_AT_WORD}|@) |_at_|&#64;|&#x40;|%40))",
     _FLAGS,
 )
 _LABEL = r"[a-z0-9-]{1,63}"
-_DISGUISED_HOST = re.compile(rf"(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_BRACKETED_DOT}| dot )", _FLAGS)
+_DISGUISED_HOST = re.compile(
+    rf"(?!(?:{'|'.join(DETERMINERS)}) dot )"
+    rf"(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_BRACKETED_DOT}| dot | punkt )",
+    _FLAGS,
+)
 _PLAIN_HOST = re.compile(rf"{_LABEL}\.[a-z]{{2}}", _FLAGS)
 _MAILBOX_END = re.compile(r"[a-z][._][a-z0-9]+\Z", _FLAGS)
 _LONGEST_MAILBOX = 64
@@ -143,15 +173,21 @@ def lettered_digits(text: str) -> Iterator[Edit]:
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Edits that turn `plus four 4 two` into `+442`, closing the gaps between the digits."""
-    done = 0
-    for found in _SPELLED_DIGIT.finditer(text):
-        (start, end), word = found.span(), found[0].lower()
-        end += bool(_GAP_BEFORE_DIGIT.match(text, end))
-        if word == "plus":
+    """Edits that turn `plus four 4 double two` into `+4422`, closing the gaps between digits."""
+    # Patterns that ignore case are far slower. Of all capitals, only this one grows when lowered.
+    lowered, done = text.replace("İ", "I").lower(), 0
+    for found in _SPELLED_DIGIT.finditer(lowered):
+        (start, end), word = found.span(), found["word"]
+        gap = _GAP_BEFORE_DIGIT.match(lowered, end)
+        end += bool(gap)
+        if word in PLUS_WORDS:
             yield start, end, "+"
         else:
-            follows_digit = start - 2 >= done and text[start - 2].isdecimal()
-            start -= follows_digit and text[start - 1] in " -"
-            yield start, end, str(DIGIT_WORDS.index(word))
+            after_gap = start - 2 >= done and text[start - 1] in " -"
+            after_figure = after_gap and text[start - 2].isdecimal()
+            continues = after_figure or 0 < done == start or text.endswith("+", 0, start)
+            if word in EVERYDAY_WORDS and not continues and gap and gap["figure"]:
+                continue
+            digits = DIGIT_WORDS[word] * REPEAT_WORDS.get(found["repeat"], 1)
+            yield start - after_figure, end, digits
         done = end
