@@ -202,7 +202,9 @@ def _write_shards(
                     )
                     written += len(ids)
 
-    ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange("key", "tie")
+    # Where a row came from splits even a much repeated one, and is the same in a retried task.
+    tied = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ordered = tied.repartitionByRange("key", "tie", "origin")
     ordered = ordered.sortWithinPartitions("key", "tie").select(
         "key", text_or_empty("text").alias("text"), F.spark_partition_id().alias("task")
     )
