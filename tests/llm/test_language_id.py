@@ -1,12 +1,18 @@
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, by_id, documents, numbered, prose, with_clashing_columns
 from tidemark.llm import suffix_automaton
-from tidemark.llm.language_id import identify_languages, train_language_models
+from tidemark.llm.language_id import (
+    identify_languages,
+    reference_text,
+    shortlist,
+    train_language_models,
+)
 
 LANGUAGES = ("de", "en", "ru")
 LABELLED = [(n, prose(n, 80, LANGUAGES[n % 3]), LANGUAGES[n % 3]) for n in range(100, 400)]
@@ -55,6 +61,19 @@ def test_models_are_bounded_and_ignore_copies_and_partitioning(spark, models):
     assert all(np.array_equal(a.transitions, b.transitions) for a, b in zip(models, again))
 
 
+@pytest.mark.parametrize("size", [1, 500, 6000, 10**6])
+def test_bounded_shortlists_give_the_reference_of_the_whole_texts(size):
+    texts = [prose(n, words).encode() for n, words in enumerate([0, 5, 90, 90, 60_000])]
+    texts += [texts[2], b"x" * 100_000]
+    lists = [shortlist(text, size) for text in texts]
+    assert all(sum(map(len, own)) < 2 * size + 300 for own in lists)
+
+    words = [text.split() for text in texts]
+    runs = {b" " + b" ".join(own[at : at + 32]) for own in words for at in range(0, len(own), 32)}
+    expected = b"".join(sorted(runs, key=xxhash.xxh3_128_digest))[: size - 1] + b" "
+    assert reference_text(sum(lists, []), size) == expected
+
+
 def test_texts_without_a_letter_are_undetermined(spark, models):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (20, "12 + 3 \u0301 👩")]))
     rows = identify_languages(docs, models).collect()

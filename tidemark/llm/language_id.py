@@ -30,6 +30,7 @@ REFERENCE_BYTES = 2**17
 MAX_MODEL_BYTES = 2**29
 
 _SNIPPET_WORDS = 32
+_HASH_BYTES = 16
 _SLICE_BYTES = 2**23
 _PREDICTION = pa.struct(
     {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()}
@@ -66,13 +67,18 @@ def train_language_models(
     chosen = bounded_sample(distinct, ["language"], sample_texts)
     sample = rows.join(chosen, ["language", "content"]).select("language", "text").distinct()
 
-    def learn(texts: pa.Table) -> pa.Table:
-        reference = _reference(utf8(texts["text"].combine_chunks()), reference_bytes)
+    def learn(rows: pa.Table) -> pa.Table:
+        reference = reference_text(utf8(rows["snippet"].combine_chunks()), reference_bytes)
         transitions = suffix_automaton.build(reference).tobytes()
-        return pa.table([texts["language"][:1], [len(reference)], [transitions]], list(schema))
+        return pa.table([rows["language"][:1], [len(reference)], [transitions]], list(schema))
 
+    def shortlists(texts: pa.Array) -> pa.Array:
+        return pa.array([shortlist(text, reference_bytes) for text in utf8(texts)])
+
+    snippets = text_udf(shortlists, pa.list_(pa.binary()))(_letters(F.col("text")))
+    listed = sample.select("language", snippets.alias("snippets"))
+    by_language = listed.selectExpr("language", "explode(snippets) as snippet").groupBy("language")
     schema = {"language": "string", "size": "long", "transitions": "binary"}
-    by_language = sample.withColumn("text", _letters(F.col("text"))).groupBy("language")
     built = by_language.applyInArrow(learn, ", ".join(map(" ".join, schema.items())))
     size = F.zeroifnull(F.sum(F.octet_length("transitions")))
     stored, (model_bytes,) = materialize_measuring(built, "automata", size)
@@ -100,6 +106,23 @@ def identify_languages(
     return with_fields(docs, predict(F.when(_has_letter(text), _letters(text)).otherwise("")))
 
 
+def shortlist(text: bytes, size: int) -> list[bytes]:
+    """The snippets of a text that could enter a reference of `size` bytes, each behind its hash.
+
+    They come from all over the text, yet take about `size` bytes however long it is.
+    """
+    words = text.split()
+    starts = range(0, len(words), _SNIPPET_WORDS)
+    runs = (b" ".join([b"", *words[at : at + _SNIPPET_WORDS]]) for at in starts)
+    return _lowest([xxhash.xxh3_128_digest(run) + run[:size] for run in runs], size)
+
+
+def reference_text(snippets: list[bytes], size: int) -> bytes:
+    """The distinct snippets of several shortlists in the order of their hashes, up to `size`."""
+    runs = (snippet[_HASH_BYTES:] for snippet in _lowest(snippets, size))
+    return b"".join(runs)[: size - 1] + b" "
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
@@ -109,14 +132,11 @@ def _letters(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{M}]+", " ")
 
 
-def _reference(texts: list[bytes], size: int) -> bytes:
-    """Distinct snippets from all over the texts, in the order of their hashes, up to `size`."""
-    snippets: list[bytes] = []
-    for text in texts:
-        words = text.split()
-        starts = range(0, len(words), _SNIPPET_WORDS)
-        snippets += (b" ".join([b"", *words[at : at + _SNIPPET_WORDS]]) for at in starts)
-    return b"".join(sorted(set(snippets), key=xxhash.xxh3_128_digest))[: size - 1] + b" "
+def _lowest(snippets: list[bytes], size: int) -> list[bytes]:
+    """The distinct snippets with the lowest hashes, as many as it takes to fill `size` bytes."""
+    ordered = sorted(set(snippets))
+    filled = np.cumsum([len(snippet) - _HASH_BYTES for snippet in ordered])
+    return ordered[: np.searchsorted(filled, size) + 1]
 
 
 def _predict(texts: list[bytes], models: list[LanguageModel]) -> pa.Array:
