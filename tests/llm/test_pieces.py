@@ -50,6 +50,14 @@ def test_a_long_text_without_breaks_comes_back(model, unit):
     assert model.spell(*model.sample(text, np.arange(1), 0.5)) == text
 
 
+@pytest.mark.parametrize("at_once", [1, 300, 5000])
+def test_a_text_too_long_for_one_lattice_gets_the_same_sample(model, at_once):
+    texts = [text.encode() for text in (prose(1, 900, "de"), "", "漢" * 400, prose(2, 50, "ru"))]
+    whole = model.sample(texts, np.arange(4), 0.3)
+    in_parts = model.sample(texts, np.arange(4), 0.3, at_once)
+    assert all(map(np.array_equal, whole, in_parts))
+
+
 def test_a_sample_depends_on_key_and_seed_but_not_on_other_rows(spark, model):
     texts = [prose(n // 2, 300) for n in range(20)]
     together = by_id(sample_pieces(numbered(spark, texts, 1), model), "piece_ids")

@@ -21,11 +21,21 @@ from sentencepiece import SentencePieceProcessor
 
 from tidemark.errors import InputError
 from tidemark.functions.hashing import mix
-from tidemark.llm.batches import byte_strings, offsets_of, ranges, run_starts, text_bytes, utf8
+from tidemark.llm.batches import (
+    byte_strings,
+    offsets_of,
+    ranges,
+    run_starts,
+    slices_by_size,
+    text_bytes,
+    utf8,
+)
 from tidemark.llm.vocabularies import SENTENCE_PIECE_FILE, vocabulary_file
 
 # A longer stretch without a natural break is cut after about this many bytes.
 LONGEST_CHUNK = 256
+# A lattice takes about a hundred times the memory of its text, so none is built for more than this.
+LATTICE_BYTES = 2**20
 
 _SPACE_MARK = "▁"
 _DEAD, _ROOT = 0, 1
@@ -100,32 +110,35 @@ class PieceModel:
         self._piece_at[list(ends)] = list(ends.values())
 
     def sample(
-        self, texts: list[bytes], seeds: np.ndarray, alpha: float
+        self, texts: list[bytes], seeds: np.ndarray, alpha: float, at_once: int = LATTICE_BYTES
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one segmentation of each text, end to end, and the texts' offsets in them.
 
         A segmentation is drawn in proportion to its probability to the power `alpha`. Each draw
-        is a hash of the text's seed and the position, so it depends on nothing else.
+        is a hash of the text's seed and the position, so it depends neither on the other texts nor
+        on how many bytes are taken `at_once`.
         """
         spaced = pa.array([b" " + text if text else b"" for text in texts], pa.large_binary())
         data, offsets = text_bytes(spaced)
         if not len(data):
             return np.empty(0, np.int32), offsets
         cuts = self._cuts(data, offsets)
-        chunks = byte_strings(data, cuts).dictionary_encode()
-        lattice = self._filter_forward(*text_bytes(chunks.dictionary), alpha)
-
-        streams = mix(seeds.view(np.uint64)) - offsets[:-1].view(np.uint64) * _STEP
-        streams = np.repeat(streams, np.diff(np.searchsorted(cuts, offsets)))
-        nodes, positions = lattice.ends[chunks.indices.to_numpy()], cuts[1:]
+        text_streams = mix(seeds.view(np.uint64)) - offsets[:-1].view(np.uint64) * _STEP
+        chunk_streams = np.repeat(text_streams, np.diff(np.searchsorted(cuts, offsets)))
         chosen = np.full(len(data), -1, np.int32)
-        while len(nodes):
-            edges = _draw_edges(lattice, nodes, mix(streams + positions.view(np.uint64) * _STEP))
-            nodes, pieces = lattice.origins[edges], lattice.pieces[edges]
-            positions = positions - self._lengths[pieces]
-            chosen[positions] = pieces
-            going = np.flatnonzero(nodes >= len(lattice.ends))
-            nodes, positions, streams = nodes[going], positions[going], streams[going]
+        for some in slices_by_size(cuts, at_once):
+            chunks = byte_strings(data, cuts[some.start : some.stop + 1]).dictionary_encode()
+            lattice = self._filter_forward(*text_bytes(chunks.dictionary), alpha)
+            nodes = lattice.ends[chunks.indices.to_numpy()]
+            positions, streams = cuts[1:][some], chunk_streams[some]
+            while len(nodes):
+                draws = mix(streams + positions.view(np.uint64) * _STEP)
+                edges = _draw_edges(lattice, nodes, draws)
+                nodes, pieces = lattice.origins[edges], lattice.pieces[edges]
+                positions = positions - self._lengths[pieces]
+                chosen[positions] = pieces
+                going = np.flatnonzero(nodes >= len(lattice.ends))
+                nodes, positions, streams = nodes[going], positions[going], streams[going]
         starts = np.flatnonzero(chosen >= 0)
         return chosen[starts], np.searchsorted(starts, offsets)
 

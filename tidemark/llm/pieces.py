@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import SLICE_BYTES, offsets_of, slices_by_size, struct_of, text_udf, utf8
 from tidemark.llm.frames import text_or_empty, with_fields
-from tidemark.llm.lattice import PieceModel
+from tidemark.llm.lattice import LATTICE_BYTES, PieceModel
 
 ALPHA = 0.5
 
-# A lattice takes about a hundred times the memory of its text.
-_LATTICE_BYTES = 2**19
+_SLICE_BYTES = LATTICE_BYTES // 2
 _ENCODING = pa.struct(
     {"piece_ids": pa.list_(pa.int32()), "n_pieces": pa.int64(), "lossless": pa.bool_()}
 )
@@ -48,7 +47,7 @@ def sample_pieces(
         return struct_of(piece_ids=piece_ids, n_pieces=np.diff(offsets), lossless=pa.array(same))
 
     row_seed = F.xxhash64(F.col(key_column).cast("string"), F.lit(seed))
-    sample = text_udf(encode, _ENCODING, _LATTICE_BYTES)
+    sample = text_udf(encode, _ENCODING, _SLICE_BYTES)
     return with_fields(docs, sample(text_or_empty(text_column), row_seed))
 
 
