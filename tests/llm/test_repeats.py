@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, with_clashing
 from tidemark.llm import bwt, repeats
 from tidemark.llm.repeats import remove_repeats
 
-SHARD = st.lists(st.lists(st.integers(1, 3), max_size=12), min_size=1, max_size=4)
+SHARD = st.lists(st.lists(st.sampled_from([1, 2, 512]), max_size=50), min_size=1, max_size=12)
 
 
 @settings(deadline=None, max_examples=300)

@@ -25,16 +25,20 @@ from tidemark.llm.batches import ranges, run_starts
 SYMBOL_BITS = 10
 MAX_SHARD_SYMBOLS = 2**21
 
+# This many symbols fit into one sort key, together with their position.
+_KEY_SYMBOLS = 4
+
 
 def transform(symbols: np.ndarray) -> np.ndarray:
     """The transform of one shard, whose strings lie end to end. Sorts by prefix doubling."""
     size, bits = len(symbols), MAX_SHARD_SYMBOLS.bit_length() - 1
     if size > MAX_SHARD_SYMBOLS:
         raise ValueError(f"a shard holds at most {MAX_SHARD_SYMBOLS} symbols, not {size}")
-    tied = np.argsort(symbols, kind="stable")
-    keys = symbols[tied].astype(np.int64) << bits
-    keys[keys == 0] = np.arange(np.count_nonzero(keys == 0))
-    places, rank, shared = np.arange(size), np.empty(size, np.int64), 1
+    places, rank, shared = np.arange(size), np.empty(size, np.int64), _KEY_SYMBOLS
+    packed = np.sort(_leading_symbols(symbols) << bits | places)
+    keys, tied = packed >> bits, packed & (MAX_SHARD_SYMBOLS - 1)
+    ended = np.flatnonzero(keys & (2**SYMBOL_BITS - 1) == 0)
+    keys[ended] = ~ended
     while len(tied):
         starts = run_starts(keys)
         sizes = np.diff(starts, append=len(tied))
@@ -48,19 +52,23 @@ def transform(symbols: np.ndarray) -> np.ndarray:
     return preceding
 
 
+def _leading_symbols(symbols: np.ndarray) -> np.ndarray:
+    """The first symbols of each suffix as one number, with zeros after the end of its string."""
+    keys, ahead = symbols.astype(np.int64), symbols
+    for step in range(1, _KEY_SYMBOLS):
+        ahead = np.roll(symbols, -step) * (ahead != 0)
+        keys = keys << SYMBOL_BITS | ahead
+    return keys
+
+
 class Shard:
     """A transform, ready for stepping from suffixes to those that are one symbol longer."""
 
     def __init__(self, preceding: np.ndarray):
         self.preceding, self.size = preceding, len(preceding)
-        shorter = np.argsort(preceding, kind="stable")
-        self._by_symbol = preceding[shorter].astype(np.int64) << 32 | shorter
+        self.counts = np.bincount(preceding, minlength=2**SYMBOL_BITS)
         self._longer = np.empty(self.size, np.int64)
-        self._longer[shorter] = np.arange(self.size)
-
-    def prepend(self, symbols: np.ndarray, borders: np.ndarray) -> np.ndarray:
-        """Where each border between suffixes lies once its symbol is put in front of them."""
-        return np.searchsorted(self._by_symbol, symbols << 32 | borders)
+        self._longer[np.argsort(preceding, kind="stable")] = np.arange(self.size)
 
     def rows_in_text_order(self, lengths: np.ndarray) -> np.ndarray:
         """Each suffix's place in the sorted order. `lengths` count the strings with their ends."""
@@ -73,6 +81,31 @@ class Shard:
         return places
 
 
+class _Occurrences:
+    """Counts a symbol's occurrences before a place in a transform, in constant time.
+
+    Each shard has a bit vector for each symbol, and a running count for each of their 64-bit words.
+    """
+
+    def __init__(self, shards: Sequence[Shard]):
+        present = sum(shard.counts for shard in shards) > 0
+        words = max(shard.size for shard in shards) // 64 + 1
+        self._symbol_starts = words * (np.cumsum(present) - 1)
+        bits = np.zeros((len(shards), words * present.sum()), np.int64)
+        for own, shard in zip(bits, shards):
+            rows = np.arange(shard.size)
+            np.add.at(own, self._symbol_starts[shard.preceding] + (rows >> 6), 1 << (rows & 63))
+        self._bits = bits.view(np.uint64)
+        self._running = np.bitwise_count(self._bits).cumsum(1, np.int32)
+        self._shard_starts = bits.shape[1] * np.arange(len(shards))[:, None]
+
+    def prepend(self, symbols: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Where borders between suffixes, a row for each shard, lie with a symbol put in front."""
+        words = (borders >> 6) + self._symbol_starts.take(symbols) + self._shard_starts
+        behind = np.bitwise_count(self._bits.take(words) >> (borders & 63).view(np.uint64))
+        return (self._running.take(words) - behind).astype(np.int64)
+
+
 def merge(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The interleave of the shards, and the common prefixes of the merged order, up to `depth`.
 
@@ -83,26 +116,27 @@ def merge(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([shard.size for shard in shards])
     common = np.full(sizes.sum() + 1, depth, np.int32)
     taken = np.zeros((len(shards), len(common)), np.int32)
-    low, high = _first_blocks(shards)
+    (low, high), occurrences = _first_blocks(shards), _Occurrences(shards)
     common[0] = 0
     for shared in range(depth):
         borders = high.sum(0)
-        common[borders], taken[:, borders] = shared, high
+        common[borders] = shared
+        for own, places in zip(taken, high):
+            own[borders] = places
         if not len(borders) or shared == depth - 1:
             break
         symbols, blocks = _preceding_symbols(shards, low, high)
-        high = np.stack([shard.prepend(symbols, at[blocks]) for shard, at in zip(shards, high)])
+        high = occurrences.prepend(symbols, high.take(blocks, 1))
         new = np.flatnonzero(common[high.sum(0)] == depth)
-        symbols, blocks, high = symbols[new], blocks[new], high[:, new]
-        low = np.stack([shard.prepend(symbols, at[blocks]) for shard, at in zip(shards, low)])
-    counts = np.diff(taken[:, common < depth]).T
+        low, high = occurrences.prepend(symbols[new], low.take(blocks[new], 1)), high.take(new, 1)
+    counts = np.diff(taken.compress(common < depth, 1)).T
     owners = np.tile(np.arange(len(shards), dtype=np.int16), len(counts))
     return np.repeat(owners, counts.ravel()), common[:-1]
 
 
 def _first_blocks(shards: Sequence[Shard]) -> tuple[np.ndarray, np.ndarray]:
     """The blocks by first symbol: one for each end of a string, then one for each other symbol."""
-    counts = np.stack([np.bincount(shard.preceding, minlength=2**SYMBOL_BITS) for shard in shards])
+    counts = np.stack([shard.counts for shard in shards])
     ends = np.repeat(np.eye(len(shards), dtype=np.int64), counts[:, 0], axis=1)
     sizes = np.hstack([ends, counts[:, 1:]])
     sizes = sizes[:, sizes.any(0)]
