@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -126,11 +126,15 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     add("--show", type=int, default=10, metavar="N", help="else print N of its rows (default 10)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser("tidemark", description="Central-bank liquidity on Spark.")
+def build_parser(
+    offered: Mapping[str, Job] | None = None,
+    program: str = "tidemark",
+    purpose: str = "Central-bank liquidity on Spark.",
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job that is `offered`, by default for all `jobs`."""
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -156,9 +160,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
+    """Run one job of a parser from `build_parser`, and return the exit status."""
+    options = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
     spark = build_session(conf=dict(setting.split("=", 1) for setting in options.conf))
