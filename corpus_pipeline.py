@@ -12,6 +12,9 @@ empty table gives an empty one. Used alone, each stage treats odd rows as its op
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from tidemark.llm.personal_data import mask_personal_data
 from tidemark.llm.pieces import sample_pieces
 from tidemark.llm.queries import read_table
 from tidemark.llm.simhash import drop_near_duplicates
-from tidemark.session import materialize
+from tidemark.session import build_session, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages from the command line, and write the encoded documents."""
+    parser = argparse.ArgumentParser(description="From raw documents to training ids.")
+    parser.add_argument("--inputs", required=True, help="folder of `documents` and `benchmark`")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the result")
+    options = parser.parse_args(argv)
+    run(build_session(), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
