@@ -52,4 +52,5 @@ def test_each_stage_takes_effect_also_when_nothing_is_small_enough_to_broadcast(
 @pytest.mark.parametrize(("rows", "kept"), [(PLANTED, [20, 23]), ([], [])])
 def test_a_run_reads_the_documents_of_a_folder(spark, folder, rows, kept):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    assert ids(corpus_pipeline.run(spark, folder)) == kept
+    corpus_pipeline.main(["--inputs", folder, "--output", f"{folder}/encoded"])
+    assert ids(spark.read.parquet(f"{folder}/encoded")) == kept

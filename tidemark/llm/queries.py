@@ -1,7 +1,8 @@
 """Each corpus operator applied, with its default settings, to the tables of an input folder.
 
-The tables are `documents` (doc_id, text, lang), `benchmark` (item_id, text) and `labels`
-(doc_id, quality). Where an operator returns whole texts, these reports give counts and digests.
+The tables are `documents` (doc_id, text, lang), `benchmark` (item_id, text), `labels` (doc_id,
+quality) and `conversations` (conv_id, turn, role, text). Where an operator returns whole
+documents, these reports give counts and digests.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.chat_layouts import canonical_turns
+from tidemark.llm.chat_layouts import canonical_turns, group_turns
 from tidemark.llm.chat_template import format_chats, masked_texts, parse_turns
 from tidemark.llm.classifier import score_quality, train_quality_classifier
 from tidemark.llm.decontamination import find_overlaps
@@ -85,6 +86,11 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each conversation in the ChatML template with its loss mask, a long one in several parts."""
+    return format_chats(group_turns(read_table(spark, input_dir, "conversations"))).drop("turns")
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format JSON records (conv_id, part, record), and sum up each conversation from the output.
 
