@@ -77,6 +77,41 @@ def test_bands_reject_junk_and_keep_prose_even_if_a_third_of_the_rows_are_one_co
     assert "fallback_share" in missed[1003]
 
 
+def starred(text):
+    """Made-up junk: the text with markup after each word."""
+    return text.replace(" ", "*** ")
+
+
+# Each flood is a list of (text, source), to be added to 120 clean texts from ten sources.
+FLOODS = {
+    "a third, from all sources": [(starred(prose(500 + n, 300)), f"s{n % 10}") for n in range(60)],
+    "a hot source": [(starred(prose(500 + n, 300)), "hot") for n in range(240)],
+    "near copies": [(starred(f"{prose(500, 300)} {prose(n, 4)}"), None) for n in range(240)],
+}
+
+
+@pytest.mark.parametrize("flood", FLOODS)
+def test_a_flood_of_distinct_junk_does_not_set_the_bands(spark, flood):
+    clean = [(n, prose(n, 250 + n), "en", f"s{n % 10}") for n in range(120)]
+    junk = [(1000 + n, text, "en", source) for n, (text, source) in enumerate(FLOODS[flood])]
+    kept = drop_low_quality(documents(spark, clean + junk))
+    assert rows_of(kept, "doc_id") == [row[:1] for row in clean]
+
+
+def test_the_smaller_language_of_a_corpus_without_languages_or_sources_is_kept(spark):
+    texts = [prose(n, 300, "en" if n % 3 else "de") for n in range(120)]
+    docs = numbered(spark, texts).select("doc_id", "text")
+    assert drop_low_quality(docs, language_column=None).count() == len(texts)
+
+
+def test_the_cell_of_a_text_does_not_depend_on_its_neighbours(spark):
+    texts = [prose(n, n % 9) for n in range(45)]
+    cells = [by_id(measure_fertility(numbered(spark, texts, n)), "copy_cell") for n in (1, 7)]
+    assert cells[0] == cells[1]
+    assert all((cell == -1) == (n % 9 < 4) for n, cell in cells[0].items())
+    assert by_id(measure_fertility(numbered(spark, [None])), "copy_cell") == {0: -1}
+
+
 def test_a_text_is_held_to_the_bands_of_its_language_or_else_of_its_script(spark):
     bands = fit_bands(measure_fertility(documents(spark, CLEAN)))
     german = prose(999, 300, "de")

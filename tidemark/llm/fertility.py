@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tidemark.llm.vocabularies import (
     REMEMBERED_WORDS,
     ByteLevelVocabulary,
     PieceVocabulary,
+    Words,
     split_words,
 )
 from tidemark.session import materialize
@@ -28,25 +30,36 @@ from tidemark.session import materialize
 # Entropy is averaged over stretches of this many tokens, so that it does not depend on length.
 ENTROPY_TOKENS = 128
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Texts share a near-copy cell if the same run of this many words has the lowest hash in each.
+CELL_WORDS = 4
+
+# Weights are whole numbers, so that their sums do not depend on the partitioning.
+_TEXT_WEIGHT = 2**24
+# The core of a language reaches so many median deviations from its median, and is found so often.
+_CORE_DEVIATIONS = 4
+_CORE_PASSES = 3
 
 
 @dataclass(frozen=True)
 class Limits:
-    """The band of a measure where the corpus tells nothing, and the least spread to assume.
+    """The band of a measure where the corpus tells nothing, and the bounds of its spread.
 
-    A side without a limit stays open in the fitted bands too.
+    A side without a limit stays open in the fitted bands too. Measures that are `by_language`
+    differ widely between the languages of one script.
     """
 
     low: float | None
     high: float | None
     min_spread: float
+    max_spread: float
+    by_language: bool = True
 
 
 MEASURES = {
-    "chars_per_piece": Limits(0.3, 8.0, 0.05),
-    "chars_per_byte_token": Limits(0.25, 8.0, 0.05),
-    "fallback_share": Limits(None, 0.5, 0.02),
-    "token_entropy": Limits(0.5, None, 0.01),
+    "chars_per_piece": Limits(0.3, 8.0, 0.05, 0.5),
+    "chars_per_byte_token": Limits(0.25, 8.0, 0.05, 0.5),
+    "fallback_share": Limits(None, 0.5, 0.02, 0.1),
+    "token_entropy": Limits(0.5, None, 0.01, 0.03, by_language=False),
 }
 
 
@@ -56,10 +69,10 @@ class QualityRules:
 
     A text fails the base rules with fewer than `min_words`, or with more than `max_repeat_percent`
     of them in repeated three-word windows. Each measure has two bands, which reach `inner_fence`
-    and `outer_fence` times the interquartile range beyond the quartiles, and further for texts
-    shorter than the median, whose measures are noisier. A text is rejected if it leaves one outer
-    band or over `max_doubts` inner ones. A language or script needs `min_texts` distinct texts to
-    get bands of its own.
+    and `outer_fence` times the interquartile range beyond the quartiles of `fit_bands`, and further
+    for texts shorter than the median, whose measures are noisier. A text is rejected if it leaves
+    one outer band or over `max_doubts` inner ones. A language or script needs `min_texts` texts,
+    near copies counting once, to get bands of its own.
     """
 
     min_words: int = 50
@@ -81,7 +94,7 @@ def measure_fertility(
     piece_model: str | None = None,
     byte_model: str | None = None,
 ) -> DataFrame:
-    """Add the `COUNTS`, the `MEASURES` and the main `script` of each text.
+    """Add the `COUNTS`, the `MEASURES`, the main `script` and the `copy_cell` of each text.
 
     The vocabularies read the words, parted by single spaces, so layout does not count. The share
     of fallback bytes and the entropy (0 to 1) are those of the SentencePiece model. Each row is
@@ -93,29 +106,40 @@ def measure_fertility(
     )
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
     fields = {**dict.fromkeys(COUNTS, pa.int64()), **dict.fromkeys(MEASURES, pa.float64())}
-    returns = pa.struct({**fields, "script": pa.string()})
+    returns = pa.struct({**fields, "script": pa.string(), "copy_cell": pa.int64()})
     measure = text_udf(lambda texts: _measure(texts, *shared.value), returns)
     return with_fields(docs, measure(text_or_empty(text_column)))
 
 
 def fit_bands(
-    measured: DataFrame, rules: QualityRules = QualityRules(), language_column: str | None = "lang"
+    measured: DataFrame,
+    rules: QualityRules = QualityRules(),
+    language_column: str | None = "lang",
+    source_column: str | None = "source",
 ) -> DataFrame:
     """The quartiles of each measure per `script` and `language`, null for the script as a whole.
 
-    They cover all texts that pass the base rules, and count copies once. Measures are rounded
-    first, so that each task sends a small histogram and the quartiles are still exact.
+    All texts that pass the base rules take part. Copies and near copies share the weight of one
+    text, and no source, if there is such a column, outweighs the mean source of its language. The
+    quartiles are those of each language's core, the texts near its medians, so they hold when a
+    third of the weight is junk. Measures are rounded first, so that each task sends a small
+    histogram and the quartiles are still exact.
     """
-    language = _language(language_column).alias("language")
-    texts = measured.where(~rules.base_failed()).select("script", language, "n_words", *MEASURES)
-    quartiles = (F.percentile(F.round(name, 3), [0.25, 0.75]).alias(name) for name in MEASURES)
-    usual_words = F.pow(2, F.median(F.round(F.log2("n_words"), 1))).alias("usual_words")
+    texts = measured.where(~rules.base_failed()).select(
+        "script",
+        _language(language_column).alias("language"),
+        _source(measured, source_column).alias("source"),
+        "copy_cell",
+        "n_words",
+        *(F.round(name, 3).alias(name) for name in MEASURES),
+    )
     groups = F.array_distinct(F.array("language", F.lit(None)))
+    n_texts = F.round(F.sum("share") / _TEXT_WEIGHT).cast("long").alias("n_texts")
     return (
-        texts.distinct()
+        _with_core_weights(_with_weights(texts))
         .withColumn("language", F.explode(groups))
         .groupBy("script", "language")
-        .agg(F.count("*").alias("n_texts"), usual_words, *quartiles)
+        .agg(n_texts, *_core_quantiles(0.25, 0.75))
         .where(F.col("n_texts") >= rules.min_texts)
     )
 
@@ -125,6 +149,7 @@ def judge_quality(
     rules: QualityRules = QualityRules(),
     language_column: str | None = "lang",
     bands: DataFrame | None = None,
+    source_column: str | None = "source",
 ) -> DataFrame:
     """Add `base_failed`, `kept` and, as `out_of_band`, the measures outside their inner band.
 
@@ -135,7 +160,7 @@ def judge_quality(
     """
     if bands is None:
         measured = materialize(measured, "fertility")
-        bands = fit_bands(measured, rules, language_column)
+        bands = fit_bands(measured, rules, language_column, source_column)
     keyed = bands.select(F.struct("script", "language").alias("row_key"), "usual_words", *MEASURES)
     lookup = stored_lookup(keyed, "bands", 32 * len(MEASURES))
     holders = spare_name(measured, "_language_band"), spare_name(measured, "_script_band")
@@ -143,13 +168,12 @@ def judge_quality(
         key = F.struct("script", _language(column).alias("language"))
         measured = attach(measured, key, lookup, holder)
     band = F.coalesce(*holders)
-    noise = F.sqrt(F.greatest(F.try_divide(band["usual_words"], "n_words"), F.lit(1)))
 
     def outside(fence: float) -> Column:
         missed = []
         for name, limits in MEASURES.items():
             lower, upper, beyond = band[name][0], band[name][1], F.lit(False)
-            margin = fence * noise * F.greatest(upper - lower, F.lit(limits.min_spread))
+            margin = fence * _spread(upper - lower, limits, band)
             if limits.low is not None:
                 beyond |= F.col(name) < F.coalesce(lower - margin, F.lit(limits.low))
             if limits.high is not None:
@@ -170,10 +194,13 @@ def drop_low_quality(
     language_column: str | None = "lang",
     piece_model: str | None = None,
     byte_model: str | None = None,
+    source_column: str | None = "source",
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with exactly their own columns."""
     packed = docs.select(
-        F.struct("*").alias("row"), _language(language_column).alias("language")
+        F.struct("*").alias("row"),
+        _language(language_column).alias("language"),
+        _source(docs, source_column).alias("source"),
     ).withColumn("text", F.col("row")[text_column])
     measured = measure_fertility(packed, "text", piece_model, byte_model).drop("text")
     return judge_quality(measured, rules, "language").where("kept").select("row.*")
@@ -183,6 +210,72 @@ def _language(column: str | None) -> Column:
     return (F.col(column) if column else F.lit(None)).cast("string")
 
 
+def _source(rows: DataFrame, column: str | None) -> Column:
+    return (F.col(column) if column in rows.columns else F.lit(None)).cast("string")
+
+
+def _with_weights(texts: DataFrame) -> DataFrame:
+    """Store the texts with their `share` of their cell, and as `weight` what their source leaves.
+
+    Texts without a source keep their whole share.
+    """
+    cell = F.struct("script", "language", "copy_cell").alias("row_key")
+    crowded = stored_lookup(texts.groupBy(cell).count().where("count > 1"), "cells")
+    share = F.ceil(_TEXT_WEIGHT / F.coalesce("cell.count", F.lit(1)))
+    texts = attach(texts, cell, crowded, "cell").withColumn("share", share)
+
+    source = F.struct("script", "language", "source").alias("row_key")
+    sources = materialize(texts.groupBy(source).agg(F.sum("share").alias("mass")), "sources")
+    group = F.struct("row_key.script", "row_key.language").alias("row_key")
+    means = sources.select(group, "mass").groupBy("row_key")
+    means = stored_lookup(means.agg((F.sum("mass") / F.count("*")).alias("mass")), "means")
+    scale = (F.col("mean.mass") / F.col("mass")).alias("scale")
+    large = attach(sources, group, means, "mean").select("row_key", scale)
+    large = stored_lookup(large.where("scale < 1 and row_key.source is not null"), "large")
+
+    weight = F.ceil(F.col("share") * F.coalesce("large.scale", F.lit(1))).alias("weight")
+    columns = ("script", "language", "n_words", *MEASURES, "share", weight)
+    return materialize(attach(texts, source, large, "large").select(*columns), "weighted")
+
+
+def _with_core_weights(texts: DataFrame) -> DataFrame:
+    """Add `core_weight`: the weight of a text that lies near all medians of its language, else 0.
+
+    The median deviation is taken on each side of the median and the smaller one counts, since junk
+    stretches the side that it lies on. It also pulls the median, so each pass sorts all texts anew
+    by the core of the pass before. Texts of unknown language may be a mix, and get the most room.
+    """
+    group, centre = F.struct("script", "language").alias("row_key"), F.col("centre")
+    far = F.lit(False)
+    for name, limits in MEASURES.items():
+        lower, median, upper = (centre[name][place] for place in range(3))
+        width = 2 * F.least(median - lower, upper - median)
+        if limits.by_language:
+            width = F.when(F.isnull("language"), limits.max_spread).otherwise(width)
+        far |= F.abs(F.col(name) - median) > _CORE_DEVIATIONS * _spread(width, limits, centre) / 2
+
+    core_weight = F.when(far, 0).otherwise(F.col("weight"))
+    core = texts.withColumn("core_weight", F.col("weight"))
+    for _ in range(_CORE_PASSES):
+        centres = core.groupBy(group).agg(*_core_quantiles(0.25, 0.5, 0.75))
+        core = attach(texts, group, stored_lookup(centres, "centres", 40 * len(MEASURES)), "centre")
+        core = core.withColumn("core_weight", core_weight)
+    return core
+
+
+def _core_quantiles(*shares: float) -> list[Column]:
+    """Aggregates by `core_weight`: the median length, and these quantiles of each measure."""
+    length = F.percentile(F.round(F.log2("n_words"), 1), 0.5, F.col("core_weight"))
+    quantiles = (F.percentile(name, shares, F.col("core_weight")).alias(name) for name in MEASURES)
+    return [F.pow(2, length).alias("usual_words"), *quantiles]
+
+
+def _spread(width: Column, limits: Limits, band: Column) -> Column:
+    """The width within its bounds, and widened for a text that is shorter than usual."""
+    noise = F.sqrt(F.greatest(F.try_divide(band["usual_words"], "n_words"), F.lit(1)))
+    return noise * F.least(F.greatest(width, F.lit(limits.min_spread)), F.lit(limits.max_spread))
+
+
 def _measure(texts: pa.Array, pieces: PieceVocabulary, byte_level: ByteLevelVocabulary) -> pa.Array:
     counts, scripts, spaced = [], [], []
     for text in utf8(texts):
@@ -212,9 +305,27 @@ def _measure(texts: pa.Array, pieces: PieceVocabulary, byte_level: ByteLevelVoca
         fallback_share=fallbacks / n_pieces,
         token_entropy=_entropy(ids, offsets),
         script=pa.array(scripts),
+        copy_cell=_copy_cells(words),
     )
 
 
+def _copy_cells(words: Words) -> np.ndarray:
+    """Per text, the MinHash of its runs of `CELL_WORDS` words, or -1 if it has no such run."""
+    distinct = np.fromiter(map(xxhash.xxh64_intdigest, words.distinct), np.uint64)
+    hashes = distinct[words.sequence.to_numpy()]
+    runs = hashes.copy()
+    for shift in range(1, CELL_WORDS):
+        runs *= np.uint64(0x9E3779B97F4A7C15)
+        runs[:-shift] += hashes[shift:]
+    lengths = np.diff(words.offsets)
+    cells = np.full(len(lengths), np.iinfo(np.uint64).max, np.uint64)
+    # The last runs of a text reach into the next one.
+    tails = np.minimum(lengths, CELL_WORDS - 1)
+    runs[ranges(words.offsets[1:] - tails, tails)] = np.iinfo(np.uint64).max
+    cells[lengths > 0] = np.minimum.reduceat(runs, words.offsets[:-1][lengths > 0])
+    return cells.view(np.int64)
+
+
 def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, the entropy of its stretches as a share of the most that they could have.
 

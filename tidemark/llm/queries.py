@@ -1,8 +1,8 @@
 """Each corpus operator applied, with its default settings, to the tables of an input folder.
 
-The tables are `documents` (doc_id, text, lang), `benchmark` (item_id, text), `labels` (doc_id,
-quality) and `conversations` (conv_id, turn, role, text). Where an operator returns whole
-documents, these reports give counts and digests.
+The tables are `documents` (doc_id, text, lang, optionally source), `benchmark` (item_id, text),
+`labels` (doc_id, quality) and `conversations` (conv_id, turn, role, text). Where an operator
+returns whole documents, these reports give counts and digests.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ def stored_token_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fertility_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document, its counts, whether the quality rules keep it, and the measures behind that."""
-    docs = read_table(spark, input_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, input_dir, "documents")
+    docs = docs.select("doc_id", "text", "lang", *{"source"}.intersection(docs.columns))
     judged = judge_quality(measure_fertility(docs).drop("text"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "script", *MEASURES)
 
