@@ -120,6 +120,23 @@ def test_a_text_is_held_to_the_bands_of_its_language_or_else_of_its_script(spark
     assert by_id(judged, "kept") == {0: True, 1: False, 2: True, 3: True}
 
 
+def respelled(text, first):
+    """Made-up text whose letters a to z are the characters from the code point `first` on."""
+    return text.translate({ord("a") + n: first + n for n in range(26)})
+
+
+@pytest.mark.parametrize("count", [49, 50])
+def test_one_more_text_of_a_script_reverses_no_verdict(spark, count):
+    # Made up: garbled texts, the same with a stray letter, and prose in a script of fallback bytes.
+    garbled = [respelled(prose(n, 200), 0xE000) for n in range(count)]
+    stray = [f"{text} \u14c4" for text in garbled]
+    ethiopic = [respelled(prose(n, 200), 0x1200) for n in range(count)]
+    latin = [prose(n, 300) for n in range(count - 1)]
+    texts = [*ethiopic, *latin, JUNK["shouting"], *garbled, *stray]
+    judged = judge_quality(measure_fertility(numbered(spark, texts)))
+    assert rows_of(judged.where("kept"), "doc_id") == [(n,) for n in range(2 * count - 1)]
+
+
 def test_the_base_rules_keep_their_edges(spark):
     words = [f"w{n}" for n in range(50)]
     texts = [words[:49], words, words[:45] + words[:15], words[:44] + words[:15]]

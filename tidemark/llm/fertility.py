@@ -42,7 +42,7 @@ _CORE_PASSES = 3
 
 @dataclass(frozen=True)
 class Limits:
-    """The band of a measure where the corpus tells nothing, and the bounds of its spread.
+    """The widest band of a measure, whatever the corpus holds, and the bounds of its spread.
 
     A side without a limit stays open in the fitted bands too. Measures that are `by_language`
     differ widely between the languages of one script.
@@ -62,6 +62,23 @@ MEASURES = {
     "token_entropy": Limits(0.5, None, 0.01, 0.03, by_language=False),
 }
 
+# The (low, high) that replace those of `MEASURES` for some scripts. The fewer letters of a script
+# the default vocabulary has, the more of its ordinary prose is spelled in fallback bytes.
+SCRIPT_LIMITS = {
+    ("NONE", "FEMININE", "FULLWIDTH", "MASCULINE", "MATHEMATICAL", "MICRO", "MODIFIER"): {},
+    ("ARABIC", "ARMENIAN", "DEVANAGARI", "GEORGIAN", "GREEK", "HEBREW", "TAMIL"): {},
+    ("CJK", "HANGUL", "HIRAGANA", "KATAKANA", "KHMER", "THAI"): {},
+    ("CYRILLIC", "LATIN"): {"token_entropy": (0.6, None)},
+    ("BENGALI", "KANNADA", "MYANMAR", "SINHALA", "TELUGU", "TIBETAN"): {
+        "fallback_share": (None, 0.75)
+    },
+}
+OTHER_SCRIPT_LIMITS = {
+    "chars_per_piece": (0.25, 8.0),
+    "fallback_share": (None, 1.0),
+    "token_entropy": (0.35, None),
+}
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -71,8 +88,8 @@ class QualityRules:
     of them in repeated three-word windows. Each measure has two bands, which reach `inner_fence`
     and `outer_fence` times the interquartile range beyond the quartiles of `fit_bands`, and further
     for texts shorter than the median, whose measures are noisier. A text is rejected if it leaves
-    one outer band or over `max_doubts` inner ones. A language or script needs `min_texts` texts,
-    near copies counting once, to get bands of its own.
+    one outer band or over `max_doubts` inner ones. The bands of a language or script count in full
+    from `min_texts` texts on, near copies counting once, and in proportion below that.
     """
 
     min_words: int = 50
@@ -123,9 +140,9 @@ def fit_bands(
     text, and no source, if there is such a column, outweighs the mean source of its language. The
     quartiles are those of each language's core, the texts near its medians, so they hold when a
     third of the weight is junk. Measures are rounded first, so that each task sends a small
-    histogram and the quartiles are still exact.
+    histogram and the quartiles are still exact. The script NONE is no prose and gets no band.
     """
-    texts = measured.where(~rules.base_failed()).select(
+    texts = measured.where(~rules.base_failed() & (F.col("script") != "NONE")).select(
         "script",
         _language(language_column).alias("language"),
         _source(measured, source_column).alias("source"),
@@ -140,7 +157,6 @@ def fit_bands(
         .withColumn("language", F.explode(groups))
         .groupBy("script", "language")
         .agg(n_texts, *_core_quantiles(0.25, 0.75))
-        .where(F.col("n_texts") >= rules.min_texts)
     )
 
 
@@ -153,38 +169,50 @@ def judge_quality(
 ) -> DataFrame:
     """Add `base_failed`, `kept` and, as `out_of_band`, the measures outside their inner band.
 
-    A text is held to the bands of its language and script, else of its script (as when its
-    language is null), else to the wide limits in `MEASURES`. A value on the edge of a band is
-    inside. `bands` may come from `fit_bands` on a trusted corpus; by default they are fitted on
-    these rows, which are stored for that. Repeated rows get the same verdict.
+    A text is always held to the limits of its script in `SCRIPT_LIMITS`. Fitted bands only tighten
+    them: those of its language as far as it has texts, else those of its script (as when its
+    language is null). A value on the edge of a band is inside. `bands` may come from `fit_bands`
+    on a trusted corpus; by default they are fitted on these rows, which are stored for that.
+    Repeated rows get the same verdict.
     """
     if bands is None:
         measured = materialize(measured, "fertility")
         bands = fit_bands(measured, rules, language_column, source_column)
-    keyed = bands.select(F.struct("script", "language").alias("row_key"), "usual_words", *MEASURES)
+    group = F.struct("script", "language").alias("row_key")
+    keyed = bands.select(group, "n_texts", "usual_words", *MEASURES)
     lookup = stored_lookup(keyed, "bands", 32 * len(MEASURES))
     holders = spare_name(measured, "_language_band"), spare_name(measured, "_script_band")
     for holder, column in zip(holders, (language_column, None)):
         key = F.struct("script", _language(column).alias("language"))
         measured = attach(measured, key, lookup, holder)
-    band = F.coalesce(*holders)
+    widest = spare_name(measured, "_script_limits")
+    measured = measured.withColumn(widest, _script_limits())
+
+    def edge(name: str, side: int, fence: float) -> Column:
+        tighter, outwards = (F.least, fence) if side else (F.greatest, -fence)
+        blended = limit = F.col(widest)[name][side]
+        for band in map(F.col, reversed(holders)):
+            spread = _spread(band[name][1] - band[name][0], MEASURES[name], band)
+            fitted = tighter(limit, band[name][side] + outwards * spread)
+            trust = F.least(F.zeroifnull(band["n_texts"]) / max(rules.min_texts, 1), F.lit(1))
+            blended = trust * fitted + (1 - trust) * blended
+        return blended
 
     def outside(fence: float) -> Column:
         missed = []
         for name, limits in MEASURES.items():
-            lower, upper, beyond = band[name][0], band[name][1], F.lit(False)
-            margin = fence * _spread(upper - lower, limits, band)
+            beyond = F.lit(False)
             if limits.low is not None:
-                beyond |= F.col(name) < F.coalesce(lower - margin, F.lit(limits.low))
+                beyond |= F.col(name) < edge(name, 0, fence)
             if limits.high is not None:
-                beyond |= F.col(name) > F.coalesce(upper + margin, F.lit(limits.high))
+                beyond |= F.col(name) > edge(name, 1, fence)
             missed.append(F.when(beyond, name))
         return F.array_compact(F.array(*missed))
 
     doubts, failed = outside(rules.inner_fence), rules.base_failed()
     usual = (F.size(outside(rules.outer_fence)) == 0) & (F.size(doubts) <= rules.max_doubts)
     verdict = {"base_failed": failed, "out_of_band": doubts, "kept": ~failed & usual}
-    return measured.withColumns(verdict).drop(*holders)
+    return measured.withColumns(verdict).drop(*holders, widest)
 
 
 def drop_low_quality(
@@ -214,6 +242,19 @@ def _source(rows: DataFrame, column: str | None) -> Column:
     return (F.col(column) if column in rows.columns else F.lit(None)).cast("string")
 
 
+def _script_limits() -> Column:
+    """A struct with the [low, high] of each measure in the text's script."""
+
+    def completed(own: dict[str, tuple[float | None, float | None]]) -> Column:
+        sides = {name: (usual.low, usual.high) for name, usual in MEASURES.items()} | own
+        return F.struct(*(F.lit(list(sides[name])).alias(name) for name in MEASURES))
+
+    limits = completed(OTHER_SCRIPT_LIMITS)
+    for scripts, own in SCRIPT_LIMITS.items():
+        limits = F.when(F.col("script").isin(*scripts), completed(own)).otherwise(limits)
+    return limits
+
+
 def _with_weights(texts: DataFrame) -> DataFrame:
     """Store the texts with their `share` of their cell, and as `weight` what their source leaves.
 

@@ -68,11 +68,16 @@ def words_in_repeats(words: list[bytes], width: int = 3) -> int:
 
 
 def main_script(text: bytes) -> str:
-    """The script with the most letters, such as LATIN or CJK, by the letters' Unicode names."""
+    """The script with the most letters, such as LATIN or CJK, by the letters' Unicode names.
+
+    Private-use, unassigned and replacement characters count as letters of the script NONE.
+    """
     letters = Counter(NONE=0, LATIN=count_bytes(text, string.ascii_letters.encode()))
     for character, count in Counter(text.translate(None, _ASCII).decode()).items():
         if character.isalpha():
             letters[unicodedata.name(character, "OTHER").partition(" ")[0]] += count
+        elif character == "\ufffd" or unicodedata.category(character) in ("Co", "Cn"):
+            letters["NONE"] += count
     return max(letters, key=letters.get)
 
 
