@@ -51,12 +51,13 @@ def overlap_starts(text: str | None, item: str | None) -> set[int]:
     """The words of a text at which an overlap with the item starts, by the default rule."""
     words, wanted = (re.findall(r"[^\W_]+", (part or "").lower()) for part in (text, item))
     width = min(len(wanted), 13)
+    allowed = 2 if width == 13 else 1
     return {
         start
         for start in range(len(words) - width + 1)
         for first in range(len(wanted) - width + 1)
         if width >= 8
-        and sum(words[start + at] != wanted[first + at] for at in range(width)) <= 2 * (width == 13)
+        and sum(words[start + at] != wanted[first + at] for at in range(width)) <= allowed
     }
 
 

@@ -44,6 +44,40 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark, benchmark):
     assert sum(doc_id < len(variants) for doc_id, *_ in expected) == 1 + 13 + 78
 
 
+def test_a_short_item_is_found_with_any_one_word_replaced_but_not_with_two(spark):
+    items = {size: [f"item{size}word{place}" for place in range(size)] for size in range(8, 13)}
+    cases = [
+        (size, lead, places)
+        for size in items
+        for lead in (0, 3, 511)
+        for count in range(3)
+        for places in combinations(range(size), count)
+    ]
+    texts = [f"{prose(1, lead)} {replaced(items[size], places)}" for size, lead, places in cases]
+    listed = documents(spark, [(size, " ".join(words)) for size, words in items.items()])
+    found = find_overlaps(numbered(spark, texts), listed.withColumnRenamed("doc_id", "item_id"))
+    assert rows_of(found, "doc_id", "item_id", "first_word", "substitutions") == [
+        (doc_id, size, lead, len(places))
+        for doc_id, (size, lead, places) in enumerate(cases)
+        if len(places) < 2
+    ]
+
+
+def test_each_character_of_a_script_without_spaces_is_a_word(spark):
+    # Made-up items in Chinese, Japanese and Thai.
+    items = [
+        "小明有五个苹果，他给了妹妹两个，还剩几个？",
+        "りんごが五つあります。スーパーで二つ買いました。",
+        "มีส้มห้าผลกินไปสองผลเหลือกี่ผล",
+    ]
+    texts = [f"abc前文{item}后文" for item in items]
+    texts += [items[0].replace("妹妹", "弟弟"), "小明有五个朋友，他们今天一起去公园散步。"]
+    listed = numbered(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = find_overlaps(numbered(spark, texts), listed)
+    expected = [(0, 0, 3, 0), (1, 1, 3, 0), (2, 2, 3, 0), (3, 0, 0, 2)]
+    assert rows_of(found, "doc_id", "item_id", "first_word", "substitutions") == expected
+
+
 def test_only_the_leaking_rows_go_even_if_their_id_is_null_or_shared(spark, benchmark):
     leaks = [(6, ITEMS[1]), (None, ITEMS[0]), *[(20, f"{prose(3, 30_000)} {ITEMS[1]}")] * 2]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + leaks))

@@ -24,6 +24,18 @@ SIEVE_ROWS = 2**21
 # Long texts are searched in overlapping stretches, so that no row carries a whole text's words.
 _STRETCH_WORDS = 512
 
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet"
+    " Javanese Balinese"
+).split()
+# A character of those scripts, or a length mark of kana, with its combining marks. The leading
+# range spares the letters of most other scripts the lookups.
+_UNSPACED_CHARACTER = (
+    r"(?=[\x{0E00}-\x{3FFFF}])[\x{30FC}\x{FF70}"
+    + "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS)
+    + r"]\p{M}*"
+)
+
 
 def _hashed(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
@@ -34,8 +46,8 @@ class OverlapRule:
     """What counts as an overlap, and the masks that find it.
 
     An overlap is `window` consecutive words of an item, of which at most `substitutions` differ in
-    the document. A shorter item must occur whole and unchanged, and one of fewer than `min_words`
-    is too common a phrase to count. Masks that could miss an overlap are refused.
+    the document. A shorter item must occur whole, with at most one word replaced, and one of fewer
+    than `min_words` is too common a phrase to count. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
@@ -56,9 +68,19 @@ class OverlapRule:
         return [(mask, at) for mask in self.masks for at in range(self.window - len(mask) + 1)]
 
     @property
-    def solid_mask(self) -> str:
-        """The mask without gaps that finds items shorter than the window."""
-        return "#" * self.min_words
+    def short_substitutions(self) -> int:
+        """How many words may differ in an item that is shorter than the window."""
+        return min(1, self.substitutions, self.min_words - 1)
+
+    @property
+    def short_mask(self) -> str:
+        """The mask that finds items shorter than the window."""
+        gap = "-" * self.short_substitutions
+        return gap.join("#" * (self.min_words // (len(gap) + 1)))
+
+    def short_placements(self) -> list[tuple[str, int]]:
+        """Shifts of `short_mask` that share no word, so that a replaced word spoils only one."""
+        return [(self.short_mask, at) for at in range(self.short_substitutions + 1)]
 
 
 def find_overlaps(
@@ -70,7 +92,8 @@ def find_overlaps(
 ) -> DataFrame:
     """One row for each document and each item of `benchmark` (item_id, text) that it overlaps.
 
-    Words are runs of letters and digits, compared in lower case. The result has the id, `item_id`,
+    Words are runs of letters and digits, compared in lower case. In scripts without spaces, such as
+    Chinese, Japanese and Thai, each character is a word. The result has the id, `item_id`,
     `n_windows` (places where an overlap starts), `first_word` and `end_word` (their extent, from 0,
     end exclusive) and `substitutions` (in the closest window).
 
@@ -113,7 +136,8 @@ def remove_contaminated(
 
 
 def _word_hashes(text_column: str) -> Column:
-    words = F.split(F.lower(text_or_empty(text_column)), r"[^\p{L}\p{M}\p{N}]+")
+    spaced = F.regexp_replace(F.lower(text_or_empty(text_column)), _UNSPACED_CHARACTER, " $0 ")
+    words = F.split(spaced, r"[^\p{L}\p{M}\p{N}]+")
     return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
@@ -144,7 +168,7 @@ def _passage_seeds(passages: DataFrame, rule: OverlapRule) -> DataFrame:
         return F.array(*placed)
 
     whole = F.size("passage") == rule.window
-    placed = F.when(whole, seeds(rule.placements())).otherwise(seeds([(rule.solid_mask, 0)]))
+    placed = F.when(whole, seeds(rule.placements())).otherwise(seeds(rule.short_placements()))
     return passages.select("passage").distinct().select("passage", F.inline(placed))
 
 
@@ -167,7 +191,7 @@ def _matches(
 ) -> DataFrame:
     """The verified places (row_key, start, passage, substitutions), once per seed that hit."""
     seeds = stored_lookup(_passage_seeds(passages, rule), "seeds", 8 * rule.window)
-    masks = [*rule.masks, rule.solid_mask] if has_short else rule.masks
+    masks = [*rule.masks, rule.short_mask] if has_short else rule.masks
     texts = docs.select(row_key(id_column, text_column), _word_hashes(text_column).alias("words"))
     places = _places(texts, rule.window).withColumn(
         "seed", F.explode(F.array(*(_seed("words", F.col("at"), mask) for mask in masks)))
@@ -176,7 +200,8 @@ def _matches(
     # A blocked Bloom filter of bounded size, so that few rows reach the join with any benchmark.
     sieve = seeds.groupBy(_sieve_row().alias("row")).agg(F.bit_or(_sieve_bits()).alias("bits"))
     passes = F.col("bits").bitwiseAND(_sieve_bits()) == _sieve_bits()
-    lead = F.least("at", F.lit(max(shift for _, shift in rule.placements())))
+    placements = rule.placements() + rule.short_placements()
+    lead = F.least("at", F.lit(max(shift for _, shift in placements)))
     hits = places.join(F.broadcast(sieve), (_sieve_row() == F.col("row")) & passes).select(
         "row_key",
         "seed",
@@ -189,7 +214,8 @@ def _matches(
     # As a lambda this stays out of the generated loop over all words, which must be short enough
     # for the JVM to compile it.
     differences = F.size(F.filter("passage", lambda word, at: word != F.get("around", first + at)))
-    allowed = F.when(F.size("passage") == rule.window, rule.substitutions).otherwise(0)
+    whole = F.size("passage") == rule.window
+    allowed = F.when(whole, rule.substitutions).otherwise(rule.short_substitutions)
     inside = (first >= 0) & (first + F.size("passage") <= F.size("around"))
     verified = hits.join(seeds, "seed").where(inside & (differences <= allowed))
     start = (F.col("position") - F.col("shift")).alias("start")
