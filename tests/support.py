@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import build_session
@@ -147,3 +148,23 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark writes to shuffles while `action` runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = jobs()
+    action()
+    stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+    total = 0
+    for stage in stages:
+        # A long session forgets its skipped stages at once.
+        with suppress(Py4JJavaError):
+            total += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    assert total, "no shuffle was recorded"
+    return total
