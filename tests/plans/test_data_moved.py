@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_shuffled
@@ -39,3 +40,9 @@ def test_a_csv_copy_moves_only_the_panels_that_span_files(spark, lake, files, sc
     panels = [own.obs_date for copy in copies for _, own in copy.groupby("panel_id")]
     assert len(panels) == PANELS
     assert all(len(dates) == DAYS and dates.is_monotonic_increasing for dates in panels)
+
+
+def test_tables_are_compressed_with_zstandard(spark, lake):
+    lake.fred_bronze.overwrite(daily_rows(spark))
+    files = map(pq.read_metadata, Path(lake.fred_bronze.path).glob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
