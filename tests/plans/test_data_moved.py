@@ -6,8 +6,12 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import rows_shuffled
+from tests.support import rows_of, rows_shuffled
+from tidemark import session
+from tidemark.operators import compaction
+from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake, export_copy
 
 PANELS, DAYS = 20, 200
@@ -46,3 +50,32 @@ def test_tables_are_compressed_with_zstandard(spark, lake):
     lake.fred_bronze.overwrite(daily_rows(spark))
     files = map(pq.read_metadata, Path(lake.fred_bronze.path).glob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_compacting_more_rows_takes_more_tasks_and_not_larger_ones(spark, lake, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2 * DAYS)
+    bronze, rows = lake.fred_bronze, daily_rows(spark)
+    bronze.overwrite(rows)
+    bronze.add_change(rows.withColumn("response_id", F.expr("panel_id % 2 * 2")))
+    bronze.compact()
+    per_task = map(pq.read_metadata, Path(f"{bronze.path}_staging").rglob("*.parquet"))
+    assert max(file.num_rows for file in per_task) <= 3 * DAYS
+    responses = pd.read_parquet(bronze.path).response_id
+    assert responses.value_counts().to_dict() == {1: ROWS / 2, 2: ROWS / 2}
+
+
+def write_arrivals(folder, rows):
+    """Store rows as an appended history, each with its value as its id."""
+    arrival = "bigint(obs_value) as obs_id", "timestamp_ntz'2025-01-01' as loaded_at"
+    rows.selectExpr("*", *arrival).write.parquet(f"{folder}/fred_observations.parquet")
+    return str(folder)
+
+
+def test_adopting_a_history_shuffles_it_once_and_thins_out_reloads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", DAYS)
+    rows = daily_rows(spark)
+    values = F.expr(f"explode(transform(sequence(1, {ROWS}), n -> double(n + {ROWS})))")
+    reloads = rows.where("obs_value = 0").withColumn("obs_value", values)
+    work = Workspace(spark, write_arrivals(tmp_path, rows.union(reloads)))
+    assert rows_shuffled(spark, work.adopt_fred_history) < 1.1 * ROWS
+    assert rows_of(work.history(), "obs_value") == [(n,) for n in [*range(1, ROWS), 2 * ROWS]]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
 from tidemark.models import gmm, hmm
+from tidemark.operators.compaction import thin_out_crowded
 from tidemark.operators.history import FRED_KEY, SDMX_KEY, fred_history, keep_last, sdmx_history
 from tidemark.operators.liquidity import BALANCE_SERIES, net_liquidity
 from tidemark.sources import fred
@@ -77,12 +78,16 @@ class Workspace:
     def adopt_fred_history(self) -> None:
         """Start FRED bronze, if there is none yet, from the history among the inputs."""
         if self.inputs.has("fred_observations") and not self.lake.fred_bronze.exists():
-            self.lake.fred_bronze.overwrite(without_response(self.history()))
+            arrivals, n_rows = thin_out_crowded(self.observations())
+            self.lake.fred_bronze.overwrite(
+                arrivals, n_rows, lambda series: without_response(fred_history(series))
+            )
 
     def adopt_sdmx_history(self) -> None:
         """Start SDMX bronze, if there is none yet, from the history among the inputs."""
         if self.inputs.has("sdmx_observations") and not self.lake.sdmx_bronze.exists():
-            self.lake.sdmx_bronze.overwrite(without_response(self.sdmx_history()))
+            n_rows = self.inputs.read("sdmx_observations").count()
+            self.lake.sdmx_bronze.overwrite(without_response(self.sdmx_history()), n_rows)
 
     def adopt_log(self) -> None:
         """Take over the ingest log among the inputs, once."""

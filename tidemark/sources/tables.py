@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import IncompleteTableError, InputError
 from tidemark.operators.history import keep_last
+from tidemark.operators.windows import latest_rows
+from tidemark.session import sized_for
 from tidemark.sources.files import SUCCESS, UNCOMMITTED, Folder
 from tidemark.sources.schemas import BUCKET, Schema, conform, ddl, no_rows, require_columns
 
@@ -72,9 +74,14 @@ class Table:
         """All rows, or none if the table has not been written yet."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content by rows that do not depend on it. A failure keeps the old rows."""
-        self._replace(lambda: self._in_order(rows))
+    def overwrite(
+        self, rows: DataFrame, n_rows: int = 0, per_file: Transform = lambda rows: rows
+    ) -> None:
+        """Replace the content by rows that do not depend on it. A failure keeps the old rows.
+
+        A rough `n_rows` sizes the tasks that sort them, and `per_file` can reduce them there.
+        """
+        self._replace(lambda: self._in_order(rows, n_rows, per_file))
 
     def rewrite(self, transform: Transform) -> None:
         """Replace the content by a function of itself. A failure keeps the old rows."""
@@ -98,11 +105,13 @@ class Table:
         self._staging.write_text(_PENDING, _STAGED_ROWS)
         self._finish_rewrite()
 
-    def _in_order(self, rows: DataFrame, per_file: Transform = lambda rows: rows) -> DataFrame:
+    def _in_order(
+        self, rows: DataFrame, n_rows: int = 0, per_file: Transform = lambda rows: rows
+    ) -> DataFrame:
         """Arrange rows for writing. `per_file` can group by key without another shuffle."""
         if not self._order:
             return per_file(rows)
-        ranges = rows.repartitionByRange(*self._order[:-1])
+        ranges = rows.repartitionByRange(*sized_for(self.spark, n_rows, self._order[:-1]))
         return per_file(ranges).sortWithinPartitions(*self._order)
 
     def _write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -149,6 +158,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, schema, order)
         self.key = list(key)
+        self._sorted_key = sorted(key, key=[*order, *key].index)
         self._precedence = precedence
         self._changes = Folder(spark, f"{path}/_changes")
         self._numbered_schema = {**schema, CHANGE_NO: "int"}
@@ -187,7 +197,11 @@ class KeyedTable(Table):
         changes = self._change_paths()
         if len(changes) < min_changes or not self.exists():
             return 0
-        self._replace(lambda: self._in_order(self._numbered(changes), self._last_versions))
+        numbered = self._numbered(changes)
+        if self._order:
+            self._replace(lambda: self._in_order(numbered, numbered.count(), self._last_of_sorted))
+        else:
+            self._replace(lambda: self._last_versions(numbered))
         return len(changes)
 
     def is_plain(self) -> bool:
@@ -219,3 +233,7 @@ class KeyedTable(Table):
 
     def _last_versions(self, numbered: DataFrame) -> DataFrame:
         return keep_last(numbered, self.key, self._precedence).drop(CHANGE_NO)
+
+    def _last_of_sorted(self, numbered: DataFrame) -> DataFrame:
+        """Like `_last_versions`, but with the sort that the files need in place of hash tables."""
+        return latest_rows(numbered, self._sorted_key, self._precedence, 1)
