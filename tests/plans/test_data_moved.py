@@ -8,15 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, rows_shuffled
+from tests.support import rows_of, rows_shuffled, settings
 from tidemark import session
 from tidemark.operators import compaction
+from tidemark.plans import revisions
 from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake, export_copy
+from tidemark.sources.tables import KeyedTable
 
 PANELS, DAYS = 20, 200
 ROWS = PANELS * DAYS
 
+NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture
 def lake(spark, lake_root):
@@ -79,3 +83,18 @@ def test_adopting_a_history_shuffles_it_once_and_thins_out_reloads(spark, tmp_pa
     work = Workspace(spark, write_arrivals(tmp_path, rows.union(reloads)))
     assert rows_shuffled(spark, work.adopt_fred_history) < 1.1 * ROWS
     assert rows_of(work.history(), "obs_value") == [(n,) for n in [*range(1, ROWS), 2 * ROWS]]
+
+
+def test_a_refresh_picks_the_affected_panels_without_a_shuffle(spark, inputs, capsys, monkeypatch):
+    replace = KeyedTable.replace
+
+    def explaining(table, rows, scope):
+        if scope.columns == ["panel_id"]:
+            rows.explain()
+        replace(table, rows, scope)
+
+    monkeypatch.setattr(KeyedTable, "replace", explaining)
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        revisions.refresh_features(spark, inputs)
+    picks = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert picks and all("BroadcastHashJoin" in line for line in picks)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import liquidity
 from tidemark.operators.features import liquidity_features
 from tidemark.operators.history import FRED_KEY
+from tidemark.operators.joins import broadcast_if_small, store_keys
 from tidemark.operators.refresh import differing_panels
 from tidemark.plans.builds import current_sources
 from tidemark.plans.feeds import fred_feed
@@ -81,8 +82,10 @@ def refresh_features(
 
     def merge_affected() -> None:
         sources = materialize(current_sources(work), "sources")
-        panels = materialize(differing_panels(built_from.read(), sources), "affected-panels")
-        if not panels.isEmpty():
+        affected = differing_panels(built_from.read(), sources)
+        affected, size_in_bytes = store_keys(affected, "affected-panels")
+        if size_in_bytes:
+            panels = broadcast_if_small(affected, size_in_bytes)
             own = work.observations().join(panels, "panel_id", "left_semi")
             features.replace(features_of(own), panels)
             export_copy(features, only_if_present=True)
