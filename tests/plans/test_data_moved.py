@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, rows_shuffled, settings
 from tidemark import session
 from tidemark.operators import compaction
-from tidemark.plans import revisions
+from tidemark.plans import builds, revisions
 from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake, export_copy
 from tidemark.sources.tables import KeyedTable
@@ -98,3 +98,13 @@ def test_a_refresh_picks_the_affected_panels_without_a_shuffle(spark, inputs, ca
         revisions.refresh_features(spark, inputs)
     picks = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
     assert picks and all("BroadcastHashJoin" in line for line in picks)
+
+
+def test_features_shuffle_each_silver_row_once(spark, lake, tmp_path):
+    rows = daily_rows(spark)
+    lake.net_liquidity.overwrite(rows)
+    lake.central_bank_assets.overwrite(rows.where("obs_value % 2 = 0"))
+    build = partial(builds.write_features, Workspace(spark, str(tmp_path), lake.root.path))
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        assert rows_shuffled(spark, build) == ROWS + ROWS / 2
+    assert lake.features.read().count() == ROWS / 2
