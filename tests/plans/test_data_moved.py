@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, rows_shuffled, settings
 from tidemark import session
 from tidemark.operators import compaction
-from tidemark.plans import builds, revisions
+from tidemark.plans import builds, revisions, upkeep
 from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake, export_copy
 from tidemark.sources.tables import KeyedTable
@@ -108,3 +108,24 @@ def test_features_shuffle_each_silver_row_once(spark, lake, tmp_path):
     with settings(spark, NO_GUESSED_BROADCASTS):
         assert rows_shuffled(spark, build) == ROWS + ROWS / 2
     assert lake.features.read().count() == ROWS / 2
+
+
+def test_compacting_a_history_shuffles_each_arrival_once(spark, tmp_path):
+    folder = write_arrivals(tmp_path, daily_rows(spark))
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        assert rows_shuffled(spark, partial(upkeep.compact_history, spark, folder)) < 1.1 * ROWS
+
+
+@pytest.mark.parametrize("task_rows", [ROWS, DAYS])
+def test_a_much_reloaded_series_is_compacted_alike_within_and_across_tasks(
+    spark, lake, tmp_path, monkeypatch, task_rows
+):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", task_rows)
+    rows = daily_rows(spark)
+    reloaded = rows.where("panel_id = 0").withColumn("obs_value", F.col("obs_value") + ROWS)
+    folder = write_arrivals(tmp_path, rows.union(reloaded).union(reloaded))
+    compacted = upkeep.compact_history(spark, folder, lake.root.path)
+    expected = [(n, 1 + n // ROWS) for n in range(DAYS, ROWS + DAYS)]
+    assert rows_of(compacted, "obs_id", "versions") == expected
+    superseded = spark.read.parquet(lake.root / "manifests/superseded_arrivals")
+    assert rows_of(superseded, "obs_id") == [(n,) for n in range(DAYS)]
