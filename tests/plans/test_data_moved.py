@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, rows_shuffled, settings
+from tests.support import assert_same, rows_of, rows_shuffled, settings
 from tidemark import session
 from tidemark.operators import compaction
 from tidemark.plans import builds, revisions, upkeep
@@ -129,3 +129,13 @@ def test_a_much_reloaded_series_is_compacted_alike_within_and_across_tasks(
     assert rows_of(compacted, "obs_id", "versions") == expected
     superseded = spark.read.parquet(lake.root / "manifests/superseded_arrivals")
     assert rows_of(superseded, "obs_id") == [(n,) for n in range(DAYS)]
+
+
+def test_replacing_a_series_does_not_shuffle_the_others(spark, lake):
+    bronze, rows = lake.fred_bronze, daily_rows(spark)
+    bronze.overwrite(rows)
+    new = rows.where("obs_value < 50").withColumn("obs_value", F.lit(-1.0))
+    replace = partial(bronze.replace, new, new.select("panel_id", "series_id").distinct())
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        assert rows_shuffled(spark, replace) < DAYS
+    assert_same(spark.read.parquet(bronze.path), rows.where("panel_id > 0").union(new))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import IncompleteTableError, InputError
 from tidemark.operators.history import keep_last
+from tidemark.operators.joins import MAX_BROADCAST_BYTES, store_keys
 from tidemark.operators.windows import latest_rows
 from tidemark.session import sized_for
 from tidemark.sources.files import SUCCESS, UNCOMMITTED, Folder
@@ -176,8 +177,17 @@ class KeyedTable(Table):
         self.replace(rows, rows.select(*self.key))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Add rows, in place of all stored ones that match a row of `scope` in its columns."""
+        """Add rows, in place of all stored ones that match a row of `scope` in its columns.
+
+        If the scope names whole runs of the table's order and can be broadcast, the other stored
+        rows are copied as they lie. The new ones then get files of their own, as with `insert`.
+        """
         new = conform(rows, self.schema)
+        if set(scope.columns) <= set(self._order[:-1]) and self.exists() and self.is_plain():
+            scope, size_in_bytes = store_keys(scope, "replaced-keys")
+            if size_in_bytes <= MAX_BROADCAST_BYTES:
+                self._replace(lambda: self._beside_the_rest(new, scope))
+                return
         self.rewrite(lambda stored: stored.join(scope, scope.columns, "left_anti").unionByName(new))
 
     def add_change(self, rows: DataFrame) -> DataFrame:
@@ -220,6 +230,10 @@ class KeyedTable(Table):
             return self._numbered(changes).drop(CHANGE_NO)
         return self.read_or_empty()
 
+    def _beside_the_rest(self, new: DataFrame, scope: DataFrame) -> DataFrame:
+        rest = self.read().join(F.broadcast(scope), scope.columns, "left_anti")
+        return rest.unionByName(self._in_order(new, new.count()))
+
     def _change_paths(self) -> list[str]:
         names = [] if self._is_being_rewritten() else self._changes.finished_subfolders()
         return [self._changes / name for name in names]
