@@ -14,6 +14,7 @@ from tidemark.operators import compaction
 from tidemark.plans import builds, revisions, upkeep
 from tidemark.plans.workspace import Workspace
 from tidemark.sources.lake import Lake, export_copy
+from tidemark.sources.loading import changes_to
 from tidemark.sources.tables import KeyedTable
 
 PANELS, DAYS = 20, 200
@@ -139,3 +140,15 @@ def test_replacing_a_series_does_not_shuffle_the_others(spark, lake):
     with settings(spark, NO_GUESSED_BROADCASTS):
         assert rows_shuffled(spark, replace) < DAYS
     assert_same(spark.read.parquet(bronze.path), rows.where("panel_id > 0").union(new))
+
+
+def test_revisions_shuffle_the_stored_rows_once(spark, lake):
+    bronze, rows, last_day = lake.fred_bronze, daily_rows(spark), F.expr("obs_date = '2024-12-31'")
+    bronze.overwrite(rows)
+    new = rows.where(last_day).withColumn("obs_value", F.lit(-1.0))
+    with settings(spark, NO_GUESSED_BROADCASTS):
+        changes = changes_to(bronze.read(), new, bronze.key)
+        assert rows_shuffled(spark, changes.collect) < 0.1 * ROWS
+        assert rows_of(changes, "outcome") == [("revised",)] * PANELS
+        assert rows_shuffled(spark, partial(bronze.upsert, new)) < 1.1 * ROWS
+    assert_same(spark.read.parquet(bronze.path), rows.where(~last_day).union(new))

@@ -17,7 +17,7 @@ from tidemark.plans.workspace import Workspace
 from tidemark.session import materialize
 from tidemark.sources.connections import Connection
 from tidemark.sources.lake import export_copy
-from tidemark.sources.loading import changes_to
+from tidemark.sources.loading import changes_to, with_outcomes
 from tidemark.sources.schemas import FRED_BRONZE
 
 LOOKBACK_DAYS = 30
@@ -51,7 +51,7 @@ def upsert_revisions(
         changes.overwrite_directly(changes_to(stored, load.fetched(feed), FRED_KEY))
 
     load.run.complete(load.steps() | {"fetch": fetch_and_compare})
-    return work.history().join(changes.read(), list(FRED_KEY), "left").fillna({"outcome": "kept"})
+    return with_outcomes(work.history(), changes.read(), FRED_KEY)
 
 
 def refresh_features(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import next_start_date, within_bounds
 from tidemark.functions.numbers import is_finite
 from tidemark.operators.calendars import count_dates
+from tidemark.operators.joins import join_summary
 from tidemark.operators.windows import latest_rows
 from tidemark.sources.connections import NO_RESPONSE, OK
 
@@ -77,12 +78,34 @@ def filter_date_range(rows: DataFrame, plan: DataFrame, entry_key: Sequence[str]
 def changes_to(stored: DataFrame, fetched: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose value `fetched` would change, with the `outcome` 'inserted' or 'revised'."""
     key = list(key)
-    before = stored.join(fetched, key, "left_semi").select(*key, F.col("obs_value").alias("before"))
+    recent, _ = _since_first(stored, fetched, key)
+    before = recent.join(fetched, key, "left_semi").select(*key, F.col("obs_value").alias("before"))
     revised = F.col("obs_value") != F.col("before")
     outcome = F.when(F.isnull("before"), "inserted").when(revised, "revised")
     return fetched.join(before, key, "left").select(*key, outcome.alias("outcome")).dropna()
 
 
+def with_outcomes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each stored row its `outcome` among the `changes_to` it, or else 'kept'."""
+    recent, earlier = _since_first(stored, changes, key)
+    judged = recent.join(changes, list(key), "left")
+    return judged.unionByName(earlier, allowMissingColumns=True).fillna({"outcome": "kept"})
+
+
+def _since_first(
+    stored: DataFrame, new: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each series' stored rows from its first new date on, and the rest, which match no new row.
+
+    The date is the last column of the key.
+    """
+    *series, day = key
+    firsts = new.groupBy(*series).agg(F.min(day).alias("_first"))
+    marked = join_summary(stored, firsts, series, 1)
+    recent = F.coalesce(F.col(day) >= F.col("_first"), F.lit(False))
+    return marked.where(recent).drop("_first"), marked.where(~recent).drop("_first")
+
+
 def ingest_counts(
     entries: DataFrame, fetched: DataFrame, stored: DataFrame, entry_key: Sequence[str]
 ) -> DataFrame:

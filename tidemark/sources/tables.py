@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.errors import IncompleteTableError, InputError
@@ -174,7 +174,10 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, in place of any stored ones with their key."""
-        self.replace(rows, rows.select(*self.key))
+        if self._order:
+            self._replace(lambda: self._sorted_in(conform(rows, self.schema)))
+        else:
+            self.replace(rows, rows.select(*self.key))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Add rows, in place of all stored ones that match a row of `scope` in its columns.
@@ -230,6 +233,19 @@ class KeyedTable(Table):
             return self._numbered(changes).drop(CHANGE_NO)
         return self.read_or_empty()
 
+    def _sorted_in(self, new: DataFrame) -> DataFrame:
+        """Stored and new rows meet in the shuffle that orders the files, which saves a join."""
+
+        def unreplaced(rows: DataFrame) -> DataFrame:
+            latest = F.max(CHANGE_NO).over(Window.partitionBy(*self._sorted_key))
+            # As in a join, a key with a null in it matches no other.
+            unmatched = F.expr(" or ".join(f"`{name}` is null" for name in self.key))
+            return rows.withColumn("_kept", (F.col(CHANGE_NO) == latest) | unmatched).where("_kept")
+
+        stored = self.read_or_empty().withColumn(CHANGE_NO, F.lit(0))
+        both = stored.unionByName(new.withColumn(CHANGE_NO, F.lit(1)))
+        return self._in_order(both, both.count(), unreplaced)
+
     def _beside_the_rest(self, new: DataFrame, scope: DataFrame) -> DataFrame:
         rest = self.read().join(F.broadcast(scope), scope.columns, "left_anti")
         return rest.unionByName(self._in_order(new, new.count()))
